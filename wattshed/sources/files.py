@@ -1,0 +1,83 @@
+"""Folder listings and small marker files, on whatever file system Spark reads the path from."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class StoragePath:
+    """A path in the local file system, HDFS or an object store."""
+
+    spark: SparkSession
+    uri: str
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def __truediv__(self, child: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{child}")
+
+    @property
+    def name(self) -> str:
+        """The last component."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> StoragePath:
+        """The folder that holds this path."""
+        return StoragePath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
+    @cached_property
+    def hadoop_path(self) -> JavaObject:
+        """This path as a Hadoop ``Path``."""
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        """The Hadoop ``FileSystem`` that serves this path."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> StoragePath:
+        """The absolute, normalised form with its scheme."""
+        return StoragePath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self.file_system.exists(self.hadoop_path)
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, if absent."""
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def glob(self, pattern: str) -> list[StoragePath]:
+        """The paths below this one that match ``pattern``, sorted. A missing folder has none."""
+        literal = StoragePath(self.spark, re.sub(r"([\\{}\[\]*?])", r"\\\1", self.uri))
+        matches = self.file_system.globStatus((literal / pattern).hadoop_path) or []
+        uris = sorted(match.getPath().toString() for match in matches)
+        return [StoragePath(self.spark, uri) for uri in uris]
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file. It appears whole or not at all, and never replaces another."""
+        draft = self.parent / f".{self.name}.{uuid.uuid4().hex}"
+        stream = self.file_system.create(draft.hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise FileExistsError(self.uri)

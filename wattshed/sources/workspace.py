@@ -1,0 +1,82 @@
+"""Scratch space in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from wattshed.session import is_local
+from wattshed.sources.files import StoragePath
+
+
+def shared_folder(spark: SparkSession) -> StoragePath:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset, and is then given a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattshed-"))
+        folder = context.getCheckpointDir()
+    return StoragePath(spark, folder).qualified()
+
+
+class Workspace:
+    """A new folder that belongs to this application and is removed when the application ends.
+
+    This is the only place where the library deletes anything.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.token = uuid.uuid4().hex
+        self.root = shared_folder(spark) / f"wattshed-{self.token}"
+        self.root.make_folder()
+        self.root.file_system.deleteOnExit(self.root.hadoop_path)
+
+    def path(self, name: str) -> str:
+        """The path of a file or folder in the workspace."""
+        return str(self.root / name)
+
+    def remove(self, folder: StoragePath) -> None:
+        """Delete a folder of this workspace. Any path outside it is refused."""
+        folder = folder.qualified()
+        if not folder.uri.startswith(f"{self.root}/"):
+            raise ValueError(f"{folder} is outside the workspace {self.root}")
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors. It also tells Spark the true
+    size of the rows, so that it broadcasts them only if they are small.
+    """
+    path = Workspace(rows.sparkSession).path("rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``materialize``, also taking aggregates of the rows as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
