@@ -21,12 +21,12 @@ _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COM
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only white space."""
-    return ~line.rlike(r"\S")
+    return ~(line.startswith("{") | line.rlike(r"\S"))
 
 
 def _closes_only_at_end(line: Column) -> Column:
     """A cheap proof, which holds for flat objects, that no text follows the object."""
-    return F.instr(line, "}") == F.length(line)
+    return F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
 
 
 def is_single_object(line: Column) -> Column:
@@ -39,7 +39,7 @@ def is_single_object(line: Column) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
     stands_alone = _closes_only_at_end(line) | (alone.eqNullSafe(1) & followed.eqNullSafe(2))
-    return line.rlike(r"\A\s*\{") & stands_alone
+    return (line.startswith("{") | line.rlike(r"\A\s*\{")) & stands_alone
 
 
 def is_object(line: Column) -> Column:
@@ -48,21 +48,17 @@ def is_object(line: Column) -> Column:
     return is_single_object(line) & is_well_formed
 
 
-def object_fields(line: Column, schema: StructType) -> Column:
-    """A generator that adds the fields of ``schema`` to the row as columns.
+def parse_object(line: Column, schema: StructType) -> Column:
+    """A struct with the fields of ``schema``. A member that is absent or mistyped is null and the others survive.
 
-    A member that is absent or mistyped gives null and the others survive. A line that is not one JSON
-    object gives nulls throughout. Being a generator keeps Catalyst from copying the parse into every
-    later filter on one of the fields.
+    Spark salvages fields from some lines that are not one JSON object, so check it with ``is_sound``.
     """
-    flagged = StructType([*schema, StructField(_COMPLAINT, StringType())])
-    parsed = F.from_json(line, flagged, _READ_OPTIONS)
+    return F.from_json(line, StructType([*schema, StructField(_COMPLAINT, StringType())]), _READ_OPTIONS)
 
-    def if_sound(record: Column) -> Column:
-        plainly_sound = record[_COMPLAINT].isNull() & _closes_only_at_end(line)
-        return F.when(plainly_sound | is_object(line), record.dropFields(_COMPLAINT))
 
-    return F.inline(F.transform(F.array(parsed), if_sound))
+def is_sound(line: Column, parsed: Column) -> Column:
+    """The same as ``is_object``, but without a second parse of a flat line that ``parse_object`` took as it was."""
+    return (parsed[_COMPLAINT].isNull() & _closes_only_at_end(line)) | is_object(line)
 
 
 def to_line(names: Sequence[str]) -> Column:

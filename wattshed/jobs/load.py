@@ -15,7 +15,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
 
+from wattshed.functions.time import utc_date
 from wattshed.operators import cleaning
+from wattshed.operators.dedupe import distinct_dates
 from wattshed.operators.heartbeats import clean_heartbeats
 from wattshed.schemas import HEARTBEAT, HEARTBEAT_KEY, raw_form, retyped
 from wattshed.sources.audit import AuditLog
@@ -43,6 +45,10 @@ class LoadReport:
     rows_inserted: int
     event_dates: tuple[date, ...]
 
+    def figures(self) -> dict[str, int]:
+        """The counts, under their names in the audit log."""
+        return {"rows_read": self.rows_read, "rows_clean": self.rows_clean, "added_records": self.rows_inserted}
+
 
 def merge_records(records: DataFrame, silver: EventTable, now: datetime, sequence: str | None = None) -> LoadReport:
     """Pass raw records through the gate and insert the new ones, stamped ``now``.
@@ -88,17 +94,6 @@ def run_load(
     return load_hours(Bronze(spark, bronze_path), silver, HourRange.lookback(now, lookback_hours), now)
 
 
-def record_load(audit: AuditLog, now: datetime, report: LoadReport, silver_rows: int) -> None:
-    """Add a load to the audit log."""
-    audit.record(
-        now,
-        rows_read=report.rows_read,
-        rows_clean=report.rows_clean,
-        added_records=report.rows_inserted,
-        total_records=silver_rows,
-    )
-
-
 def replay_schedule(
     bronze: Bronze,
     silver: EventTable,
@@ -112,9 +107,10 @@ def replay_schedule(
         report = load_hours(bronze, silver, HourRange.up_to(now, lookback_hours), now)
         silver_rows += report.rows_inserted
         if audit:
-            record_load(audit, now, report, silver_rows)
+            audit.record(now, total_records=silver_rows, **report.figures())
 
 
 def load_heartbeats(records: DataFrame, table: EventTable) -> int:
     """Insert new heartbeats into a table defined by ``HEARTBEATS``, and return how many there were."""
-    return table.insert_new(clean_heartbeats(records))
+    dates = distinct_dates(cleaning.drop_null_keys(records, HEARTBEAT_KEY), utc_date("measure_datetime"))
+    return table.insert_new(clean_heartbeats(records), dates)

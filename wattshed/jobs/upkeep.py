@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.time import DAY, HOUR, as_utc, instant
 from wattshed.sources.bronze import Bronze
 from wattshed.sources.event_table import EventTable, Layout
+from wattshed.sources.files import StoragePath
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.sources.workspace import Workspace
 
@@ -69,13 +70,18 @@ def retention_report(bronze: Bronze, now: datetime, retention: timedelta = BRONZ
     return lines_per_hour(bronze).withColumn("expired", expired)
 
 
+def expired_folders(bronze: Bronze, now: datetime, retention: timedelta = BRONZE_RETENTION) -> list[StoragePath]:
+    """The Bronze folders that are past their retention, found from their names alone."""
+    last = _last_expired_hour(now, retention)
+    return [folder for hour, folder in bronze.folders().items() if hour <= last]
+
+
 def drop_expired(bronze: Bronze, owner: Workspace, now: datetime, retention: timedelta = BRONZE_RETENTION) -> int:
     """Delete the expired folders of a Bronze that this run landed in its own workspace, and count them.
 
     Any other Bronze is refused: there, expiry is left to the storage's lifecycle rules.
     """
-    last = _last_expired_hour(now, retention)
-    expired = [folder for hour, folder in bronze.folders().items() if hour <= last]
+    expired = expired_folders(bronze, now, retention)
     for folder in expired:
         owner.remove(folder)
     return len(expired)

@@ -20,7 +20,10 @@ SILVER_TABLE = "instantaneous_measurements"
 
 
 class Lake:
-    """The folders ``landing``, ``silver``, ``gold``, ``audit`` and ``results`` under ``root``."""
+    """The folders ``landing``, ``silver``, ``gold``, ``audit`` and ``results`` under ``root``.
+
+    Give ``landing`` if Bronze is delivered somewhere else.
+    """
 
     def __init__(
         self,
@@ -29,12 +32,14 @@ class Lake:
         silver_namespace: str = "silver",
         gold_namespace: str = "gold",
         silver_table: str = SILVER_TABLE,
+        landing: str | None = None,
     ):
         self.spark = configure(spark)
         self.root = StoragePath(spark, root).qualified()
         self.silver_namespace = silver_namespace
         self.silver_table = silver_table
-        self.bronze = Bronze(spark, self.path("landing"))
+        self.landing = landing or self.path("landing")
+        self.bronze = Bronze(spark, self.landing)
         self.views = GoldViews(spark, gold_namespace, self.path("gold"))
         self.audit = AuditLog(spark, self.path("audit"))
 
@@ -56,7 +61,7 @@ class Lake:
 
     def load(self, now: datetime | None = None, lookback_hours: int = load.LOOKBACK_HOURS) -> load.LoadReport:
         """Run the recurring Bronze-to-Silver load once."""
-        return load.run_load(self.spark, self.path("landing"), *self.address(self.silver_table), lookback_hours, now)
+        return load.run_load(self.spark, self.landing, *self.address(self.silver_table), lookback_hours, now)
 
     def deploy(self) -> None:
         """Make Silver and the Gold views available in the catalog. Deploying again is harmless."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.time import utc_hour
+from wattshed.operators.joins import lookup
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.schemas import POWER
 from wattshed.sources.workspace import materialize
@@ -28,7 +29,7 @@ def score_power(silver: DataFrame, threshold: float = 3.5, min_readings: int = 5
     baselines = materialize(exact_quantiles(readings, group, POWER, {"baseline_w": 0.5}, extra=[count]))
     excess = F.col(POWER) - F.col("baseline_w")
     norms = exact_quantiles(
-        readings.join(baselines, group).withColumn("deviation", F.abs(excess)),
+        lookup(readings, baselines, group, "measured_at").withColumn("deviation", F.abs(excess)),
         group,
         "deviation",
         {"spread_w": 0.5},
@@ -37,7 +38,7 @@ def score_power(silver: DataFrame, threshold: float = 3.5, min_readings: int = 5
     )
     is_scorable = (F.col("value_count") >= min_readings) & (F.col("spread_w") > 0)
     score = F.when(is_scorable, _NORMAL_MAD * excess / F.col("spread_w"))
-    return readings.join(materialize(norms), group).select(
+    return lookup(readings, materialize(norms), group, "measured_at").select(
         "device_id",
         "measured_at",
         "baseline_w",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.cleaning import drop_null_keys
+from wattshed.operators.devices import with_device_columns
 from wattshed.operators.timeline import with_running_total
 from wattshed.schemas import HEARTBEAT_KEY, MEASURES, PHASES, POWER
 from wattshed.sources.workspace import materialize
@@ -111,7 +112,7 @@ def device_signals(silver: DataFrame, heartbeats: DataFrame, configs: DataFrame)
         return records.groupBy("device_id").agg(F.count("*").alias(count), *values)
 
     ratings = configs.selectExpr("device_id", "nominal_voltage AS rated_voltage", "nominal_current")
-    from_readings = summarise(silver.join(ratings, "device_id", "left"), READING_SIGNALS, "reading_count")
+    from_readings = summarise(with_device_columns(silver, ratings), READING_SIGNALS, "reading_count")
     from_heartbeats = summarise(drop_null_keys(heartbeats, HEARTBEAT_KEY), HEARTBEAT_SIGNALS, "heartbeat_count")
     return from_readings.join(from_heartbeats, "device_id", "full").fillna(0, ["reading_count", "heartbeat_count"])
 
@@ -151,9 +152,10 @@ def rank_faulty_meters(
     )
 
     # Ranks come from a running count over the distinct scores, so no task sorts the whole fleet.
+    # Scores are bounded and stepped, which bounds their number whatever the size of the fleet.
     ties = scored.groupBy("steps").agg(F.count("*").alias("tied"))
     ranks = with_running_total(ties, [], -F.col("steps"), "tied", "at_least_as_bad", _SCORE_STEPS)
-    return scored.join(ranks, "steps").select(
+    return scored.join(F.broadcast(ranks), "steps").select(
         "device_id",
         (F.col("at_least_as_bad") - F.col("tied") + 1).alias("fault_rank"),
         (F.col("steps") / _SCORE_STEPS).alias("fault_score"),

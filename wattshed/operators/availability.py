@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.time import DAY, SECOND, instant, micros, micros_between
+from wattshed.operators.joins import lookup
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.operators.timeline import asof_join, with_next
+from wattshed.session import shuffle_partitions
 from wattshed.sources.workspace import materialize
 
 _SAMPLES_PER_BLOCK = 4096
@@ -33,8 +35,7 @@ def sample_grid(runs: DataFrame, now: datetime) -> DataFrame:
         f"explode(sequence(0L, length div step, {_SAMPLES_PER_BLOCK}L)) AS first_sample",
     )
     # An explicit count keeps Spark from merging partitions that are small only until they are expanded.
-    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.repartition(tasks, "device_id", "started_at", "first_sample")
+    blocks = blocks.repartition(shuffle_partitions(runs.sparkSession), "device_id", "started_at", "first_sample")
     numbers = F.sequence("first_sample", F.least(F.col("first_sample") + (_SAMPLES_PER_BLOCK - 1), "last_sample"))
     expected_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("sample") * F.col("step"))
     samples = blocks.withColumn("sample", F.explode(numbers))
@@ -59,7 +60,7 @@ def reporting_gaps(silver: DataFrame, factor: float = 3) -> DataFrame:
         )
     )
     usual = materialize(exact_quantiles(intervals, ["device_id"], "length", {"usual": 0.5}, interpolate=False))
-    gaps = intervals.join(usual, "device_id").where(F.col("length") > factor * F.col("usual"))
+    gaps = lookup(intervals, usual, ["device_id"], "measured_at").where(F.col("length") > factor * F.col("usual"))
     return gaps.select(
         "device_id",
         F.col("measured_at").alias("gap_start"),

@@ -19,10 +19,25 @@ from wattshed.operators.dedupe import any_per_key, first_per_key
 from wattshed.schemas import RAW_READING, READING_KEY
 
 
+def _evaluated_once(value: Column) -> Column:
+    """Catalyst copies a column's expression into every later filter on it, but not out of a generator."""
+    return F.explode(F.array(value))
+
+
 def parse_lines(lines: DataFrame, schema: StructType = RAW_READING) -> DataFrame:
     """Add the fields of each ``payload`` as columns. Blank lines are dropped; malformed ones give nulls."""
     payload = F.col("payload")
-    return lines.where(~json_lines.is_blank(payload)).select("*", json_lines.object_fields(payload, schema))
+    return (
+        lines.where(~json_lines.is_blank(payload))
+        .withColumn("_parsed", _evaluated_once(json_lines.parse_object(payload, schema)))
+        .withColumn("_sound", json_lines.is_sound(payload, F.col("_parsed")))
+        .selectExpr(*lines.columns, *(f"if(_sound, _parsed.`{name}`, NULL) AS `{name}`" for name in schema.names))
+    )
+
+
+def parse_keys(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for just the key fields, which are all that the gate looks at."""
+    return parse_lines(lines, StructType([RAW_READING[name] for name in READING_KEY]))
 
 
 def drop_null_keys(records: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -31,8 +46,7 @@ def drop_null_keys(records: DataFrame, keys: Sequence[str] = READING_KEY) -> Dat
 
 
 def _with_event_time(records: DataFrame) -> DataFrame:
-    """Replace ``measured_at`` by its instant. Exploding keeps later filters from repeating the parse."""
-    return records.withColumn("measured_at", F.explode(F.array(parse_instant(F.col("measured_at")))))
+    return records.withColumn("measured_at", _evaluated_once(parse_instant(F.col("measured_at"))))
 
 
 def parse_event_time(records: DataFrame) -> DataFrame:
@@ -93,5 +107,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("measured_at").isNull(), "missing_time")
         .when(parse_instant(F.col("measured_at")).isNull(), "bad_time")
     )
-    keys = parse_lines(lines, StructType([RAW_READING[name] for name in READING_KEY]))
-    return keys.select(*lines.columns, reason.alias("error_type")).where(F.col("error_type").isNotNull())
+    return parse_keys(lines).select(*lines.columns, reason.alias("error_type")).where(F.col("error_type").isNotNull())

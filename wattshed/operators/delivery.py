@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.time import DAY, HOUR, SECOND, micros, micros_between, parse_instant, period_start, utc_date
+from wattshed.operators.cleaning import drop_null_keys, parse_keys
+from wattshed.operators.dedupe import distinct_dates
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.operators.timeline import with_running_total
+from wattshed.schemas import READING_KEY
 from wattshed.sources.workspace import materialize
 
 _TICKS_PER_SLICE = 2**14
@@ -44,6 +47,38 @@ def reconcile(ticks: DataFrame, silver: DataFrame, tolerance_percent: float = 1)
     )
 
 
+def coverage(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """Account for every line of each delivery hour, to show which hours no load has picked up.
+
+    A line that is not blank is ``rejected`` by the gate, ``repeated`` within its hour, ``stored`` in
+    Silver or ``missing`` from it. The hours with missing readings are the ones to backfill.
+    """
+    keys = list(READING_KEY)
+    offers = parse_keys(lines).groupBy(
+        period_start("delivered_at", HOUR).alias("delivery_hour"),
+        "device_id",
+        parse_instant(F.col("measured_at")).alias("measured_at"),
+    )
+    offers = materialize(offers.agg(F.count("*").alias("lines")))
+    usable = drop_null_keys(offers)
+    stored = silver.where(F.col("measured_date").isin(distinct_dates(usable, utc_date("measured_at"))))
+    missing = usable.join(stored, keys, "left_anti").groupBy("delivery_hour").agg(F.count("*").alias("missing"))
+    is_usable = F.col("device_id").isNotNull() & F.col("measured_at").isNotNull()
+    hours = offers.groupBy("delivery_hour").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(is_usable, 0).otherwise(F.col("lines"))).alias("rejected"),
+        F.count_if(is_usable).alias("readings"),
+    )
+    return hours.join(missing, "delivery_hour", "left").selectExpr(
+        "delivery_hour",
+        "line_count",
+        "rejected",
+        "line_count - rejected - readings AS repeated",
+        "readings - coalesce(missing, 0) AS stored",
+        "coalesce(missing, 0) AS missing",
+    )
+
+
 def lateness(feed: DataFrame, late_after: timedelta = 6 * HOUR) -> DataFrame:
     """Per delivery hour: the records, their running total, and how far delivery lagged behind measuring."""
     lag = micros_between(parse_instant(F.col("measured_at")), "delivered_at") / micros(SECOND)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from wattshed.functions import labels
 from wattshed.operators import gold, graphs
 from wattshed.operators.dedupe import last_per_key
+from wattshed.operators.joins import lookup
 from wattshed.schemas import REGISTRY
 from wattshed.sources.workspace import materialize
 
@@ -62,6 +63,11 @@ _IDENTIFYING_TEXT = ("serial", "title", "mac_address")
 _HARDWARE_IDS = ("mac_address", "serial")
 
 
+def with_device_columns(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add to each reading the columns of its row in ``devices``, or nulls if it has none."""
+    return lookup(readings, devices, ["device_id"], spread_by="measured_at", how="left")
+
+
 def attach_config(readings: DataFrame, configs: DataFrame) -> DataFrame:
     """Add each reading's device identity and ratings as configured, and ``has_config``."""
     attached = configs.select(
@@ -74,13 +80,7 @@ def attach_config(readings: DataFrame, configs: DataFrame) -> DataFrame:
         "nominal_current",
         F.col("power_factor").alias("nominal_power_factor"),
     )
-    return readings.join(attached, "device_id", "left").withColumn("has_config", F.col("has_config").isNotNull())
-
-
-def with_ratings(rows: DataFrame, configs: DataFrame, *names: str, defaults: Ratings = DEFAULT_RATINGS) -> DataFrame:
-    """Add the named ratings of each row's device, using ``defaults`` where a config or a value is missing."""
-    rated = rows.join(configs.select("device_id", *names), "device_id", "left")
-    return rated.withColumns({name: F.coalesce(name, F.lit(getattr(defaults, name))) for name in names})
+    return with_device_columns(readings, attached).withColumn("has_config", F.col("has_config").isNotNull())
 
 
 def config_from_registry(
@@ -178,11 +178,11 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     normal = F.translate(F.trim("value"), string.ascii_uppercase, string.ascii_lowercase)
     values = values.withColumn("value", normal).where(F.col("value") != "")
     sharing = values.groupBy("kind", "value").agg(F.min("id").alias("low"), F.count("*").alias("entries"))
-    links = values.join(materialize(sharing.where("entries > 1")), ["kind", "value"])
+    links = lookup(values, materialize(sharing.where("entries > 1")), ["kind", "value"], spread_by="id")
     components = graphs.connected_components(links.where("id > low").selectExpr("id AS high", "low"))
     sizes = materialize(components.groupBy("lowest").agg(F.count("*").alias("size")))
     return (
         registry.select("id")
-        .join(components.join(sizes, "lowest"), "id", "left")
+        .join(lookup(components, sizes, ["lowest"], spread_by="id"), "id", "left")
         .selectExpr("id AS device_id", "coalesce(lowest, id) AS group_id", "coalesce(size, 1) AS group_size")
     )

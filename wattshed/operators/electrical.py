@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.functions import electrical, load_curves
 from wattshed.functions.load_curves import LoadCurve
 from wattshed.functions.numbers import clamp, rounded_half_up
-from wattshed.operators.devices import with_ratings
+from wattshed.operators.devices import DEFAULT_RATINGS, with_device_columns
 from wattshed.schemas import MEASURES, PHASES
 
 # Decimal places that the meters report, by the start of the measure's name.
@@ -73,8 +73,9 @@ def with_expected_loads(readings: DataFrame, configs: DataFrame, curves: Mapping
         F.struct(F.lit(name).alias("profile"), clamp(curve(moment).cast("double"), 0.0, 1.0).alias("load_factor"))
         for name, curve in curves.items()
     ]
-    rated = with_ratings(readings, configs, "nominal_current").select("*", F.inline(F.array(*factors)))
-    return rated.withColumn("expected_current", F.col("load_factor") * F.col("nominal_current")).drop("nominal_current")
+    rated = with_device_columns(readings, configs.select("device_id", "nominal_current"))
+    expected = F.col("load_factor") * F.coalesce("nominal_current", F.lit(DEFAULT_RATINGS.nominal_current))
+    return rated.select("*", F.inline(F.array(*factors))).withColumn("expected_current", expected).drop("nominal_current")
 
 
 def with_expected_load(readings: DataFrame, configs: DataFrame, curve: LoadCurve = load_curves.standard) -> DataFrame:

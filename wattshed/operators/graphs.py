@@ -3,7 +3,7 @@
 No pass lists the pairs of a group or the ancestors of a node: the state is one row per node or link.
 It is written to shared storage after each pass, which keeps the plan short and lets the job outlive
 its executors. Whatever flows to a node with very many links is pre-aggregated, and what flows from it
-goes through a join that Spark splits when it is skewed.
+goes through a ``lookup``.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
+from wattshed.operators.joins import fits_broadcast, lookup
 from wattshed.sources.workspace import materialize, materialize_measuring
 
 
 def _with_known_parents(nodes: DataFrame) -> DataFrame:
     """Add ``up``: the ``parent``, or null if that is not one of the nodes."""
     known = nodes.select(F.col("id").alias("parent"), F.col("id").alias("up"))
-    return nodes.join(known, "parent", "left").drop("parent")
+    return lookup(nodes, known, ["parent"], spread_by="id", how="left").drop("parent")
 
 
-def _above(state: DataFrame) -> DataFrame:
-    """``state`` keyed for a join on ``up``, with each node's row as the struct ``above``."""
-    return state.select(F.col("id").alias("up"), F.struct(*state.columns).alias("above"))
+def _with_above(nodes: DataFrame, state: DataFrame, fits: bool) -> DataFrame:
+    """Add the struct ``above``: the row of ``state`` that a node's ``up`` points to, if any."""
+    rows = state.select(F.col("id").alias("up"), F.struct("*").alias("above"))
+    return lookup(nodes, rows, ["up"], spread_by="id", how="left", fits=fits)
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -38,15 +40,16 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     state = _with_known_parents(nodes).select(
         "id", F.coalesce("up", "id").alias("up"), (~is_root).cast("bigint").alias("depth"), is_root.alias("rooted")
     )
-    unrooted_before = None
+    state = materialize(state)
+    fits, unrooted_before = fits_broadcast(state), None
     while True:
-        state, seen = materialize_measuring(state, unrooted=F.count_if(~F.col("rooted")))
+        climbed = _with_above(state, state, fits).selectExpr(
+            "id", "above.up", "depth + above.depth AS depth", "above.rooted"
+        )
+        state, seen = materialize_measuring(climbed, unrooted=F.count_if(~F.col("rooted")))
         if seen["unrooted"] in (0, unrooted_before):
             return state.selectExpr("id", "if(rooted, up, NULL) AS root", "if(rooted, depth, NULL) AS depth")
         unrooted_before = seen["unrooted"]
-        climbed = state.where(~F.col("rooted")).join(_above(state), "up")
-        climbed = climbed.selectExpr("id", "above.up", "depth + above.depth AS depth", "above.rooted")
-        state = state.where("rooted").unionByName(climbed)
 
 
 def sum_below(nodes: DataFrame) -> DataFrame:
@@ -60,11 +63,11 @@ def sum_below(nodes: DataFrame) -> DataFrame:
     state = materialize(
         _with_known_parents(nodes).selectExpr("id", "amount", "up", "id AS lowest", "1L AS size", "amount AS total")
     )
-    receivers_before = None
+    fits, receivers_before = fits_broadcast(state), None
     while True:
         handed = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id"))
         handed = handed.agg(F.try_sum("size").alias("more_size"), F.sum("total").alias("more_total"))
-        doubled = state.join(_above(state), "up", "left").join(handed, "id", "left")
+        doubled = _with_above(state, state.select("id", "up", "lowest"), fits).join(handed, "id", "left")
         doubled = doubled.selectExpr(
             "id",
             "amount",
@@ -89,10 +92,10 @@ def sum_below(nodes: DataFrame) -> DataFrame:
     in_trees = in_trees.selectExpr(
         "id", "amount", "coalesce(count_below, 0) AS count_below", "coalesce(amount_below, 0) AS amount_below"
     )
-    return in_trees.unionByName(_sums_on_cycles(state)) if seen["receivers"] else in_trees
+    return in_trees.unionByName(_sums_on_cycles(state, fits)) if seen["receivers"] else in_trees
 
 
-def _sums_on_cycles(state: DataFrame) -> DataFrame:
+def _sums_on_cycles(state: DataFrame, fits: bool) -> DataFrame:
     """Each cycle node's component without the node itself.
 
     NaN and the infinities can't be subtracted back out of a sum, so they are counted instead.
@@ -101,7 +104,7 @@ def _sums_on_cycles(state: DataFrame) -> DataFrame:
     finite_part = F.when(is_finite(amount), amount).otherwise(0.0)
     specials = {"nans": math.nan, "highs": math.inf, "lows": -math.inf}
     components = (
-        state.join(_above(state), "up")
+        _with_above(state.where("up IS NOT NULL"), state.select("id", "lowest"), fits)
         .groupBy(F.col("above.lowest").alias("lowest"))
         .agg(
             F.count("*").alias("members"),
@@ -112,7 +115,7 @@ def _sums_on_cycles(state: DataFrame) -> DataFrame:
     others = F.col("finite_total") - finite_part
     for name, special in specials.items():
         others += F.when(F.col(name) > (amount == special).cast("int"), special).otherwise(0.0)
-    on_cycles = state.where("receives").join(components, "lowest")
+    on_cycles = lookup(state.where("receives"), components, ["lowest"], spread_by="id", fits=fits)
     return on_cycles.select("id", "amount", (F.col("members") - 1).alias("count_below"), others.alias("amount_below"))
 
 
@@ -122,6 +125,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its lowest node.
     """
+    fits = None
     while True:
         links = materialize(links.distinct())
         ends = links.select(F.inline(F.array(_end("high", "low"), _end("low", "low"))))
@@ -131,11 +135,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not seen["off_star"]:
             return neighbourhoods.drop("degree")
 
+        if fits is None:
+            fits = fits_broadcast(neighbourhoods)
         # Large star: a node's higher neighbours move to its lowest one.
-        lowered = links.join(neighbourhoods.withColumnRenamed("id", "low"), "low").selectExpr("high", "lowest AS low")
+        lowered = lookup(links, neighbourhoods.withColumnRenamed("id", "low"), ["low"], spread_by="high", fits=fits)
+        lowered = lowered.selectExpr("high", "lowest AS low")
         # Small star: a node and its lower neighbours all move to the lowest of them.
         lowest = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
-        moved = lowered.join(lowest, "high").where("low > lowest").selectExpr("low AS high", "lowest AS low")
+        moved = lookup(lowered, lowest, ["high"], spread_by="low", fits=fits)
+        moved = moved.where("low > lowest").selectExpr("low AS high", "lowest AS low")
         links = moved.unionByName(lowest.withColumnRenamed("lowest", "low"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.time import HOUR, iso_text, micros, micros_between, utc_date
 from wattshed.operators.cleaning import drop_null_keys
 from wattshed.operators.dedupe import any_per_key
-from wattshed.operators.timeline import asof_join, with_previous_value
+from wattshed.operators.timeline import as_spans, asof_join, find_runs, with_previous_value
 from wattshed.schemas import HEARTBEAT_KEY
 
 SYNC_PARAMS_VERSION = "1.0"
@@ -64,6 +64,18 @@ def with_last_signal(readings: DataFrame, records: DataFrame, max_age: timedelta
     return matched.withColumn("match", F.when(is_fresh, F.col("match"))).select(*readings.columns, "match.*")
 
 
+def firmware_history(records: DataFrame) -> DataFrame:
+    """Each stretch in which a device ran one firmware version. A rollback starts a stretch of its own.
+
+    Where records of one instant disagree, the greatest version text is taken.
+    """
+    beats = with_trusted_clock(records).where(F.col("firmware_app_ver").isNotNull()).groupBy(*HEARTBEAT_KEY)
+    beats = beats.agg(F.max("firmware_app_ver").alias("firmware_app_ver"))
+    spans = as_spans(beats, "measure_datetime", count="heartbeat_count")
+    stretches = find_runs(spans, ["device_id"], None, {"heartbeat_count": F.sum}, label="firmware_app_ver")
+    return stretches.withColumnsRenamed({"started_at": "first_seen_at", "ended_at": "last_seen_at"})
+
+
 def daily_health(records: DataFrame) -> DataFrame:
     """Heartbeats, reboots, signal and firmware versions per device and day.
 

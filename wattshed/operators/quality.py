@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions import json_lines
-from wattshed.functions.time import utc_date
+from wattshed.functions.time import HOUR, utc_date
 from wattshed.operators.cleaning import usable_records
 from wattshed.operators.dedupe import distinct_dates, first_per_key
+from wattshed.operators.joins import lookup
+from wattshed.operators.timeline import as_spans, find_runs
 from wattshed.schemas import MEASURES, POWER, RAW_READING, READING_KEY
 from wattshed.session import configure
 from wattshed.sources.workspace import materialize
@@ -56,6 +59,15 @@ def rule_failures(silver: DataFrame, rules: Mapping[str, Rule] = METER_RULES) ->
     return silver.groupBy("measured_date").agg(tallies.alias("tallies")).select("measured_date", F.inline("tallies"))
 
 
+def stuck_power_runs(silver: DataFrame, min_readings: int = 5, max_gap: timedelta = 2 * HOUR) -> DataFrame:
+    """Runs in which a device repeats exactly the same non-zero power, which a frozen sensor does and no real load."""
+    powers = silver.where(F.col(POWER).isNotNull()).select("device_id", "measured_at", F.col(POWER).alias("power_w"))
+    spans = as_spans(powers, "measured_at", count="reading_count")
+    runs = find_runs(spans, ["device_id"], max_gap, {"reading_count": F.sum}, label="power_w")
+    stuck = runs.where((F.col("reading_count") >= min_readings) & (F.col("power_w") != 0))
+    return stuck.select("device_id", "started_at", "ended_at", "power_w", "reading_count")
+
+
 def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
     """Records whose measures differ from the version that is kept: the stored one, or else the first sent.
 
@@ -75,7 +87,7 @@ def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
     power = MEASURES.index(POWER)
     differences = F.zip_with("kept", "offered", lambda old, new: ~old.eqNullSafe(new))
     return (
-        offers.join(materialize(kept), keys)
+        lookup(offers, materialize(kept), keys, spread_by="record_id")
         .select(
             "record_id",
             *keys,

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import lookup
 from wattshed.sources.workspace import materialize
 
 # No task holds more than about this many values of one group.
@@ -73,7 +74,8 @@ def _bracket(name: str) -> str:
 def _attach(rows: DataFrame, brackets: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give rows their group's brackets. With no keys there is one row of them, which becomes literals."""
     if keys:
-        return rows.join(brackets, keys, how)
+        # Input partitions spread a hot group evenly, even where all of its values are equal.
+        return lookup(rows.withColumn("_part", F.spark_partition_id()), brackets, keys, "_part", how)
     return rows.withColumns(
         {
             name: F.struct(F.lit(bracket.low).alias("low"), F.lit(bracket.high).alias("high"))

@@ -104,10 +104,15 @@ def asof_join(
     return matched.where(~is_right).select(*left.columns, "match")
 
 
+def as_spans(rows: DataFrame, time: str, count: str) -> DataFrame:
+    """Each row as a span for ``find_runs``: it starts and ends at ``time``, and has a ``count`` of 1."""
+    return rows.withColumns({"started_at": F.col(time), "ended_at": F.col(time), count: F.lit(1)})
+
+
 def find_runs(
     spans: DataFrame,
     keys: Sequence[str],
-    max_gap: timedelta,
+    max_gap: timedelta | None,
     totals: dict[str, Callable[[str], Column]],
     label: str | None = None,
     slice_length: timedelta = SLICE,
@@ -123,7 +128,8 @@ def find_runs(
 
     def merge(pieces: DataFrame, group: str, may_join: Callable[[WindowSpec], Column]) -> DataFrame:
         in_order = Window.partitionBy(*keys, group).orderBy("started_at")
-        joins = may_join(in_order) & (micros_between(F.lag("ended_at").over(in_order), "started_at") <= micros(max_gap))
+        gap = micros_between(F.lag("ended_at").over(in_order), "started_at")
+        joins = may_join(in_order) & (gap.isNotNull() if max_gap is None else gap <= micros(max_gap))
         if label:
             joins &= F.lag(label).over(in_order).eqNullSafe(F.col(label))
         flagged = pieces.withColumn("_opens", F.when(joins, 0).otherwise(1))

@@ -1,4 +1,4 @@
-"""Phase A voltage judged against each device's own rating."""
+"""Supply quality: sags and swells against each device's own rating, and the balance of the phases."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.electrical import voltage_band
+from wattshed.functions.electrical import unbalance, voltage_band
 from wattshed.functions.time import HOUR
-from wattshed.operators.devices import DEFAULT_RATINGS
-from wattshed.operators.timeline import find_runs
+from wattshed.operators.devices import DEFAULT_RATINGS, with_device_columns
+from wattshed.operators.timeline import as_spans, find_runs
+from wattshed.schemas import PHASES
 
 
 def classify_voltage(readings: DataFrame, configs: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def classify_voltage(readings: DataFrame, configs: DataFrame) -> DataFrame:
     default_low, default_high = voltage_band(nominal, tolerance)
     low, high = F.coalesce("_low", default_low), F.coalesce("_high", default_high)
     is_sag, is_swell = F.col("voltage_a") < low, F.col("voltage_a") > high
-    return readings.join(bands, "device_id", "left").select(
+    return with_device_columns(readings, bands).select(
         *readings.columns,
         F.when(is_sag, "sag").when(is_swell, "swell").alias("kind"),
         F.when(is_sag, low).when(is_swell, high).alias("limit_voltage"),
@@ -32,15 +33,8 @@ def classify_voltage(readings: DataFrame, configs: DataFrame) -> DataFrame:
 def excursion_episodes(silver: DataFrame, configs: DataFrame, max_gap: timedelta = 2 * HOUR) -> DataFrame:
     """Unbroken runs of sags or of swells. A reading in the band ends a run; one without voltage doesn't."""
     voltages = silver.where(F.col("voltage_a").isNotNull()).select("device_id", "measured_at", "voltage_a")
-    spans = classify_voltage(voltages, configs).selectExpr(
-        "device_id",
-        "kind",
-        "measured_at AS started_at",
-        "measured_at AS ended_at",
-        "1L AS reading_count",
-        "voltage_a AS lowest",
-        "voltage_a AS highest",
-    )
+    spans = as_spans(classify_voltage(voltages, configs), "measured_at", count="reading_count")
+    spans = spans.withColumns({"lowest": F.col("voltage_a"), "highest": F.col("voltage_a")})
     totals = {"reading_count": F.sum, "lowest": F.min, "highest": F.max}
     runs = find_runs(spans, ["device_id"], max_gap, totals, label="kind")
     return runs.where("kind IS NOT NULL").selectExpr(
@@ -51,3 +45,24 @@ def excursion_episodes(silver: DataFrame, configs: DataFrame, max_gap: timedelta
         "reading_count",
         "if(kind = 'sag', lowest, highest) AS extreme_voltage",
     )
+
+
+def daily_unbalance(silver: DataFrame, voltage_limit: float = 0.02) -> DataFrame:
+    """How unevenly the three phases were supplied and loaded, per device and day, as fractions of their mean.
+
+    The Gold summaries see only phase A. This covers the readings that have all three voltages, and
+    ``over_limit_count`` is those whose voltage unbalance exceeds ``voltage_limit``.
+    """
+    voltage, current = (unbalance(*(F.col(f"{kind}_{phase}") for phase in PHASES)) for kind in ("voltage", "current"))
+    readings = silver.select("device_id", "measured_date", voltage.alias("voltage"), current.alias("current"))
+    return (
+        readings.where(F.col("voltage").isNotNull())
+        .groupBy("device_id", "measured_date")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg("voltage").alias("avg_voltage_unbalance"),
+            F.max("voltage").alias("max_voltage_unbalance"),
+            F.count_if(F.col("voltage") > voltage_limit).alias("over_limit_count"),
+            F.avg("current").alias("avg_current_unbalance"),
+        )
+    )

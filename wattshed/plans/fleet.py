@@ -105,6 +105,11 @@ def device_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return heartbeats.daily_health(_heartbeats(spark, data_dir))
 
 
+def firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which firmware each device ran from when to when."""
+    return heartbeats.firmware_history(_heartbeats(spark, data_dir))
+
+
 def reading_heartbeat_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the Wi-Fi signal that its device had last reported."""
     readings = read_table(spark, data_dir, "silver_readings").select(*READING_KEY)

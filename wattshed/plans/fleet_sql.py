@@ -152,6 +152,18 @@ SELECT device_id, {date_of("measure_datetime")} AS sync_date, count(*) AS heartb
 FROM compared GROUP BY ALL
 """
 
+FIRMWARE_HISTORY = f"""
+WITH numbered AS (
+    SELECT device_id, measure_datetime, list_max(firmware) AS firmware_app_ver,
+        row_number() OVER (PARTITION BY device_id ORDER BY measure_datetime)
+            - row_number() OVER (PARTITION BY device_id, firmware_app_ver ORDER BY measure_datetime) AS stretch
+    FROM {_TRUSTED_HEARTBEATS} WHERE firmware_app_ver IS NOT NULL
+)
+SELECT device_id, firmware_app_ver, min(measure_datetime) AS first_seen_at, max(measure_datetime) AS last_seen_at,
+    count(*) AS heartbeat_count
+FROM numbered GROUP BY device_id, firmware_app_ver, stretch
+"""
+
 READING_HEARTBEAT_ASOF = f"""
 SELECT r.device_id, measured_at, max(measure_datetime) AS heartbeat_at,
     arg_max_null(wifi_signal, measure_datetime) AS wifi_signal

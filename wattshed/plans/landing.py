@@ -12,7 +12,7 @@ from wattshed.jobs.load import LOOKBACK_HOURS
 from wattshed.lake import ScratchLake
 from wattshed.operators import cleaning, quality
 from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME
-from wattshed.plans.staging import lake_with_bronze
+from wattshed.plans.staging import restore_bronze
 from wattshed.schemas import RAW_READING, SILVER_READING
 from wattshed.sources.bronze import HourRange
 from wattshed.sources.revised_table import RevisedTable
@@ -29,14 +29,14 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all landed lines with the fixed reading schema."""
-    return lake_with_bronze(spark, data_dir).bronze.records()
+    return restore_bronze(ScratchLake(spark), data_dir).records()
 
 
 def bronze_lookback_scan(
     spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Read only the delivery hours that a load at ``now`` would read."""
-    return lake_with_bronze(spark, data_dir).bronze.records(HourRange.lookback(now, lookback_hours))
+    return restore_bronze(ScratchLake(spark), data_dir).records(HourRange.lookback(now, lookback_hours))
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +86,17 @@ def load_counts(
 
 
 def retention_sweep(
-    spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE, retention: timedelta = upkeep.BRONZE_RETENTION
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = END_OF_BRONZE,
+    retention: timedelta = upkeep.BRONZE_RETENTION,
+    drop: bool = True,
 ) -> DataFrame:
-    """Report each Bronze folder, drop the expired ones, and count what is left in storage."""
-    lake = lake_with_bronze(spark, data_dir)
-    report = materialize(upkeep.retention_report(lake.bronze, now, retention))
-    upkeep.drop_expired(lake.bronze, lake.workspace, now, retention)
+    """Report each Bronze folder, ``drop`` the expired ones, and count what is left in storage."""
+    lake = ScratchLake(spark)
+    report = materialize(upkeep.retention_report(restore_bronze(lake, data_dir), now, retention))
+    if drop:
+        upkeep.drop_expired(lake.bronze, lake.workspace, now, retention)
     left = upkeep.lines_per_hour(lake.bronze).withColumnRenamed("line_count", "lines_left")
     return report.join(left, "delivery_hour", "left").withColumn("lines_left", F.coalesce("lines_left", F.lit(0)))
 

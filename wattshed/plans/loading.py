@@ -14,7 +14,7 @@ from wattshed.jobs.views import DAILY_VIEW
 from wattshed.lake import ScratchLake
 from wattshed.operators import gold
 from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME
-from wattshed.plans.staging import lake_with_bronze, restore_silver
+from wattshed.plans.staging import restore_bronze, restore_silver, restored_lake
 from wattshed.schemas import POWER, READING_KEY, SILVER_READING, retyped
 from wattshed.sources.bronze import HourRange
 from wattshed.sources.event_table import EventTable, Layout
@@ -32,9 +32,9 @@ def _inserted_at(silver: EventTable, data_dir: str, *clocks: datetime) -> DataFr
 
 def bronze_to_fleet_rollup(spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE) -> DataFrame:
     """From raw JSON lines through a new Silver to the fleet's daily energy. The first delivery of a reading wins."""
-    lake = lake_with_bronze(spark, data_dir, receipts=True)
+    lake = ScratchLake(spark)
     silver = lake.silver()
-    load.backfill(lake.bronze, silver, now)
+    load.backfill(restore_bronze(lake, data_dir, receipts=True), silver, now)
     return gold.fleet_daily_rollup(gold.daily_device_summary(silver.read()))
 
 
@@ -52,8 +52,7 @@ def incremental_load(
     spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME, lookback_hours: int = load.LOOKBACK_HOURS
 ) -> DataFrame:
     """Run the recurring load once, and return all of Silver."""
-    lake = lake_with_bronze(spark, data_dir)
-    silver = restore_silver(lake, data_dir)
+    lake, silver = restored_lake(spark, data_dir)
     lake.load(now, lookback_hours)
     return silver.read()
 
@@ -66,9 +65,9 @@ def scheduled_loads(
     interval: timedelta = LOAD_INTERVAL,
 ) -> DataFrame:
     """Run loads with overlapping look-backs, and read from the audit log what each one did."""
-    lake = lake_with_bronze(spark, data_dir)
+    lake, silver = restored_lake(spark, data_dir)
     run_times = [first_run + run * interval for run in range(runs)]
-    load.replay_schedule(lake.bronze, restore_silver(lake, data_dir), run_times, audit=lake.audit)
+    load.replay_schedule(lake.bronze, silver, run_times, audit=lake.audit)
     return lake.audit.history("rows_read", "rows_clean", "added_records", "total_records").selectExpr(
         "committed_at AS run_at",
         "rows_read",
@@ -86,8 +85,7 @@ def late_arrival_load(
     interval: timedelta = LOAD_INTERVAL,
 ) -> DataFrame:
     """Run loads, and count the rows that each filed under each event date, however old."""
-    lake = lake_with_bronze(spark, data_dir)
-    silver = restore_silver(lake, data_dir)
+    lake, silver = restored_lake(spark, data_dir)
     run_times = [first_run + run * interval for run in range(runs)]
     load.replay_schedule(lake.bronze, silver, run_times)
     return (
@@ -101,8 +99,7 @@ def bronze_backfill(
     spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE, hours: HourRange | None = None
 ) -> DataFrame:
     """Recover the readings that Bronze holds and Silver lacks, and return them."""
-    lake = lake_with_bronze(spark, data_dir, receipts=True)
-    silver = restore_silver(lake, data_dir)
+    lake, silver = restored_lake(spark, data_dir, receipts=True)
     load.backfill(lake.bronze, silver, now, hours)
     return _inserted_at(silver, data_dir, now)
 
@@ -132,7 +129,7 @@ def first_deployment(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
         observe(stage)
 
     deploy("empty")
-    lake.bronze.land_lines(read_table(spark, data_dir, "bronze_lines"))
+    restore_bronze(lake, data_dir)
     deploy("loaded")
     deploy("redeployed")
     for _ in range(2):
@@ -142,14 +139,15 @@ def first_deployment(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = END_OF_FEED) -> DataFrame:
-    """Keep a stored daily summary current across a load of the feed, and show what changed."""
+    """Refresh a stored daily summary after a load of the feed, again to no effect, and show what changed."""
     lake = ScratchLake(spark)
     silver = restore_silver(lake, data_dir)
     summary = refresh.daily_summary_table(spark, lake.path("gold/daily_device_summary"))
     refresh.refresh_daily_summary(summary, silver)
     before = summary.read()
     report = load.merge_records(read_table(spark, data_dir, "meter_feed"), silver, now, sequence="record_id")
-    refresh.refresh_daily_summary(summary, silver, report.event_dates)
+    for _ in range(2):
+        refresh.refresh_daily_summary(summary, silver, report.event_dates)
     return refresh.with_refresh_action(summary.read(), before)
 
 
@@ -179,8 +177,7 @@ def silver_pruned_scan(
 
 def schema_evolution(spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE) -> DataFrame:
     """Add ``thd_voltage`` to Silver and widen ``timezone``, load Bronze, and read old and new rows together."""
-    lake = lake_with_bronze(spark, data_dir, receipts=True)
-    silver = restore_silver(lake, data_dir)
+    lake, silver = restored_lake(spark, data_dir, receipts=True)
     silver.evolve(retyped(SILVER_READING, timezone=LongType(), thd_voltage=DoubleType()))
     load.backfill(lake.bronze, silver, now)
     return silver.read().select(*READING_KEY, "timezone", "thd_voltage", POWER)

@@ -24,6 +24,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.reconcile(read_table(spark, data_dir, "producer_ticks"), _silver(spark, data_dir))
 
 
+def bronze_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each delivery hour's lines, and so which hours need a backfill."""
+    return delivery.coverage(read_table(spark, data_dir, "bronze_lines"), _silver(spark, data_dir))
+
+
 def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records accepted at each tick of each producer run, with the running total."""
     return delivery.progress(read_table(spark, data_dir, "producer_ticks"))
@@ -61,6 +66,16 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failures(_silver(spark, data_dir))
 
 
+def stuck_power_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a meter's power reading was frozen."""
+    return quality.stuck_power_runs(_silver(spark, data_dir))
+
+
+def phase_unbalance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voltage and current unbalance across the three phases, per device and day."""
+    return voltage.daily_unbalance(_silver(spark, data_dir))
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resends with different values, which the first-write-wins merge passes over."""
     return quality.ignored_corrections(_feed(spark, data_dir), _silver(spark, data_dir))

@@ -8,6 +8,7 @@ from wattshed.plans.common_sql import (
     hour_start,
     merged,
     parse_time,
+    parsed_lines,
     voltage_kinds,
 )
 from wattshed.schemas import MEASURES
@@ -25,6 +26,22 @@ SELECT coalesce(CAST(day AS VARCHAR), 'all') AS period, CAST(coalesce(sum(sent),
 FROM both_sides GROUP BY ROLLUP (day)
 """
 
+BRONZE_COVERAGE = f"""
+WITH lines AS (
+    SELECT {hour_start("delivered_at")} AS delivery_hour, device_id, {parse_time("measured_at")} AS measured_at
+    FROM {parsed_lines()}
+), judged AS (
+    SELECT delivery_hour, CASE WHEN device_id IS NULL OR measured_at IS NULL THEN 'rejected'
+        WHEN row_number() OVER (PARTITION BY delivery_hour, device_id, measured_at) > 1 THEN 'repeated'
+        WHEN measured_date IS NULL THEN 'missing' ELSE 'stored' END AS fate
+    FROM lines LEFT JOIN silver_readings USING (device_id, measured_at)
+)
+SELECT delivery_hour, count(*) AS line_count, count(*) FILTER (fate = 'rejected') AS rejected,
+    count(*) FILTER (fate = 'repeated') AS repeated, count(*) FILTER (fate = 'stored') AS stored,
+    count(*) FILTER (fate = 'missing') AS missing
+FROM judged GROUP BY ALL
+"""
+
 DELIVERY_PROGRESS = """
 SELECT *, CAST(sum(sent) OVER (PARTITION BY run_id ORDER BY tick) AS BIGINT) AS total_sent
 FROM (SELECT DISTINCT * FROM producer_ticks)
@@ -103,6 +120,33 @@ SELECT measured_date, rule_name, count(failed) AS checked_rows, count(*) FILTER
 FROM verdicts GROUP BY ALL
 """
 
+STUCK_POWER_RUNS = """
+WITH flagged AS (
+    SELECT device_id, measured_at, threephase_active_power AS power_w,
+        power_w = lag(power_w) OVER in_order AND measured_at <= lag(measured_at) OVER in_order + INTERVAL 2 HOUR
+            AS continues
+    FROM silver_readings WHERE power_w IS NOT NULL WINDOW in_order AS (PARTITION BY device_id ORDER BY measured_at)
+), numbered AS (
+    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY device_id ORDER BY measured_at) AS run FROM flagged
+)
+SELECT device_id, min(measured_at) AS started_at, max(measured_at) AS ended_at, power_w, count(*) AS reading_count
+FROM numbered WHERE power_w <> 0 GROUP BY device_id, run, power_w HAVING count(*) >= 5
+"""
+
+PHASE_UNBALANCE_DAILY = """
+WITH readings AS (
+    SELECT device_id, measured_date,
+        (voltage_a + voltage_b + voltage_c) / 3 AS v, (current_a + current_b + current_c) / 3 AS i,
+        greatest(abs(voltage_a - v), abs(voltage_b - v), abs(voltage_c - v)) / nullif(abs(v), 0) AS of_voltage,
+        greatest(abs(current_a - i), abs(current_b - i), abs(current_c - i)) / nullif(abs(i), 0) AS of_current
+    FROM silver_readings
+)
+SELECT device_id, measured_date, count(*) AS reading_count, avg(of_voltage) AS avg_voltage_unbalance,
+    max(of_voltage) AS max_voltage_unbalance, count(*) FILTER (of_voltage > 0.02) AS over_limit_count,
+    avg(of_current) AS avg_current_unbalance
+FROM readings WHERE of_voltage IS NOT NULL GROUP BY ALL
+"""
+
 IGNORED_CORRECTIONS = f"""
 SELECT DISTINCT offer.record_id, device_id, measured_at, if(kept.record_id IS NULL, 'silver', 'feed') AS kept_in,
     {" + ".join(f"CAST(offer.{m} IS DISTINCT FROM kept.{m} AS INTEGER)" for m in MEASURES)} AS changed_measures,

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from wattshed.lake import Lake, ScratchLake
+from wattshed.sources.bronze import Bronze
 from wattshed.sources.event_table import EventTable
 from wattshed.sources.tables import read_table
 
 
-def lake_with_bronze(spark: SparkSession, data_dir: str, receipts: bool = False) -> ScratchLake:
-    """A new lake in which ``bronze_lines`` has landed, with receipts if the order of delivery will matter."""
-    lake = ScratchLake(spark)
-    lake.bronze.land_lines(read_table(spark, data_dir, "bronze_lines"), "line_id" if receipts else None)
-    return lake
+def restore_bronze(lake: Lake, data_dir: str, receipts: bool = False) -> Bronze:
+    """Land ``bronze_lines`` in the lake, with receipts if the order of delivery will matter."""
+    lake.bronze.land_lines(read_table(lake.spark, data_dir, "bronze_lines"), "line_id" if receipts else None)
+    return lake.bronze
 
 
 def restore_silver(lake: Lake, data_dir: str) -> EventTable:
@@ -21,3 +24,13 @@ def restore_silver(lake: Lake, data_dir: str) -> EventTable:
     silver = lake.silver()
     silver.append(read_table(lake.spark, data_dir, "silver_readings"))
     return silver
+
+
+def restored_lake(spark: SparkSession, data_dir: str, receipts: bool = False) -> tuple[ScratchLake, EventTable]:
+    """A new lake with both layers restored, side by side, and its Silver table."""
+    lake = ScratchLake(spark)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        landing = pool.submit(inheritable_thread_target(spark)(restore_bronze), lake, data_dir, receipts)
+        silver = restore_silver(lake, data_dir)
+        landing.result()
+    return lake, silver

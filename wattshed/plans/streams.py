@@ -9,7 +9,6 @@ from wattshed.lake import ScratchLake
 from wattshed.operators.cleaning import parse_lines
 from wattshed.plans.staging import restore_silver
 from wattshed.schemas import POWER, READING_KEY
-from wattshed.sources.bronze import FILE_MB
 from wattshed.sources.tables import read_table
 from wattshed.sources.workspace import Workspace
 from wattshed.streaming import ingest, monitors
@@ -21,7 +20,7 @@ def _feed(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_feed").select("record_id", "delivered_at", *READING_KEY, *measures)
 
 
-def stream_land(spark: SparkSession, data_dir: str, flush_mb: float = FILE_MB) -> DataFrame:
+def stream_land(spark: SparkSession, data_dir: str, flush_mb: float = ingest.FLUSH_MB) -> DataFrame:
     """Flush the feed into Bronze as a stream, and summarise each folder from the landed files."""
     bronze = ScratchLake(spark).bronze
     replay(

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # No join hints at a broadcast of the device tables, because they grow with the fleet. Spark
-    # broadcasts them while their measured size allows it. Beyond that it shuffles, and these
-    # settings make it split the partition of a flooding meter, even when an aggregate follows.
+    # The writers rely on adaptive execution to size their files and to split a crowded folder.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot doesn't compile longer methods, and a formula over all 32 measures runs five times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a member is still an object, and has to show up in the drift profile.
@@ -20,6 +18,7 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a single machine, more tasks than cores only add overhead.
@@ -34,6 +33,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults, leaving alone any setting that the session has chosen."""
     settings = dict(DEFAULTS)

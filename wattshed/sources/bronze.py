@@ -27,7 +27,7 @@ HOUR_LEVELS = (*DAY_LEVELS, "hour")
 
 # A gzip file can't be split, so it must stay small enough for one task. A line is about 1 kB.
 LINES_PER_MB = 1024
-FILE_MB = 128
+_LINES_PER_FILE = 32 * LINES_PER_MB
 
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _HOUR_FOLDER = f"{_DAY_FOLDER}/hour=%H"
@@ -130,7 +130,7 @@ class Bronze:
             .select(payload, *HOUR_LEVELS)
             .write.mode("append")
             .partitionBy(*HOUR_LEVELS)
-            .option("maxRecordsPerFile", FILE_MB * LINES_PER_MB)
+            .option("maxRecordsPerFile", _LINES_PER_FILE)
             .text(str(self.lines_path), compression="gzip")
         )
 
@@ -200,7 +200,7 @@ class Bronze:
             with_folder_levels(rejected_lines(lines), DAY_LEVELS)
             .select("line_id", "payload", "error_type", *DAY_LEVELS)
             .write.partitionBy("error_type", *DAY_LEVELS)
-            .option("maxRecordsPerFile", FILE_MB * LINES_PER_MB)
+            .option("maxRecordsPerFile", _LINES_PER_FILE)
             .json(str(self.errors_path), mode="append", compression="gzip")
         )
 

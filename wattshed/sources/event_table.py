@@ -11,23 +11,29 @@ whole, valid rows behind, and repeating it adds exactly the rest.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from wattshed.operators.dedupe import distinct_dates
-from wattshed.schemas import READING_KEY, SILVER_READING
+from wattshed.operators.joins import fits_broadcast, lookup
+from wattshed.schemas import READING_KEY, SILVER_READING, retyped
 from wattshed.sources.catalog import create_namespace, identifier, string_literal, unregister_table
 from wattshed.sources.files import StoragePath
 from wattshed.sources.workspace import cached
 
 BUCKET = "device_bucket"
 
+# Hadoop stages every write under this number, 0 by default, and commits whatever it finds there. With
+# a number of its own, a write doesn't also publish the finished tasks of an application that was killed.
+_STAGING_ID = "mapreduce.job.application.attempt.id"
+
 # Type changes that the Parquet reader applies to old files as it reads them.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
@@ -43,6 +49,10 @@ class Layout:
         if self.period not in ("day", "month", "year") or self.buckets < 1:
             raise ValueError(f"unsupported layout: {self}")
 
+    def start_of(self, day: date) -> date:
+        """The first day of the period that holds ``day``."""
+        return {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}[self.period]
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -60,6 +70,11 @@ class TableDefinition:
             return self.date_column
         return f"{self.date_column.removesuffix('_date')}_{self.layout.period}"
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema with the folder levels as columns."""
+        return retyped(self.schema, **{self.period_column: DateType(), BUCKET: IntegerType()})
+
     def period_of(self, day: Column) -> Column:
         """The first day of the period that holds ``day``."""
         return day if self.layout.period == "day" else F.trunc(day, self.layout.period)
@@ -121,38 +136,30 @@ class EventTable:
     def _register(self, find_partitions: bool) -> None:
         if namespace := self.name.rpartition(".")[0]:
             create_namespace(self.spark, namespace, str(self.location.parent))
-        period = self.definition.period_column
-        columns = {field.name: field.dataType.simpleString() for field in self.definition.schema}
-        columns |= {period: "date", BUCKET: "int"}
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._identifier}"
-            f" ({', '.join(f'{identifier(name)} {kind}' for name, kind in columns.items())})"
-            f" USING parquet OPTIONS (compression 'zstd') PARTITIONED BY ({period}, {BUCKET})"
+            f"CREATE TABLE IF NOT EXISTS {self._identifier} ({self.definition.stored_schema.toDDL()})"
+            f" USING parquet OPTIONS (compression 'zstd') PARTITIONED BY ({self.definition.period_column}, {BUCKET})"
             f" LOCATION {string_literal(str(self.location))}"
         )
         if find_partitions:
             self.spark.catalog.recoverPartitions(self._identifier)
 
-    def _scan(self) -> DataFrame:
-        # A stream writes through a session of its own, so this one's file listing may be stale.
-        self.spark.catalog.refreshTable(self._identifier)
-        return self.spark.table(self._identifier)
-
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(identifier, self.definition.schema.names))
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of ``dates``, in which case only their folders are listed and read."""
-        return self._declared_columns(self._scan() if dates is None else self._scan_dates(dates))
-
-    def _scan_dates(self, dates: Collection[date]) -> DataFrame:
+    def _scan(self, dates: Collection[date] | None) -> DataFrame:
+        """Read the files themselves, so that nothing is missed however stale the catalog is."""
         definition = self.definition
-        wanted = {definition.date_column: set(dates)}
-        wanted.setdefault(definition.period_column, {_period_start(day, definition.layout) for day in dates})
-        rows = self._scan()
-        for column, days in wanted.items():
-            rows = rows.where(F.col(column).isin(sorted(days)))
-        return rows
+        reader = self.spark.read.schema(definition.stored_schema).option("basePath", str(self.location))
+        if dates is None:
+            return reader.parquet(str(self.location))
+        folders = {self.location / f"{definition.period_column}={definition.layout.start_of(day)}" for day in dates}
+        rows = reader.parquet(*sorted(str(folder) for folder in folders if folder.exists()))
+        return rows if definition.layout.period == "day" else rows.where(F.col(definition.date_column).isin(*dates))
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows as of now: all, or those of ``dates``, in which case only their folders are listed and read."""
+        return self._declared_columns(self._scan(dates))
 
     def read_devices(self, devices: DataFrame | Collection[int], first: date, last: date) -> DataFrame:
         """The rows of some devices from ``first`` to ``last``, inclusive.
@@ -160,15 +167,15 @@ class EventTable:
         ``devices`` is a list of ids, which also narrows the read to their buckets, or a DataFrame of
         any size with a ``device_id`` column.
         """
-        definition = self.definition
-        rows = self._scan().where(
-            F.col(definition.period_column).between(_period_start(first, definition.layout), last)
-            & F.col(definition.date_column).between(first, last)
-        )
+        rows = self._scan([first + timedelta(days) for days in range((last - first).days + 1)])
         if isinstance(devices, DataFrame):
-            return self._declared_columns(rows.join(devices, "device_id", "left_semi"))
-        buckets = [definition.bucket_of(F.lit(device)) for device in devices]
-        return self._declared_columns(rows.where(F.col(BUCKET).isin(buckets) & F.col("device_id").isin(list(devices))))
+            wanted = devices.select("device_id")
+            time = next(key for key in self.definition.keys if key != "device_id")
+            rows = lookup(rows, wanted.distinct(), ["device_id"], spread_by=time, fits=fits_broadcast(wanted))
+        else:
+            buckets = [self.definition.bucket_of(F.lit(device)) for device in devices]
+            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("device_id").isin(list(devices)))
+        return self._declared_columns(rows)
 
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be new, and return how many there were.
@@ -181,18 +188,25 @@ class EventTable:
             definition.period_column: definition.period_of(F.col(definition.date_column)),
             BUCKET: definition.bucket_of(F.col("device_id")),
         }
-        file_columns = [name for name in definition.schema.names if name not in folders]
         written = Observation()
         (
-            rows.withColumns(folders)
-            .selectExpr(*map(identifier, [*file_columns, *folders]))
+            self._declared_columns(rows)
+            .to(definition.schema)
+            .withColumns(folders)
             .hint("rebalance", *folders)
-            .observe(written, F.count("*").alias("rows"))
+            .observe(written, F.count("*").alias("rows"), F.collect_set(F.struct(*folders)).alias("folders"))
             .sortWithinPartitions(*folders, *definition.keys)
-            .write.insertInto(self._identifier)
+            .write.option(_STAGING_ID, secrets.randbits(31))
+            .parquet(str(self.location), mode="append", partitionBy=list(folders), compression="zstd")
         )
+        self._add_partitions(written.get["folders"])
         return written.get["rows"]
 
+    def _add_partitions(self, folders: Collection[tuple[date, int]]) -> None:
+        period = self.definition.period_column
+        if specs := " ".join(f"PARTITION ({period} = '{start}', {BUCKET} = {bucket})" for start, bucket in folders):
+            self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {specs}")
+
     def insert_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> int:
         """Store those of ``rows``, which hold each key once, whose key is not stored yet.
 
@@ -205,7 +219,7 @@ class EventTable:
         if not dates:
             return 0
         keys = list(self.definition.keys)
-        return self.append(rows.join(self._scan_dates(dates).select(*keys), keys, "left_anti"))
+        return self.append(rows.join(self._scan(dates).select(*keys), keys, "left_anti"))
 
     def evolve(self, schema: StructType) -> None:
         """Add columns or widen types. No file is rewritten: old rows read as null or are widened on read."""
@@ -218,7 +232,3 @@ class EventTable:
         unregister_table(self.spark, self.name)
         self._store_definition(replace(self.definition, schema=schema))
         self._register(find_partitions=True)
-
-
-def _period_start(day: date, layout: Layout) -> date:
-    return {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}[layout.period]

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.time import SECOND
 from wattshed.jobs.load import merge_lines
-from wattshed.sources.bronze import FILE_MB, HOUR_LEVELS, LINES_PER_MB, Bronze, record_payload, with_folder_levels
+from wattshed.sources.bronze import HOUR_LEVELS, LINES_PER_MB, Bronze, record_payload, with_folder_levels
 from wattshed.sources.event_table import EventTable
 from wattshed.streaming.runner import BATCH_MB_PER_CORE, batch_bytes, resumable
 
 FLUSH_INTERVAL = 300 * SECOND
+FLUSH_MB = 128
 
 
 def land_feed(
@@ -22,7 +23,7 @@ def land_feed(
     bronze: Bronze,
     checkpoint: str,
     flush_every: timedelta | None = FLUSH_INTERVAL,
-    flush_mb: float = FILE_MB,
+    flush_mb: float = FLUSH_MB,
 ) -> StreamingQuery:
     """Append the feed to Bronze, closing a file at each flush or when it holds about ``flush_mb`` of text.
 
