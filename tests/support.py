@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
-from wattshed.schemas import SILVER_READING
+from wattshed.schemas import POWER, RAW_READING, SILVER_READING, retyped
+
+FEED = retyped(RAW_READING, record_id=LongType(), delivered_at=TimestampType())
 
 
 def utc(text: str) -> datetime:
@@ -32,7 +37,7 @@ def reading(device_id: int, at: str | datetime, power: float | None = None, **fi
     """A Silver row."""
     at = utc(at) if isinstance(at, str) else at
     keys = {"device_id": device_id, "measured_at": at, "measured_date": at.date(), "_ingested_at": at}
-    return keys | {"threephase_active_power": power} | fields
+    return keys | {POWER: power} | fields
 
 
 def silver_frame(spark: SparkSession, *readings: dict) -> DataFrame:
@@ -40,6 +45,34 @@ def silver_frame(spark: SparkSession, *readings: dict) -> DataFrame:
     return frame(spark, SILVER_READING, readings)
 
 
+def feed_frame(spark: SparkSession, *records: dict) -> DataFrame:
+    """A DataFrame of records on the delivery stream."""
+    return frame(spark, FEED, records)
+
+
+def line(device_id: object, at: object = "2024-01-30T10:00:00", power: object = None, **members) -> str:
+    """The JSON line of a reading. Any value can be of the wrong type."""
+    return json.dumps({"device_id": device_id, "measured_at": at, POWER: power} | members)
+
+
+def lines_frame(spark: SparkSession, *deliveries: tuple[str, str]) -> DataFrame:
+    """A DataFrame of Bronze lines from pairs of delivery time and payload, numbered in order."""
+    rows = [(line_id, utc(at), payload) for line_id, (at, payload) in enumerate(deliveries)]
+    return frame(spark, "line_id bigint, delivered_at timestamp, payload string", rows)
+
+
+def local_path(location: object) -> Path:
+    """A storage path in the local file system."""
+    return Path(str(location).removeprefix("file:"))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as aware UTC datetimes."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -95,8 +128,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
     assert_rows(actual, rows_of(expected), ordered)
 
 
-def assert_one_choice_per_key(result: DataFrame, data_dir: str, choices_sql: str, key_width: int = 2) -> None:
-    """Assert that a result has every key of the SQL once, each with one of that key's rows."""
+def assert_one_choice_per_key(result: DataFrame, data_dir: str, choices_sql: str, key_width: int) -> None:
+    """Assert that a result has every key of the SQL once, each with one of that key's rows.
+
+    The key is the first ``key_width`` columns.
+    """
     actual, expected = result.toArrow(), run_sql(data_dir, choices_sql)
     assert _column_types(actual) == _column_types(expected)
     rows, choices = rows_of(actual), set(rows_of(expected))

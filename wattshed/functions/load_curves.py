@@ -48,8 +48,8 @@ def from_python(factor_at: Callable[[datetime], float]) -> LoadCurve:
 
     @F.pandas_udf("double")
     def factors(epoch_micros: pd.Series) -> pd.Series:
-        moments = pd.to_datetime(epoch_micros, unit="us", utc=True)
-        return moments.map(factor_at, na_action="ignore").astype("float64")
+        moments = pd.to_datetime(epoch_micros.astype("Int64"), unit="us", utc=True)
+        return pd.Series([None if pd.isna(moment) else factor_at(moment) for moment in moments], dtype="float64")
 
     return lambda moment: factors(F.unix_micros(moment))
 

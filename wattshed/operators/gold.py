@@ -52,7 +52,7 @@ HOURLY = Summary(
     measures={
         "avg_active_power_w": f"avg({POWER})",
         "kwh": f"avg({POWER}) / {WATTS_PER_KW}",
-        "sample_count": "count(*)",
+        "sample_count": f"count({POWER})",
     },
 )
 

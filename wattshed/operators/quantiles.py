@@ -60,13 +60,18 @@ def exact_quantiles(
 
     formula = "percentile_cont" if interpolate else "percentile_disc"
     quantiles = [
-        F.expr(f"{formula}({float(fraction)!r}D) WITHIN GROUP (ORDER BY _narrowed_{name})").alias(name)
+        F.expr(f"{formula}({float(fraction)!r}D) WITHIN GROUP (ORDER BY {narrowed_name(name)})").alias(name)
         for name, fraction in fractions.items()
     ]
-    inputs = {f"_narrowed_{name}": column for name, column in narrowed.items()}
+    inputs = {narrowed_name(name): column for name, column in narrowed.items()}
     return rows.withColumns(inputs).groupBy(*keys).agg(*quantiles, *extra)
 
 
+def narrowed_name(name: str) -> str:
+    """The column that a quantile is finally taken from. ``extra`` aggregates can inspect it."""
+    return f"_narrowed_{name}"
+
+
 def _bracket(name: str) -> str:
     return f"_bracket_{name}"
 

@@ -39,9 +39,14 @@ def approx_power_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFra
     # The sketch can't order NaN, which ranks above every number, so it goes in as infinity.
     sketched = F.percentile_approx(F.nanvl(POWER, F.lit(math.inf)), list(fractions.values()), accuracy)
     days = silver.where(F.col(POWER).isNotNull()).groupBy("measured_date")
-    days = days.agg(F.count("*").alias("value_count"), sketched.alias("estimates"), F.max(POWER).alias("highest"))
-    estimates = F.transform("estimates", lambda value: F.when(value < math.inf, value).otherwise(F.col("highest")))
-    return days.select("measured_date", "value_count", *(estimates[i].alias(name) for i, name in enumerate(fractions)))
+    days = days.agg(
+        F.count("*").alias("value_count"), F.count_if(~F.isnan(POWER)).alias("numbers"), sketched.alias("sketched")
+    )
+    estimates = [
+        F.when(fraction * F.col("value_count") > F.col("numbers"), math.nan).otherwise(F.col("sketched")[i]).alias(name)
+        for i, (name, fraction) in enumerate(fractions.items())
+    ]
+    return days.select("measured_date", "value_count", *estimates)
 
 
 def activity_sketches(silver: DataFrame) -> DataFrame:

@@ -17,7 +17,11 @@ _FITTING_JSON_TYPES = {
     "string": "'VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN', 'ARRAY', 'OBJECT'",
 }
 
-JSON_OBJECT = "CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END"
+# DuckDB accepts a comma before a closing bracket, which JSON does not.
+JSON_OBJECT = r"""CASE
+    WHEN NOT json_valid(payload) THEN NULL
+    WHEN regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]') THEN NULL
+    WHEN json_type(payload) = 'OBJECT' THEN payload END"""
 
 
 def at(utc_time: str) -> str:

@@ -47,8 +47,7 @@ SELECT device_id, min(measured_at) AS session_start, max(measured_at) AS session
 FROM numbered GROUP BY device_id, spell
 """
 
-STREAM_VOLTAGE_ALERTS = f"""
-SELECT device_id, measured_at, kind, if(kind = 'sag', low, high) AS limit_voltage,
-    arg_min(voltage_a, record_id) AS voltage_a
-FROM {voltage_kinds(USABLE_FEED)} WHERE kind IS NOT NULL GROUP BY ALL
+STREAM_VOLTAGE_ALERTS_CHOICES = f"""
+SELECT device_id, measured_at, kind, if(kind = 'sag', low, high) AS limit_voltage, voltage_a
+FROM {voltage_kinds(USABLE_FEED)} WHERE kind IS NOT NULL
 """

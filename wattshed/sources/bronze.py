@@ -31,10 +31,11 @@ _LINES_PER_FILE = 32 * LINES_PER_MB
 
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _HOUR_FOLDER = f"{_DAY_FOLDER}/hour=%H"
-_LINE_SCHEMA = "payload string, year string, month string, day string, hour string"
+_HOUR_FOLDER_PATTERN = "'year='yyyy'/month='MM'/day='dd'/hour='HHX"
+_LINE_SCHEMA = "payload string"
 _RECEIPT_SCHEMA = "delivery_hour timestamp, digest binary, sequence bigint, delivered_date date"
 _ERROR_SCHEMA = "line_id bigint, payload string, error_type string, year int, month int, day int"
-_TOLERANT = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+_LINE_OPTIONS = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
 _AFTER_ALL_RECEIPTS = 2**63 - 1
 
 
@@ -153,20 +154,16 @@ class Bronze:
 
     def lines(self, hours: HourRange | None = None) -> DataFrame:
         """``payload``, ``folder`` and ``delivery_hour`` of every line. Unreadable files add no rows."""
-        reader = self.spark.read.schema(_LINE_SCHEMA).options(basePath=str(self.lines_path), **_TOLERANT)
-        if self._is_stream_sink():
-            # Reading from the top goes through the stream's log, which omits the files of failed tasks.
-            text = reader.text(str(self.lines_path))
-        elif folders := self.folders(hours):
-            text = reader.text([str(folder) for folder in folders.values()])
-        else:
-            text = self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
-        lines = text.selectExpr(
-            "payload",
-            "concat('year=', year, '/month=', month, '/day=', day, '/hour=', hour) AS folder",
-            "make_timestamp(year, month, day, hour, 0, 0, 'UTC') AS delivery_hour",
-        )
-        return lines if hours is None else lines.where(hours.covers(F.col("delivery_hour")))
+        reader = self.spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+        # Reading a stream's output from the top goes through its log, which omits the files of failed tasks.
+        from_top = self._is_stream_sink()
+        paths = [self.lines_path] if from_top else self.folders(hours).values()
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
+        delivery_hour = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit(_HOUR_FOLDER_PATTERN))
+        text = reader.text([str(path) for path in paths])
+        if from_top and hours is not None:
+            text = text.where(hours.covers(delivery_hour))
+        return text.select("payload", folder.alias("folder"), delivery_hour.alias("delivery_hour"))
 
     def sequenced_lines(self, hours: HourRange | None = None) -> DataFrame:
         """Each distinct ``payload`` with its ``copies`` and the ``sequence`` of its first delivery.
@@ -191,8 +188,8 @@ class Bronze:
     def stream_lines(self, max_batch_bytes: int) -> DataFrame:
         """The ``payload`` of every line as a stream, in batches of bounded compressed size."""
         self.lines_path.make_folder()
-        reader = self.spark.readStream.schema(_LINE_SCHEMA).options(maxBytesPerTrigger=max_batch_bytes, **_TOLERANT)
-        return reader.text(str(self.lines_path)).select("payload")
+        reader = self.spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+        return reader.option("maxBytesPerTrigger", max_batch_bytes).text(str(self.lines_path))
 
     def quarantine(self, lines: DataFrame) -> None:
         """File those of ``lines`` (``line_id``, ``delivered_at``, ``payload``) that the gate refuses."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,11 +136,12 @@ class HourlyEnergy:
             self._log.append(batch)
             logged = self._log.read(distinct_dates(batch, "measured_date")).select("*", hour)
             touched = logged.join(batch.select("device_id", hour).distinct(), ["device_id", "hour"], "left_semi")
-            self._table.upsert(gold.hourly_energy(first_per_key(touched, READING_KEY, "record_id")))
+            # A first record without power can empty an hour, so hours with no samples are written too.
+            self._table.upsert(replace(gold.HOURLY, required=()).of(first_per_key(touched, READING_KEY, "record_id")))
 
     def read(self) -> DataFrame:
         """One row per device and hour, as of the last batch."""
-        return self._table.read()
+        return self._table.read().where(F.col("sample_count") > 0)
 
 
 def raise_voltage_alerts(
