@@ -19,29 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import utc
-from wattshed.schemas import HEARTBEAT, MEASURES, RAW_READING, REGISTRY, SILVER_READING
-
-_TIME, _LONG, _INT, _TEXT, _DOUBLE = pa.timestamp("us", "UTC"), pa.int64(), pa.int32(), pa.string(), pa.float64()
-_RATINGS = ("nominal_voltage", "nominal_current", "power_factor", "voltage_variation", "current_variation")
-
-SCHEMAS = {
-    "silver_readings": to_arrow_schema(SILVER_READING),
-    "bronze_lines": pa.schema({"line_id": _LONG, "delivered_at": _TIME, "payload": _TEXT}),
-    "meter_feed": pa.schema([("record_id", _LONG), ("delivered_at", _TIME), *to_arrow_schema(RAW_READING)]),
-    "producer_runs": pa.schema(
-        {"run_id": _LONG, "device_id": _LONG, "started_at": _TIME, "ended_at": _TIME, "tick_seconds": _INT}
-    ),
-    "producer_ticks": pa.schema({"run_id": _LONG, "tick": _INT, "measured_at": _TIME, "sent": _INT}),
-    "sync_records": to_arrow_schema(HEARTBEAT),
-    "device_configs": pa.schema(
-        {"device_id": _LONG, "mac_address": _TEXT, "serial": _TEXT, "product_id": _LONG}
-        | dict.fromkeys(_RATINGS, _DOUBLE)
-        | {"wifi_ssid": _TEXT, "wifi_signal_range": pa.list_(_INT)}
-    ),
-    "device_registry": to_arrow_schema(REGISTRY),
-    "registry_csv": pa.schema({"record_id": _LONG, "exported_at": _TIME, "csv_text": _TEXT}),
-    "storage_objects": pa.schema({"object_path": _TEXT, "size_bytes": _LONG, "created_at": _TIME}),
-}
+from wattshed.schemas import MEASURES, REGISTRY, TABLES
 
 _REPORTING = [1000, 1000, 1000, 1001, 1002, -7, 2**40]
 _REGISTERED = [-7, 5, 1234567, *range(1000, 1040)]
@@ -50,7 +28,7 @@ _DELIVERY_ANCHORS = [
     *("2024-01-24 21:00", "2024-01-30 06:00", "2024-01-30 12:00", "2024-01-30 14:00", "2024-01-30 21:00"),
     *("2024-01-31 00:00", "2024-01-31 03:00", "2024-01-31 06:00", "2024-01-31 14:00"),
 ]
-_TEXTS = [None, "", " padded ", "007", 'say "hi", twice', "back\\slash\\", "two\nlines", "dos\r\nline", "#計器⚡", "null"]
+_TEXTS = [None, "", " padded ", "007", 'a "b", c', "back\\slash\\", "two\nlines", "dos\r\nline", "#計器⚡", "null"]
 _INVALID_TIMES = [None, "", "2024-02-30T00:00:00", "2024-01-30T25:61:00", "1706601234", "30/01/2024 10:15", "10:00:00"]
 _NOT_OBJECTS = ["", "  \t", "PING", "null", "12", '"text"', "[1, 2]", "{'device_id': 1}", '{"device_id": 1,}', "{}"]
 
@@ -204,8 +182,8 @@ class _Maker(random.Random):
 
 
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
-    for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name, schema in TABLES.items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
 

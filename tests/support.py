@@ -14,11 +14,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from wattshed.schemas import POWER, RAW_READING, SILVER_READING, retyped
+from wattshed.schemas import POWER, SILVER_READING, TABLES
 
-FEED = retyped(RAW_READING, record_id=LongType(), delivered_at=TimestampType())
+FEED = TABLES["meter_feed"]
 
 
 def utc(text: str) -> datetime:
@@ -58,7 +58,7 @@ def line(device_id: object, at: object = "2024-01-30T10:00:00", power: object =
 def lines_frame(spark: SparkSession, *deliveries: tuple[str, str]) -> DataFrame:
     """A DataFrame of Bronze lines from pairs of delivery time and payload, numbered in order."""
     rows = [(line_id, utc(at), payload) for line_id, (at, payload) in enumerate(deliveries)]
-    return frame(spark, "line_id bigint, delivered_at timestamp, payload string", rows)
+    return frame(spark, TABLES["bronze_lines"], rows)
 
 
 def local_path(location: object) -> Path:

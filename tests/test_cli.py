@@ -10,7 +10,8 @@ from wattshed.cli import main
 
 def test_a_lake_from_first_delivery_to_teardown(spark, tmp_path, capsys):
     def run(command: str, *arguments: str) -> str:
-        main([command, str(tmp_path / "lake"), *arguments, "--silver-namespace=cli_silver", "--gold-namespace=cli_gold"])
+        namespaces = ["--silver-namespace=cli_silver", "--gold-namespace=cli_gold"]
+        main([command, str(tmp_path / "lake"), *arguments, *namespaces])
         return capsys.readouterr().out
 
     deliveries = [("2024-01-30 12:00", line(1, power=6000.0)), ("2024-01-20 00:00", line(2, power=1500.0))]

@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of
 from wattshed.operators import joins
-from wattshed.plans import derivations, derivations_sql, fleet, fleet_sql, monitoring, monitoring_sql
+from wattshed.plans import (
+    derivations,
+    derivations_sql,
+    fleet,
+    fleet_sql,
+    loading,
+    loading_sql,
+    monitoring,
+    monitoring_sql,
+)
 
 
 @pytest.fixture
 def nothing_fits(monkeypatch, set_conf):
     """Behave as if every table were too large to broadcast and every frequent key were hot."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -45,6 +55,14 @@ def test_salting_spreads_a_hot_key(spark, nothing_fits, set_conf):
     assert max(count for _, count in per_task.collect()) < 6000 / 10
 
 
+def test_only_dense_dates_bring_their_whole_day_into_a_merge(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 5)
+    stored = spark.range(400).selectExpr("id", "date_from_unix_date(int(id div 100)) AS day")
+    batch = stored.where("id IN (1, 2, 101) OR id BETWEEN 300 AND 350")
+    result = joins.possible_matches(stored, batch, ["id"], "day", joins.rows_per_date(batch, "day"))
+    assert_rows(result.select("id"), [(key,) for key in (1, 2, 101, *range(300, 400))])
+
+
 @pytest.mark.parametrize(
     ("kind", "value"),
     [
@@ -64,6 +82,7 @@ def test_size_is_measured_in_bytes_and_not_rows(spark, monkeypatch, kind, value)
     ("plan", "sql"),
     [
         (derivations.attach_device_config, derivations_sql.ATTACH_DEVICE_CONFIG),
+        (loading.merge_insert_new, loading_sql.MERGE_INSERT_NEW),
         (monitoring.ignored_corrections, monitoring_sql.IGNORED_CORRECTIONS),
         (monitoring.reporting_gaps, monitoring_sql.REPORTING_GAPS),
         (fleet.meter_hierarchy, fleet_sql.METER_HIERARCHY),

@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, reading, rows_of, run_sql, silver_frame, utc
+from tests.support import assert_matches_sql, assert_rows, frame, reading, rows_of, run_sql, silver_frame, utc
 from wattshed.models import anomalies, faults, forecast, load_shapes, thermal
 from wattshed.operators import gold
-from wattshed.plans import learning
+from wattshed.plans import learning, learning_sql
 from wattshed.plans.common_sql import hour_of, hourly
 from wattshed.schemas import HEARTBEAT, PHASES, POWER
 from wattshed.sources.tables import read_table
@@ -122,6 +122,11 @@ def test_only_the_spike_is_an_anomaly(spark):
     assert_rows(scores, [(12.0, 1.0, 0.6745 * (watts - 12), watts == 100) for watts in powers[:5]])
 
 
+def test_crowded_groups_get_the_same_scores(spark, awkward_dir):
+    scores = anomalies.score_power(read_table(spark, awkward_dir, "silver_readings"), max_group_values=10)
+    assert_matches_sql(scores, awkward_dir, learning_sql.POWER_ANOMALY_SCORES)
+
+
 def healthy_reading(rng: random.Random, device: int, minute: int) -> dict:
     fields = {"temperature": rng.uniform(30, 45), "neutral_current": 0.3}
     for place, phase in enumerate(PHASES):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def on_dates(name: str, dates: Iterable[date]) -> Column:
+    """Whether the named column is one of ``dates``. Unlike ``isin``, this takes the years of any wrong clock."""
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"`{name}` IN ({literals})" if literals else "false")
+
+
 def parse_instant(text: Column) -> Column:
     """Parse a full ISO date and time, applying its offset (none means UTC). Anything else is null.
 

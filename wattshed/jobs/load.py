@@ -17,8 +17,8 @@ from pyspark.sql.types import DateType
 
 from wattshed.functions.time import utc_date
 from wattshed.operators import cleaning
-from wattshed.operators.dedupe import distinct_dates
 from wattshed.operators.heartbeats import clean_heartbeats
+from wattshed.operators.joins import rows_per_date
 from wattshed.schemas import HEARTBEAT, HEARTBEAT_KEY, raw_form, retyped
 from wattshed.sources.audit import AuditLog
 from wattshed.sources.bronze import Bronze, HourRange
@@ -56,10 +56,10 @@ def merge_records(records: DataFrame, silver: EventTable, now: datetime, sequenc
     The input is read and parsed once: the counts, the dates and the insert share one cached batch.
     """
     with cached(cleaning.collapse_copies(records, sequence)) as batch:
-        counts = cleaning.gate_counts(batch).first()
-        readings = cleaning.derive_silver_columns(cleaning.drop_null_keys(batch), now)
-        inserted = silver.insert_new(readings, counts.event_dates)
-    report = LoadReport(counts.rows_read, counts.rows_clean, inserted, tuple(counts.event_dates))
+        counts = cleaning.gate_counts(batch).collect()
+        dates = {row.measured_date: row.rows_clean for row in counts if row.rows_clean}
+        inserted = silver.insert_new(cleaning.derive_silver_columns(cleaning.drop_null_keys(batch), now), dates)
+    report = LoadReport(sum(row.rows_read for row in counts), sum(dates.values()), inserted, tuple(sorted(dates)))
     log.info("%s: read %d, clean %d, inserted %d", silver.name, report.rows_read, report.rows_clean, inserted)
     return report
 
@@ -112,5 +112,5 @@ def replay_schedule(
 
 def load_heartbeats(records: DataFrame, table: EventTable) -> int:
     """Insert new heartbeats into a table defined by ``HEARTBEATS``, and return how many there were."""
-    dates = distinct_dates(cleaning.drop_null_keys(records, HEARTBEAT_KEY), utc_date("measure_datetime"))
+    dates = rows_per_date(cleaning.drop_null_keys(records, HEARTBEAT_KEY), utc_date("measure_datetime"))
     return table.insert_new(clean_heartbeats(records), dates)

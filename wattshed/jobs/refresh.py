@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.time import on_dates
 from wattshed.operators import devices, gold
 from wattshed.sources.event_table import EventTable
 from wattshed.sources.revised_table import RevisedTable
@@ -29,7 +30,7 @@ def refresh_daily_summary(summary: RevisedTable, silver: EventTable, dates: Coll
     if not summary.exists():
         summary.replace(gold.daily_device_summary(silver.read()))
     elif dates:
-        stored = summary.read().where(F.col("measured_date").isin(list(dates)))
+        stored = summary.read().where(on_dates("measured_date", dates))
         fresh = gold.daily_device_summary(silver.read(dates))
         summary.upsert(fresh.join(stored, [*_DEVICE_DAY, "measurement_count"], "left_anti"))
 

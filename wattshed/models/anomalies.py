@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.time import utc_hour
 from wattshed.operators.joins import lookup
-from wattshed.operators.quantiles import exact_quantiles
+from wattshed.operators.quantiles import MAX_GROUP_VALUES, exact_quantiles
 from wattshed.schemas import POWER
-from wattshed.sources.workspace import materialize
+from wattshed.sources.workspace import materialize, materialize_measuring
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
 
+_GROUP = ["device_id", "hour"]
 
-def score_power(silver: DataFrame, threshold: float = 3.5, min_readings: int = 5) -> DataFrame:
+
+def score_power(
+    silver: DataFrame, threshold: float = 3.5, min_readings: int = 5, max_group_values: int = MAX_GROUP_VALUES
+) -> DataFrame:
     """The modified z-score of Iglewicz and Hoaglin for each finite power reading, from exact medians.
 
-    A group with too few readings or no spread gives no score, and so no anomaly.
+    A group with too few readings or no spread gives no score, and so no anomaly. Groups are counted
+    first: those over ``max_group_values`` take a route that never brings their rows together.
     """
-    group = ["device_id", "hour"]
     readings = silver.where(is_finite(POWER)).select(
         "device_id", "measured_at", utc_hour("measured_at").alias("hour"), POWER
     )
-    count = F.count("*").alias("value_count")
-    baselines = materialize(exact_quantiles(readings, group, POWER, {"baseline_w": 0.5}, extra=[count]))
-    excess = F.col(POWER) - F.col("baseline_w")
-    norms = exact_quantiles(
-        lookup(readings, baselines, group, "measured_at").withColumn("deviation", F.abs(excess)),
-        group,
-        "deviation",
-        {"spread_w": 0.5},
-        extra=[count, F.first("baseline_w").alias("baseline_w")],
-        sizes=baselines,
-    )
+    sizes = readings.groupBy(*_GROUP).agg(F.count("*").alias("value_count"))
+    crowded, seen = materialize_measuring(sizes.where(F.col("value_count") > max_group_values), groups=F.count("*"))
+    if seen["groups"]:
+        marked = lookup(readings, crowded, _GROUP, "measured_at", how="left")
+        normed = _with_norms_of_small_groups(marked.where("value_count IS NULL")).unionByName(
+            _with_norms_of_crowded_groups(marked.where("value_count IS NOT NULL"), crowded, max_group_values)
+        )
+    else:
+        normed = _with_norms_of_small_groups(readings)
+
     is_scorable = (F.col("value_count") >= min_readings) & (F.col("spread_w") > 0)
-    score = F.when(is_scorable, _NORMAL_MAD * excess / F.col("spread_w"))
-    return lookup(readings, materialize(norms), group, "measured_at").select(
+    score = F.when(is_scorable, _NORMAL_MAD * _excess() / F.col("spread_w"))
+    return normed.select(
         "device_id",
         "measured_at",
         "baseline_w",
@@ -46,3 +49,23 @@ def score_power(silver: DataFrame, threshold: float = 3.5, min_readings: int = 5
         score.alias("score"),
         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def _excess() -> Column:
+    return F.col(POWER) - F.col("baseline_w")
+
+
+def _with_norms_of_small_groups(readings: DataFrame) -> DataFrame:
+    """Both medians from a single shuffle."""
+    group = Window.partitionBy(*_GROUP)
+    centred = readings.withColumns({"value_count": F.count("*").over(group), "baseline_w": F.median(POWER).over(group)})
+    return centred.withColumn("spread_w", F.median(F.abs(_excess())).over(group))
+
+
+def _with_norms_of_crowded_groups(readings: DataFrame, sizes: DataFrame, max_group_values: int) -> DataFrame:
+    """Each median as an aggregate that is looked up again. There are few such groups, so the rows stay in place."""
+    for name, value in {"baseline_w": F.col(POWER), "spread_w": F.abs(_excess())}.items():
+        values = readings.select(*_GROUP, value.alias("value"))
+        medians = exact_quantiles(values, _GROUP, "value", {name: 0.5}, sizes=sizes, max_group_values=max_group_values)
+        readings = lookup(readings, materialize(medians), _GROUP, "measured_at")
+    return readings

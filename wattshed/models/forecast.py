@@ -21,9 +21,11 @@ def forecast_day(hourly: DataFrame, day: date) -> DataFrame:
     hours = hourly.where(F.col("measured_date") <= day).groupBy("device_id", "hour_of_day")
     hours = hours.agg(
         F.bool_or(is_history).alias("has_history"),
-        F.median(F.when(is_history & is_finite(load), load)).alias("usual"),
+        F.sort_array(F.collect_list(F.when(is_history & is_finite(load), load))).alias("days"),
         F.max(F.when(~is_history, load)).alias("actual"),
     )
+    # For millions of groups of a few values each, this is much cheaper than Spark's median.
+    hours = hours.withColumn("usual", F.expr("(get(days, (size(days) - 1) >> 1) + get(days, size(days) >> 1)) / 2"))
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct("usual", "actual"))))
     devices = hours.groupBy("device_id").agg(
         F.bool_or("has_history").alias("has_history"), F.avg("usual").alias("level"), by_hour.alias("by_hour")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from wattshed.functions import json_lines
 from wattshed.functions.time import instant, parse_instant, utc_date
 from wattshed.operators.dedupe import any_per_key, first_per_key
-from wattshed.schemas import RAW_READING, READING_KEY
+from wattshed.schemas import RAW_READING, READING_KEY, fields_of
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_READING) -> DataFrame
 
 def parse_keys(lines: DataFrame) -> DataFrame:
     """``parse_lines`` for just the key fields, which are all that the gate looks at."""
-    return parse_lines(lines, StructType([RAW_READING[name] for name in READING_KEY]))
+    return parse_lines(lines, fields_of(RAW_READING, *READING_KEY))
 
 
 def drop_null_keys(records: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -90,12 +90,10 @@ def collapse_copies(records: DataFrame, sequence: str | None = None) -> DataFram
 
 
 def gate_counts(collapsed: DataFrame) -> DataFrame:
-    """From ``collapse_copies``, one row: ``rows_read``, ``rows_clean`` and the clean rows' ``event_dates``."""
-    is_clean = F.col("device_id").isNotNull() & F.col("measured_at").isNotNull()
-    return collapsed.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
-        F.count_if(is_clean).alias("rows_clean"),
-        F.sort_array(F.collect_set(F.when(is_clean, utc_date("measured_at")))).alias("event_dates"),
+    """From ``collapse_copies``, ``rows_read`` and ``rows_clean`` per ``measured_date``, which is null for rejects."""
+    day = F.when(F.col("device_id").isNotNull(), utc_date("measured_at"))
+    return collapsed.groupBy(day.alias("measured_date")).agg(
+        F.sum("copies").alias("rows_read"), F.count(day).alias("rows_clean")
     )
 
 

@@ -7,7 +7,6 @@ resent a billion times costs its reducer one row per task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +40,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **t
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
     """Keep each key's row with the highest ``order``, which must not be null."""
     return _choose(rows, keys, lambda row: F.max_by(row, order), totals)
-
-
-def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
-    """The dates that occur in ``rows``, for skipping other folders. The calendar bounds their number."""
-    return sorted(found for (found,) in rows.select(day).distinct().collect())

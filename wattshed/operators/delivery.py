@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.time import DAY, HOUR, SECOND, micros, micros_between, parse_instant, period_start, utc_date
 from wattshed.operators.cleaning import drop_null_keys, parse_keys
-from wattshed.operators.dedupe import distinct_dates
+from wattshed.operators.quality import stored_versions
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.operators.timeline import with_running_total
 from wattshed.schemas import READING_KEY
@@ -61,7 +61,7 @@ def coverage(lines: DataFrame, silver: DataFrame) -> DataFrame:
     )
     offers = materialize(offers.agg(F.count("*").alias("lines")))
     usable = drop_null_keys(offers)
-    stored = silver.where(F.col("measured_date").isin(distinct_dates(usable, utc_date("measured_at"))))
+    stored = stored_versions(silver, usable)
     missing = usable.join(stored, keys, "left_anti").groupBy("delivery_hour").agg(F.count("*").alias("missing"))
     is_usable = F.col("device_id").isNotNull() & F.col("measured_at").isNotNull()
     hours = offers.groupBy("delivery_hour").agg(

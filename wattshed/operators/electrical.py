@@ -75,7 +75,8 @@ def with_expected_loads(readings: DataFrame, configs: DataFrame, curves: Mapping
     ]
     rated = with_device_columns(readings, configs.select("device_id", "nominal_current"))
     expected = F.col("load_factor") * F.coalesce("nominal_current", F.lit(DEFAULT_RATINGS.nominal_current))
-    return rated.select("*", F.inline(F.array(*factors))).withColumn("expected_current", expected).drop("nominal_current")
+    per_curve = rated.select("*", F.inline(F.array(*factors)))
+    return per_curve.withColumn("expected_current", expected).drop("nominal_current")
 
 
 def with_expected_load(readings: DataFrame, configs: DataFrame, curve: LoadCurve = load_curves.standard) -> DataFrame:

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from wattshed.functions.time import on_dates
 from wattshed.session import shuffle_partitions
 
 # The most data that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
+# The same limit for keys of a few fixed-width columns, whose number is known.
+BROADCAST_KEYS = 1_000_000
+
 # A key is split only if it has this many rows, and more than a task's even share.
 MIN_ROWS_PER_SALT = 10_000
 
 _WORD = 8
 _KEY_BUCKETS = 2**16
 
+# Salts hash to tasks at random, so several small ones even out better than one per task.
+_SALTS_PER_SHARE = 4
+
 
 def _bytes_of(value: Column, kind: DataType) -> Column | int:
     """About what a value takes in a broadcast row."""
@@ -64,13 +72,14 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str) -> DataFrame:
     """Deal a hot key's rows over as many tasks as it needs, and copy its table row to each of them.
 
-    Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and the result of
-    finding the hot ones. The salt is a hash, so a retried task sends each row where it went before.
+    Keys are counted in a fixed number of hash buckets, of which fewer than there are tasks can be hot.
+    The salt is a hash, so a retried task sends each row where it went before.
     """
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
-    even_share = max(sum(counts.values()) / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_SALT)
-    hot = {found: math.ceil(4 * count / even_share) for found, count in counts.items() if count > even_share}
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    shares = F.col("count") / F.greatest(total / shuffle_partitions(rows.sparkSession), F.lit(MIN_ROWS_PER_SALT))
+    hot = dict(counts.where(shares > 1).select("bucket", F.ceil(shares * _SALTS_PER_SHARE)).collect())
     if not hot:
         return rows.join(table.hint("merge"), keys, how)
     salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
@@ -78,3 +87,25 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_per_date(rows: DataFrame, day: Column | str) -> dict[date, int]:
+    """How many rows each date has. The calendar bounds the size of the answer."""
+    return dict(rows.groupBy(day).count().collect())
+
+
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], date_column: str, batch_dates: Mapping[date, int]
+) -> DataFrame:
+    """Cut a large table down, without shuffling it, to rows that include all whose key is in ``batch``.
+
+    ``batch_dates`` is the batch's ``rows_per_date``, and other dates are not read. A batch tends to have
+    a date or two of fresh rows and a scatter of late ones over many more. The keys of those thin dates
+    are broadcast, so that one late reading doesn't bring a whole stored day into the join.
+    """
+    thinnest_first = sorted(batch_dates, key=batch_dates.get)
+    running = accumulate(batch_dates[day] for day in thinnest_first)
+    split = sum(total <= BROADCAST_KEYS for total in running)
+    is_thin, is_dense = on_dates(date_column, thinnest_first[:split]), on_dates(date_column, thinnest_first[split:])
+    matched = stored.where(is_thin).join(F.broadcast(batch.where(is_thin).select(*keys)), list(keys), "left_semi")
+    return matched.unionByName(stored.where(is_dense))

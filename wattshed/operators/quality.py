@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wattshed.functions import json_lines
 from wattshed.functions.time import HOUR, utc_date
 from wattshed.operators.cleaning import usable_records
-from wattshed.operators.dedupe import distinct_dates, first_per_key
-from wattshed.operators.joins import lookup
+from wattshed.operators.dedupe import first_per_key
+from wattshed.operators.joins import lookup, possible_matches, rows_per_date
 from wattshed.operators.timeline import as_spans, find_runs
 from wattshed.schemas import MEASURES, POWER, RAW_READING, READING_KEY
 from wattshed.session import configure
@@ -68,6 +68,12 @@ def stuck_power_runs(silver: DataFrame, min_readings: int = 5, max_gap: timedelt
     return stuck.select("device_id", "started_at", "ended_at", "power_w", "reading_count")
 
 
+def stored_versions(silver: DataFrame, readings: DataFrame) -> DataFrame:
+    """A part of Silver that includes the stored version of each of ``readings``."""
+    dated = readings.withColumn("measured_date", utc_date("measured_at"))
+    return possible_matches(silver, dated, READING_KEY, "measured_date", rows_per_date(dated, "measured_date"))
+
+
 def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
     """Records whose measures differ from the version that is kept: the stored one, or else the first sent.
 
@@ -76,8 +82,7 @@ def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
     keys = list(READING_KEY)
     measures = F.expr(f"array({', '.join(MEASURES)})")
     offers = usable_records(feed).select("record_id", *keys, measures.alias("offered"))
-    dates = distinct_dates(offers, utc_date("measured_at"))
-    stored = silver.where(F.col("measured_date").isin(dates)).select(*keys, measures.alias("stored"))
+    stored = stored_versions(silver, offers).select(*keys, measures.alias("stored"))
     kept = (
         first_per_key(offers, keys, "record_id", last_record_id=F.max("record_id"))
         .join(stored, keys, "left")

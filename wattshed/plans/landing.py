@@ -82,7 +82,8 @@ def load_counts(
 ) -> DataFrame:
     """A dry run of a load: how many lines it would read and how many readings would pass the gate."""
     records = bronze_lookback_scan(spark, data_dir, now, lookback_hours)
-    return cleaning.gate_counts(cleaning.collapse_copies(records)).select("rows_read", "rows_clean")
+    counts = cleaning.gate_counts(cleaning.collapse_copies(records))
+    return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_read", "rows_clean")))
 
 
 def retention_sweep(

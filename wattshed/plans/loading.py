@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
@@ -121,7 +122,7 @@ def first_deployment(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
 
     def observe(stage: str) -> None:
         rows = spark.table(table).count() if spark.catalog.tableExists(table) else None
-        stages.append((stage, rows, len(lake.views.published())))
+        stages.append({"stage": stage, "silver_rows": rows, "gold_views": len(lake.views.published())})
 
     def deploy(stage: str) -> None:
         lake.load(now)
@@ -135,7 +136,7 @@ def first_deployment(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
     for _ in range(2):
         lake.tear_down()
     observe("destroyed")
-    return spark.createDataFrame(stages, "stage string, silver_rows bigint, gold_views bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(stages))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, now: datetime = END_OF_FEED) -> DataFrame:

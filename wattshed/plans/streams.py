@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.lake import ScratchLake
 from wattshed.operators.cleaning import parse_lines
 from wattshed.plans.staging import restore_silver
-from wattshed.schemas import POWER, READING_KEY
+from wattshed.schemas import POWER, RAW_READING, READING_KEY, fields_of
 from wattshed.sources.tables import read_table
 from wattshed.sources.workspace import Workspace
 from wattshed.streaming import ingest, monitors
@@ -27,7 +27,7 @@ def stream_land(spark: SparkSession, data_dir: str, flush_mb: float = ingest.FLU
         read_table(spark, data_dir, "meter_feed"),
         lambda feed, checkpoint: ingest.land_feed(feed, bronze, checkpoint, flush_every=None, flush_mb=flush_mb),
     )
-    folders = parse_lines(bronze.lines()).groupBy("folder")
+    folders = parse_lines(bronze.lines(), fields_of(RAW_READING, "device_id", POWER)).groupBy("folder")
     return folders.agg(
         F.count("*").alias("line_count"),
         F.count_distinct("device_id").alias("device_count"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -30,6 +31,11 @@ def retyped(schema: StructType, **types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def fields_of(schema: StructType, *names: str) -> StructType:
+    """Just the named fields of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 PHASES = ("a", "b", "c")
 POWER = "threephase_active_power"
 READING_KEY = ("device_id", "measured_at")
@@ -123,3 +129,27 @@ REGISTRY = _record(
     (_TEXT, "end_user_account end_user_password"),
     (_LONG, "contrato_id water_level_config_id temperature_device_id"),
 )
+
+# A device's identity, its ratings, and its tolerances as fractions.
+DEVICE_CONFIG = _record(
+    (_LONG, "device_id"),
+    (_TEXT, "mac_address serial"),
+    (_LONG, "product_id"),
+    (_DOUBLE, "nominal_voltage nominal_current power_factor voltage_variation current_variation"),
+    (_TEXT, "wifi_ssid"),
+    (ArrayType(_INT), "wifi_signal_range"),
+)
+
+# The input tables of the ready-made plans.
+TABLES = {
+    "meter_feed": StructType([*_record((_LONG, "record_id"), (_TIME, "delivered_at")), *RAW_READING]),
+    "bronze_lines": _record((_LONG, "line_id"), (_TIME, "delivered_at"), (_TEXT, "payload")),
+    "silver_readings": SILVER_READING,
+    "producer_runs": _record((_LONG, "run_id device_id"), (_TIME, "started_at ended_at"), (_INT, "tick_seconds")),
+    "producer_ticks": _record((_LONG, "run_id"), (_INT, "tick"), (_TIME, "measured_at"), (_INT, "sent")),
+    "sync_records": HEARTBEAT,
+    "device_configs": DEVICE_CONFIG,
+    "device_registry": REGISTRY,
+    "registry_csv": _record((_LONG, "record_id"), (_TIME, "exported_at"), (_TEXT, "csv_text")),
+    "storage_objects": _record((_TEXT, "object_path"), (_LONG, "size_bytes"), (_TIME, "created_at")),
+}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 from urllib.parse import unquote
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
-from wattshed.operators.dedupe import distinct_dates
-from wattshed.operators.joins import fits_broadcast, lookup
+from wattshed.functions.time import on_dates
+from wattshed.operators.joins import fits_broadcast, lookup, possible_matches, rows_per_date
 from wattshed.schemas import READING_KEY, SILVER_READING, retyped
 from wattshed.sources.catalog import create_namespace, identifier, string_literal, unregister_table
 from wattshed.sources.files import StoragePath
@@ -155,7 +155,7 @@ class EventTable:
             return reader.parquet(str(self.location))
         folders = {self.location / f"{definition.period_column}={definition.layout.start_of(day)}" for day in dates}
         rows = reader.parquet(*sorted(str(folder) for folder in folders if folder.exists()))
-        return rows if definition.layout.period == "day" else rows.where(F.col(definition.date_column).isin(*dates))
+        return rows if definition.layout.period == "day" else rows.where(on_dates(definition.date_column, dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows as of now: all, or those of ``dates``, in which case only their folders are listed and read."""
@@ -207,19 +207,20 @@ class EventTable:
         if specs := " ".join(f"PARTITION ({period} = '{start}', {BUCKET} = {bucket})" for start, bucket in folders):
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {specs}")
 
-    def insert_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> int:
-        """Store those of ``rows``, which hold each key once, whose key is not stored yet.
+    def insert_new(self, rows: DataFrame, dates: Mapping[date, int] | None = None) -> int:
+        """Store those of ``rows``, which hold each key once, whose key is not stored yet, and count them.
 
-        Stored rows never change, and only the folders of the batch's event dates are searched. Pass
-        ``dates`` if they are already known. Returns the number of rows inserted.
+        Stored rows never change, and only the key columns of the batch's event dates are read. Pass
+        ``dates``, at least the number of rows on each date, if that is already known.
         """
+        keys, date_column = list(self.definition.keys), self.definition.date_column
         if dates is None:
             with cached(rows):
-                return self.insert_new(rows, distinct_dates(rows, self.definition.date_column))
+                return self.insert_new(rows, rows_per_date(rows, date_column))
         if not dates:
             return 0
-        keys = list(self.definition.keys)
-        return self.append(rows.join(self._scan(dates).select(*keys), keys, "left_anti"))
+        stored = possible_matches(self._scan(dates).select(*keys, date_column), rows, keys, date_column, dates)
+        return self.append(rows.join(stored.select(*keys), keys, "left_anti"))
 
     def evolve(self, schema: StructType) -> None:
         """Add columns or widen types. No file is rewritten: old rows read as null or are widened on read."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.schemas import TABLES
 from wattshed.session import configure
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the folder, first giving the session the library's default settings."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -8,21 +8,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from wattshed.functions.time import DAY, HOUR, MINUTE, period_start, utc_date
 from wattshed.operators import gold, statistics
 from wattshed.operators.cleaning import usable_records
-from wattshed.operators.dedupe import distinct_dates, first_per_key, last_per_key
+from wattshed.operators.dedupe import first_per_key, last_per_key
+from wattshed.operators.joins import BROADCAST_KEYS, lookup, rows_per_date
 from wattshed.operators.timeline import find_runs
 from wattshed.operators.voltage import classify_voltage
-from wattshed.schemas import POWER, READING_KEY, SILVER_READING, retyped
+from wattshed.schemas import POWER, READING_KEY, SILVER_READING, fields_of, retyped
 from wattshed.sources.event_table import EventTable, Layout, TableDefinition
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.sources.workspace import cached
 from wattshed.streaming.runner import resumable
 
-_DATED_KEY = StructType([SILVER_READING[name] for name in (*READING_KEY, "measured_date")])
+_DATED_KEY = fields_of(SILVER_READING, *READING_KEY, "measured_date")
 
 ALERTS = TableDefinition(
     retyped(_DATED_KEY, kind=StringType(), limit_voltage=DoubleType(), voltage_a=DoubleType()),
@@ -134,8 +135,14 @@ class HourlyEnergy:
         hour = period_start("measured_at", HOUR).alias("hour")
         with cached(first_per_key(records, READING_KEY, "record_id")) as batch:
             self._log.append(batch)
-            logged = self._log.read(distinct_dates(batch, "measured_date")).select("*", hour)
-            touched = logged.join(batch.select("device_id", hour).distinct(), ["device_id", "hour"], "left_semi")
+            dates = rows_per_date(batch, "measured_date")
+            touched = lookup(
+                self._log.read(dates).select("*", hour),
+                batch.select("device_id", hour).distinct(),
+                ["device_id", "hour"],
+                spread_by="record_id",
+                fits=sum(dates.values()) <= BROADCAST_KEYS,
+            )
             # A first record without power can empty an hour, so hours with no samples are written too.
             self._table.upsert(replace(gold.HOURLY, required=()).of(first_per_key(touched, READING_KEY, "record_id")))
 
