@@ -69,6 +69,12 @@ def test_a_devices_own_label_has_no_say(spark, own_label):
     assert predicted == {1: "shop", 2: own_label or "lamp", 3: "lamp", 4: "lamp"}
 
 
+def test_a_fleet_of_identical_shapes_gets_its_majority_label(spark):
+    registry = frame(spark, "id bigint, category string", enumerate(["lamp"] + ["shop"] * 8))
+    result = load_shapes.predict_categories(days_of(spark, dict.fromkeys(range(9), SHOP)), registry)
+    assert_rows(result.select("predicted_category"), [("shop",)] * 9)
+
+
 def test_the_only_labelled_device_gets_no_prediction(spark):
     registry = frame(spark, "id bigint, category string", [(1, "shop"), (2, None)])
     result = load_shapes.predict_categories(days_of(spark, {1: SHOP, 2: [0.0] * 24}), registry)

@@ -39,8 +39,9 @@ def _assign_clusters(shapes: DataFrame, clusters: int, seed: int, max_iterations
     if clusters < 2:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    kmeans = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=max_iterations, initSteps=3)
-    return kmeans.fit(points).transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct shapes than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=max_iterations, initSteps=3, solver="row")
+    return kmeans.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")
 
 
 def cluster_load_shapes(silver: DataFrame, clusters: int = 4) -> DataFrame:
