@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
@@ -15,7 +14,10 @@ from wattshed.lake import ScratchLake
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, so that any dependence on the session's time zone fails a test."""
+    """A session far from UTC, so that any dependence on the session's time zone fails a test.
+
+    Tasks get a second attempt, as they do on a cluster.
+    """
     settings = {
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",
@@ -23,7 +25,7 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return configure(session)
 

@@ -85,6 +85,13 @@ def test_sweep_drops_only_folders_whose_hour_ended_long_enough_ago(spark, lake):
     assert_rows(lake.bronze.lines().select("payload"), [("young",)])
 
 
+def test_receipts_and_errors_expire_when_their_whole_day_has(spark, lake):
+    lines = lines_frame(spark, ("2024-01-24 10:00", "PING"))
+    lake.bronze.land_lines(lines, sequence="line_id")
+    lake.bronze.quarantine(lines)
+    assert [len(upkeep.expired_folders(lake.bronze, utc(now))) for now in ("2024-01-31 23:59", "2024-02-01")] == [1, 3]
+
+
 def test_sweep_refuses_a_bronze_that_this_run_does_not_own(spark, lake, tmp_path):
     foreign = Bronze(spark, str(tmp_path))
     foreign.land_lines(lines_frame(spark, ("2020-01-01", "precious")))

@@ -15,14 +15,15 @@ def test_a_lake_from_first_delivery_to_teardown(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     deliveries = [("2024-01-30 12:00", line(1, power=6000.0)), ("2024-01-20 00:00", line(2, power=1500.0))]
-    lines_frame(spark, *deliveries).write.parquet(str(tmp_path / "lines"))
+    lines_frame(spark, *deliveries, ("2024-01-20 00:00", "PING")).write.parquet(str(tmp_path / "lines"))
     now = "--now=2024-01-30T12:30"
 
     run("deploy")
     run("land", str(tmp_path / "lines"), "--sequence=line_id")
+    assert "malformed" in run("quarantine", str(tmp_path / "lines"))
     assert json.loads(run("load", now))["rows_read"] == 1
     assert json.loads(run("backfill", now)) == {
-        "rows_read": 2,
+        "rows_read": 3,
         "rows_clean": 2,
         "rows_inserted": 1,
         "event_dates": ["2024-01-30"],
@@ -31,7 +32,11 @@ def test_a_lake_from_first_delivery_to_teardown(spark, tmp_path, capsys):
     assert "7.5" in run("sql", "SELECT sum(kwh) AS kwh FROM v_hourly_energy", "--export=total", "--format=csv")
     assert list(tmp_path.glob("lake/results/query-results/total/*/*.csv"))
     assert run("history").count("append") == 2
-    assert run("expired", now).strip().endswith("day=20/hour=00")
+    assert [path.partition("/landing/")[2] for path in run("expired", now).split()] == [
+        "instantaneous/year=2024/month=01/day=20/hour=00",
+        "receipts/delivered_date=2024-01-20",
+        "errors/error_type=malformed/year=2024/month=01/day=20",
+    ]
     run("teardown")
     assert not spark.catalog.tableExists("cli_gold.v_hourly_energy")
 

@@ -6,6 +6,7 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_rows, frame, line, lines_frame, local_path, reading, silver_frame, utc
 from wattshed.jobs import load
@@ -85,6 +86,19 @@ def test_files_left_by_a_killed_load_double_nothing(spark, lake, left_in):
     assert_rows(spark.table(silver.name).select("device_id"), [(1,), (2,)])
 
 
+def test_retried_tasks_change_neither_rows_nor_counts(spark, lake):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up failure, after the task has passed on its rows")
+
+    lines = lines_frame(spark, *(("2024-01-30 12:00", line(device // 2)) for device in range(40)))
+    silver = lake.silver()
+    report = load.merge_lines(lines.mapInArrow(dies_once, lines.schema), silver, NOW)
+    assert report == load.LoadReport(40, 20, 20, (NOW.date(),))
+    assert silver.read().count() == 20
+
+
 def test_teardown_keeps_the_files_and_deploy_finds_them(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "it's a lake 100%"), "redeployed_silver", "redeployed_gold")
     deliver(lake, line(1, power=6000.0))

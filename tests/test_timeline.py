@@ -42,7 +42,7 @@ def test_with_next(spark, slice_length):
         for key, events in data.items()
         for (at, _), following in zip(events, [*events[1:], (None, None)])
     ]
-    assert_rows(result.selectExpr("key", "at", "next.at AS next_at", "next.value"), expected)
+    assert_rows(result.drop("value"), expected)
 
 
 @SLICES
@@ -93,6 +93,8 @@ def test_find_runs(spark, slice_length, max_gap):
                 expected.append((key, value, at, at, 1))
     spans = timeline.as_spans(shuffled(spark, data), "at", count="rows")
     assert_rows(timeline.find_runs(spans, ["key"], max_gap, {"rows": F.sum}, "value", slice_length), expected)
+    pairs = timeline.find_runs(spans, ["key"], max_gap, {"rows": F.sum}, "value", slice_length, F.col("rows") == 2)
+    assert_rows(pairs, [run for run in expected if run[-1] == 2])
 
 
 @pytest.mark.parametrize("slice_width", [1, 7, 10_000])

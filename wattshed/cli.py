@@ -44,6 +44,13 @@ def _land(args: argparse.Namespace) -> None:
     land(rows, args.sequence)
 
 
+def _quarantine(args: argparse.Namespace) -> None:
+    """File the lines of a Parquet dataset that the gate refuses, and count all filed lines by reason."""
+    lake = _lake(args)
+    lake.bronze.quarantine(lake.spark.read.parquet(args.source))
+    lake.bronze.quarantined().groupBy("error_type").count().show()
+
+
 def _load(args: argparse.Namespace) -> None:
     """Load the recent Bronze hours into Silver."""
     lake = _lake(args)
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command(_land, on_lake)
     land.add_argument("source", help="Parquet with delivered_at and either payload or the reading fields")
     land.add_argument("--sequence", help="column that gives the order of delivery")
+    command(_quarantine, on_lake).add_argument("source", help="Parquet with line_id, delivered_at and payload")
     command(_load, on_lake, timed).add_argument("--lookback-hours", type=int, default=load.LOOKBACK_HOURS)
     command(_backfill, on_lake, timed).add_argument(
         "--hours", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"), help="END is exclusive"

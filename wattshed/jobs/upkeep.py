@@ -59,21 +59,15 @@ def lines_per_hour(bronze: Bronze) -> DataFrame:
     return bronze.lines().groupBy("delivery_hour").agg(F.count("*").alias("line_count"))
 
 
-def _last_expired_hour(now: datetime, retention: timedelta) -> datetime:
-    """A folder expires once its hour has been over for the length of the retention."""
-    return as_utc(now) - retention - HOUR
-
-
 def retention_report(bronze: Bronze, now: datetime, retention: timedelta = BRONZE_RETENTION) -> DataFrame:
-    """Each Bronze folder with its lines and whether it has ``expired``. Nothing is changed."""
-    expired = F.col("delivery_hour") <= instant(_last_expired_hour(now, retention))
+    """Each Bronze hour with its lines. It has ``expired`` once it has been over for ``retention``."""
+    expired = F.col("delivery_hour") <= instant(as_utc(now) - retention - HOUR)
     return lines_per_hour(bronze).withColumn("expired", expired)
 
 
 def expired_folders(bronze: Bronze, now: datetime, retention: timedelta = BRONZE_RETENTION) -> list[StoragePath]:
     """The Bronze folders that are past their retention, found from their names alone."""
-    last = _last_expired_hour(now, retention)
-    return [folder for hour, folder in bronze.folders().items() if hour <= last]
+    return bronze.folders_ended_by(as_utc(now) - retention)
 
 
 def drop_expired(bronze: Bronze, owner: Workspace, now: datetime, retention: timedelta = BRONZE_RETENTION) -> int:

@@ -78,9 +78,16 @@ class Lake:
 
 
 class ScratchLake(Lake):
-    """An empty lake in a new workspace, with namespaces of its own, for work on a copy of the data."""
+    """An empty lake in a new workspace, by default with namespaces of its own, for work on a copy of the data."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(
+        self,
+        spark: SparkSession,
+        silver_namespace: str | None = None,
+        gold_namespace: str | None = None,
+        silver_table: str = SILVER_TABLE,
+    ):
         self.workspace = Workspace(spark)
-        token = self.workspace.token
-        super().__init__(spark, str(self.workspace.root), f"silver_{token}", f"gold_{token}")
+        root, token = str(self.workspace.root), self.workspace.token
+        namespaces = silver_namespace or f"silver_{token}", gold_namespace or f"gold_{token}"
+        super().__init__(spark, root, *namespaces, silver_table)

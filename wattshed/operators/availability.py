@@ -53,12 +53,9 @@ def mark_missing(grid: DataFrame, silver: DataFrame) -> DataFrame:
 
 def reporting_gaps(silver: DataFrame, factor: float = 3) -> DataFrame:
     """Intervals between a device's readings that are over ``factor`` times its median interval."""
-    neighbours = with_next(silver.select("device_id", "measured_at"), ["device_id"], "measured_at")
-    intervals = materialize(
-        neighbours.where(F.col("next").isNotNull()).select(
-            "device_id", "measured_at", micros_between("measured_at", "next.measured_at").alias("length")
-        )
-    )
+    neighbours = with_next(silver, ["device_id"], "measured_at").where(F.col("next_measured_at").isNotNull())
+    length = micros_between("measured_at", "next_measured_at").alias("length")
+    intervals = materialize(neighbours.select("device_id", "measured_at", length))
     usual = materialize(exact_quantiles(intervals, ["device_id"], "length", {"usual": 0.5}, interpolate=False))
     gaps = lookup(intervals, usual, ["device_id"], "measured_at").where(F.col("length") > factor * F.col("usual"))
     return gaps.select(

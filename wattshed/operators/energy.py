@@ -21,13 +21,13 @@ MAX_BRIDGED_GAP = 2 * HOUR
 def _power_steps(silver: DataFrame, max_gap: timedelta) -> DataFrame:
     """Each power reading with the following one, in epoch microseconds. ``next_at`` is null across a long gap."""
     powers = silver.where(F.col(POWER).isNotNull()).select("device_id", "measured_at", F.col(POWER).alias("watts"))
-    at, next_at = F.unix_micros("measured_at"), F.unix_micros("next.measured_at")
+    at, next_at = F.unix_micros("measured_at"), F.unix_micros("next_measured_at")
     return with_next(powers, ["device_id"], "measured_at", ["watts"]).select(
         "device_id",
         at.alias("at"),
         "watts",
         F.when(next_at - at <= micros(max_gap), next_at).alias("next_at"),
-        F.col("next.watts").alias("next_watts"),
+        "next_watts",
     )
 
 

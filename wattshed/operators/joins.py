@@ -17,7 +17,7 @@ from wattshed.session import shuffle_partitions
 BROADCAST_BYTES = 32 * 2**20
 
 # The same limit for keys of a few fixed-width columns, whose number is known.
-BROADCAST_KEYS = 1_000_000
+BROADCAST_KEYS = 500_000
 
 # A key is split only if it has this many rows, and more than a task's even share.
 MIN_ROWS_PER_SALT = 10_000

@@ -63,8 +63,8 @@ def stuck_power_runs(silver: DataFrame, min_readings: int = 5, max_gap: timedelt
     """Runs in which a device repeats exactly the same non-zero power, which a frozen sensor does and no real load."""
     powers = silver.where(F.col(POWER).isNotNull()).select("device_id", "measured_at", F.col(POWER).alias("power_w"))
     spans = as_spans(powers, "measured_at", count="reading_count")
-    runs = find_runs(spans, ["device_id"], max_gap, {"reading_count": F.sum}, label="power_w")
-    stuck = runs.where((F.col("reading_count") >= min_readings) & (F.col("power_w") != 0))
+    is_stuck = (F.col("reading_count") >= min_readings) & (F.col("power_w") != 0)
+    stuck = find_runs(spans, ["device_id"], max_gap, {"reading_count": F.sum}, label="power_w", having=is_stuck)
     return stuck.select("device_id", "started_at", "ended_at", "power_w", "reading_count")
 
 
@@ -108,11 +108,10 @@ def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level member name and JSON type in the payloads, with how often and when it arrived."""
-    spark = configure(lines.sparkSession)
+    configure(lines.sparkSession)
     payload = F.col("payload")
     objects = lines.where(json_lines.is_single_object(payload))
-    parsed = objects.select("delivered_at", F.try_parse_json(payload).alias("parsed"))
-    members = parsed.lateralJoin(spark.tvf.variant_explode(F.col("parsed").outer()))
+    members = objects.select("delivered_at", F.explode(F.try_parse_json(payload).try_cast("map<string,variant>")))
     by_spark_type = members.groupBy("key", F.schema_of_variant("value").alias("spark_type")).agg(
         F.count("*").alias("lines"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last")
     )

@@ -57,12 +57,23 @@ def _carry_forward(
 def with_next(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str] = (), slice_length: timedelta = SLICE
 ) -> DataFrame:
-    """Add the struct ``next``: ``time`` and ``values`` of the key's following row, or null for its last.
+    """Each row's keys, ``time`` and ``values``, and as ``next_<name>`` those of the key's following row.
 
-    Times must be non-null and distinct within a key.
+    Times must be non-null and distinct within a key. A slice's last row comes from the summary, where
+    it meets the first row of the next slice.
     """
-    backwards = -F.unix_micros(time)
-    return _carry_forward(rows, keys, backwards, micros(slice_length), F.lit(True), [time, *values], "next")
+    names = [time, *values]
+    sliced = rows.select(*keys, *names, floor_to(F.unix_micros(time), micros(slice_length)).alias("_slice"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    inner = sliced.select(*keys, *names, *(F.lead(name).over(in_slice).alias(f"next_{name}") for name in names))
+
+    ends = sliced.groupBy(*keys, "_slice").agg(
+        *(F.min_by(name, time).alias(f"_first_{name}") for name in names),
+        *(F.max_by(name, time).alias(name) for name in names),
+    )
+    of_key = Window.partitionBy(*keys).orderBy("_slice")
+    last = ends.select(*keys, *names, *(F.lead(f"_first_{name}").over(of_key).alias(f"next_{name}") for name in names))
+    return inner.where(F.col(f"next_{time}").isNotNull()).unionByName(last)
 
 
 def with_previous_value(
@@ -116,15 +127,17 @@ def find_runs(
     totals: dict[str, Callable[[str], Column]],
     label: str | None = None,
     slice_length: timedelta = SLICE,
+    having: Column | None = None,
 ) -> DataFrame:
     """Merge each key's neighbouring spans that have the same ``label`` and lie at most ``max_gap`` apart.
 
     Spans have ``started_at`` and ``ended_at`` and don't overlap within a key. ``totals`` maps a column
     to the aggregate that merges it, which must be one that can be applied twice, such as sum or min.
-    Runs are found in each slice first, and only a slice's first and last run are then compared with
-    other slices.
+    Only the finished runs that meet ``having`` are returned. Runs are found in each slice first, and
+    only a slice's first and last run are then compared with other slices.
     """
     labels = [label] if label else []
+    having = F.lit(True) if having is None else having
 
     def merge(pieces: DataFrame, group: str, may_join: Callable[[WindowSpec], Column]) -> DataFrame:
         in_order = Window.partitionBy(*keys, group).orderBy("started_at")
@@ -132,25 +145,26 @@ def find_runs(
         joins = may_join(in_order) & (gap.isNotNull() if max_gap is None else gap <= micros(max_gap))
         if label:
             joins &= F.lag(label).over(in_order).eqNullSafe(F.col(label))
-        flagged = pieces.withColumn("_opens", F.when(joins, 0).otherwise(1))
+        at_edge = gap.isNull() | F.lead("started_at").over(in_order).isNull()
         number = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return (
-            flagged.withColumn("_run", number)
+            pieces.withColumns({"_opens": F.when(joins, 0).otherwise(1), "_at_edge": at_edge})
+            .withColumn("_run", number)
             .groupBy(*keys, group, "_run", *labels)
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 *(total(name).alias(name) for name, total in totals.items()),
+                F.max("_at_edge").alias("_at_edge"),
             )
         )
 
     sliced = spans.withColumn("_slice", floor_to(F.unix_micros("started_at"), micros(slice_length)))
-    local = merge(sliced, "_slice", lambda in_order: F.lit(True))
-    is_last = F.lead("_run").over(Window.partitionBy(*keys, "_slice").orderBy("_run")).isNull()
-    # Inner runs are complete and stay with their slice. The others meet in the key's null group.
-    grouped = local.withColumn("_group", F.when((F.col("_run") > 1) & ~is_last, F.col("_slice")))
+    local = merge(sliced, "_slice", lambda in_order: F.lit(True)).where(F.col("_at_edge") | having)
+    # Inner runs are finished and stay with their slice. The others meet in the key's null group.
+    grouped = local.withColumn("_group", F.when(~F.col("_at_edge"), F.col("_slice")))
     stitched = merge(grouped, "_group", lambda in_order: F.lag("_slice").over(in_order) != F.col("_slice"))
-    return stitched.drop("_group", "_run")
+    return stitched.where(having).drop("_group", "_run", "_at_edge")
 
 
 def with_running_total(

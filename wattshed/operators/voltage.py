@@ -36,8 +36,8 @@ def excursion_episodes(silver: DataFrame, configs: DataFrame, max_gap: timedelta
     spans = as_spans(classify_voltage(voltages, configs), "measured_at", count="reading_count")
     spans = spans.withColumns({"lowest": F.col("voltage_a"), "highest": F.col("voltage_a")})
     totals = {"reading_count": F.sum, "lowest": F.min, "highest": F.max}
-    runs = find_runs(spans, ["device_id"], max_gap, totals, label="kind")
-    return runs.where("kind IS NOT NULL").selectExpr(
+    runs = find_runs(spans, ["device_id"], max_gap, totals, label="kind", having=F.col("kind").isNotNull())
+    return runs.selectExpr(
         "device_id",
         "started_at",
         "ended_at",

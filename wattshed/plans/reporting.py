@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.time import DAY
 from wattshed.jobs.views import DAILY_VIEW, FLEET_VIEW, HOURLY_VIEW
-from wattshed.lake import Lake, ScratchLake
+from wattshed.lake import SILVER_TABLE, ScratchLake
 from wattshed.operators import energy, gold, reports, statistics
 from wattshed.plans.clock import TODAY
 from wattshed.plans.staging import restore_silver
@@ -21,12 +21,6 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "silver_readings")
 
 
-def _published_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = ScratchLake(spark)
-    lake.views.publish(restore_silver(lake, data_dir).name)
-    return lake
-
-
 def hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean power and energy per device and hour."""
     return gold.hourly_energy(_silver(spark, data_dir))
@@ -42,15 +36,25 @@ def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.fleet_daily_rollup(daily_device_summary(spark, data_dir))
 
 
-def gold_views_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the Gold views over a stored Silver, and ask each in SQL for its rows and energy per date."""
+def gold_views_sql(
+    spark: SparkSession,
+    data_dir: str,
+    silver_namespace: str | None = None,
+    gold_namespace: str | None = None,
+    silver_table: str = SILVER_TABLE,
+) -> DataFrame:
+    """Publish the Gold views, again to no effect, and ask each in SQL for its rows and energy per date."""
+    lake = ScratchLake(spark, silver_namespace, gold_namespace, silver_table)
+    silver = restore_silver(lake, data_dir)
+    for _ in range(2):
+        lake.views.publish(silver.name)
     energy_column = {HOURLY_VIEW: "kwh", DAILY_VIEW: "total_kwh", FLEET_VIEW: "fleet_total_kwh"}
     per_view = [
         f"SELECT '{view}' AS view_name, measured_date, count(*) AS row_count, sum({column}) AS energy_kwh"
         f" FROM {view} GROUP BY measured_date"
         for view, column in energy_column.items()
     ]
-    return _published_lake(spark, data_dir).views.query(" UNION ALL ".join(per_view))
+    return lake.views.query(" UNION ALL ".join(per_view))
 
 
 def result_export(
@@ -61,7 +65,9 @@ def result_export(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Run SQL on the Gold views, store the full result by name, and read it back."""
-    return _published_lake(spark, data_dir).export(sql, name, file_format)
+    lake = ScratchLake(spark)
+    lake.views.publish(restore_silver(lake, data_dir).name)
+    return lake.export(sql, name, file_format)
 
 
 def silver_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,6 +34,8 @@ _LINES_PER_FILE = 32 * LINES_PER_MB
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _HOUR_FOLDER = f"{_DAY_FOLDER}/hour=%H"
 _HOUR_FOLDER_PATTERN = "'year='yyyy'/month='MM'/day='dd'/hour='HHX"
+_RECEIPT_FOLDER = "delivered_date=%Y-%m-%d"
+
 _LINE_SCHEMA = "payload string"
 _RECEIPT_SCHEMA = "delivery_hour timestamp, digest binary, sequence bigint, delivered_date date"
 _ERROR_SCHEMA = "line_id bigint, payload string, error_type string, year int, month int, day int"
@@ -90,6 +94,14 @@ def record_payload() -> Column:
     return json_lines.to_line(RAW_READING.names).alias("payload")
 
 
+def _dated(folders: list[StoragePath], pattern: str) -> Iterator[tuple[datetime, StoragePath]]:
+    """Each folder with the time that the end of its path spells. Stray folders are skipped."""
+    levels = pattern.count("/") + 1
+    for folder in folders:
+        with suppress(ValueError):
+            yield as_utc(datetime.strptime("/".join(folder.uri.split("/")[-levels:]), pattern)), folder
+
+
 def _digest(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256)).substr(1, 16).alias("digest")
 
@@ -141,16 +153,17 @@ class Bronze:
     def folders(self, hours: HourRange | None = None) -> dict[datetime, StoragePath]:
         """The existing folders of ``hours`` (default all), by hour. Only the days in range are listed."""
         days = ["year=*/month=*/day=*"] if hours is None else [f"{day:{_DAY_FOLDER}}" for day in hours.days()]
-        found = {}
-        for day in days:
-            for folder in self.lines_path.glob(f"{day}/hour=*"):
-                try:
-                    hour = as_utc(datetime.strptime("/".join(folder.uri.split("/")[-4:]), _HOUR_FOLDER))
-                except ValueError:
-                    continue
-                if hours is None or hour in hours:
-                    found[hour] = folder
-        return found
+        listed = [folder for day in days for folder in self.lines_path.glob(f"{day}/hour=*")]
+        return {hour: folder for hour, folder in _dated(listed, _HOUR_FOLDER) if hours is None or hour in hours}
+
+    def folders_ended_by(self, moment: datetime) -> list[StoragePath]:
+        """The folders of lines, receipts and errors whose hour or day was over at ``moment``."""
+        areas = [
+            (self.folders().items(), HOUR),
+            (_dated(self.receipts_path.glob("delivered_date=*"), _RECEIPT_FOLDER), DAY),
+            (_dated(self.errors_path.glob("*/year=*/month=*/day=*"), _DAY_FOLDER), DAY),
+        ]
+        return [folder for folders, length in areas for start, folder in folders if start <= as_utc(moment) - length]
 
     def lines(self, hours: HourRange | None = None) -> DataFrame:
         """``payload``, ``folder`` and ``delivery_hour`` of every line. Unreadable files add no rows."""

@@ -39,7 +39,7 @@ def _usable(fields: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """Replace ``csv_text``, one CSV record, by the registry's columns. Unusable records are dropped."""
     # from_csv treats the noncharacter U+FFFF as a line end and would spill the rest into the next record.
-    text = F.replace("csv_text", F.lit("￿"), F.lit("�"))
+    text = F.replace("csv_text", F.lit(chr(0xFFFF)), F.lit("\N{REPLACEMENT CHARACTER}"))
     fields = F.inline(F.array(F.from_csv(text, _AS_TEXT.simpleString(), CSV_DIALECT | _FLAG_OPTION)))
     return _usable(records.select("*", fields).drop("csv_text"))
 
