@@ -29,20 +29,21 @@ def nothing_fits(monkeypatch, set_conf):
 
 
 def skewed(spark):
-    """Rows of which a third have one key and a sixth have none, and a table that lacks some keys."""
-    rows = spark.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 > 1 THEN id % 1000 END AS key", "id")
+    """Rows of which a third are copies of one and a sixth have no key, and a table that lacks some keys."""
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 > 1 THEN id % 1000 END AS key"
+    rows = spark.range(6000, numPartitions=32).selectExpr(key)
     return rows, spark.range(900).selectExpr("int(id) AS key", "-id AS detail")
 
 
 def test_a_small_table_is_broadcast(spark):
     rows, table = skewed(spark)
-    assert "BroadcastHashJoin" in physical_plan(joins.lookup(rows, table, ["key"], "id"))
+    assert "BroadcastHashJoin" in physical_plan(joins.lookup(rows, table, ["key"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_row(spark, nothing_fits, how):
     rows, table = skewed(spark)
-    result = joins.lookup(rows, table, ["key"], "id", how)
+    result = joins.lookup(rows, table, ["key"], how)
     assert "Broadcast" not in physical_plan(result)
     assert_rows(result, rows_of(rows.join(table, "key", how)))
 
@@ -51,7 +52,7 @@ def test_salting_spreads_a_hot_key(spark, nothing_fits, set_conf):
     set_conf("spark.sql.shuffle.partitions", "24")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows, table = skewed(spark)
-    per_task = joins.lookup(rows, table, ["key"], "id", "left").groupBy(F.spark_partition_id()).count()
+    per_task = joins.lookup(rows, table, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in per_task.collect()) < 6000 / 10
 
 

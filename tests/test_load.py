@@ -112,12 +112,13 @@ def test_teardown_keeps_the_files_and_deploy_finds_them(spark, tmp_path):
     assert_rows(spark.sql("SELECT kwh FROM redeployed_gold.v_hourly_energy"), [(6.0,)])
 
 
-def test_views_show_later_loads(lake):
+def test_the_views_and_the_history_show_later_loads(spark, lake):
     lake.deploy()
     for minute in range(2):
         deliver(lake, line(1, f"2024-01-30T10:0{minute}:00", power=1.0))
         lake.load(NOW)
         assert lake.views.query("SELECT sample_count FROM v_hourly_energy").first()[0] == minute + 1
+        assert_rows(spark.sql(f"SELECT summary['added_records'] FROM {lake.audit_table}"), [("1",)] * (minute + 1))
 
 
 def test_heartbeats_are_stored_once_with_their_nested_column(spark, lake):

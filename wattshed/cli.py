@@ -21,8 +21,7 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(build_session(), args.root, args.silver_namespace, args.gold_namespace, args.table, args.landing)
 
 
-def _report(lake: Lake, now: datetime, report: load.LoadReport) -> None:
-    lake.audit.record(now, **report.figures())
+def _print_report(report: load.LoadReport) -> None:
     print(json.dumps(asdict(report), default=str))
 
 
@@ -53,15 +52,12 @@ def _quarantine(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Load the recent Bronze hours into Silver."""
-    lake = _lake(args)
-    _report(lake, args.now, lake.load(args.now, args.lookback_hours))
+    _print_report(_lake(args).load(args.now, args.lookback_hours))
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load all of Bronze, or a range of delivery hours, into Silver."""
-    lake = _lake(args)
-    hours = HourRange(*args.hours) if args.hours else None
-    _report(lake, args.now, load.backfill(lake.bronze, lake.silver(), args.now, hours))
+    _print_report(_lake(args).backfill(args.now, HourRange(*args.hours) if args.hours else None))
 
 
 def _stream(args: argparse.Namespace) -> None:

@@ -100,14 +100,17 @@ def replay_schedule(
     run_times: Iterable[datetime],
     lookback_hours: int = LOOKBACK_HOURS,
     audit: AuditLog | None = None,
-) -> None:
+) -> list[LoadReport]:
     """Run the loads of past times one by one, each seeing only the hours that had begun by its time."""
     silver_rows = silver.read().count() if audit else 0
+    reports = []
     for now in sorted(run_times):
         report = load_hours(bronze, silver, HourRange.up_to(now, lookback_hours), now)
         silver_rows += report.rows_inserted
         if audit:
             audit.record(now, total_records=silver_rows, **report.figures())
+        reports.append(report)
+    return reports
 
 
 def load_heartbeats(records: DataFrame, table: EventTable) -> int:

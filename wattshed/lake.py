@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.jobs import load
+from wattshed.jobs.load import LOOKBACK_HOURS, LoadReport, backfill, run_load
 from wattshed.jobs.views import GoldViews, export_result
 from wattshed.session import configure
 from wattshed.sources.audit import AuditLog
-from wattshed.sources.bronze import Bronze
+from wattshed.sources.bronze import Bronze, HourRange
 from wattshed.sources.catalog import unregister_table
 from wattshed.sources.event_table import SILVER, EventTable, TableDefinition
 from wattshed.sources.files import StoragePath
@@ -41,7 +41,8 @@ class Lake:
         self.landing = landing or self.path("landing")
         self.bronze = Bronze(spark, self.landing)
         self.views = GoldViews(spark, gold_namespace, self.path("gold"))
-        self.audit = AuditLog(spark, self.path("audit"))
+        self.audit = AuditLog(spark, self.path(f"audit/{silver_table}"))
+        self.audit_table = f"{silver_namespace}.{silver_table}_history"
 
     def path(self, relative: str) -> str:
         """A path under the root."""
@@ -59,22 +60,36 @@ class Lake:
         """Open the table of readings, creating it if absent."""
         return self.table(self.silver_table, SILVER)
 
-    def load(self, now: datetime | None = None, lookback_hours: int = load.LOOKBACK_HOURS) -> load.LoadReport:
-        """Run the recurring Bronze-to-Silver load once."""
-        return load.run_load(self.spark, self.landing, *self.address(self.silver_table), lookback_hours, now)
+    def load(self, now: datetime | None = None, lookback_hours: int = LOOKBACK_HOURS) -> LoadReport:
+        """Run the recurring Bronze-to-Silver load once, and add it to the audit log."""
+        now = now or datetime.now(timezone.utc)
+        table, location = self.address(self.silver_table)
+        return self._audited(now, run_load(self.spark, self.landing, table, location, lookback_hours, now))
+
+    def backfill(self, now: datetime | None = None, hours: HourRange | None = None) -> LoadReport:
+        """Load ``hours``, by default all of Bronze, and add the load to the audit log."""
+        now = now or datetime.now(timezone.utc)
+        return self._audited(now, backfill(self.bronze, self.silver(), now, hours))
+
+    def _audited(self, now: datetime, report: LoadReport) -> LoadReport:
+        self.audit.record(now, **report.figures())
+        self.audit.register(self.audit_table)
+        return report
 
     def deploy(self) -> None:
-        """Make Silver and the Gold views available in the catalog. Deploying again is harmless."""
+        """Make Silver, its history and the Gold views available in the catalog. Deploying again is harmless."""
         self.views.publish(self.silver().name)
+        self.audit.register(self.audit_table)
 
     def export(self, sql: str, name: str, file_format: str = "parquet") -> DataFrame:
         """Store the result of a query on the Gold views under ``results``, and read it back."""
         return export_result(self.views, sql, self.path("results"), name, file_format)
 
     def tear_down(self) -> None:
-        """Drop the views and then the table from the catalog. The files stay, and ``deploy`` finds them again."""
+        """Drop the views and then the tables from the catalog. The files stay, and ``deploy`` finds them again."""
         self.views.drop()
         unregister_table(self.spark, self.address(self.silver_table)[0])
+        unregister_table(self.spark, self.audit_table)
 
 
 class ScratchLake(Lake):

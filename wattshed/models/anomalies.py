@@ -32,7 +32,7 @@ def score_power(
     sizes = readings.groupBy(*_GROUP).agg(F.count("*").alias("value_count"))
     crowded, seen = materialize_measuring(sizes.where(F.col("value_count") > max_group_values), groups=F.count("*"))
     if seen["groups"]:
-        marked = lookup(readings, crowded, _GROUP, "measured_at", how="left")
+        marked = lookup(readings, crowded, _GROUP, how="left")
         normed = _with_norms_of_small_groups(marked.where("value_count IS NULL")).unionByName(
             _with_norms_of_crowded_groups(marked.where("value_count IS NOT NULL"), crowded, max_group_values)
         )
@@ -67,5 +67,5 @@ def _with_norms_of_crowded_groups(readings: DataFrame, sizes: DataFrame, max_gro
     for name, value in {"baseline_w": F.col(POWER), "spread_w": F.abs(_excess())}.items():
         values = readings.select(*_GROUP, value.alias("value"))
         medians = exact_quantiles(values, _GROUP, "value", {name: 0.5}, sizes=sizes, max_group_values=max_group_values)
-        readings = lookup(readings, materialize(medians), _GROUP, "measured_at")
+        readings = lookup(readings, materialize(medians), _GROUP)
     return readings

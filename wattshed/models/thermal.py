@@ -22,7 +22,7 @@ def fit_temperature_to_load(silver: DataFrame, min_samples: int = 10) -> DataFra
     residuals have to be added up one by one.
     """
     points = silver.where(is_finite(POWER) & is_finite("temperature")).select(
-        "device_id", "measured_at", (F.abs(POWER) / WATTS_PER_KW).alias("x"), F.col("temperature").alias("y")
+        "device_id", (F.abs(POWER) / WATTS_PER_KW).alias("x"), F.col("temperature").alias("y")
     )
     fits = points.groupBy("device_id").agg(
         F.count("*").alias("sample_count"),
@@ -38,7 +38,7 @@ def fit_temperature_to_load(silver: DataFrame, min_samples: int = 10) -> DataFra
     mean_square = F.col("unexplained")
     if seen["close"]:
         residual = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
-        summed = lookup(points, fits.where(is_close), ["device_id"], "measured_at").groupBy("device_id")
+        summed = lookup(points, fits.where(is_close), ["device_id"]).groupBy("device_id")
         fits = fits.join(summed.agg(F.avg(residual * residual).alias("summed")), "device_id", "left")
         mean_square = F.coalesce("summed", mean_square)
     return fits.select("device_id", "sample_count", "slope", "intercept", F.sqrt(mean_square).alias("rmse"))

@@ -57,7 +57,7 @@ def reporting_gaps(silver: DataFrame, factor: float = 3) -> DataFrame:
     length = micros_between("measured_at", "next_measured_at").alias("length")
     intervals = materialize(neighbours.select("device_id", "measured_at", length))
     usual = materialize(exact_quantiles(intervals, ["device_id"], "length", {"usual": 0.5}, interpolate=False))
-    gaps = lookup(intervals, usual, ["device_id"], "measured_at").where(F.col("length") > factor * F.col("usual"))
+    gaps = lookup(intervals, usual, ["device_id"]).where(F.col("length") > factor * F.col("usual"))
     return gaps.select(
         "device_id",
         F.col("measured_at").alias("gap_start"),

@@ -65,7 +65,7 @@ _HARDWARE_IDS = ("mac_address", "serial")
 
 def with_device_columns(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Add to each reading the columns of its row in ``devices``, or nulls if it has none."""
-    return lookup(readings, devices, ["device_id"], spread_by="measured_at", how="left")
+    return lookup(readings, devices, ["device_id"], how="left")
 
 
 def attach_config(readings: DataFrame, configs: DataFrame) -> DataFrame:
@@ -178,11 +178,11 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     normal = F.translate(F.trim("value"), string.ascii_uppercase, string.ascii_lowercase)
     values = values.withColumn("value", normal).where(F.col("value") != "")
     sharing = values.groupBy("kind", "value").agg(F.min("id").alias("low"), F.count("*").alias("entries"))
-    links = lookup(values, materialize(sharing.where("entries > 1")), ["kind", "value"], spread_by="id")
+    links = lookup(values, materialize(sharing.where("entries > 1")), ["kind", "value"])
     components = graphs.connected_components(links.where("id > low").selectExpr("id AS high", "low"))
     sizes = materialize(components.groupBy("lowest").agg(F.count("*").alias("size")))
     return (
         registry.select("id")
-        .join(lookup(components, sizes, ["lowest"], spread_by="id"), "id", "left")
+        .join(lookup(components, sizes, ["lowest"]), "id", "left")
         .selectExpr("id AS device_id", "coalesce(lowest, id) AS group_id", "coalesce(size, 1) AS group_size")
     )

@@ -21,13 +21,13 @@ from wattshed.sources.workspace import materialize, materialize_measuring
 def _with_known_parents(nodes: DataFrame) -> DataFrame:
     """Add ``up``: the ``parent``, or null if that is not one of the nodes."""
     known = nodes.select(F.col("id").alias("parent"), F.col("id").alias("up"))
-    return lookup(nodes, known, ["parent"], spread_by="id", how="left").drop("parent")
+    return lookup(nodes, known, ["parent"], how="left").drop("parent")
 
 
 def _with_above(nodes: DataFrame, state: DataFrame, fits: bool) -> DataFrame:
     """Add the struct ``above``: the row of ``state`` that a node's ``up`` points to, if any."""
     rows = state.select(F.col("id").alias("up"), F.struct("*").alias("above"))
-    return lookup(nodes, rows, ["up"], spread_by="id", how="left", fits=fits)
+    return lookup(nodes, rows, ["up"], how="left", fits=fits)
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _sums_on_cycles(state: DataFrame, fits: bool) -> DataFrame:
     others = F.col("finite_total") - finite_part
     for name, special in specials.items():
         others += F.when(F.col(name) > (amount == special).cast("int"), special).otherwise(0.0)
-    on_cycles = lookup(state.where("receives"), components, ["lowest"], spread_by="id", fits=fits)
+    on_cycles = lookup(state.where("receives"), components, ["lowest"], fits=fits)
     return on_cycles.select("id", "amount", (F.col("members") - 1).alias("count_below"), others.alias("amount_below"))
 
 
@@ -138,11 +138,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         if fits is None:
             fits = fits_broadcast(neighbourhoods)
         # Large star: a node's higher neighbours move to its lowest one.
-        lowered = lookup(links, neighbourhoods.withColumnRenamed("id", "low"), ["low"], spread_by="high", fits=fits)
+        lowered = lookup(links, neighbourhoods.withColumnRenamed("id", "low"), ["low"], fits=fits)
         lowered = lowered.selectExpr("high", "lowest AS low")
         # Small star: a node and its lower neighbours all move to the lowest of them.
         lowest = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
-        moved = lookup(lowered, lowest, ["high"], spread_by="low", fits=fits)
+        moved = lookup(lowered, lowest, ["high"], fits=fits)
         moved = moved.where("low > lowest").selectExpr("low AS high", "lowest AS low")
         links = moved.unionByName(lowest.withColumnRenamed("lowest", "low"))
 

@@ -49,42 +49,41 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    fits: bool | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", fits: bool | None = None
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per key. ``how`` is 'inner' or 'left'.
 
     A table of a measured small size is broadcast, so ``rows`` is not shuffled at all. A larger one is
-    joined with the hot keys salted by ``spread_by``, a column that varies among a key's rows. Measuring
-    reads the table, so it should be a stored one; pass ``fits`` if the answer is already known.
+    joined with the hot keys salted. Measuring reads the table, so it should be a stored one; pass
+    ``fits`` if the answer is already known.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    if fits_broadcast(table) if fits is None else fits:
+    if fits is None:
+        fits = fits_broadcast(table)
+    if fits:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), spread_by, how)
+    return _salted_join(rows, table, list(keys), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal a hot key's rows over as many tasks as it needs, and copy its table row to each of them.
 
     Keys are counted in a fixed number of hash buckets, of which fewer than there are tasks can be hot.
-    The salt is a hash, so a retried task sends each row where it went before.
+    The salt comes from a row's input partition, so even identical copies are spread, and a retried task
+    sends each row where it went before.
     """
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_BUCKETS))
     counts = rows.groupBy(bucket.alias("bucket")).count()
     total = counts.agg(F.sum("count")).scalar()
     shares = F.col("count") / F.greatest(total / shuffle_partitions(rows.sparkSession), F.lit(MIN_ROWS_PER_SALT))
     hot = dict(counts.where(shares > 1).select("bucket", F.ceil(shares * _SALTS_PER_SHARE)).collect())
+    # The merge hint stops Spark from broadcasting, on its own estimate, what was just measured as too large.
     if not hot:
         return rows.join(table.hint("merge"), keys, how)
     salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket.cast("int")), F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

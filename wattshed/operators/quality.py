@@ -92,7 +92,7 @@ def ignored_corrections(feed: DataFrame, silver: DataFrame) -> DataFrame:
     power = MEASURES.index(POWER)
     differences = F.zip_with("kept", "offered", lambda old, new: ~old.eqNullSafe(new))
     return (
-        lookup(offers, materialize(kept), keys, spread_by="record_id")
+        lookup(offers, materialize(kept), keys)
         .select(
             "record_id",
             *keys,

@@ -79,8 +79,7 @@ def _bracket(name: str) -> str:
 def _attach(rows: DataFrame, brackets: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give rows their group's brackets. With no keys there is one row of them, which becomes literals."""
     if keys:
-        # Input partitions spread a hot group evenly, even where all of its values are equal.
-        return lookup(rows.withColumn("_part", F.spark_partition_id()), brackets, keys, "_part", how)
+        return lookup(rows, brackets, keys, how)
     return rows.withColumns(
         {
             name: F.struct(F.lit(bracket.low).alias("low"), F.lit(bracket.high).alias("high"))

@@ -24,11 +24,12 @@ from wattshed.sources.tables import read_table
 LOAD_INTERVAL = 3 * HOUR
 
 
-def _inserted_at(silver: EventTable, data_dir: str, *clocks: datetime) -> DataFrame:
-    """The rows that loads at these clocks added. A restored row that happens to bear one doesn't count."""
-    is_stamped = F.col("_ingested_at").isin([instant(clock) for clock in clocks])
-    restored = read_table(silver.spark, data_dir, "silver_readings")
-    return silver.read().where(is_stamped).join(restored.where(is_stamped), list(READING_KEY), "left_anti")
+def _inserted_by(loads: dict[datetime, load.LoadReport], silver: EventTable, data_dir: str) -> DataFrame:
+    """The rows that the loads at these clocks added. A restored row that happens to bear one doesn't count."""
+    is_stamped = F.col("_ingested_at").isin([instant(clock) for clock in loads])
+    stamped = silver.read({day for report in loads.values() for day in report.event_dates}).where(is_stamped)
+    restored = read_table(silver.spark, data_dir, "silver_readings").where(is_stamped)
+    return stamped.join(restored, list(READING_KEY), "left_anti")
 
 
 def bronze_to_fleet_rollup(spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE) -> DataFrame:
@@ -88,9 +89,9 @@ def late_arrival_load(
     """Run loads, and count the rows that each filed under each event date, however old."""
     lake, silver = restored_lake(spark, data_dir)
     run_times = [first_run + run * interval for run in range(runs)]
-    load.replay_schedule(lake.bronze, silver, run_times)
+    reports = load.replay_schedule(lake.bronze, silver, run_times)
     return (
-        _inserted_at(silver, data_dir, *run_times)
+        _inserted_by(dict(zip(run_times, reports)), silver, data_dir)
         .groupBy(F.col("_ingested_at").alias("run_at"), "measured_date")
         .agg(F.count("*").alias("rows_inserted"), F.min("measured_at").alias("oldest_measured_at"))
     )
@@ -101,8 +102,7 @@ def bronze_backfill(
 ) -> DataFrame:
     """Recover the readings that Bronze holds and Silver lacks, and return them."""
     lake, silver = restored_lake(spark, data_dir, receipts=True)
-    load.backfill(lake.bronze, silver, now, hours)
-    return _inserted_at(silver, data_dir, now)
+    return _inserted_by({now: load.backfill(lake.bronze, silver, now, hours)}, silver, data_dir)
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str, now: datetime = END_OF_FEED) -> DataFrame:

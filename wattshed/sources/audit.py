@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.time import DAY, instant, micros
 from wattshed.operators.timeline import with_running_total
-from wattshed.sources.files import StoragePath
+from wattshed.sources.catalog import identifier, string_literal
+from wattshed.sources.files import StoragePath, existing
 
 _SCHEMA = "committed_at timestamp, snapshot_id bigint, operation string, summary map<string,string>"
 
@@ -48,9 +49,16 @@ class AuditLog:
         figures = {name: F.col(name) for name in ("added_records", "total_records", "changed_dates")}
         self._append(commits, F.col("committed_at"), clock, figures)
 
+    def register(self, name: str) -> None:
+        """Make the log available to SQL as an external table."""
+        self.path.make_folder()
+        location = string_literal(str(self.path.qualified()))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({_SCHEMA}) USING parquet LOCATION {location}")
+        self.spark.catalog.refreshTable(identifier(name))
+
     def read(self) -> DataFrame:
         """All commits."""
-        return self.spark.read.schema(_SCHEMA).parquet(*([str(self.path)] if self.path.exists() else []))
+        return self.spark.read.schema(_SCHEMA).parquet(*existing(self.path))
 
     def history(self, *figures: str) -> DataFrame:
         """The commits, newest first, with the named figures of ``summary`` as columns."""

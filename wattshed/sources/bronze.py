@@ -22,14 +22,14 @@ from wattshed.functions import json_lines
 from wattshed.functions.time import DAY, HOUR, as_utc, instant, period_start, utc_date, utc_hour
 from wattshed.operators.cleaning import parse_lines, rejected_lines
 from wattshed.schemas import RAW_READING
-from wattshed.sources.files import StoragePath
+from wattshed.sources.files import StoragePath, existing
 
 DAY_LEVELS = ("year", "month", "day")
 HOUR_LEVELS = (*DAY_LEVELS, "hour")
 
 # A gzip file can't be split, so it must stay small enough for one task. A line is about 1 kB.
-LINES_PER_MB = 1024
-_LINES_PER_FILE = 32 * LINES_PER_MB
+_LINES_PER_MB = 1024
+_FILE_MB = 32
 
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _HOUR_FOLDER = f"{_DAY_FOLDER}/hour=%H"
@@ -89,6 +89,16 @@ def with_folder_levels(rows: DataFrame, levels: tuple[str, ...] = HOUR_LEVELS) -
     return rows.withColumns({level: values[level] for level in levels}).hint("rebalance", *levels)
 
 
+def file_options(file_mb: float = _FILE_MB) -> dict[str, str]:
+    """Writer options for gzip files that hold about ``file_mb`` of text."""
+    return {
+        "compression": "gzip",
+        # Bronze lives for a week, so 40% less time to write is worth files that are a fifth larger.
+        "zlib.compress.level": "FOUR",
+        "maxRecordsPerFile": str(max(1, int(file_mb * _LINES_PER_MB))),
+    }
+
+
 def record_payload() -> Column:
     """The JSON line of a row that has the raw reading fields."""
     return json_lines.to_line(RAW_READING.names).alias("payload")
@@ -143,8 +153,8 @@ class Bronze:
             .select(payload, *HOUR_LEVELS)
             .write.mode("append")
             .partitionBy(*HOUR_LEVELS)
-            .option("maxRecordsPerFile", _LINES_PER_FILE)
-            .text(str(self.lines_path), compression="gzip")
+            .options(**file_options())
+            .text(str(self.lines_path))
         )
 
     def _is_stream_sink(self) -> bool:
@@ -185,8 +195,7 @@ class Bronze:
         """
         distinct = self.lines(hours).groupBy(_digest("payload"))
         distinct = distinct.agg(F.first("payload").alias("payload"), F.count("*").alias("copies"))
-        paths = [str(self.receipts_path)] if self.receipts_path.exists() else []
-        receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(*paths)
+        receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(*existing(self.receipts_path))
         if hours is not None:
             in_days = F.col("delivered_date").between(as_utc(hours.start).date(), as_utc(hours.end).date())
             receipts = receipts.where(in_days & hours.covers(F.col("delivery_hour")))
@@ -210,13 +219,12 @@ class Bronze:
             with_folder_levels(rejected_lines(lines), DAY_LEVELS)
             .select("line_id", "payload", "error_type", *DAY_LEVELS)
             .write.partitionBy("error_type", *DAY_LEVELS)
-            .option("maxRecordsPerFile", _LINES_PER_FILE)
-            .json(str(self.errors_path), mode="append", compression="gzip")
+            .options(**file_options())
+            .json(str(self.errors_path), mode="append")
         )
 
     def quarantined(self) -> DataFrame:
         """The filed lines, once each even if they were filed again by a repeated run."""
-        paths = [str(self.errors_path)] if self.errors_path.exists() else []
-        errors = self.spark.read.schema(_ERROR_SCHEMA).json(paths)
+        errors = self.spark.read.schema(_ERROR_SCHEMA).json(existing(self.errors_path))
         delivered_date = F.make_date(*DAY_LEVELS).alias("delivered_date")
         return errors.select("line_id", "error_type", delivered_date, "payload").distinct()

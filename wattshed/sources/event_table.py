@@ -25,7 +25,7 @@ from wattshed.functions.time import on_dates
 from wattshed.operators.joins import fits_broadcast, lookup, possible_matches, rows_per_date
 from wattshed.schemas import READING_KEY, SILVER_READING, retyped
 from wattshed.sources.catalog import create_namespace, identifier, string_literal, unregister_table
-from wattshed.sources.files import StoragePath
+from wattshed.sources.files import StoragePath, existing
 from wattshed.sources.workspace import cached
 
 BUCKET = "device_bucket"
@@ -154,7 +154,7 @@ class EventTable:
         if dates is None:
             return reader.parquet(str(self.location))
         folders = {self.location / f"{definition.period_column}={definition.layout.start_of(day)}" for day in dates}
-        rows = reader.parquet(*sorted(str(folder) for folder in folders if folder.exists()))
+        rows = reader.parquet(*existing(*folders))
         return rows if definition.layout.period == "day" else rows.where(on_dates(definition.date_column, dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -170,8 +170,7 @@ class EventTable:
         rows = self._scan([first + timedelta(days) for days in range((last - first).days + 1)])
         if isinstance(devices, DataFrame):
             wanted = devices.select("device_id")
-            time = next(key for key in self.definition.keys if key != "device_id")
-            rows = lookup(rows, wanted.distinct(), ["device_id"], spread_by=time, fits=fits_broadcast(wanted))
+            rows = lookup(rows, wanted.distinct(), ["device_id"], fits=fits_broadcast(wanted))
         else:
             buckets = [self.definition.bucket_of(F.lit(device)) for device in devices]
             rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("device_id").isin(list(devices)))

@@ -81,3 +81,8 @@ class StoragePath:
             stream.close()
         if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
             raise FileExistsError(self.uri)
+
+
+def existing(*paths: StoragePath) -> list[str]:
+    """Those of ``paths`` that exist. A reader with a schema fails on a missing path, but reads none as empty."""
+    return sorted(str(path) for path in paths if path.exists())

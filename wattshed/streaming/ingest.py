@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.time import SECOND
 from wattshed.jobs.load import merge_lines
-from wattshed.sources.bronze import HOUR_LEVELS, LINES_PER_MB, Bronze, record_payload, with_folder_levels
+from wattshed.sources.bronze import HOUR_LEVELS, Bronze, file_options, record_payload, with_folder_levels
 from wattshed.sources.event_table import EventTable
 from wattshed.streaming.runner import BATCH_MB_PER_CORE, batch_bytes, resumable
 
@@ -31,8 +31,7 @@ def land_feed(
     """
     lines = with_folder_levels(feed).select(record_payload(), *HOUR_LEVELS)
     writer = resumable(lines, checkpoint, flush_every).format("text").partitionBy(*HOUR_LEVELS)
-    lines_per_file = max(1, int(flush_mb * LINES_PER_MB))
-    return writer.options(compression="gzip", maxRecordsPerFile=lines_per_file).start(str(bronze.lines_path))
+    return writer.options(**file_options(flush_mb)).start(str(bronze.lines_path))
 
 
 def load_silver(

@@ -140,7 +140,6 @@ class HourlyEnergy:
                 self._log.read(dates).select("*", hour),
                 batch.select("device_id", hour).distinct(),
                 ["device_id", "hour"],
-                spread_by="record_id",
                 fits=sum(dates.values()) <= BROADCAST_KEYS,
             )
             # A first record without power can empty an hour, so hours with no samples are written too.
