@@ -15,7 +15,7 @@ from wattshed.models import anomalies, faults, forecast, load_shapes, thermal
 from wattshed.operators import gold
 from wattshed.plans import learning, learning_sql
 from wattshed.plans.common_sql import hour_of, hourly
-from wattshed.schemas import HEARTBEAT, PHASES, POWER
+from wattshed.schemas import DEVICE_CONFIG, HEARTBEAT, PHASES, POWER
 from wattshed.sources.tables import read_table
 
 SHOP = [5.0 if 9 <= hour < 18 else 1.0 for hour in range(24)]
@@ -152,13 +152,15 @@ def test_planted_faults_rank_first_with_their_cause(spark):
         1: (lambda row: {"angle_b": row["angle_c"], "angle_c": row["angle_b"]}, "miswired", "phase_order"),
         2: (shunted, "tampered", "unregistered_power"),
         3: (lambda row: {"temperature": 80.0}, "faulty", "running_hot"),
+        4: (lambda row: {}, "miswired", "voltage_off_rating"),
     }
     rng = random.Random(0)
     rows = [healthy_reading(rng, device, minute) for device in range(40) for minute in range(30)]
     rows = [row | planted[row["device_id"]][0](row) if row["device_id"] in planted else row for row in rows]
-    rows[-1] |= {POWER: math.nan}
+    rows[-1] |= {POWER: math.nan, "temperature": math.inf}
     beats = [{"device_id": 99, "measure_datetime": utc("2024-01-15"), "wifi_signal": -50.0}, {}]
-    configs = frame(spark, "device_id bigint, nominal_voltage double, nominal_current double", [(5, 0.0, 0.0)])
+    unrated = {"nominal_voltage": 0.0, "nominal_current": 0.0, "voltage_variation": 0.0}
+    configs = frame(spark, DEVICE_CONFIG, [{"device_id": 4, "nominal_voltage": 127}, {"device_id": 5} | unrated])
 
     ranked = faults.rank_faulty_meters(silver_frame(spark, *rows), frame(spark, HEARTBEAT, beats), configs).collect()
 
@@ -166,4 +168,4 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     assert all(row.fault_rank == 1 + sum(other.fault_score > row.fault_score for other in ranked) for row in ranked)
     flagged = {row.device_id: (row.suspicion, row.evidence[0]) for row in ranked if row.suspicion}
     assert flagged == {device: fault[1:] for device, fault in planted.items()}
-    assert {row.device_id for row in ranked if row.fault_rank <= 4} == set(planted)
+    assert {row.device_id for row in ranked if row.fault_rank <= len(planted)} == set(planted)

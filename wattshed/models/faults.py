@@ -12,19 +12,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.numbers import is_finite
 from wattshed.operators.cleaning import drop_null_keys
-from wattshed.operators.devices import with_device_columns
 from wattshed.operators.timeline import with_running_total
 from wattshed.schemas import HEARTBEAT_KEY, MEASURES, PHASES, POWER
 from wattshed.sources.workspace import materialize
 
 
 class Signal(NamedTuple):
-    """A SQL aggregate per meter, the trouble it points to, and the least difference that means anything."""
+    """SQL for one value per meter, the trouble it points to, and the least difference that means anything.
 
-    aggregate: str
+    ``assumed_normal`` stands in for the fleet's median while too few meters have the signal to learn it.
+    """
+
+    sql: str
     suspicion: str
     resolution: float
+    assumed_normal: float = 0.0
 
 
 def _phases(template: str, separator: str = ", ") -> str:
@@ -57,11 +61,9 @@ READING_SIGNALS = {
         "miswired",
         0.02,
     ),
-    "voltage_off_rating": Signal(_mismatch(_HIGHEST_VOLTAGE, "nullif(rated_voltage, 0)"), "miswired", 0.01),
     "unregistered_power": Signal(_share(f"greatest({_UNREGISTERED})"), "tampered", 0.02),
     "current_unbalance": Signal(_mismatch(_HIGHEST_CURRENT, _LOWEST_CURRENT), "tampered", 0.03),
     "neutral_return": Signal(_share(f"abs(neutral_current) > 0.5D * {_HIGHEST_CURRENT}"), "tampered", 0.02),
-    "overload": Signal(_share(f"{_HIGHEST_CURRENT} > 1.5D * nullif(nominal_current, 0)"), "faulty", 0.05),
     "active_total": Signal(_mismatch(POWER, _phases("active_power_{x}", " + ")), "faulty", 0.01),
     "reactive_total": Signal(
         _mismatch("threephase_reactive_power", _phases("reactive_power_{x}", " + ")), "faulty", 0.01
@@ -83,23 +85,42 @@ READING_SIGNALS = {
     "stuck_power": Signal(
         f"1 - try_divide(approx_count_distinct(nullif({POWER}, 0)), count(nullif({POWER}, 0)))", "faulty", 0.05
     ),
-    "running_hot": Signal(_share("temperature > 55"), "faulty", 0.02),
+    "running_hot": Signal("avg(nanvl(temperature, NULL))", "faulty", 2.0, assumed_normal=40.0),
+    "wrong_clock": Signal(
+        _share("_ingested_at - measured_at NOT BETWEEN INTERVAL -2 HOURS AND INTERVAL 365 DAYS"), "faulty", 0.02
+    ),
     "empty_readings": Signal(_share(f"coalesce({', '.join(MEASURES)}) IS NULL"), "faulty", 0.03),
 }
 
+# Ratings are compared with these levels of a meter, so that the readings never go through a join.
+_LEVELS = {
+    "voltage_level": f"avg({_HIGHEST_VOLTAGE})",
+    "voltage_swing": "stddev_pop(voltage_a)",
+    "current_level": f"avg({_HIGHEST_CURRENT})",
+}
+
+RATING_SIGNALS = {
+    "voltage_off_rating": Signal("abs(try_divide(voltage_level, nominal_voltage) - 1)", "miswired", 0.02),
+    "unstable_voltage": Signal("try_divide(voltage_swing, nominal_voltage * voltage_variation)", "faulty", 0.2),
+    "overload": Signal("try_divide(current_level, nominal_current)", "faulty", 0.2, assumed_normal=0.5),
+}
+
 HEARTBEAT_SIGNALS = {
     "reversed_transformer": Signal(_share("meter_tc_polarity < 0"), "miswired", 0.05),
     "reboots": Signal("greatest(approx_count_distinct(bringup_at) - 1, 0) / count(*)", "faulty", 0.03),
     "unsynced_clock": Signal(_share("NOT ntp_synced"), "faulty", 0.05),
-    "weak_wifi": Signal(_share("wifi_signal < -85"), "faulty", 0.1),
+    "weak_wifi": Signal("-avg(nanvl(wifi_signal, NULL))", "faulty", 3.0, assumed_normal=60.0),
 }
 
+SIGNALS = READING_SIGNALS | RATING_SIGNALS | HEARTBEAT_SIGNALS
+
 # A signal taken from this many records counts for half of one taken from very many.
 _HALF_TRUST_RECORDS = 10
 
 # How many standard deviations the 90th percentile of a normal distribution lies above its median.
 _NORMAL_P90 = 1.2816
 
+_MIN_METERS_TO_LEARN = 10
 _MAX_EXCESS = 50.0
 _SCORE_STEPS = 1000
 
@@ -107,14 +128,22 @@ _SCORE_STEPS = 1000
 def device_signals(silver: DataFrame, heartbeats: DataFrame, configs: DataFrame) -> DataFrame:
     """Every signal, ``reading_count`` and ``heartbeat_count`` for each meter that sent anything."""
 
-    def summarise(records: DataFrame, signals: dict[str, Signal], count: str) -> DataFrame:
-        values = [F.expr(f"nanvl({signal.aggregate}, NULL) AS {name}") for name, signal in signals.items()]
-        return records.groupBy("device_id").agg(F.count("*").alias(count), *values)
-
-    ratings = configs.selectExpr("device_id", "nominal_voltage AS rated_voltage", "nominal_current")
-    from_readings = summarise(with_device_columns(silver, ratings), READING_SIGNALS, "reading_count")
-    from_heartbeats = summarise(drop_null_keys(heartbeats, HEARTBEAT_KEY), HEARTBEAT_SIGNALS, "heartbeat_count")
-    return from_readings.join(from_heartbeats, "device_id", "full").fillna(0, ["reading_count", "heartbeat_count"])
+    def summarise(records: DataFrame, signals: dict[str, Signal], **others: str) -> DataFrame:
+        aggregates = {name: signal.sql for name, signal in signals.items()} | others
+        return records.groupBy("device_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+    from_readings = summarise(silver, READING_SIGNALS, reading_count="count(*)", **_LEVELS)
+    beats = drop_null_keys(heartbeats, HEARTBEAT_KEY)
+    return (
+        from_readings.join(summarise(beats, HEARTBEAT_SIGNALS, heartbeat_count="count(*)"), "device_id", "full")
+        .join(configs, "device_id", "left")
+        .withColumns({name: F.expr(signal.sql) for name, signal in RATING_SIGNALS.items()})
+        .select(
+            "device_id",
+            *(F.coalesce(count, F.lit(0)).alias(count) for count in ("reading_count", "heartbeat_count")),
+            *(F.when(is_finite(name), F.col(name)).alias(name) for name in SIGNALS),
+        )
+    )
 
 
 def rank_faulty_meters(
@@ -125,19 +154,19 @@ def rank_faulty_meters(
     ``evidence`` names the signals that are over ``threshold`` spreads above normal, worst first, and
     ``suspicion`` is what the worst one points to, or null if there is no evidence.
     """
-    signals = READING_SIGNALS | HEARTBEAT_SIGNALS
     devices = materialize(device_signals(silver, heartbeats, configs))
-    norms = devices.selectExpr(*(f"percentile_approx({name}, array(0.5D, 0.9D)) AS {name}" for name in signals)).first()
+    learned = "if(count({0}) >= {1}, percentile_approx({0}, array(0.5D, 0.9D)), NULL) AS {0}"
+    norms = devices.selectExpr(*(learned.format(name, _MIN_METERS_TO_LEARN) for name in SIGNALS)).first()
 
     def finding(name: str, signal: Signal) -> Column:
-        median, p90 = norms[name] or (0.0, 0.0)
+        median, p90 = norms[name] or (signal.assumed_normal, signal.assumed_normal)
         spread = max((p90 - median) / _NORMAL_P90, signal.resolution)
-        records = "reading_count" if name in READING_SIGNALS else "heartbeat_count"
+        records = "heartbeat_count" if name in HEARTBEAT_SIGNALS else "reading_count"
         excess = f"({name} - {median!r}D) / {spread!r}D * {records} / ({records} + {_HALF_TRUST_RECORDS})"
         bounded = f"least(greatest({excess}, 0), {_MAX_EXCESS}D)"
         return F.expr(f"struct({bounded} AS excess, '{name}' AS name, '{signal.suspicion}' AS suspicion)")
 
-    findings = F.sort_array(F.array(*(finding(name, signal) for name, signal in signals.items())), asc=False)
+    findings = F.sort_array(F.array(*(finding(name, signal) for name, signal in SIGNALS.items())), asc=False)
     length = F.sqrt(F.aggregate("findings.excess", F.lit(0.0), lambda total, excess: total + excess * excess))
     evidence = F.filter("findings", lambda found: found["excess"] > threshold)
     scored = materialize(

@@ -25,8 +25,9 @@ def sample_grid(runs: DataFrame, now: datetime) -> DataFrame:
     """
     length = micros_between("started_at", F.coalesce("ended_at", instant(now)))
     step = F.col("tick_seconds").cast("bigint") * micros(SECOND)
-    valid = runs.where((F.col("tick_seconds") >= 1) & (length >= 0)).withColumns({"length": length, "step": step})
-    blocks = valid.selectExpr(
+    valid = runs.where((F.col("tick_seconds") >= 1) & (length >= 0))
+    longest = valid.groupBy("device_id", "started_at", "tick_seconds").agg(F.max(length).alias("length"))
+    blocks = longest.withColumn("step", step).selectExpr(
         "device_id",
         "started_at",
         "tick_seconds",

@@ -15,7 +15,7 @@ from wattshed.operators import gold, statistics
 from wattshed.operators.cleaning import usable_records
 from wattshed.operators.dedupe import first_per_key, last_per_key
 from wattshed.operators.joins import BROADCAST_KEYS, lookup, rows_per_date
-from wattshed.operators.timeline import find_runs
+from wattshed.operators.timeline import as_spans, find_runs
 from wattshed.operators.voltage import classify_voltage
 from wattshed.schemas import POWER, READING_KEY, SILVER_READING, fields_of, retyped
 from wattshed.sources.event_table import EventTable, Layout, TableDefinition
@@ -44,12 +44,6 @@ def _dated(feed: DataFrame, measure: str) -> DataFrame:
     return usable_records(feed).select(*READING_KEY, day, "record_id", measure)
 
 
-def _keep_updated(updates: DataFrame, table: RevisedTable, checkpoint: str, every: timedelta | None) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate as they change. A replayed batch writes the same rows again."""
-    writer = resumable(updates, checkpoint, every).outputMode("update")
-    return writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed)).start()
-
-
 class MeanPower:
     """The running record count and mean power of the whole feed, stored at ``path``."""
 
@@ -78,7 +72,8 @@ class DeviceState:
             "device_id", F.col("measured_at").alias("last_seen"), "record_id", "voltage_a", POWER, "temperature"
         )
         latest = last_per_key(readings, ["device_id"], F.struct("last_seen", F.bitwise_not("record_id")))
-        return _keep_updated(latest, self._table, checkpoint, every)
+        writer = resumable(latest, checkpoint, every).outputMode("update")
+        return writer.foreachBatch(lambda changed, _batch_id: self._table.upsert(changed)).start()
 
     def read(self) -> DataFrame:
         """One row per device, as of the last batch."""
@@ -89,27 +84,39 @@ class ReportingSessions:
     """The spells in which a device's readings are at most ``max_gap`` apart, stored at ``path``.
 
     Spark's session windows would put a whole device in one task and, with no watermark, rewrite every
-    session in every batch. So the stream counts readings in fixed slots of ``max_gap``, within which
-    there can be no break, and neighbouring slots are joined into sessions on read.
+    session in every batch. So each batch tallies its new readings in fixed slots of ``max_gap``, within
+    which there can be no break, and neighbouring slots are joined into sessions on read.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 10 * MINUTE):
-        self._slots = RevisedTable(spark, path, ["device_id", "slot"])
+        self._tallies = RevisedTable(spark, path, ["device_id", "slot", "batch_id"])
         self._max_gap = max_gap
 
     def start(self, feed: DataFrame, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
-        """Follow ``feed``, counting each device and instant once."""
-        instants = usable_records(feed).select(*READING_KEY).dropDuplicates()
-        slots = instants.groupBy("device_id", period_start("measured_at", self._max_gap).alias("slot")).agg(
-            F.min("measured_at").alias("started_at"),
-            F.max("measured_at").alias("ended_at"),
-            F.count("*").alias("reading_count"),
+        """Follow ``feed``, counting each device and instant once.
+
+        A reading is new while only one batch has seen it. Unlike ``dropDuplicates`` on a stream, an
+        aggregate reduces the copies of a reading before they are shuffled.
+        """
+        stamped = usable_records(feed).withColumn("batch_time", F.current_timestamp())
+        seen = stamped.groupBy(*READING_KEY).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        return resumable(seen.where("is_new"), checkpoint, every).outputMode("update").foreachBatch(self._tally).start()
+
+    def _tally(self, new_readings: DataFrame, batch_id: int) -> None:
+        """A replayed batch replaces its own tallies."""
+        slots = self._by_slot(as_spans(new_readings, "measured_at", count="reading_count"))
+        self._tallies.upsert(slots.withColumn("batch_id", F.lit(batch_id)))
+
+    def _by_slot(self, spans: DataFrame) -> DataFrame:
+        return spans.groupBy("device_id", period_start("started_at", self._max_gap).alias("slot")).agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("reading_count").alias("reading_count"),
         )
-        return _keep_updated(slots, self._slots, checkpoint, every)
 
     def read(self) -> DataFrame:
         """One row per session, open ones included, as of the last batch."""
-        slots = self._slots.read()
+        slots = self._by_slot(self._tallies.read())
         sessions = find_runs(slots, ["device_id"], self._max_gap, {"reading_count": F.sum}, slice_length=DAY)
         return sessions.withColumnsRenamed({"started_at": "session_start", "ended_at": "session_end"})
 
