@@ -48,27 +48,28 @@ def exact_quantiles(
         sizes = rows.groupBy(*keys).agg(F.count(number).alias("value_count"))
     largest = sizes.agg(F.max("value_count")).first()[0] or 0
 
-    narrowed = dict.fromkeys(fractions, number)
+    sources = dict.fromkeys(fractions, value)
     if largest > max_group_values:
         crowded = sizes.where(F.col("value_count") > max_group_values)
         everything = F.struct(F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"))
         brackets = materialize(crowded.select(*keys, *(everything.alias(_bracket(name)) for name in fractions)))
         for _ in range(math.ceil(math.log(largest / max_group_values, _SHRINK_PER_PASS))):
             brackets = materialize(_narrow(_attach(rows, brackets, keys, "inner"), keys, number, fractions))
-        rows = _attach(rows, brackets, keys, "left")
-        narrowed = {name: _clamped(number, F.col(_bracket(name))) for name in fractions}
+        sources = {name: narrowed_name(name) for name in fractions}
+        clamped = {sources[name]: _clamped(number, F.col(_bracket(name))) for name in fractions}
+        rows = _attach(rows, brackets, keys, "left").withColumns(clamped)
 
-    formula = "percentile_cont" if interpolate else "percentile_disc"
-    quantiles = [
-        F.expr(f"{formula}({float(fraction)!r}D) WITHIN GROUP (ORDER BY {narrowed_name(name)})").alias(name)
-        for name, fraction in fractions.items()
-    ]
-    inputs = {narrowed_name(name): column for name, column in narrowed.items()}
-    return rows.withColumns(inputs).groupBy(*keys).agg(*quantiles, *extra)
+    def quantile(place: int, name: str) -> Column:
+        if interpolate:
+            # Asking for all fractions lets those that share a source share one buffer.
+            return F.percentile(sources[name], [float(fraction) for fraction in fractions.values()])[place]
+        return F.expr(f"percentile_disc({float(fractions[name])!r}D) WITHIN GROUP (ORDER BY `{sources[name]}`)")
+
+    return rows.groupBy(*keys).agg(*(quantile(place, name).alias(name) for place, name in enumerate(fractions)), *extra)
 
 
 def narrowed_name(name: str) -> str:
-    """The column that a quantile is finally taken from. ``extra`` aggregates can inspect it."""
+    """The column of clamped values, present when a group is crowded. ``extra`` aggregates can inspect it."""
     return f"_narrowed_{name}"
 
 

@@ -28,7 +28,7 @@ _FULL, _CHANGES = "full", "changes"
 
 
 class RevisedTable:
-    """The table at ``path``, for one writer at a time. ``keys`` are needed only for upserts."""
+    """The table at ``path``, for one writer at a time. ``keys``, never null, are needed only for upserts."""
 
     def __init__(
         self,
@@ -82,10 +82,14 @@ class RevisedTable:
         return self._newest_rows(revisions)
 
     def _newest_rows(self, revisions: list[DataFrame]) -> DataFrame:
-        if len(revisions) == 1:
-            return revisions[0]
-        numbered = [rows.withColumn("_revision", F.lit(number)) for number, rows in enumerate(revisions)]
-        return last_per_key(reduce(DataFrame.unionByName, numbered), self.keys, "_revision").drop("_revision")
+        """Only the upserts are ranked. The full revision, usually far larger, just loses their keys."""
+        full, *upserts = revisions
+        if not upserts:
+            return full
+        numbered = [rows.withColumn("_revision", F.lit(number)) for number, rows in enumerate(upserts)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = upserts[0] if len(upserts) == 1 else last_per_key(changes, self.keys, "_revision").drop("_revision")
+        return full.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(newest).to(full.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
