@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from wattshed.schemas import POWER, SILVER_READING, TABLES
 
+Result = DataFrame | pa.Table
+
 FEED = TABLES["meter_feed"]
 
 
@@ -73,12 +75,15 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, with timestamps as aware UTC datetimes."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _as_table(result).columns
     ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -107,7 +112,7 @@ def _canonical(row: tuple) -> tuple:
     return tuple(value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row)
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], ordered: bool = False) -> None:
+def assert_rows(result: Result, expected: Iterable[tuple], ordered: bool = False) -> None:
     """Assert that a result has exactly these rows, allowing for the order in which doubles were summed."""
     actual, expected = [_canonical(row) for row in rows_of(result)], [_canonical(row) for row in expected]
     if not ordered:
@@ -121,19 +126,19 @@ def _column_types(table: pa.Table) -> list[tuple[str, object]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else field.type.id) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
+def assert_matches_sql(result: Result, data_dir: str, sql: str, ordered: bool = False) -> None:
     """Assert that a result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _as_table(result), run_sql(data_dir, sql)
     assert _column_types(actual) == _column_types(expected)
     assert_rows(actual, rows_of(expected), ordered)
 
 
-def assert_one_choice_per_key(result: DataFrame, data_dir: str, choices_sql: str, key_width: int) -> None:
+def assert_one_choice_per_key(result: Result, data_dir: str, choices_sql: str, key_width: int) -> None:
     """Assert that a result has every key of the SQL once, each with one of that key's rows.
 
     The key is the first ``key_width`` columns.
     """
-    actual, expected = result.toArrow(), run_sql(data_dir, choices_sql)
+    actual, expected = _as_table(result), run_sql(data_dir, choices_sql)
     assert _column_types(actual) == _column_types(expected)
     rows, choices = rows_of(actual), set(rows_of(expected))
     assert set(rows) <= choices

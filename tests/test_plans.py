@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_matches_sql, assert_one_choice_per_key
@@ -37,18 +40,38 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected plans' results by name and tables. Tiny jobs mostly wait, so several run at a time."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return PLANS[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_plan_matches_sql"]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in WITHOUT_SQL])
-def test_plan_matches_sql(spark, request, name, tables):
+def test_plan_matches_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = vars(importlib.import_module(f"{PLANS[name].__module__}_sql"))
-    result = PLANS[name](spark, data_dir)
+    result = results[name, tables].result()
     if choices := expected.get(f"{name.upper()}_CHOICES"):
-        assert_one_choice_per_key(result, data_dir, choices, key_width=3 if "kind" in result.columns else 2)
+        assert_one_choice_per_key(result, data_dir, choices, key_width=3 if "kind" in result.column_names else 2)
     else:
         assert_matches_sql(result, data_dir, expected[name.upper()], ordered=name in ORDERED)
 
 
+def test_the_plans_sessions_are_not_in_utc(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "Australia/Adelaide"
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_plan_without_sql_is_empty_on_empty_tables(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []

@@ -14,10 +14,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from tests.support import assert_rows, frame, local_path, reading, silver_frame, utc
 from wattshed.jobs import refresh, upkeep
 from wattshed.schemas import REGISTRY, SILVER_READING, retyped
-from wattshed.sources import registry_csv, revised_table, workspace
+from wattshed.sources import registry_csv, revised_table
 from wattshed.sources.event_table import SILVER, EventTable, Layout
 from wattshed.sources.formats import LOSSLESS_OPTIONS
 from wattshed.sources.revised_table import RevisedTable
+from wattshed.workspace import materialize
 
 DAYS = [date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1)]
 
@@ -165,7 +166,7 @@ def test_the_history_is_rebuilt_only_once(lake, silver):
 def test_scratch_space_follows_the_sessions_checkpoint_folder(spark, set_conf, tmp_path):
     set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     set_conf("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in file for file in workspace.materialize(spark.range(3)).inputFiles())
+    assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
 def test_a_workspace_removes_nothing_outside_itself(lake):

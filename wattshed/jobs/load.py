@@ -23,7 +23,7 @@ from wattshed.schemas import HEARTBEAT, HEARTBEAT_KEY, raw_form, retyped
 from wattshed.sources.audit import AuditLog
 from wattshed.sources.bronze import Bronze, HourRange
 from wattshed.sources.event_table import EventTable, TableDefinition
-from wattshed.sources.workspace import cached
+from wattshed.workspace import cached
 
 LOOKBACK_HOURS = 6
 

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.files import StoragePath
 from wattshed.functions.time import DAY, HOUR, as_utc, instant
 from wattshed.sources.bronze import Bronze
 from wattshed.sources.event_table import EventTable, Layout
-from wattshed.sources.files import StoragePath
 from wattshed.sources.revised_table import RevisedTable
-from wattshed.sources.workspace import Workspace
+from wattshed.workspace import Workspace
 
 BRONZE_RETENTION = 7 * DAY
 

@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.files import StoragePath
 from wattshed.operators import gold
 from wattshed.sources.catalog import create_namespace, identifier
-from wattshed.sources.files import StoragePath
 from wattshed.sources.revised_table import RevisedTable
 
 HOURLY_VIEW = "v_hourly_energy"

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.files import StoragePath
 from wattshed.jobs.load import LOOKBACK_HOURS, LoadReport, backfill, run_load
 from wattshed.jobs.views import GoldViews, export_result
 from wattshed.session import configure
@@ -13,8 +14,7 @@ from wattshed.sources.audit import AuditLog
 from wattshed.sources.bronze import Bronze, HourRange
 from wattshed.sources.catalog import unregister_table
 from wattshed.sources.event_table import SILVER, EventTable, TableDefinition
-from wattshed.sources.files import StoragePath
-from wattshed.sources.workspace import Workspace
+from wattshed.workspace import Workspace
 
 SILVER_TABLE = "instantaneous_measurements"
 

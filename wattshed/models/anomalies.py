@@ -10,7 +10,7 @@ from wattshed.functions.time import utc_hour
 from wattshed.operators.joins import lookup
 from wattshed.operators.quantiles import MAX_GROUP_VALUES, exact_quantiles
 from wattshed.schemas import POWER
-from wattshed.sources.workspace import materialize, materialize_measuring
+from wattshed.workspace import materialize, materialize_measuring
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745

@@ -16,7 +16,7 @@ from wattshed.functions.numbers import is_finite
 from wattshed.operators.cleaning import drop_null_keys
 from wattshed.operators.timeline import with_running_total
 from wattshed.schemas import HEARTBEAT_KEY, MEASURES, PHASES, POWER
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 
 class Signal(NamedTuple):

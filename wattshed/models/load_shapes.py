@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.time import utc_hour
 from wattshed.schemas import POWER
-from wattshed.sources.workspace import materialize, materialize_measuring
+from wattshed.workspace import materialize, materialize_measuring
 
 HOURS_PER_DAY = 24
 

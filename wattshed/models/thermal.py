@@ -9,7 +9,7 @@ from wattshed.functions.numbers import is_finite
 from wattshed.operators.gold import WATTS_PER_KW
 from wattshed.operators.joins import lookup
 from wattshed.schemas import POWER
-from wattshed.sources.workspace import materialize_measuring
+from wattshed.workspace import materialize_measuring
 
 # With less than this share of the variance unexplained, the one-pass error is mostly cancellation noise.
 _NEAR_PERFECT = 1e-6

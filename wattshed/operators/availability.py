@@ -12,7 +12,7 @@ from wattshed.operators.joins import lookup
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.operators.timeline import asof_join, with_next
 from wattshed.session import shuffle_partitions
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 _SAMPLES_PER_BLOCK = 4096
 

@@ -13,7 +13,7 @@ from wattshed.operators.quality import stored_versions
 from wattshed.operators.quantiles import exact_quantiles
 from wattshed.operators.timeline import with_running_total
 from wattshed.schemas import READING_KEY
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 _TICKS_PER_SLICE = 2**14
 

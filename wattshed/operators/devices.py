@@ -14,7 +14,7 @@ from wattshed.operators import gold, graphs
 from wattshed.operators.dedupe import last_per_key
 from wattshed.operators.joins import lookup
 from wattshed.schemas import REGISTRY
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 
 @dataclass(frozen=True)

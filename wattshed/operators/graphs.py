@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.operators.joins import fits_broadcast, lookup
-from wattshed.sources.workspace import materialize, materialize_measuring
+from wattshed.workspace import materialize, materialize_measuring
 
 
 def _with_known_parents(nodes: DataFrame) -> DataFrame:

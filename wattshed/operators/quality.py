@@ -17,7 +17,7 @@ from wattshed.operators.joins import lookup, possible_matches, rows_per_date
 from wattshed.operators.timeline import as_spans, find_runs
 from wattshed.schemas import MEASURES, POWER, RAW_READING, READING_KEY
 from wattshed.session import configure
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 
 class Rule(NamedTuple):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup
-from wattshed.sources.workspace import materialize
+from wattshed.workspace import materialize
 
 # No task holds more than about this many values of one group.
 MAX_GROUP_VALUES = 100_000

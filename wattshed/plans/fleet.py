@@ -10,7 +10,7 @@ from wattshed.operators import devices, heartbeats, serialization
 from wattshed.schemas import HEARTBEAT_KEY, READING_KEY
 from wattshed.sources import registry_csv
 from wattshed.sources.tables import read_table
-from wattshed.sources.workspace import Workspace
+from wattshed.workspace import Workspace
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from wattshed.schemas import RAW_READING, SILVER_READING
 from wattshed.sources.bronze import HourRange
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.sources.tables import read_table
-from wattshed.sources.workspace import Workspace, materialize
+from wattshed.workspace import Workspace, materialize
 
 
 def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:

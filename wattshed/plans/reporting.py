@@ -14,7 +14,7 @@ from wattshed.plans.clock import TODAY
 from wattshed.plans.staging import restore_silver
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.sources.tables import read_table
-from wattshed.sources.workspace import Workspace
+from wattshed.workspace import Workspace
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from wattshed.operators.cleaning import parse_lines
 from wattshed.plans.staging import restore_silver
 from wattshed.schemas import POWER, RAW_READING, READING_KEY, fields_of
 from wattshed.sources.tables import read_table
-from wattshed.sources.workspace import Workspace
 from wattshed.streaming import ingest, monitors
 from wattshed.streaming.runner import WAVES, delivery_waves, replay
+from wattshed.workspace import Workspace
 
 
 def _feed(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.files import StoragePath, existing
 from wattshed.functions.time import DAY, instant, micros
 from wattshed.operators.timeline import with_running_total
 from wattshed.sources.catalog import identifier, string_literal
-from wattshed.sources.files import StoragePath, existing
 
 _SCHEMA = "committed_at timestamp, snapshot_id bigint, operation string, summary map<string,string>"
 

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.files import StoragePath, existing
 from wattshed.functions import json_lines
 from wattshed.functions.time import DAY, HOUR, as_utc, instant, period_start, utc_date, utc_hour
 from wattshed.operators.cleaning import parse_lines, rejected_lines
 from wattshed.schemas import RAW_READING
-from wattshed.sources.files import StoragePath, existing
 
 DAY_LEVELS = ("year", "month", "day")
 HOUR_LEVELS = (*DAY_LEVELS, "hour")

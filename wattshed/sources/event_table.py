@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
+from wattshed.files import StoragePath, existing
 from wattshed.functions.time import on_dates
 from wattshed.operators.joins import fits_broadcast, lookup, possible_matches, rows_per_date
 from wattshed.schemas import READING_KEY, SILVER_READING, retyped
 from wattshed.sources.catalog import create_namespace, identifier, string_literal, unregister_table
-from wattshed.sources.files import StoragePath, existing
-from wattshed.sources.workspace import cached
+from wattshed.workspace import cached
 
 BUCKET = "device_bucket"
 

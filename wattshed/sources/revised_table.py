@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.files import StoragePath
 from wattshed.operators.dedupe import last_per_key
-from wattshed.sources.files import StoragePath
 from wattshed.sources.formats import LOSSLESS_OPTIONS
 
 # Reads merge the upserts since the last full write. After this many, the next write is a full one.

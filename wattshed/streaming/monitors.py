@@ -20,8 +20,8 @@ from wattshed.operators.voltage import classify_voltage
 from wattshed.schemas import POWER, READING_KEY, SILVER_READING, fields_of, retyped
 from wattshed.sources.event_table import EventTable, Layout, TableDefinition
 from wattshed.sources.revised_table import RevisedTable
-from wattshed.sources.workspace import cached
 from wattshed.streaming.runner import resumable
+from wattshed.workspace import cached
 
 _DATED_KEY = fields_of(SILVER_READING, *READING_KEY, "measured_date")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattshed.sources.workspace import Workspace
+from wattshed.workspace import Workspace
 
 # The default size of a micro-batch grows with the cluster: this much input for each core.
 BATCH_MB_PER_CORE = 128

@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wattshed.files import StoragePath
 from wattshed.session import is_local
-from wattshed.sources.files import StoragePath
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
