@@ -53,6 +53,22 @@ def test_a_line_cut_anywhere_gives_only_nulls(spark):
     assert_rows(parsed, [(None, None, None)] * (len(whole) - 1) + [(1, None, 30.5)])
 
 
+def test_extreme_lines_fail_nothing(spark):
+    extremes = [
+        line(1)[:-1] + ', "deep": ' + "[" * 5000 + "]" * 5000 + "}",
+        line(2)[:-1] + ', "voltage_a": ' + "9" * 5000 + "}",
+        line(3, trace="x" * 3_000_000),
+        line(4, mac_address="\ud800"),
+        "{" * 100_000,
+        "\x00\x00\x00{\x00",
+    ]
+    lines = lines_frame(spark, *(("2024-01-30", payload) for payload in extremes))
+    accepted = cleaning.usable_records(cleaning.parse_lines(lines))
+    assert {3, 4} <= {row.device_id for row in accepted.select("device_id").collect()}
+    assert accepted.count() + cleaning.rejected_lines(lines).count() == len(extremes)
+    assert quality.schema_drift(lines).where("field_name = 'trace'").count() == 1
+
+
 def test_quarantine_files_each_reject_once_under_its_first_reason(spark, lake):
     reasons = {
         line(1)[:-1]: "malformed",

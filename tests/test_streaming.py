@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import FEED, assert_rows, feed_frame, frame, line, lines_frame, local_path, utc
 from wattshed.schemas import POWER
+from wattshed.sources import revised_table
 from wattshed.sources.bronze import HourRange
 from wattshed.streaming import ingest, monitors
 
@@ -26,8 +27,9 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 @pytest.fixture
-def play(spark, tmp_path):
+def play(spark, tmp_path, monkeypatch):
     """Run a job over batches of records, so that each batch is processed, lost in a crash and processed again."""
+    monkeypatch.setattr(revised_table, "MAX_PENDING_UPSERTS", 1)
 
     def run(start, *batches: list[dict]) -> None:
         inbox, checkpoint = str(tmp_path / "inbox"), tmp_path / "checkpoint"

@@ -110,7 +110,7 @@ def test_upserts_are_merged_and_compacted(spark, lake, monkeypatch):
         table.upsert(frame(spark, "key int, value int", changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert len(table.superseded()) == 3
+    assert [folder.rpartition("-")[2] for folder in table.superseded()] == ["full", "changes", "changes", "changes"]
 
 
 def test_a_failed_write_leaves_the_previous_revision_in_force(spark, lake):
@@ -157,6 +157,20 @@ def test_export_files_from_a_standard_writer_are_read_without_their_broken_recor
     assert_rows(devices.select("id", "title", "status", "is_critical"), [(1, "two\nlines", None, True)])
 
 
+def test_a_broken_csv_record_neither_fails_nor_harms_the_next(spark):
+    good = "7" + "," * (len(REGISTRY) - 1)
+    # Made-up damage.
+    broken = ["", "\n", '1,"unclosed', '1,a"b"c', "," * 30_000, f"1,{chr(0xFFFF)},x", "#1", "1" * 100_000]
+    records = frame(spark, "csv_text string", [(text,) for damage in broken for text in (damage, good)])
+    assert_rows(registry_csv.parse_records(records.coalesce(1)).select("id", "serial"), [(7, None)] * len(broken))
+
+
+def test_a_very_long_csv_field_is_kept_whole(spark):
+    serial = 'a,"' * 50_000
+    record = '7,"' + serial.replace('"', '""') + '"' + "," * (len(REGISTRY) - 2)
+    assert_rows(registry_csv.parse_records(frame(spark, "csv_text string", [(record,)])).select("serial"), [(serial,)])
+
+
 def test_the_history_is_rebuilt_only_once(lake, silver):
     for _ in range(2):
         lake.audit.rebuild_from(silver.read())

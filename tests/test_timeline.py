@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, utc
+from tests.support import assert_rows, frame, rows_of, utc
 from wattshed.operators import timeline
 
 SCHEMA = "key int, at timestamp, value int"
@@ -74,6 +75,26 @@ def test_asof_join(spark, slice_length, forward):
     assert_rows(result.select("key", "at", "value", "match.*"), expected)
 
 
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: timeline.with_next(rows, ["key"], "at"),
+        lambda rows: timeline.with_previous_value(rows, ["key"], "at", "value"),
+        lambda rows: timeline.asof_join(rows, rows.selectExpr("key", "at AS other_at"), ["key"], "at", "other_at"),
+        lambda rows: timeline.find_runs(timeline.as_spans(rows, "at", "n"), ["key"], None, {"n": F.sum}, "value"),
+        lambda rows: timeline.with_running_total(rows, ["key"], F.col("value"), "value", "total", 100),
+    ],
+    ids=["next", "previous", "asof", "runs", "running total"],
+)
+def test_a_single_key_is_spread_over_the_tasks(spark, set_conf, operation):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = spark.range(40_000).selectExpr("int(id < 0) AS key", "timestamp_seconds(5 * id) AS at", "id AS value")
+    per_task = Counter(row[-1] for row in rows_of(operation(flood).withColumn("task", F.spark_partition_id())))
+    assert per_task.total() == 40_000
+    assert max(per_task.values()) < 40_000 / 6
+
+
 def test_asof_join_refuses_shared_columns(spark):
     rows = frame(spark, SCHEMA, [])
     with pytest.raises(ValueError, match="value"):

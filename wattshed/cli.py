@@ -12,7 +12,7 @@ from wattshed.jobs import load, upkeep
 from wattshed.lake import SILVER_TABLE, Lake
 from wattshed.plans.catalogue import all_plans
 from wattshed.session import build_session
-from wattshed.sources.bronze import HourRange
+from wattshed.sources.bronze import BRONZE_RETENTION, HourRange
 from wattshed.sources.formats import LOSSLESS_OPTIONS
 from wattshed.streaming import ingest
 
@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--export", metavar="NAME", help="store the result under results/query-results/NAME")
     sql.add_argument("--format", choices=list(LOSSLESS_OPTIONS), default="parquet")
     command(_history, on_lake, shown)
-    command(_expired, on_lake, timed).add_argument("--retention-days", type=float, default=upkeep.BRONZE_RETENTION.days)
+    command(_expired, on_lake, timed).add_argument("--retention-days", type=float, default=BRONZE_RETENTION.days)
     command(_plans)
     plan = command(_plan, shown)
     plan.add_argument("name", choices=list(all_plans()), metavar="NAME")

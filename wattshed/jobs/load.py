@@ -70,13 +70,18 @@ def merge_lines(lines: DataFrame, silver: EventTable, now: datetime, sequence: s
     return merge_records(records, silver, now, sequence)
 
 
-def load_hours(bronze: Bronze, silver: EventTable, hours: HourRange, now: datetime) -> LoadReport:
-    """Load some delivery hours. Where new lines disagree about a reading, any one of them is taken whole."""
+def load_hours(bronze: Bronze, silver: EventTable, hours: HourRange | None, now: datetime) -> LoadReport:
+    """Load some delivery hours, or all. Where new lines disagree about a reading, any one of them is taken whole."""
     return merge_lines(bronze.lines(hours).select("payload"), silver, now)
 
 
 def backfill(bronze: Bronze, silver: EventTable, now: datetime, hours: HourRange | None = None) -> LoadReport:
-    """Load ``hours``, by default all of Bronze, as timely loads would have: the first delivery wins."""
+    """Load ``hours``, by default all of Bronze, as timely loads would have: the first delivery wins.
+
+    That takes receipts. Without any, the order is unknown and the shuffle that applies it is saved.
+    """
+    if not bronze.receipts_path.exists():
+        return load_hours(bronze, silver, hours, now)
     return merge_lines(bronze.sequenced_lines(hours), silver, now, sequence="sequence")
 
 

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from wattshed.files import StoragePath
 from wattshed.functions.time import DAY, HOUR, as_utc, instant
-from wattshed.sources.bronze import Bronze
+from wattshed.sources.bronze import BRONZE_RETENTION, Bronze
 from wattshed.sources.event_table import EventTable, Layout
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.workspace import Workspace
 
-BRONZE_RETENTION = 7 * DAY
-
 
 class LifecycleRule(NamedTuple):
     """Objects whose path starts with ``prefix`` belong to ``area`` and are kept for ``retention``."""

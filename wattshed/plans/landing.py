@@ -14,7 +14,7 @@ from wattshed.operators import cleaning, quality
 from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME
 from wattshed.plans.staging import restore_bronze
 from wattshed.schemas import RAW_READING, SILVER_READING
-from wattshed.sources.bronze import HourRange
+from wattshed.sources.bronze import BRONZE_RETENTION, HourRange
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.sources.tables import read_table
 from wattshed.workspace import Workspace, materialize
@@ -90,7 +90,7 @@ def retention_sweep(
     spark: SparkSession,
     data_dir: str,
     now: datetime = END_OF_BRONZE,
-    retention: timedelta = upkeep.BRONZE_RETENTION,
+    retention: timedelta = BRONZE_RETENTION,
     drop: bool = True,
 ) -> DataFrame:
     """Report each Bronze folder, ``drop`` the expired ones, and count what is left in storage."""

@@ -15,6 +15,11 @@ _MISCOUNTED = "_wrong_field_count"
 _AS_TEXT = StructType([StructField(name, StringType()) for name in [*REGISTRY.names, _MISCOUNTED]])
 _FLAG_OPTION = {"columnNameOfCorruptRecord": _MISCOUNTED}
 
+# Spark fails the job on a record with more fields than this, so longer texts have theirs counted first.
+_PARSER_MAX_FIELDS = 20_480
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
+_ALL_FIELDS = rf"\A(?:{_FIELD},){{{len(REGISTRY) - 1}}}{_FIELD}\z"
+
 _DECIMAL = r"(?i)\A\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf|infinity|nan)\s*\z"
 
 
@@ -41,7 +46,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     # from_csv treats the noncharacter U+FFFF as a line end and would spill the rest into the next record.
     text = F.replace("csv_text", F.lit(chr(0xFFFF)), F.lit("\N{REPLACEMENT CHARACTER}"))
     fields = F.inline(F.array(F.from_csv(text, _AS_TEXT.simpleString(), CSV_DIALECT | _FLAG_OPTION)))
-    return _usable(records.select("*", fields).drop("csv_text"))
+    parsable = (F.octet_length("csv_text") < _PARSER_MAX_FIELDS) | F.col("csv_text").rlike(_ALL_FIELDS)
+    return _usable(records.where(parsable).select("*", fields).drop("csv_text"))
 
 
 def write_registry(registry: DataFrame, path: str, rows_per_file: int = 250_000) -> None:

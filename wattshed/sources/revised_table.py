@@ -20,7 +20,7 @@ from wattshed.files import StoragePath
 from wattshed.operators.dedupe import last_per_key
 from wattshed.sources.formats import LOSSLESS_OPTIONS
 
-# Reads merge the upserts since the last full write. After this many, the next write is a full one.
+# Reads merge the upserts since the last full write. More than this many are folded into a new one.
 MAX_PENDING_UPSERTS = 16
 
 _MARKER = "_revision.json"
@@ -79,13 +79,10 @@ class RevisedTable:
         revisions = [self._read_revision(folder) for folder in self._current()]
         if not revisions:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._newest_rows(revisions)
-
-    def _newest_rows(self, revisions: list[DataFrame]) -> DataFrame:
-        """Only the upserts are ranked. The full revision, usually far larger, just loses their keys."""
         full, *upserts = revisions
         if not upserts:
             return full
+        # Only the upserts are ranked. The full revision, usually far larger, just loses their keys.
         numbered = [rows.withColumn("_revision", F.lit(number)) for number, rows in enumerate(upserts)]
         changes = reduce(DataFrame.unionByName, numbered)
         newest = upserts[0] if len(upserts) == 1 else last_per_key(changes, self.keys, "_revision").drop("_revision")
@@ -100,12 +97,9 @@ class RevisedTable:
         if not self.keys:
             raise ValueError("an upsert needs keys")
         current = self._current()
-        if not current:
-            self.replace(rows)
-        elif len(current) > MAX_PENDING_UPSERTS:
-            self.replace(self._newest_rows([*map(self._read_revision, current), rows]))
-        else:
-            self._write(rows, _CHANGES)
+        self._write(rows, _CHANGES if current else _FULL)
+        if len(current) > MAX_PENDING_UPSERTS:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """The folders that reads no longer use."""

@@ -10,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.time import SECOND
 from wattshed.jobs.load import merge_lines
-from wattshed.sources.bronze import HOUR_LEVELS, Bronze, file_options, record_payload, with_folder_levels
+from wattshed.sources.bronze import (
+    BRONZE_RETENTION,
+    HOUR_LEVELS,
+    Bronze,
+    file_options,
+    record_payload,
+    with_folder_levels,
+)
 from wattshed.sources.event_table import EventTable
 from wattshed.streaming.runner import BATCH_MB_PER_CORE, batch_bytes, resumable
 
@@ -24,14 +31,17 @@ def land_feed(
     checkpoint: str,
     flush_every: timedelta | None = FLUSH_INTERVAL,
     flush_mb: float = FLUSH_MB,
+    retention: timedelta = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Append the feed to Bronze, closing a file at each flush or when it holds about ``flush_mb`` of text.
 
-    The sink's commit log makes every row land exactly once across failures and restarts.
+    The sink's commit log makes every row land exactly once across failures and restarts. It forgets files
+    after ``retention``, so that it doesn't grow for as long as the stream runs.
     """
     lines = with_folder_levels(feed).select(record_payload(), *HOUR_LEVELS)
     writer = resumable(lines, checkpoint, flush_every).format("text").partitionBy(*HOUR_LEVELS)
-    return writer.options(**file_options(flush_mb)).start(str(bronze.lines_path))
+    writer = writer.options(retention=f"{retention // SECOND}s", **file_options(flush_mb))
+    return writer.start(str(bronze.lines_path))
 
 
 def load_silver(
