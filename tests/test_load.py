@@ -52,9 +52,11 @@ def test_an_empty_bronze_gives_an_empty_silver_and_empty_views(lake):
     assert [lake.views.query(f"SELECT * FROM {view}").count() for view in lake.views.published()] == [0, 0, 0]
 
 
-def test_readings_from_any_century_are_stored_once(lake):
-    deliver(lake, *(line(1, f"{year}-01-01T00:00:00") for year in ("0001", "1582", "1969", "9999")))
-    assert [lake.load(NOW).rows_inserted for _ in range(2)] == [4, 0]
+def test_readings_from_any_century_are_stored_once(spark, lake):
+    deliver(lake, *(line(1, f"{year}-10-10T00:00:00") for year in ("0001", "1582", "1969", "9999")))
+    silver = lake.silver()
+    assert [load.backfill(lake.bronze, silver, NOW).rows_inserted for _ in range(2)] == [4, 0]
+    assert spark.table(silver.name).count() == 4
 
 
 def test_backfill_takes_the_first_delivery_whatever_folder_it_is_in(spark, lake):

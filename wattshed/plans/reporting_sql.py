@@ -71,14 +71,14 @@ TIME_WEIGHTED_ENERGY = f"""
 WITH spans AS (
     SELECT *, if(following - since <= 7200000000, following, since + 60000000) AS until FROM {_POWER_STEPS}
 ), pieces AS (
-    SELECT *, unnest(generate_series(since // 86400000000, (until - 1) // 86400000000)) AS day_number FROM spans
+    SELECT *, unnest(generate_series(since // 86400000000 - 1, until // 86400000000)) AS day_number FROM spans
 ), held AS (
     SELECT *, least(until, (day_number + 1) * 86400000000) - greatest(since, day_number * 86400000000) AS micros
     FROM pieces
 )
 SELECT device_id, DATE '1970-01-01' + CAST(day_number AS INTEGER) AS energy_date,
     sum(micros) / 1e6 AS covered_seconds, sum(watts * micros) / 3.6e12 AS energy_kwh
-FROM held GROUP BY ALL
+FROM held WHERE micros > 0 GROUP BY ALL
 """
 
 RESAMPLED_POWER = f"""

@@ -187,13 +187,14 @@ class EventTable:
             definition.period_column: definition.period_of(F.col(definition.date_column)),
             BUCKET: definition.bucket_of(F.col("device_id")),
         }
+        folder_names = F.array(*(F.col(level).cast("string") for level in folders))
         written = Observation()
         (
             self._declared_columns(rows)
             .to(definition.schema)
             .withColumns(folders)
             .hint("rebalance", *folders)
-            .observe(written, F.count("*").alias("rows"), F.collect_set(F.struct(*folders)).alias("folders"))
+            .observe(written, F.count("*").alias("rows"), F.collect_set(folder_names).alias("folders"))
             .sortWithinPartitions(*folders, *definition.keys)
             .write.option(_STAGING_ID, secrets.randbits(31))
             .parquet(str(self.location), mode="append", partitionBy=list(folders), compression="zstd")
@@ -201,7 +202,7 @@ class EventTable:
         self._add_partitions(written.get["folders"])
         return written.get["rows"]
 
-    def _add_partitions(self, folders: Collection[tuple[date, int]]) -> None:
+    def _add_partitions(self, folders: Collection[list[str]]) -> None:
         period = self.definition.period_column
         if specs := " ".join(f"PARTITION ({period} = '{start}', {BUCKET} = {bucket})" for start, bucket in folders):
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {specs}")
