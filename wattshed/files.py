@@ -72,11 +72,15 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. It appears whole or not at all, and never replaces another."""
+        """Create a small UTF-8 file, as ``write_bytes`` does."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It appears whole or not at all, and never replaces another."""
         draft = self.parent / f".{self.name}.{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):

@@ -119,13 +119,13 @@ def _sums_on_cycles(state: DataFrame, fits: bool) -> DataFrame:
     return on_cycles.select("id", "amount", (F.col("members") - 1).alias("count_below"), others.alias("amount_below"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, fits: bool | None = None) -> DataFrame:
     """For links (``high``, ``low``) with ``high > low``, each linked ``id`` and its component's ``lowest`` id.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until every component is a star around its lowest node.
+    MapReduce and Beyond" (2014), until every component is a star around its lowest node. ``fits`` is as
+    for ``lookup``: pass false to have nothing broadcast.
     """
-    fits = None
     while True:
         links = materialize(links.distinct())
         ends = links.select(F.inline(F.array(_end("high", "low"), _end("low", "low"))))

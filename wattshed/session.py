@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # HotSpot doesn't compile longer methods, and a formula over all 32 measures runs five times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches of long texts that are handed to Python would otherwise reach 64 MB, in several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Unlike the INT96 default, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a member is still an object, and has to show up in the drift profile.
@@ -49,6 +54,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use a setting for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def build_session(app_name: str = "wattshed") -> SparkSession:
     """Get or start a configured session. The master and resources come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
