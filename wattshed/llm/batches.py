@@ -64,13 +64,14 @@ def map_partitions(
     """
     _ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    layout = to_arrow_schema(schema)
+    layout, names = to_arrow_schema(schema), rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(part for batch in batches for part in _bounded(batch, sized_by)):
+        for columns in function(part for batch in batches for part in _bounded(batch.rename_columns(names), sized_by)):
             yield pa.record_batch([columns[name] for name in layout.names], schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    # Spark would read a dot in a column's name as a path, so the columns travel under numbers.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(run, schema)
 
 
 def map_batches(
