@@ -74,14 +74,17 @@ class _Inventor(Random):
                 f"{first}{self.choice(('.', '_', '-', ''))}{second}{self.choice(('.', ''))}{self.number(1, 4)}",
                 f"{'/'.join(words)}_{self.number(1, 8)}.{self.choice(('html', 'png', 'txt'))}",
                 first + "".join(word.capitalize() for word in [second, *others]) + self.number(0, 2),
+                first + second[: self.randint(1, 4)].upper() + "".join(others),
                 f"{self.choice('._').join(words).upper()}{self.number(1, 3)}",
             )
         )
 
+    def prose(self) -> str:
+        return " ".join(word + self.choice(("", "", "", ",", ".")) for word in self.words(0, 12))
+
     def placed(self, value: str, settings: tuple[tuple[str, str], ...]) -> Candidate:
         opening, closing = self.choice(settings)
-        before, after = (" ".join(word + self.choice(("", "", "", ",", ".")) for word in self.words(0, 12)) for _ in "ab")
-        return Candidate(f"{before} {opening.lstrip()}"[-CONTEXT:], value, (closing + after)[:CONTEXT])
+        return Candidate(f"{self.prose()} {opening.lstrip()}"[-CONTEXT:], value, (closing + self.prose())[:CONTEXT])
 
 
 def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[Candidate, bool]]:
