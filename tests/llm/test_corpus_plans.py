@@ -43,8 +43,8 @@ def result(spark, request) -> Iterator[Callable[[str, str], pa.Table]]:
     def run(name: str, data_dir: str) -> pa.Table:
         return jobs[name](spark.newSession(), data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
-    futures = {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name in jobs for tables in TABLES}
+    pool, folders = ThreadPoolExecutor(max_workers=4), {tables: request.getfixturevalue(tables) for tables in TABLES}
+    futures = {(name, tables): pool.submit(run, name, folders[tables]) for name in jobs for tables in TABLES}
     yield lambda name, tables="odd_corpus": futures[name, tables].result()
     pool.shutdown(cancel_futures=True)
 
@@ -94,7 +94,8 @@ def test_the_network_finds_a_key_that_no_pattern_knows_and_nothing_else(result):
 
 def test_only_the_surroundings_of_secrets_are_counted_again(result):
     recounted = by_id(result("token_counts_after_redaction"), "n_recounted")
-    assert {doc_id for doc_id, characters in recounted.items() if characters} == {23, 24}
+    with_secrets = {doc_id for doc_id, text in corpus.TEXTS if brute_force.pattern_secrets(text)}
+    assert {doc_id for doc_id, characters in recounted.items() if characters} == with_secrets
     assert recounted[23] < len(dict(corpus.TEXTS)[23]) / 4
 
 
@@ -111,8 +112,8 @@ def test_the_pipeline_applies_every_stage(result):
 def test_the_pipeline_equals_its_stages_by_brute_force(result, small_dir):
     kept = by_id(result("quality_verdicts", "small_dir"), "kept")
     docs = [document for document in brute_force.read(small_dir, "documents", "doc_id", "text") if kept[document[0]]]
-    docs = [document for document, row in zip(docs, brute_force.simhash_components(docs)) if row[0] == row[2]]
-    docs = [document for document, row in zip(docs, brute_force.benchmark_contamination(docs, small_dir)) if not row[-1]]
+    docs = [doc for doc, row in zip(docs, brute_force.simhash_components(docs)) if row[0] == row[2]]
+    docs = [doc for doc, row in zip(docs, brute_force.benchmark_contamination(docs, small_dir)) if not row[-1]]
     expected = brute_force.bpe_round_trip([(doc_id, brute_force.redacted(text)) for doc_id, text in docs])
     encoded = result("pipeline", "small_dir").select(["doc_id", "n_tokens", "decoded_sha256"])
     assert_rows(encoded, [(doc_id, n_tokens, decoded) for doc_id, n_tokens, _, decoded in expected])

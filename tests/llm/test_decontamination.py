@@ -33,7 +33,8 @@ def test_contaminated_documents_go_even_if_the_benchmark_is_too_large_for_one_br
 def test_only_the_hit_words_are_cut_out(inputs):
     cut = decontamination.remove_contaminated_spans(*inputs, window_words=3)
     assert cut.columns == corpus.DOCUMENTS.names
-    assert_rows(cut.selectExpr("doc_id", "text", "nvl(n_chars, 0)"), [(*it, len(it[1] or "")) for it in CLEAN + CLEANED])
+    expected = [(doc_id, text, len(text or "")) for doc_id, text in CLEAN + CLEANED]
+    assert_rows(cut.selectExpr("doc_id", "text", "nvl(n_chars, 0)"), expected)
 
 
 def test_the_scan_stays_in_the_jvm_and_splits_a_text_once(spark, odd_corpus):

@@ -25,7 +25,8 @@ def test_links_connect_exactly_what_all_close_pairs_would(spark, distance):
     for word in [0, 2**64 - 1, 2**63, *(random.getrandbits(64) for _ in range(60))]:
         for _ in range(5):
             words.add(word)
-            word ^= sum(1 << bit for bit in random.sample([0, 63, *random.sample(range(1, 63), 6)], random.randint(1, 4)))
+            bits = [0, 63, *random.sample(range(1, 63), 6)]
+            word ^= sum(1 << bit for bit in random.sample(bits, random.randint(1, 4)))
     fingerprints = frame(spark, "fingerprint bigint", [(signed(word),) for word in words])
     links = {frozenset(end % 2**64 for end in link) for link in rows_of(simhash.anchor_links(fingerprints, distance))}
     expected = brute_force.components(words, lambda a, b: (a ^ b).bit_count() <= distance)

@@ -54,7 +54,8 @@ def test_a_small_edit_to_a_long_text_recounts_little_and_other_columns_stay(spar
     edits = F.expr("if(doc_id = 1, array((9000, 9003, NULL), (NULL, 5, 'x'), NULL), NULL)").cast(EDITS)
     empty, changed = token_counts.apply_edits(counted, edits, vocabulary).orderBy("doc_id").collect()
     assert changed.n_tokens == n_tokens(long[:9000] + long[9003:]) and 0 < changed.n_recounted < 400
-    assert (empty.text, empty.n_tokens, empty.n_recounted, empty.words, empty["odd.name`"]) == ("", 0, 0, "extra", "extra")
+    assert (empty.text, empty.n_tokens, empty.n_recounted) == ("", 0, 0)
+    assert empty.words == changed["odd.name`"] == "extra"
 
 
 def test_a_tree_of_another_text_is_refused(spark, vocabulary):

@@ -105,7 +105,7 @@ def scan(texts: pa.Array, detector: Detector | None) -> list[list[Secret]]:
 def _labelled_by_form(batch: pa.RecordBatch) -> Columns:
     texts = batch["text"]
     known = _by_patterns(texts)
-    rows = [(*candidate, False) for _, _, candidate in _candidates(texts, known) if _HARMLESS.fullmatch(candidate.value)]
+    rows = [(*found, False) for _, _, found in _candidates(texts, known) if _HARMLESS.fullmatch(found.value)]
     for row, secrets in enumerate(known):
         text = texts[row].as_py() if secrets else ""
         rows += [(*_in_context(text, secret.start, secret.end), True) for secret in secrets]
@@ -162,10 +162,7 @@ def find_secrets(docs: DataFrame, detector: Detector | None = None) -> DataFrame
 
 def redaction_edits(secrets: Column) -> Column:
     """The edits that put a placeholder in place of each secret."""
-    return F.transform(
-        secrets,
-        lambda it: F.struct(it["start"].alias("start"), it["end"].alias("end"), F.lit(PLACEHOLDER).alias("replacement")),
-    )
+    return F.transform(secrets, lambda secret: secret.withField("replacement", F.lit(PLACEHOLDER)))
 
 
 def _redacted(batch: pa.RecordBatch, detector: Detector | None) -> Columns:

@@ -164,7 +164,8 @@ def _first_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
         suffixes, rows = suffixes[is_window], rows[is_window]
 
         sets = np.flatnonzero(common_prefixes(data.values, suffixes, window) < window)
-        places = ((_document_ranks(block["doc"]) << 32) + block["start"].to_numpy() - data.offsets[:-1])[rows] + suffixes
+        origins = (_document_ranks(block["doc"]) << 32) + block["start"].to_numpy()
+        places = origins[rows] + suffixes - data.offsets[rows]
         earliest = np.repeat(np.minimum.reduceat(places, sets), np.diff(sets, append=len(places)))
         is_first = np.zeros(len(data.values), bool)
         is_first[suffixes[places == earliest]] = True
