@@ -36,6 +36,11 @@ def voltage_band(nominal: Column, tolerance: Column) -> tuple[Column, Column]:
 
 
 def unbalance(a: Column, b: Column, c: Column) -> Column:
-    """The largest deviation of a phase from the mean of the three, as a fraction of that mean."""
+    """The largest deviation of a phase's magnitude from the mean of the three, as a fraction of that mean.
+
+    It is 0 for three equal phases, dead ones included, and 2 if one phase carries everything.
+    """
+    a, b, c = F.abs(a), F.abs(b), F.abs(c)
     mean = (a + b + c) / 3
-    return F.try_divide(F.greatest(F.abs(a - mean), F.abs(b - mean), F.abs(c - mean)), F.abs(mean))
+    deviation = F.greatest(F.abs(a - mean), F.abs(b - mean), F.abs(c - mean))
+    return F.when(mean == 0, 0.0).otherwise(F.try_divide(deviation, mean))

@@ -134,17 +134,20 @@ FROM numbered WHERE power_w <> 0 GROUP BY device_id, run, power_w HAVING count(*
 """
 
 PHASE_UNBALANCE_DAILY = """
-WITH readings AS (
-    SELECT device_id, measured_date,
-        (voltage_a + voltage_b + voltage_c) / 3 AS v, (current_a + current_b + current_c) / 3 AS i,
-        greatest(abs(voltage_a - v), abs(voltage_b - v), abs(voltage_c - v)) / nullif(abs(v), 0) AS of_voltage,
-        greatest(abs(current_a - i), abs(current_b - i), abs(current_c - i)) / nullif(abs(i), 0) AS of_current
-    FROM silver_readings
+WITH magnitudes AS (
+    SELECT device_id, measured_date, abs(voltage_a) AS va, abs(voltage_b) AS vb, abs(voltage_c) AS vc,
+        abs(current_a) AS ia, abs(current_b) AS ib, abs(current_c) AS ic
+    FROM silver_readings WHERE voltage_a IS NOT NULL AND voltage_b IS NOT NULL AND voltage_c IS NOT NULL
+), readings AS (
+    SELECT device_id, measured_date, (va + vb + vc) / 3 AS v, (ia + ib + ic) / 3 AS i,
+        if(v = 0, 0, greatest(abs(va - v), abs(vb - v), abs(vc - v)) / v) AS of_voltage,
+        if(i = 0, 0, greatest(abs(ia - i), abs(ib - i), abs(ic - i)) / i) AS of_current
+    FROM magnitudes
 )
 SELECT device_id, measured_date, count(*) AS reading_count, avg(of_voltage) AS avg_voltage_unbalance,
     max(of_voltage) AS max_voltage_unbalance, count(*) FILTER (of_voltage > 0.02) AS over_limit_count,
     avg(of_current) AS avg_current_unbalance
-FROM readings WHERE of_voltage IS NOT NULL GROUP BY ALL
+FROM readings GROUP BY ALL
 """
 
 IGNORED_CORRECTIONS = f"""
