@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from wattshed.functions import json_lines
 from wattshed.schemas import HEARTBEAT, RAW_READING, REGISTRY
 
 
+def _json_text(rows: DataFrame, fields: Sequence[str]) -> Column:
+    """Spark quotes NaN and the infinities, which would come back as text. Quotes inside a string are escaped."""
+    doubles = "|".join(name for name in fields if rows.schema[name].dataType == DoubleType())
+    line = json_lines.to_line(fields)
+    return F.regexp_replace(line, f'":"(?=NaN"|-?Infinity")(?<=[{{,]"(?:{doubles})":")([^"]+)"', '":$1')
+
+
 def _envelope(rows: DataFrame, record_type: str, device: str, time: str, fields: Sequence[str]) -> DataFrame:
     return rows.select(
         F.lit(record_type).alias("record_type"),
         F.col(device).alias("device_id"),
         F.col(time).alias("record_time"),
-        json_lines.to_line(fields).alias("json_text"),
+        _json_text(rows, fields).alias("json_text"),
     )
 
 
