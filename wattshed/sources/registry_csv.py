@@ -15,11 +15,13 @@ _MISCOUNTED = "_wrong_field_count"
 _AS_TEXT = StructType([StructField(name, StringType()) for name in [*REGISTRY.names, _MISCOUNTED]])
 _FLAG_OPTION = {"columnNameOfCorruptRecord": _MISCOUNTED}
 
-# Spark fails the job on a record with more fields than this, so longer texts have theirs counted first.
-_PARSER_MAX_FIELDS = 20_480
+# Spark fails the job on a record with very many fields, so the fields are counted first.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _ALL_FIELDS = rf"\A(?:{_FIELD},){{{len(REGISTRY) - 1}}}{_FIELD}\z"
 
+# from_csv takes the noncharacter U+FFFF for a line end, so it is escaped with another noncharacter.
+_ESCAPES = (("\ufdd0", "\ufdd00"), ("\uffff", "\ufdd01"))
+
 _DECIMAL = r"(?i)\A\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf|infinity|nan)\s*\z"
 
 
@@ -43,11 +45,15 @@ def _usable(fields: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Replace ``csv_text``, one CSV record, by the registry's columns. Unusable records are dropped."""
-    # from_csv treats the noncharacter U+FFFF as a line end and would spill the rest into the next record.
-    text = F.replace("csv_text", F.lit(chr(0xFFFF)), F.lit("\N{REPLACEMENT CHARACTER}"))
+    text = F.col("csv_text")
+    restored = {field.name: F.col(field.name) for field in REGISTRY if field.dataType == StringType()}
+    for plain, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    for plain, escaped in reversed(_ESCAPES):
+        restored = {name: F.replace(value, F.lit(escaped), F.lit(plain)) for name, value in restored.items()}
     fields = F.inline(F.array(F.from_csv(text, _AS_TEXT.simpleString(), CSV_DIALECT | _FLAG_OPTION)))
-    parsable = (F.octet_length("csv_text") < _PARSER_MAX_FIELDS) | F.col("csv_text").rlike(_ALL_FIELDS)
-    return _usable(records.where(parsable).select("*", fields).drop("csv_text"))
+    complete = records.where(F.col("csv_text").rlike(_ALL_FIELDS))
+    return _usable(complete.select("*", fields).drop("csv_text")).withColumns(restored)
 
 
 def write_registry(registry: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
