@@ -54,6 +54,12 @@ def test_few_shapes_get_a_cluster_each_and_unusable_curves_none(spark):
     assert [row.distance for row in (one, two, three)] == [0, 0, 0]
 
 
+def test_an_empty_cluster_takes_the_farthest_shape(spark):
+    shapes = frame(spark, "shape array<double>", [([level] * 24,) for level in (0.0, 0.25, 1.0)])
+    centres = load_shapes._settled_centres(shapes, [[0.0] * 24, [50.0] * 24], clusters=2)
+    assert centres == [[0.125] * 24, [1.0] * 24]
+
+
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, large_dir):
     labelled = learning.device_category_classifier(spark, large_dir).where("category IS NOT NULL").toPandas()
     commonest = labelled.category.value_counts(normalize=True).max()
@@ -169,3 +175,29 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     flagged = {row.device_id: (row.suspicion, row.evidence[0]) for row in ranked if row.suspicion}
     assert flagged == {device: fault[1:] for device, fault in planted.items()}
     assert {row.device_id for row in ranked if row.fault_rank <= len(planted)} == set(planted)
+
+
+def ranking(spark, rows: list[dict]) -> list:
+    nothing = frame(spark, HEARTBEAT, []), frame(spark, DEVICE_CONFIG, [])
+    return faults.rank_faulty_meters(silver_frame(spark, *rows), *nothing).orderBy("fault_rank").collect()
+
+
+def test_a_frozen_meter_is_stuck_but_a_busy_one_is_not(spark):
+    rng, start = random.Random(0), utc("2024-01-15")
+    counts = dict.fromkeys(range(12), 50) | {0: 5000}
+    rows = [
+        reading(device, start + timedelta(seconds=n), 5.0 if device == 1 else round(rng.uniform(1, 3), 2))
+        for device, count in counts.items()
+        for n in range(count)
+    ]
+    assert [(row.device_id, row.evidence) for row in ranking(spark, rows) if row.evidence] == [(1, ["stuck_power"])]
+
+
+def test_one_nan_hides_no_fault_and_the_worst_meters_do_not_tie(spark):
+    rng, heat = random.Random(0), {1: 500.0, 2: 600.0}
+    rows = [healthy_reading(rng, device, minute) for device in range(30) for minute in range(20)]
+    rows = [row | {"temperature": heat.get(row["device_id"], 40.0)} for row in rows]
+    rows[:20] = [row | {POWER: row[POWER] / 2} for row in rows[:20]]
+    rows[0][POWER] = math.nan
+    worst = [(row.fault_rank, row.device_id, row.evidence[0]) for row in ranking(spark, rows) if row.evidence]
+    assert worst == [(1, 2, "running_hot"), (2, 1, "running_hot"), (3, 0, "active_total")]

@@ -7,14 +7,17 @@ which the bad meters can't drag along. A meter's score combines its excesses ove
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.operators.cleaning import drop_null_keys
-from wattshed.operators.timeline import with_running_total
+from wattshed.operators.joins import lookup
+from wattshed.operators.timeline import with_next, with_running_total
 from wattshed.schemas import HEARTBEAT_KEY, MEASURES, PHASES, POWER
 from wattshed.workspace import materialize
 
@@ -22,7 +25,7 @@ from wattshed.workspace import materialize
 class Signal(NamedTuple):
     """SQL for one value per meter, the trouble it points to, and the least difference that means anything.
 
-    ``assumed_normal`` stands in for the fleet's median while too few meters have the signal to learn it.
+    ``assumed_normal`` is what a sound meter is expected to show before the fleet has been looked at.
     """
 
     sql: str
@@ -82,16 +85,17 @@ READING_SIGNALS = {
     "frequency_disagreement": Signal(
         _share(f"greatest({_phases('frequency_{x}')}) - least({_phases('frequency_{x}')}) > 0.5D"), "faulty", 0.02
     ),
-    "stuck_power": Signal(
-        f"1 - try_divide(approx_count_distinct(nullif({POWER}, 0)), count(nullif({POWER}, 0)))", "faulty", 0.05
-    ),
-    "running_hot": Signal("avg(nanvl(temperature, NULL))", "faulty", 2.0, assumed_normal=40.0),
+    "non_finite_values": Signal(_share("has_non_finite"), "faulty", 0.02),
+    "running_hot": Signal("avg(temperature)", "faulty", 2.0, assumed_normal=40.0),
     "wrong_clock": Signal(
         _share("_ingested_at - measured_at NOT BETWEEN INTERVAL -2 HOURS AND INTERVAL 365 DAYS"), "faulty", 0.02
     ),
     "empty_readings": Signal(_share(f"coalesce({', '.join(MEASURES)}) IS NULL"), "faulty", 0.03),
 }
 
+# These are taken over each reading of some power together with the next one.
+SEQUENCE_SIGNALS = {"stuck_power": Signal(_share(f"{POWER} = next_{POWER}"), "faulty", 0.05)}
+
 # Ratings are compared with these levels of a meter, so that the readings never go through a join.
 _LEVELS = {
     "voltage_level": f"avg({_HIGHEST_VOLTAGE})",
@@ -109,10 +113,10 @@ HEARTBEAT_SIGNALS = {
     "reversed_transformer": Signal(_share("meter_tc_polarity < 0"), "miswired", 0.05),
     "reboots": Signal("greatest(approx_count_distinct(bringup_at) - 1, 0) / count(*)", "faulty", 0.03),
     "unsynced_clock": Signal(_share("NOT ntp_synced"), "faulty", 0.05),
-    "weak_wifi": Signal("-avg(nanvl(wifi_signal, NULL))", "faulty", 3.0, assumed_normal=60.0),
+    "weak_wifi": Signal("-avg(wifi_signal)", "faulty", 3.0, assumed_normal=60.0),
 }
 
-SIGNALS = READING_SIGNALS | RATING_SIGNALS | HEARTBEAT_SIGNALS
+SIGNALS = READING_SIGNALS | SEQUENCE_SIGNALS | RATING_SIGNALS | HEARTBEAT_SIGNALS
 
 # A signal taken from this many records counts for half of one taken from very many.
 _HALF_TRUST_RECORDS = 10
@@ -120,22 +124,34 @@ _HALF_TRUST_RECORDS = 10
 # How many standard deviations the 90th percentile of a normal distribution lies above its median.
 _NORMAL_P90 = 1.2816
 
-_MIN_METERS_TO_LEARN = 10
-_MAX_EXCESS = 50.0
-_SCORE_STEPS = 1000
+# In what is taken as normal, the assumed value weighs as much as this many meters.
+_ASSUMED_METERS = 3
+
+_RANK_BANDS = 1000
+
+
+def _finite_only(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    return records.withColumns({name: F.when(is_finite(name), F.col(name)) for name in names})
 
 
 def device_signals(silver: DataFrame, heartbeats: DataFrame, configs: DataFrame) -> DataFrame:
-    """Every signal, ``reading_count`` and ``heartbeat_count`` for each meter that sent anything."""
+    """Every signal, ``reading_count`` and ``heartbeat_count`` for each meter that sent anything.
+
+    NaN and the infinities are a signal of their own, and count as absent in all others.
+    """
 
     def summarise(records: DataFrame, signals: dict[str, Signal], **others: str) -> DataFrame:
         aggregates = {name: signal.sql for name, signal in signals.items()} | others
         return records.groupBy("device_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
-    from_readings = summarise(silver, READING_SIGNALS, reading_count="count(*)", **_LEVELS)
-    beats = drop_null_keys(heartbeats, HEARTBEAT_KEY)
+    largest = F.expr(f"greatest({', '.join(f'abs({name})' for name in MEASURES)}, 0)")
+    readings = _finite_only(silver.withColumn("has_non_finite", ~is_finite(largest)), MEASURES)
+    steps = with_next(silver.where(is_finite(POWER) & (F.col(POWER) != 0)), ["device_id"], "measured_at", [POWER])
+    beats = _finite_only(drop_null_keys(heartbeats, HEARTBEAT_KEY), ["wifi_signal"])
     return (
-        from_readings.join(summarise(beats, HEARTBEAT_SIGNALS, heartbeat_count="count(*)"), "device_id", "full")
+        summarise(readings, READING_SIGNALS, reading_count="count(*)", **_LEVELS)
+        .join(summarise(steps, SEQUENCE_SIGNALS), "device_id", "left")
+        .join(summarise(beats, HEARTBEAT_SIGNALS, heartbeat_count="count(*)"), "device_id", "full")
         .join(configs, "device_id", "left")
         .withColumns({name: F.expr(signal.sql) for name, signal in RATING_SIGNALS.items()})
         .select(
@@ -155,41 +171,40 @@ def rank_faulty_meters(
     ``suspicion`` is what the worst one points to, or null if there is no evidence.
     """
     devices = materialize(device_signals(silver, heartbeats, configs))
-    learned = "if(count({0}) >= {1}, percentile_approx({0}, array(0.5D, 0.9D)), NULL) AS {0}"
-    norms = devices.selectExpr(*(learned.format(name, _MIN_METERS_TO_LEARN) for name in SIGNALS)).first()
+    learned = "struct(count({0}), percentile_approx({0}, array(0.5D, 0.9D))) AS {0}"
+    norms = devices.selectExpr(*map(learned.format, SIGNALS)).first()
 
     def finding(name: str, signal: Signal) -> Column:
-        median, p90 = norms[name] or (signal.assumed_normal, signal.assumed_normal)
+        meters, quantiles = norms[name]
+        trust = meters / (meters + _ASSUMED_METERS)
+        median, p90 = (trust * seen + (1 - trust) * signal.assumed_normal for seen in quantiles or (0, 0))
         spread = max((p90 - median) / _NORMAL_P90, signal.resolution)
         records = "heartbeat_count" if name in HEARTBEAT_SIGNALS else "reading_count"
         excess = f"({name} - {median!r}D) / {spread!r}D * {records} / ({records} + {_HALF_TRUST_RECORDS})"
-        bounded = f"least(greatest({excess}, 0), {_MAX_EXCESS}D)"
-        return F.expr(f"struct({bounded} AS excess, '{name}' AS name, '{signal.suspicion}' AS suspicion)")
+        return F.expr(f"struct(greatest({excess}, 0) AS excess, '{name}' AS name, '{signal.suspicion}' AS suspicion)")
 
     findings = F.sort_array(F.array(*(finding(name, signal) for name, signal in SIGNALS.items())), asc=False)
-    length = F.sqrt(F.aggregate("findings.excess", F.lit(0.0), lambda total, excess: total + excess * excess))
+    length = F.aggregate("findings.excess", F.lit(0.0), lambda total, excess: F.hypot(total, excess))
     evidence = F.filter("findings", lambda found: found["excess"] > threshold)
     scored = materialize(
         devices.withColumn("findings", findings).select(
             "device_id",
-            F.round(length * _SCORE_STEPS).cast("bigint").alias("steps"),
+            length.alias("fault_score"),
             F.get(evidence["suspicion"], 0).alias("suspicion"),
             evidence["name"].alias("evidence"),
             "reading_count",
             "heartbeat_count",
         )
     )
-
-    # Ranks come from a running count over the distinct scores, so no task sorts the whole fleet.
-    # Scores are bounded and stepped, which bounds their number whatever the size of the fleet.
-    ties = scored.groupBy("steps").agg(F.count("*").alias("tied"))
-    ranks = with_running_total(ties, [], -F.col("steps"), "tied", "at_least_as_bad", _SCORE_STEPS)
-    return scored.join(F.broadcast(ranks), "steps").select(
-        "device_id",
-        (F.col("at_least_as_bad") - F.col("tied") + 1).alias("fault_rank"),
-        (F.col("steps") / _SCORE_STEPS).alias("fault_score"),
-        "suspicion",
-        "evidence",
-        "reading_count",
-        "heartbeat_count",
-    )
+    ranked = lookup(scored, materialize(_ranks(scored)), ["fault_score"])
+    return ranked.select("device_id", "fault_rank", *scored.columns[1:])
+
+
+def _ranks(scored: DataFrame) -> DataFrame:
+    """The ``fault_rank`` of each distinct score. Scores are sorted in narrow bands, so no task sorts the fleet."""
+    band = F.floor(F.log1p(F.least("fault_score", F.lit(sys.float_info.max))) * _RANK_BANDS)
+    ties = scored.groupBy("fault_score").agg(F.count("*").alias("tied")).withColumn("band", band)
+    sizes = ties.groupBy("band").agg(F.sum("tied").alias("size"))
+    bands = with_running_total(sizes, [], -F.col("band"), "size", "down_to_band", _RANK_BANDS)
+    no_worse = F.sum("tied").over(Window.partitionBy("band").orderBy("fault_score"))
+    return ties.join(bands, "band").select("fault_score", (F.col("down_to_band") - no_worse + 1).alias("fault_rank"))

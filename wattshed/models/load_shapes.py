@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +11,10 @@ from pyspark.sql import functions as F
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.time import utc_hour
 from wattshed.schemas import POWER
-from wattshed.workspace import materialize, materialize_measuring
+from wattshed.workspace import materialize
 
 HOURS_PER_DAY = 24
 
-_SEEDS = range(5)
-_MAX_CELLS = 256
-
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
     """Each device's mean power per UTC hour of day, as a ``shape`` scaled by its ``curve_peak_w``.
@@ -35,46 +31,69 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     return complete.select("device_id", "curve_peak_w", shape.alias("shape")).sortWithinPartitions("device_id")
 
 
-def _assign_clusters(shapes: DataFrame, clusters: int, seed: int, max_iterations: int) -> DataFrame:
+def _distinct_shapes(shapes: DataFrame, at_most: int) -> int:
+    return shapes.select("shape").distinct().limit(at_most).count()
+
+
+def _kmeans_centres(shapes: DataFrame, clusters: int, max_iterations: int) -> list[list[float]]:
     if clusters < 2:
-        return shapes.withColumn("cluster_id", F.lit(0))
-    points = shapes.withColumn("features", array_to_vector(F.col("shape")))
+        return [[0.0] * HOURS_PER_DAY]
     # The default block solver fails when there are fewer distinct shapes than clusters.
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=max_iterations, initSteps=3, solver="row")
-    return kmeans.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")
+    kmeans = KMeans(k=clusters, seed=0, maxIter=max_iterations, initSteps=3, solver="row")
+    model = kmeans.fit(shapes.withColumn("features", array_to_vector(F.col("shape"))))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _with_nearest(shapes: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the ``cluster_id`` of the nearest centre, the lowest on a tie, and the ``distance`` to it."""
+
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("shape", centre, lambda own, mean: (own - mean) * (own - mean))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), number.alias("cluster_id"))
+
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    return shapes.select("*", F.inline(F.array(F.array_min(F.transform(F.expr(f"array({listed})"), option)))))
+
+
+def _settled_centres(shapes: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Move each centre to the mean of its shapes until none moves. One left without shapes takes the farthest."""
+    mean_shape = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in range(HOURS_PER_DAY))})")
+    farthest = F.max(F.struct("distance", "shape"))
+    while found := sorted(_with_nearest(shapes, centres).groupBy("cluster_id").agg(mean_shape, farthest).collect()):
+        means, outlier = [mean for _, mean, _ in found], max(far for _, _, far in found)
+        if len(means) < clusters and outlier.distance > 0:
+            means.append(outlier.shape)
+        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-12):
+            return means
+        centres = means
+    return centres
 
 
 def cluster_load_shapes(silver: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group the non-zero shapes by k-means, giving each device its ``cluster_id`` and ``distance`` to the centre."""
+    """Group the non-zero shapes by k-means, giving each device its ``cluster_id`` and ``distance`` to the centre.
+
+    No cluster is empty. If there are fewer distinct shapes than ``clusters``, each is a cluster.
+    """
     shapes = materialize(daily_shapes(silver).where(F.col("curve_peak_w") > 0))
-    clusters = shapes.select("shape").distinct().limit(clusters).count()
-    mean_shape = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in range(HOURS_PER_DAY))})")
-    # Now and then k-means leaves a cluster empty, and is started again from other points.
-    for seed in _SEEDS:
-        assigned = _assign_clusters(shapes, clusters, seed, max_iterations=200)
-        centres = assigned.groupBy("cluster_id").agg(mean_shape.alias("centre"))
-        centres, seen = materialize_measuring(centres, filled=F.count("*"))
-        if seen["filled"] == clusters:
-            break
-    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(centres, "cluster_id").select(
-        "device_id", "curve_peak_w", "cluster_id", distance.alias("distance")
-    )
-
-
-def predict_categories(silver: DataFrame, registry: DataFrame) -> DataFrame:
+    clusters = _distinct_shapes(shapes, clusters)
+    centres = _settled_centres(shapes, _kmeans_centres(shapes, clusters, max_iterations=200), clusters)
+    return _with_nearest(shapes, centres).select("device_id", "curve_peak_w", "cluster_id", "distance")
+
+
+def predict_categories(silver: DataFrame, registry: DataFrame, cells: int = 12, max_iterations: int = 20) -> DataFrame:
     """Predict each registered device's ``category`` from its shape, without using its own label.
 
-    The shapes are cut into cells with no look at any label. A device gets the commonest label among the
+    The shapes are cut into at most ``cells`` cells, whatever the size of the fleet, by up to
+    ``max_iterations`` steps of k-means and with no look at any label. A device gets the commonest label among the
     *other* devices of its cell, or of the fleet if its cell has none. Taking one vote away can only
     promote the runner-up, so two labels per cell give an exact leave-one-out model for every device,
     however many different labels people have typed in.
     """
     registered = registry.select(F.col("id").alias("device_id"), "category")
-    shapes, seen = materialize_measuring(daily_shapes(silver.where(is_finite(POWER))), devices=F.count("*"))
-    cells = _assign_clusters(shapes, min(math.isqrt(seen["devices"]), _MAX_CELLS), seed=0, max_iterations=10)
-    devices = materialize(cells.select("device_id", "cluster_id").join(registered, "device_id"))
+    shapes = materialize(daily_shapes(silver.where(is_finite(POWER))))
+    placed = _with_nearest(shapes, _kmeans_centres(shapes, _distinct_shapes(shapes, cells), max_iterations))
+    devices = materialize(placed.select("device_id", "cluster_id").join(registered, "device_id"))
 
     labelled = devices.where(F.col("category").isNotNull())
     standing = [F.desc("count"), "category"]
