@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import floor_to
-from wattshed.functions.time import DAY, HOUR, MINUTE, SECOND, micros, utc_date
+from wattshed.functions.numbers import floor_to, is_finite
+from wattshed.functions.time import DAY, HOUR, MINUTE, SECOND, micros, period_start, utc_date
 from wattshed.operators import gold
 from wattshed.operators.devices import REGISTRY_DEFAULTS
 from wattshed.operators.timeline import with_next
@@ -107,3 +107,34 @@ def company_local_day_energy(
             F.max("peak").alias("peak_power_w"),
         )
     )
+
+
+def monthly_demand(silver: DataFrame, interval: timedelta = 15 * MINUTE, tolerance_w: float = 1e-6) -> DataFrame:
+    """Each device's highest and mean demand per UTC month, with its load factor and power factor.
+
+    Demand is the mean finite power in an ``interval``. The peak's time is that of the earliest interval
+    within ``tolerance_w`` of it, so that the order of a sum can't decide it. The window sees a month's
+    intervals, never its readings.
+    """
+    apparent = F.col("threephase_apparent_power")
+    has_apparent = is_finite(apparent) & (apparent > 0)
+    month, start = F.trunc(utc_date("measured_at"), "month"), period_start("measured_at", interval)
+    intervals = silver.where(is_finite(POWER)).groupBy("device_id", month.alias("measured_month"), start.alias("start"))
+    intervals = intervals.agg(
+        F.avg(POWER).alias("demand"),
+        F.sum(F.when(has_apparent, F.abs(POWER))).alias("active"),
+        F.sum(F.when(has_apparent, apparent)).alias("apparent"),
+    )
+    peak, mean = F.max("demand"), F.avg("demand")
+    return (
+        intervals.withColumn("peak", peak.over(Window.partitionBy("device_id", "measured_month")))
+        .groupBy("device_id", "measured_month")
+        .agg(
+            F.count("*").alias("quarter_count"),
+            peak.alias("max_demand_w"),
+            F.min(F.when(F.col("peak") - F.col("demand") <= tolerance_w, F.col("start"))).alias("max_demand_at"),
+            mean.alias("mean_demand_w"),
+            F.when(peak > tolerance_w, mean / peak).alias("load_factor"),
+            F.try_divide(F.sum("active"), F.sum("apparent")).alias("power_factor"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs import load, refresh
 from wattshed.lake import ScratchLake
-from wattshed.operators import devices, heartbeats, serialization
+from wattshed.operators import devices, heartbeats, reconciliation, serialization
 from wattshed.schemas import HEARTBEAT_KEY, READING_KEY
 from wattshed.sources import registry_csv
 from wattshed.sources.tables import read_table
@@ -43,6 +43,12 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.fold_free_text(stored.read())
 
 
+def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reporting meters that are unregistered, retired, or registered with other hardware or firmware."""
+    silver = read_table(spark, data_dir, "silver_readings")
+    return reconciliation.registry_findings(_registry(spark, data_dir), silver, _heartbeats(spark, data_dir))
+
+
 def registry_from_config(spark: SparkSession, data_dir: str, company_id: int = 1) -> DataFrame:
     """A registry row with the standard defaults for every configured device."""
     configs = read_table(spark, data_dir, "device_configs")

@@ -171,3 +171,29 @@ FROM silver_readings r LEFT JOIN {_TRUSTED_HEARTBEATS} h
     ON r.device_id = h.device_id AND measure_datetime BETWEEN measured_at - INTERVAL 1 HOUR AND measured_at
 GROUP BY ALL
 """
+
+_PLAIN = "nullif(translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+_REGISTERED = "CASE field WHEN 'mac_address' THEN mac_address WHEN 'serial' THEN serial ELSE firmware_app_ver END"
+
+REGISTRY_RECONCILIATION = f"""
+WITH sightings AS (
+    SELECT device_id, measured_at AS seen_at, mac_address FROM silver_readings
+    UNION ALL BY NAME
+    SELECT device_id, measure_datetime AS seen_at, mac_address, serial, firmware_app_ver FROM sync_records
+    WHERE device_id IS NOT NULL AND measure_datetime IS NOT NULL AND ntp_synced IS NOT FALSE
+), seen AS (
+    SELECT device_id, max(seen_at) AS last_seen_at FROM sightings GROUP BY ALL
+), reported AS (
+    SELECT device_id, field, {_PLAIN.format("spelt")} AS reported_value
+    FROM (UNPIVOT sightings ON mac_address, serial, firmware_app_ver INTO NAME field VALUE spelt)
+    WHERE reported_value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY device_id, field ORDER BY seen_at DESC, reported_value DESC) = 1
+), findings AS (
+    SELECT device_id, field AS finding, {_PLAIN.format(_REGISTERED)} AS registered_value, reported_value
+    FROM reported JOIN device_registry ON id = device_id WHERE registered_value IS DISTINCT FROM reported_value
+    UNION ALL
+    SELECT device_id, if(id IS NULL, 'unregistered', 'after_decommissioning'), NULL, NULL
+    FROM seen LEFT JOIN device_registry ON id = device_id WHERE id IS NULL OR last_seen_at > descommissioning_date
+)
+SELECT * FROM findings JOIN seen USING (device_id)
+"""
