@@ -1,17 +1,14 @@
-"""Landing, reading and expiring Bronze. All corrupted lines and files here are made up for the tests."""
+"""Landing and reading Bronze. All corrupted lines and files here are made up for the tests."""
 
 from __future__ import annotations
 
 import gzip
 import json
 
-import pytest
-
 from tests.support import assert_rows, feed_frame, line, lines_frame, local_path, utc
-from wattshed.jobs import upkeep
 from wattshed.operators import cleaning, quality
 from wattshed.schemas import RAW_READING
-from wattshed.sources.bronze import Bronze, HourRange
+from wattshed.sources.bronze import HourRange
 
 
 def test_records_land_as_gzip_lines_by_delivery_hour(spark, lake):
@@ -41,9 +38,17 @@ def test_unreadable_and_vanished_files_add_no_rows(spark, lake):
     assert_rows(records.select("device_id"), [(1,)])
 
 
+def test_files_in_a_folder_below_an_hour_are_not_read(spark, lake):
+    lake.bronze.land_lines(lines_frame(spark, ("2024-01-30 10:00", line(1))))
+    for folder in ("staging", "attempt=1"):
+        (lake.bronze.lines_path / f"year=2024/month=01/day=30/hour=10/{folder}/lines.json").write_text(line(2))
+    assert_rows(lake.bronze.records().select("device_id"), [(1,)])
+    assert lake.catch_up().rows_read == 1
+
+
 def test_a_missing_bronze_reads_as_empty(lake):
     assert lake.bronze.records().schema == RAW_READING
-    assert lake.bronze.records().count() == lake.bronze.sequenced_lines().count() == 0
+    assert lake.bronze.records().count() == lake.bronze.sequenced_records().count() == 0
 
 
 def test_a_line_cut_anywhere_gives_only_nulls(spark):
@@ -53,19 +58,22 @@ def test_a_line_cut_anywhere_gives_only_nulls(spark):
     assert_rows(parsed, [(None, None, None)] * (len(whole) - 1) + [(1, None, 30.5)])
 
 
-def test_extreme_lines_fail_nothing(spark):
+def test_lines_beyond_the_json_parsers_limits_are_refused_openly(spark):
+    """Spark's parser takes 1,000 levels of nesting and 1,000 digits in a number."""
     extremes = [
         line(1)[:-1] + ', "deep": ' + "[" * 5000 + "]" * 5000 + "}",
         line(2)[:-1] + ', "voltage_a": ' + "9" * 5000 + "}",
         line(3, trace="x" * 3_000_000),
         line(4, mac_address="\ud800"),
+        line(5)[:-1] + ', "deep": ' + "[" * 990 + "]" * 990 + ', "long": ' + "9" * 990 + "}",
         "{" * 100_000,
         "\x00\x00\x00{\x00",
     ]
     lines = lines_frame(spark, *(("2024-01-30", payload) for payload in extremes))
     accepted = cleaning.usable_records(cleaning.parse_lines(lines))
-    assert {3, 4} <= {row.device_id for row in accepted.select("device_id").collect()}
-    assert accepted.count() + cleaning.rejected_lines(lines).count() == len(extremes)
+    assert_rows(accepted.select("device_id"), [(3,), (4,), (5,)])
+    refused = cleaning.rejected_lines(lines).select("line_id", "error_type")
+    assert_rows(refused, [(n, "malformed") for n in (0, 1, 5, 6)])
     assert quality.schema_drift(lines).where("field_name = 'trace'").count() == 1
 
 
@@ -91,26 +99,3 @@ def test_drift_counts_a_repeated_member_once_per_line(spark):
     lines = lines_frame(spark, ("2024-01-30", '{"a": 1, "a": 2, "b": {"c": 1, "c": 1}, "d": "7", "e": 1e400}'))
     profile = quality.schema_drift(lines).select("field_name", "json_type", "line_count")
     assert_rows(profile, [("a", "number", 1), ("b", "object", 1), ("d", "string", 1), ("e", "number", 1)])
-
-
-def test_sweep_drops_only_folders_whose_hour_ended_long_enough_ago(spark, lake):
-    lake.bronze.land_lines(lines_frame(spark, ("2024-01-24 20:59", "old"), ("2024-01-24 21:00", "young")))
-    now = utc("2024-01-31 21:00")
-    assert upkeep.retention_report(lake.bronze, now).where("expired").count() == 1
-    assert [upkeep.drop_expired(lake.bronze, lake.workspace, now) for _ in range(2)] == [1, 0]
-    assert_rows(lake.bronze.lines().select("payload"), [("young",)])
-
-
-def test_receipts_and_errors_expire_when_their_whole_day_has(spark, lake):
-    lines = lines_frame(spark, ("2024-01-24 10:00", "PING"))
-    lake.bronze.land_lines(lines, sequence="line_id")
-    lake.bronze.quarantine(lines)
-    assert [len(upkeep.expired_folders(lake.bronze, utc(now))) for now in ("2024-01-31 23:59", "2024-02-01")] == [1, 3]
-
-
-def test_sweep_refuses_a_bronze_that_this_run_does_not_own(spark, lake, tmp_path):
-    foreign = Bronze(spark, str(tmp_path))
-    foreign.land_lines(lines_frame(spark, ("2020-01-01", "precious")))
-    with pytest.raises(ValueError, match="outside the workspace"):
-        upkeep.drop_expired(foreign, lake.workspace, utc("2024-01-31"))
-    assert foreign.lines().count() == 1

@@ -27,11 +27,13 @@ def test_a_lake_from_first_delivery_to_teardown(spark, tmp_path, capsys):
         "rows_clean": 2,
         "rows_inserted": 1,
         "event_dates": ["2024-01-30"],
+        "changed_dates": ["2024-01-30"],
     }
-    run("stream")
+    assert json.loads(run("stream"))["rows_inserted"] == 0
+    assert "0 files replaced" in run("compact", now)
     assert "7.5" in run("sql", "SELECT sum(kwh) AS kwh FROM v_hourly_energy", "--export=total", "--format=csv")
-    assert list(tmp_path.glob("lake/results/query-results/total/*/*.csv"))
-    assert run("history").count("append") == 2
+    assert list(tmp_path.glob("lake/results/query-results/total/*.csv"))
+    assert run("history").count("append") == 3
     assert [path.partition("/landing/")[2] for path in run("expired", now).split()] == [
         "instantaneous/year=2024/month=01/day=20/hour=00",
         "receipts/delivered_date=2024-01-20",

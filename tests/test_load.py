@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_rows, frame, line, lines_frame, local_path, reading, silver_frame, utc
+from tests.support import assert_rows, frame, line, lines_frame, local_path, physical_plan, reading, silver_frame, utc
 from wattshed.jobs import load
 from wattshed.lake import Lake, ScratchLake
+from wattshed.operators import cleaning, joins
 from wattshed.schemas import HEARTBEAT, POWER
 from wattshed.sources.bronze import HourRange
 
@@ -35,7 +37,8 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, lake):
         "",
     )
     dates = (date(2024, 1, 16), date(2024, 1, 30))
-    assert [lake.load(NOW) for _ in range(2)] == [load.LoadReport(7, 3, 2, dates), load.LoadReport(7, 3, 0, dates)]
+    expected = [load.LoadReport(7, 3, 2, dates, dates[:1]), load.LoadReport(7, 3, 0, dates, ())]
+    assert [lake.load(NOW) for _ in range(2)] == expected
     assert_rows(
         lake.silver().read().select("device_id", "measured_at", POWER, "_ingested_at"),
         [
@@ -47,7 +50,7 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, lake):
 
 
 def test_an_empty_bronze_gives_an_empty_silver_and_empty_views(lake):
-    assert lake.load(NOW) == load.LoadReport(0, 0, 0, ())
+    assert lake.load(NOW) == load.LoadReport(0, 0, 0, (), ())
     lake.deploy()
     assert [lake.views.query(f"SELECT * FROM {view}").count() for view in lake.views.published()] == [0, 0, 0]
 
@@ -59,13 +62,18 @@ def test_readings_from_any_century_are_stored_once(spark, lake):
     assert spark.table(silver.name).count() == 4
 
 
-def test_backfill_takes_the_first_delivery_whatever_folder_it_is_in(spark, lake):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_backfill_takes_the_first_delivery_whatever_folder_it_is_in(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     lake.bronze.land_lines(lines_frame(spark, ("2024-01-20 00:00", line(1, power=9.0))))
     by_sequence = [("2024-01-29 00:00", line(1, power=None)), ("2024-01-21 00:00", line(1, power=2.0))]
     lake.bronze.land_lines(lines_frame(spark, *by_sequence * 2), sequence="line_id")
     silver = lake.silver()
     assert load.backfill(lake.bronze, silver, NOW).rows_read == 5
     assert_rows(silver.read().select(POWER), [(None,)])
+    plan = physical_plan(cleaning.collapse_copies(lake.bronze.sequenced_records(), "sequence"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
 
 
 def test_backfill_of_a_range_looks_at_no_other_hours(spark, lake):
@@ -97,7 +105,7 @@ def test_retried_tasks_change_neither_rows_nor_counts(spark, lake):
     lines = lines_frame(spark, *(("2024-01-30 12:00", line(device // 2)) for device in range(40)))
     silver = lake.silver()
     report = load.merge_lines(lines.mapInArrow(dies_once, lines.schema), silver, NOW)
-    assert report == load.LoadReport(40, 20, 20, (NOW.date(),))
+    assert report == load.LoadReport(40, 20, 20, (NOW.date(),), (NOW.date(),))
     assert silver.read().count() == 20
 
 
@@ -123,6 +131,22 @@ def test_the_views_and_the_history_show_later_loads(spark, lake):
         assert_rows(spark.sql(f"SELECT summary['added_records'] FROM {lake.audit_table}"), [("1",)] * (minute + 1))
 
 
+def test_every_kind_of_load_records_a_full_commit_and_files_each_reject_once(lake):
+    deliver(lake, line(1), "PING", "PING", "")
+    lake.load(NOW)
+    deliver(lake, line(1), line(2, "2024-01-01T00:00:00"), "PING", at="2024-01-30 01:00")
+    lake.backfill(NOW.replace(hour=13))
+    deliver(lake, line(3), line(3, "2024-01-02T00:00:00"), line(None))
+    for hour in (14, 15):
+        lake.catch_up(NOW.replace(hour=hour))
+    figures = ["added_records", "total_records", "changed_dates"]
+    commits = lake.audit.history(*figures).select(figures)
+    assert_rows(commits, [(0, 4, 0), (2, 4, 2), (1, 2, 1), (1, 1, 1)], ordered=True)
+    filed = lake.spark.read.json(str(lake.bronze.errors_path)).select("error_type", "payload")
+    assert_rows(filed, [*[("malformed", "PING")] * 3, ("missing_device", line(None))])
+    assert lake.bronze.quarantined().count() == 4
+
+
 def test_heartbeats_are_stored_once_with_their_nested_column(spark, lake):
     params = {"version": "0.9", "device_id": 1, "timestamp": None}
     beat = {"device_id": 1, "measure_datetime": NOW, "full_sync_params": params}

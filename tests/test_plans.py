@@ -6,6 +6,7 @@ import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -39,6 +40,20 @@ WITHOUT_SQL = {
     "records_to_json",
 }
 
+# SQL states these but for some columns: the name of the SQL, those columns, and what must hold of each row.
+PARTLY_IN_SQL = {
+    "audited_loads": (
+        "AUDITED_LOADS_FIGURES",
+        ["snapshot_id"],
+        "count(snapshot_id) OVER (PARTITION BY snapshot_id) = 1",
+    ),
+    "silver_compaction": (
+        "SILVER_COMPACTION_CONTENTS",
+        ["files_before", "files_after"],
+        "files_before >= load_count AND if(is_past, files_after BETWEEN 1 AND 8, files_after = files_before)",
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
@@ -62,7 +77,11 @@ def test_plan_matches_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = vars(importlib.import_module(f"{PLANS[name].__module__}_sql"))
     result = results[name, tables].result()
-    if choices := expected.get(f"{name.upper()}_CHOICES"):
+    if name in PARTLY_IN_SQL:
+        sql_name, free_columns, rule = PARTLY_IN_SQL[name]
+        assert_matches_sql(result.drop_columns(free_columns), data_dir, expected[sql_name])
+        assert all(holds for (holds,) in duckdb.from_arrow(result).select(rule).fetchall())
+    elif choices := expected.get(f"{name.upper()}_CHOICES"):
         assert_one_choice_per_key(result, data_dir, choices, key_width=3 if "kind" in result.column_names else 2)
     else:
         assert_matches_sql(result, data_dir, expected[name.upper()], ordered=name in ORDERED)

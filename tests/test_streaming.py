@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import re
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import FEED, assert_rows, feed_frame, frame, line, lines_frame, local_path, utc
 from wattshed.schemas import POWER
@@ -49,15 +54,28 @@ def test_every_row_lands_exactly_once_and_can_be_loaded(spark, lake, play):
     assert lake.bronze.lines().count() == len(lake.bronze.lines().inputFiles()) == 3
     assert lake.bronze.lines(HourRange.lookback(utc("2024-02-01 09:30"), 1)).count() == 1
     assert lake.load(utc("2024-02-01 06:00")).rows_inserted == 1
-    ingest.load_silver(lake.bronze, lake.silver(), lake.path("checkpoint")).awaitTermination()
+    lake.catch_up()
     assert lake.silver().read().count() == 2
     with pytest.raises(ValueError, match="written by a stream"):
         lake.bronze.land_records(feed_frame(spark, later))
 
 
+def test_a_landed_file_stays_readable_however_old_when_the_sinks_log_is_compacted(spark, lake, play, set_conf):
+    set_conf("spark.sql.streaming.fileSink.log.compactInterval", "2")
+
+    def land(feed, checkpoint):
+        return ingest.land_feed(feed, lake.bronze, checkpoint, None)
+
+    play(land, [record(1, "2024-02-01T04:00")])
+    entry = lake.bronze.lines_path / "_spark_metadata/0"
+    entry.rewrite(re.sub(r'"modificationTime":\d+', '"modificationTime":1', entry.read_text()).encode())
+    play(land, [record(2, "2024-02-01T04:01")])
+    assert (entry.parent / "1.compact").exists() and lake.backfill().rows_inserted == 2
+
+
 def test_a_running_load_starts_on_an_empty_bronze_and_survives_a_replay(spark, lake):
-    silver, checkpoint = lake.silver(), lake.path("checkpoint")
-    query = ingest.load_silver(lake.bronze, silver, checkpoint, every=timedelta(milliseconds=100))
+    silver, checkpoint = lake.silver(), lake.path(f"checkpoints/{lake.silver_table}")
+    query = lake.stream(every=timedelta(milliseconds=100))
     try:
         for payload in (line(1, "2024-01-30T10:00:00"), line(1, "2000-01-01T00:00:00")):
             lake.bronze.land_lines(lines_frame(spark, ("2024-01-30 12:00", payload)))
@@ -65,7 +83,8 @@ def test_a_running_load_starts_on_an_empty_bronze_and_survives_a_replay(spark, l
     finally:
         query.stop()
     forget_last_commit(local_path(checkpoint))
-    ingest.load_silver(lake.bronze, silver, checkpoint).awaitTermination()
+    assert lake.catch_up().rows_read == 1
+    assert_rows(lake.audit.history("total_records").select("total_records"), [(2,), (2,), (1,)], ordered=True)
     assert_rows(silver.read().select("measured_at"), [(utc("2024-01-30 10:00"),), (utc("2000-01-01"),)])
 
 
@@ -91,7 +110,7 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, lake, play):
 
 
 def test_a_late_reading_joins_two_sessions(spark, lake, play):
-    monitor = monitors.ReportingSessions(spark, lake.path("slots"))
+    monitor = monitors.ReportingSessions(spark, lake.path("slots"), lake.table("key_log", monitors.KEY_LOG))
     apart = [record(1, f"2024-02-01T10:{minute}") for minute in ("00", "20", "31")]
     play(monitor.start, apart, [record(2, "2024-02-01T10:10"), record(3, "2024-02-01T10:00")])
     ten = utc("2024-02-01 10:00")
@@ -99,6 +118,35 @@ def test_a_late_reading_joins_two_sessions(spark, lake, play):
     assert_rows(monitor.read(), expected)
 
 
+@pytest.mark.parametrize(
+    ("kind", "log", "count"),
+    [
+        (monitors.HourlyEnergy, monitors.POWER_LOG, "sample_count"),
+        (monitors.ReportingSessions, monitors.KEY_LOG, "reading_count"),
+    ],
+    ids=["hours", "sessions"],
+)
+def test_a_batch_costs_no_more_as_history_grows(spark, lake, tmp_path, monkeypatch, kind, log, count):
+    """A reading, then one in each of 18 hours a month later, then a late neighbour of the first."""
+    times = ["2024-01-01T00:00", *(f"2024-02-01T{hour:02}:00" for hour in range(18)), "2024-01-01T00:05"]
+    (tmp_path / "inbox").mkdir()
+    for number, at in enumerate(times):
+        file = tmp_path / f"inbox/{number}.parquet"
+        pq.write_table(pa.Table.from_pylist([record(number, at, 1.0)], to_arrow_schema(FEED)), file)
+        os.utime(file, (number, number))
+    table, rows_read = lake.table("log", log), []
+    read_near = table.read_near
+    monkeypatch.setattr(table, "read_near", lambda it: rows_read.append(read_near(it).count()) or read_near(it))
+
+    monitor = kind(spark, lake.path("result"), table)
+    feed = spark.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    query = monitor.start(feed, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [progress["stateOperators"] for progress in query.recentProgress] == [[]] * len(times)
+    assert max(rows_read[:-1]) == 1 and rows_read[-1] == 2
+    assert_rows(monitor.read().select(count), [(2,), *[(1,)] * 18])
+
+
 def test_each_alert_is_raised_once(spark, lake, play):
     configs = frame(spark, "device_id bigint, nominal_voltage double, voltage_variation double", [(1, 127.0, None)])
     alerts = lake.table("alerts", monitors.ALERTS)

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from tests.support import assert_rows, frame, local_path, reading, silver_frame, utc
+from tests.support import assert_rows, frame, local_path, physical_plan, reading, silver_frame, utc
 from wattshed.jobs import refresh, upkeep
 from wattshed.schemas import REGISTRY, SILVER_READING, retyped
-from wattshed.sources import registry_csv, revised_table
-from wattshed.sources.event_table import SILVER, EventTable, Layout
+from wattshed.sources import footprint, registry_csv, revised_table
+from wattshed.sources.event_table import SILVER, EventTable, Layout, files_table
 from wattshed.sources.formats import LOSSLESS_OPTIONS
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.workspace import materialize
@@ -42,12 +44,44 @@ def test_silver_has_one_zstd_file_per_date_and_bucket(silver):
     assert silver.read().schema == SILVER_READING
 
 
-def test_reads_skip_other_dates_and_buckets(spark, silver):
-    (bucket,) = spark.table(silver.name).where("device_id = 7").select("device_bucket").first()
+def test_sql_users_see_exactly_the_declared_columns(spark, silver):
+    assert spark.sql(f"SELECT * FROM {silver.name}").schema == SILVER_READING
+
+
+def test_reads_and_merges_open_no_other_dates_or_buckets(spark, lake, silver):
+    (bucket,) = spark.table(files_table(silver.name)).where("device_id = 7").select("device_bucket").first()
     for file in data_files(silver):
         if file.parts[-3:-1] != (f"measured_date={DAYS[1]}", f"device_bucket={bucket}"):
             file.write_text("made-up damage, so that opening this file fails the test")
-    assert_rows(silver.read_devices([7], DAYS[1], DAYS[1]).select("device_id", "measured_date"), [(7, DAYS[1])])
+    for devices in ([7], frame(spark, "device_id int", [(7,), (7,)])):
+        assert_rows(silver.read_devices(devices, DAYS[1], DAYS[1]).select("device_id", "measured_date"), [(7, DAYS[1])])
+
+    late = silver_frame(spark, reading(7, f"{DAYS[1]} 10:00"), reading(7, f"{DAYS[1]} 10:01", 180.0))
+    assert silver.insert_new(late) == (1, (DAYS[1],)) and silver.row_count() == 121
+    lake.deploy()
+    hours = lake.views.query(f"SELECT kwh FROM v_hourly_energy WHERE device_id = 7 AND measured_date = '{DAYS[1]}'")
+    assert_rows(hours, [(0.12,)])
+
+
+def test_a_merge_pushes_the_batchs_hours_into_the_scan(spark, silver):
+    near = silver.read_near(silver.footprint(silver_frame(spark, reading(7, f"{DAYS[1]} 11:00"))))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(measured_at.*LessThan\(measured_at", physical_plan(near))
+    assert all(str(DAYS[1]) in file for file in near.inputFiles()) and near.isEmpty()
+
+
+def test_scattered_hours_are_covered_by_few_ranges_that_bridge_the_shortest_gaps(spark, lake, monkeypatch):
+    monkeypatch.setattr(footprint, "MAX_TIME_RANGES", 2)
+    last_second = F.timestamp_seconds(3600 * F.col("id") + 3599)
+    hours = spark.range(-30, 30).withColumns({"device_id": F.lit(1), "measured_at": last_second})
+    covered = hours.where(lake.silver().footprint(hours.where("id IN (-1, 0, 2, 23, 25)")).covers("measured_at"))
+    assert_rows(covered.select("id"), [(hour,) for hour in (-1, 0, 1, 2, 23, 24, 25)])
+
+
+def test_the_size_is_counted_again_after_a_failed_write(spark, silver):
+    with pytest.raises(PySparkException):
+        silver.append(silver.read().withColumn("timezone", F.expr("int(raise_error('lost'))")))
+    data_files(silver).pop().unlink()
+    assert silver.row_count() == silver.read().count() < 120
 
 
 def test_a_crowded_folder_is_written_by_several_tasks(spark, lake, set_conf):
@@ -56,7 +90,7 @@ def test_a_crowded_folder_is_written_by_several_tasks(spark, lake, set_conf):
         "1L AS device_id", "timestamp_seconds(id) AS measured_at", "DATE'1970-01-01' AS measured_date"
     )
     table = lake.silver()
-    assert table.append(one_meter.to(SILVER_READING)) == 40_000
+    assert table.append(one_meter.to(SILVER_READING)).rows == 40_000
     assert len(data_files(table)) >= 4
 
 
@@ -88,7 +122,7 @@ def test_a_new_layout_keeps_every_row_and_takes_further_inserts(lake, silver):
     assert {file.parts[-3] for file in data_files(moved)} == {"measured_month=2024-01-01", "measured_month=2024-02-01"}
     assert moved.read().exceptAll(silver.read()).isEmpty()
     assert moved.read([DAYS[1]]).count() == 40
-    assert moved.insert_new(silver.read()) == 0
+    assert moved.insert_new(silver.read()).rows == 0
 
 
 def test_a_refresh_writes_only_the_rows_that_changed(spark, lake, silver):
@@ -134,6 +168,23 @@ def test_an_export_survives_its_format_and_replaces_only_its_own_name(spark, lak
     assert_rows(other, [(1,)])
 
 
+def test_any_reader_sees_only_the_newest_export_and_a_failed_one_changes_nothing(spark, lake):
+    lake.deploy()
+    for first in (0, 10):
+        lake.export(f"SELECT id FROM range({first}, {first + 2})", "answer")
+    with pytest.raises(PySparkException):
+        lake.export("SELECT if(id < 3, id, raise_error('lost')) AS id FROM range(4)", "answer")
+    folder = local_path(lake.results.folder("answer"))
+    for stored in (spark.read.parquet(str(folder)), pq.read_table(folder)):
+        assert_rows(stored, [(10,), (11,)])
+
+
+def test_a_folder_that_is_not_an_export_is_never_replaced(spark, lake):
+    (lake.results.folder("notes") / "mine.txt").write_text("precious")
+    with pytest.raises(FileExistsError):
+        lake.results.save("notes", spark.range(1), "csv", utc("2024-01-30"))
+
+
 def test_a_result_name_cannot_leave_the_results_folder(lake):
     with pytest.raises(ValueError, match="result name"):
         lake.export("SELECT 1", "../silver")
@@ -165,8 +216,8 @@ def test_a_broken_csv_record_neither_fails_nor_harms_the_next(spark):
     assert_rows(registry_csv.parse_records(records.coalesce(1)).select("id", "serial"), [(7, None)] * len(broken))
 
 
-def test_a_very_long_csv_field_is_kept_whole(spark):
-    serial = 'a,"' * 50_000
+@pytest.mark.parametrize("serial", ['a,"' * 50_000, "a\uffff\ufdd01\ufdd0\uffff0"], ids=["long", "noncharacters"])
+def test_an_unusual_csv_field_is_kept_exactly(spark, serial):
     record = '7,"' + serial.replace('"', '""') + '"' + "," * (len(REGISTRY) - 2)
     assert_rows(registry_csv.parse_records(frame(spark, "csv_text string", [(record,)])).select("serial"), [(serial,)])
 

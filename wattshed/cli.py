@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
 
-from wattshed.jobs import load, upkeep
+from wattshed.functions.time import as_utc
+from wattshed.jobs import compaction, load, retention
 from wattshed.lake import SILVER_TABLE, Lake
 from wattshed.plans.catalogue import all_plans
 from wattshed.session import build_session
 from wattshed.sources.bronze import BRONZE_RETENTION, HourRange
+from wattshed.sources.file_swap import FileSwap
 from wattshed.sources.formats import LOSSLESS_OPTIONS
-from wattshed.streaming import ingest
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -62,9 +63,18 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Load each new Bronze file into Silver, resuming from the last run."""
-    lake = _lake(args)
-    every = timedelta(seconds=args.every_seconds) if args.every_seconds else None
-    ingest.load_silver(lake.bronze, lake.silver(), lake.path(f"checkpoints/{args.table}"), every).awaitTermination()
+    if args.every_seconds:
+        _lake(args).stream(timedelta(seconds=args.every_seconds)).awaitTermination()
+    else:
+        _print_report(_lake(args).catch_up())
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of Silver's past dates, and list the folders that keep the replaced ones."""
+    silver = _lake(args).silver()
+    print(f"{compaction.compact(silver, as_utc(args.now).date(), args.target_rows)} files replaced")
+    for folder in FileSwap.retired(silver.location):
+        print(folder)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -78,13 +88,16 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _history(args: argparse.Namespace) -> None:
     """Show the latest loads."""
-    _lake(args).audit.history("rows_read", "rows_clean", "added_records").show(args.rows, truncate=False)
+    figures = ("rows_read", "rows_clean", "added_records", "total_records", "changed_dates")
+    _lake(args).audit.history(*figures).show(args.rows, truncate=False)
 
 
 def _expired(args: argparse.Namespace) -> None:
-    """List the Bronze folders that are past their retention."""
-    for folder in upkeep.expired_folders(_lake(args).bronze, args.now, timedelta(days=args.retention_days)):
-        print(folder)
+    """List the Bronze folders, errors, results and temporary files that are past their retention."""
+    landed = timedelta(days=args.retention_days)
+    for paths in retention.find_expired(_lake(args), args.now, retention.Retentions(landed, landed)).values():
+        for path in paths:
+            print(path)
 
 
 def _plans(_args: argparse.Namespace) -> None:
@@ -133,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         "--hours", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"), help="END is exclusive"
     )
     command(_stream, on_lake).add_argument("--every-seconds", type=float, help="keep running (default: catch up)")
+    command(_compact, on_lake, timed).add_argument("--target-rows", type=int, default=compaction.TARGET_ROWS)
     sql = command(_sql, on_lake, shown)
     sql.add_argument("query")
     sql.add_argument("--export", metavar="NAME", help="store the result under results/query-results/NAME")

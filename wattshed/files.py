@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -48,6 +49,10 @@ class StoragePath:
         """The absolute, normalised form with its scheme."""
         return StoragePath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
+    def is_inside(self, folder: StoragePath) -> bool:
+        """Whether this path lies below ``folder``, once any ``..`` in it is resolved."""
+        return self.qualified().uri.startswith(f"{folder.qualified()}/")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self.file_system.exists(self.hadoop_path)
@@ -63,6 +68,23 @@ class StoragePath:
         uris = sorted(match.getPath().toString() for match in matches)
         return [StoragePath(self.spark, uri) for uri in uris]
 
+    def file_times(self) -> dict[StoragePath, datetime]:
+        """Every file at any depth below this folder, with the time it was last changed."""
+        times = {}
+        if self.exists():
+            listing = self.file_system.listFiles(self.hadoop_path, True)
+            while listing.hasNext():
+                file = listing.next()
+                changed = datetime.fromtimestamp(file.getModificationTime() / 1000, timezone.utc)
+                times[StoragePath(self.spark, file.getPath().toString())] = changed
+        return times
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder to a path that is free."""
+        target.parent.make_folder()
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self} to {target}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self.hadoop_path)
@@ -78,13 +100,17 @@ class StoragePath:
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. It appears whole or not at all, and never replaces another."""
         draft = self.parent / f".{self.name}.{uuid.uuid4().hex}"
-        stream = self.file_system.create(draft.hadoop_path, False)
+        draft.rewrite(content)
+        if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise FileExistsError(self.uri)
+
+    def rewrite(self, content: bytes) -> None:
+        """Give a small file this content, creating it if absent. A crash may leave it cut short."""
+        stream = self.file_system.create(self.hadoop_path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
-            raise FileExistsError(self.uri)
 
 
 def existing(*paths: StoragePath) -> list[str]:

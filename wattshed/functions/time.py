@@ -24,6 +24,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def utc_now() -> datetime:
+    """The wall clock."""
+    return datetime.now(timezone.utc)
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` as an aware UTC datetime. A naive one is taken to be in UTC already."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

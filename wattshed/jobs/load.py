@@ -2,27 +2,28 @@
 
 A load rereads a window of delivery hours and inserts the keys that Silver lacks, so windows can
 overlap, any run can be repeated, and a reading of any age is accepted as long as it was delivered
-within the window. Run one load per table at a time.
+within the window. A load that finds another one writing its table is refused.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
 
-from wattshed.functions.time import utc_date
+from wattshed.functions.time import utc_now
 from wattshed.operators import cleaning
 from wattshed.operators.heartbeats import clean_heartbeats
-from wattshed.operators.joins import rows_per_date
 from wattshed.schemas import HEARTBEAT, HEARTBEAT_KEY, raw_form, retyped
 from wattshed.sources.audit import AuditLog
 from wattshed.sources.bronze import Bronze, HourRange
 from wattshed.sources.event_table import EventTable, TableDefinition
+from wattshed.sources.footprint import Footprint
 from wattshed.workspace import cached
 
 LOOKBACK_HOURS = 6
@@ -37,52 +38,97 @@ class LoadReport:
     """What a load did.
 
     ``rows_read`` includes malformed and repeated lines. ``rows_clean`` counts distinct valid keys, stored
-    before or not, and ``event_dates`` are their dates.
+    before or not, and ``event_dates`` are their dates. ``changed_dates`` are those that gained a row.
     """
 
     rows_read: int
     rows_clean: int
     rows_inserted: int
     event_dates: tuple[date, ...]
+    changed_dates: tuple[date, ...]
+
+    @classmethod
+    def total(cls, parts: Sequence[LoadReport]) -> LoadReport:
+        """The report of a load that was made in several batches."""
+        return cls(
+            sum(part.rows_read for part in parts),
+            sum(part.rows_clean for part in parts),
+            sum(part.rows_inserted for part in parts),
+            tuple(sorted({day for part in parts for day in part.event_dates})),
+            tuple(sorted({day for part in parts for day in part.changed_dates})),
+        )
 
     def figures(self) -> dict[str, int]:
         """The counts, under their names in the audit log."""
-        return {"rows_read": self.rows_read, "rows_clean": self.rows_clean, "added_records": self.rows_inserted}
+        return {
+            "rows_read": self.rows_read,
+            "rows_clean": self.rows_clean,
+            "added_records": self.rows_inserted,
+            "changed_dates": len(self.changed_dates),
+        }
 
 
-def merge_records(records: DataFrame, silver: EventTable, now: datetime, sequence: str | None = None) -> LoadReport:
+def merge_records(
+    records: DataFrame,
+    silver: EventTable,
+    now: datetime,
+    sequence: str | None = None,
+    on_rejects: Callable[[], None] | None = None,
+) -> LoadReport:
     """Pass raw records through the gate and insert the new ones, stamped ``now``.
 
-    The input is read and parsed once: the counts, the dates and the insert share one cached batch.
+    The input is read and parsed once: the counts, the footprint and the insert share one cached batch.
+    ``on_rejects`` is called afterwards if the gate refused any record.
     """
-    with cached(cleaning.collapse_copies(records, sequence)) as batch:
-        counts = cleaning.gate_counts(batch).collect()
-        dates = {row.measured_date: row.rows_clean for row in counts if row.rows_clean}
-        inserted = silver.insert_new(cleaning.derive_silver_columns(cleaning.drop_null_keys(batch), now), dates)
-    report = LoadReport(sum(row.rows_read for row in counts), sum(dates.values()), inserted, tuple(sorted(dates)))
-    log.info("%s: read %d, clean %d, inserted %d", silver.name, report.rows_read, report.rows_clean, inserted)
-    return report
-
-
-def merge_lines(lines: DataFrame, silver: EventTable, now: datetime, sequence: str | None = None) -> LoadReport:
-    """Like ``merge_records`` for JSON lines, which are parsed with the table's current columns."""
-    records = cleaning.parse_lines(lines, raw_form(silver.definition.schema)).drop("payload")
-    return merge_records(records, silver, now, sequence)
+    with silver.writing(), cached(cleaning.collapse_copies(records, sequence)) as batch:
+        counts = cleaning.gate_counts(batch, *silver.footprint_measures())
+        counts = counts.withColumnsRenamed({"measured_date": "day", "rows_clean": "rows"}).collect()
+        footprint = Footprint(row for row in counts if row.rows)
+        written = silver.insert_new(cleaning.derive_silver_columns(cleaning.drop_null_keys(batch), now), footprint)
+        if on_rejects and not all(row.rows for row in counts):
+            on_rejects()
+    read, clean = sum(row.rows_read for row in counts), sum(row.rows for row in counts)
+    log.info("%s: read %d, clean %d, inserted %d", silver.name, read, clean, written.rows)
+    return LoadReport(read, clean, written.rows, tuple(footprint.rows_per_date), written.dates)
+
+
+def merge_lines(lines: DataFrame, silver: EventTable, now: datetime, rejects_to: Bronze | None = None) -> LoadReport:
+    """Like ``merge_records`` for JSON lines, which are parsed with the table's current columns.
+
+    If they are the landed lines of ``rejects_to``, the refused ones are filed in its error area.
+    """
+    records = cleaning.parse_lines(lines.select("payload"), raw_form(silver.definition.schema)).drop("payload")
+    return merge_records(records, silver, now, on_rejects=rejects_to and partial(rejects_to.file_rejects, lines))
 
 
-def load_hours(bronze: Bronze, silver: EventTable, hours: HourRange | None, now: datetime) -> LoadReport:
+def load_hours(
+    bronze: Bronze, silver: EventTable, hours: HourRange | None, now: datetime, file_rejects: bool = False
+) -> LoadReport:
     """Load some delivery hours, or all. Where new lines disagree about a reading, any one of them is taken whole."""
-    return merge_lines(bronze.lines(hours).select("payload"), silver, now)
+    return merge_lines(bronze.lines(hours), silver, now, bronze if file_rejects else None)
 
 
-def backfill(bronze: Bronze, silver: EventTable, now: datetime, hours: HourRange | None = None) -> LoadReport:
+def backfill(
+    bronze: Bronze, silver: EventTable, now: datetime, hours: HourRange | None = None, file_rejects: bool = False
+) -> LoadReport:
     """Load ``hours``, by default all of Bronze, as timely loads would have: the first delivery wins.
 
-    That takes receipts. Without any, the order is unknown and the shuffle that applies it is saved.
+    That takes receipts. Without any, the order is unknown and the join that applies it is saved.
     """
     if not bronze.receipts_path.exists():
-        return load_hours(bronze, silver, hours, now)
-    return merge_lines(bronze.sequenced_lines(hours), silver, now, sequence="sequence")
+        return load_hours(bronze, silver, hours, now, file_rejects)
+    records = bronze.sequenced_records(hours, raw_form(silver.definition.schema))
+    on_rejects = (lambda: bronze.file_rejects(bronze.lines(hours))) if file_rejects else None
+    return merge_records(records, silver, now, "sequence", on_rejects)
+
+
+def audited(silver: EventTable, audit: AuditLog | None, now: datetime, load: Callable[[], LoadReport]) -> LoadReport:
+    """Run a load as Silver's only writer, and record its commit, even an empty one, before letting go."""
+    with silver.writing():
+        report = load()
+        if audit:
+            audit.record(now, total_records=silver.row_count(), **report.figures())
+    return report
 
 
 def run_load(
@@ -92,33 +138,17 @@ def run_load(
     location: str,
     lookback_hours: int = LOOKBACK_HOURS,
     now: datetime | None = None,
+    audit: AuditLog | None = None,
+    file_rejects: bool = False,
 ) -> LoadReport:
     """The recurring job. It creates Silver first, so that the table exists even when Bronze is empty."""
-    now = now or datetime.now(timezone.utc)
-    silver = EventTable(spark, table, location)
-    return load_hours(Bronze(spark, bronze_path), silver, HourRange.lookback(now, lookback_hours), now)
-
-
-def replay_schedule(
-    bronze: Bronze,
-    silver: EventTable,
-    run_times: Iterable[datetime],
-    lookback_hours: int = LOOKBACK_HOURS,
-    audit: AuditLog | None = None,
-) -> list[LoadReport]:
-    """Run the loads of past times one by one, each seeing only the hours that had begun by its time."""
-    silver_rows = silver.read().count() if audit else 0
-    reports = []
-    for now in sorted(run_times):
-        report = load_hours(bronze, silver, HourRange.up_to(now, lookback_hours), now)
-        silver_rows += report.rows_inserted
-        if audit:
-            audit.record(now, total_records=silver_rows, **report.figures())
-        reports.append(report)
-    return reports
+    now = now or utc_now()
+    bronze, silver = Bronze(spark, bronze_path), EventTable(spark, table, location)
+    hours = HourRange.lookback(now, lookback_hours)
+    return audited(silver, audit, now, partial(load_hours, bronze, silver, hours, now, file_rejects))
 
 
 def load_heartbeats(records: DataFrame, table: EventTable) -> int:
     """Insert new heartbeats into a table defined by ``HEARTBEATS``, and return how many there were."""
-    dates = rows_per_date(cleaning.drop_null_keys(records, HEARTBEAT_KEY), utc_date("measure_datetime"))
-    return table.insert_new(clean_heartbeats(records), dates)
+    footprint = table.footprint(cleaning.drop_null_keys(records, HEARTBEAT_KEY))
+    return table.insert_new(clean_heartbeats(records), footprint).rows

@@ -1,4 +1,4 @@
-"""Layout changes and retention."""
+"""Layout changes, and reports on what has expired."""
 
 from __future__ import annotations
 
@@ -10,12 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.files import StoragePath
 from wattshed.functions.time import DAY, HOUR, as_utc, instant
 from wattshed.sources.bronze import BRONZE_RETENTION, Bronze
 from wattshed.sources.event_table import EventTable, Layout
 from wattshed.sources.revised_table import RevisedTable
-from wattshed.workspace import Workspace
 
 
 class LifecycleRule(NamedTuple):
@@ -33,6 +31,7 @@ LIFECYCLE_RULES = (
     LifecycleRule("tmp", "landing/tmp/", 1 * DAY),
     LifecycleRule("results", "results/query-results/", 3 * DAY),
 )
+RETENTION = {rule.area: rule.retention for rule in LIFECYCLE_RULES}
 
 
 def copy_to_layout(source: EventTable, name: str, location: str, layout: Layout) -> EventTable:
@@ -63,22 +62,6 @@ def retention_report(bronze: Bronze, now: datetime, retention: timedelta = BRONZ
     return lines_per_hour(bronze).withColumn("expired", expired)
 
 
-def expired_folders(bronze: Bronze, now: datetime, retention: timedelta = BRONZE_RETENTION) -> list[StoragePath]:
-    """The Bronze folders that are past their retention, found from their names alone."""
-    return bronze.folders_ended_by(as_utc(now) - retention)
-
-
-def drop_expired(bronze: Bronze, owner: Workspace, now: datetime, retention: timedelta = BRONZE_RETENTION) -> int:
-    """Delete the expired folders of a Bronze that this run landed in its own workspace, and count them.
-
-    Any other Bronze is refused: there, expiry is left to the storage's lifecycle rules.
-    """
-    expired = expired_folders(bronze, now, retention)
-    for folder in expired:
-        owner.remove(folder)
-    return len(expired)
-
-
 def apply_lifecycle(objects: DataFrame, now: datetime, rules: Sequence[LifecycleRule] = LIFECYCLE_RULES) -> DataFrame:
     """Add ``area`` and ``expired`` to a listing of stored objects, by the first rule that matches."""
     area, expired = F.lit("kept"), F.lit(False)

@@ -1,15 +1,11 @@
-"""Publishing the Gold summaries as SQL views, and storing what analysts ask of them."""
+"""Publishing the Gold summaries as SQL views."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.files import StoragePath
 from wattshed.operators import gold
 from wattshed.sources.catalog import create_namespace, identifier
-from wattshed.sources.revised_table import RevisedTable
 
 HOURLY_VIEW = "v_hourly_energy"
 DAILY_VIEW = "v_daily_device_summary"
@@ -58,13 +54,3 @@ class GoldViews:
             return self.spark.sql(sql)
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
-
-
-def export_result(views: GoldViews, sql: str, results_path: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Store a query's result as ``query-results/<name>``, in place of any earlier one, and read it back."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
-        raise ValueError(f"{name!r} is not a valid result name")
-    folder = StoragePath(views.spark, results_path) / "query-results" / name
-    result = RevisedTable(views.spark, str(folder), file_format=file_format)
-    result.replace(views.query(sql))
-    return result.read()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.files import StoragePath
-from wattshed.jobs.load import LOOKBACK_HOURS, LoadReport, backfill, run_load
-from wattshed.jobs.views import GoldViews, export_result
+from wattshed.functions.time import utc_now
+from wattshed.jobs.load import LOOKBACK_HOURS, LoadReport, audited, backfill, load_hours, merge_lines
+from wattshed.jobs.views import GoldViews
 from wattshed.session import configure
 from wattshed.sources.audit import AuditLog
 from wattshed.sources.bronze import Bronze, HourRange
 from wattshed.sources.catalog import unregister_table
-from wattshed.sources.event_table import SILVER, EventTable, TableDefinition
+from wattshed.sources.event_table import SILVER, EventTable, TableDefinition, unregister
+from wattshed.sources.results import ResultStore
+from wattshed.streaming.ingest import follow_bronze
 from wattshed.workspace import Workspace
 
 SILVER_TABLE = "instantaneous_measurements"
@@ -22,7 +27,8 @@ SILVER_TABLE = "instantaneous_measurements"
 class Lake:
     """The folders ``landing``, ``silver``, ``gold``, ``audit`` and ``results`` under ``root``.
 
-    Give ``landing`` if Bronze is delivered somewhere else.
+    Give ``landing`` if Bronze is delivered somewhere else. Every kind of load is Silver's only writer while
+    it runs, files the lines it refuses unless told not to, and adds one row to the audit log.
     """
 
     def __init__(
@@ -33,14 +39,17 @@ class Lake:
         gold_namespace: str = "gold",
         silver_table: str = SILVER_TABLE,
         landing: str | None = None,
+        clock: Callable[[], datetime] = utc_now,
     ):
         self.spark = configure(spark)
         self.root = StoragePath(spark, root).qualified()
+        self.clock = clock
         self.silver_namespace = silver_namespace
         self.silver_table = silver_table
         self.landing = landing or self.path("landing")
         self.bronze = Bronze(spark, self.landing)
         self.views = GoldViews(spark, gold_namespace, self.path("gold"))
+        self.results = ResultStore(spark, self.path("results"))
         self.audit = AuditLog(spark, self.path(f"audit/{silver_table}"))
         self.audit_table = f"{silver_namespace}.{silver_table}_history"
 
@@ -54,41 +63,75 @@ class Lake:
 
     def table(self, table: str, definition: TableDefinition) -> EventTable:
         """Open a table of the Silver layer, creating it if absent."""
-        return EventTable(self.spark, *self.address(table), definition)
+        return EventTable(self.spark, *self.address(table), definition, self.clock)
 
     def silver(self) -> EventTable:
         """Open the table of readings, creating it if absent."""
         return self.table(self.silver_table, SILVER)
 
-    def load(self, now: datetime | None = None, lookback_hours: int = LOOKBACK_HOURS) -> LoadReport:
-        """Run the recurring Bronze-to-Silver load once, and add it to the audit log."""
-        now = now or datetime.now(timezone.utc)
-        table, location = self.address(self.silver_table)
-        return self._audited(now, run_load(self.spark, self.landing, table, location, lookback_hours, now))
-
-    def backfill(self, now: datetime | None = None, hours: HourRange | None = None) -> LoadReport:
-        """Load ``hours``, by default all of Bronze, and add the load to the audit log."""
-        now = now or datetime.now(timezone.utc)
-        return self._audited(now, backfill(self.bronze, self.silver(), now, hours))
-
-    def _audited(self, now: datetime, report: LoadReport) -> LoadReport:
-        self.audit.record(now, **report.figures())
+    def _commit(self, now: datetime, load: Callable[[EventTable], LoadReport]) -> LoadReport:
+        silver = self.silver()
+        report = audited(silver, self.audit, now, lambda: load(silver))
         self.audit.register(self.audit_table)
         return report
 
+    def load(
+        self, now: datetime | None = None, lookback_hours: int = LOOKBACK_HOURS, file_rejects: bool = True
+    ) -> LoadReport:
+        """Run the recurring Bronze-to-Silver load once."""
+        now = now or self.clock()
+        return self.load_hours(HourRange.lookback(now, lookback_hours), now, file_rejects)
+
+    def load_hours(self, hours: HourRange, now: datetime, file_rejects: bool = True) -> LoadReport:
+        """Load some delivery hours, such as those that a past run would have seen."""
+        return self._commit(now, lambda silver: load_hours(self.bronze, silver, hours, now, file_rejects))
+
+    def backfill(
+        self, now: datetime | None = None, hours: HourRange | None = None, file_rejects: bool = True
+    ) -> LoadReport:
+        """Load ``hours``, by default all of Bronze. Where there are receipts, the first delivery of a reading wins."""
+        now = now or self.clock()
+        return self._commit(now, lambda silver: backfill(self.bronze, silver, now, hours, file_rejects))
+
+    def _follow(self, load: Callable[[DataFrame], object], every: timedelta | None = None) -> StreamingQuery:
+        return follow_bronze(self.bronze, load, self.path(f"checkpoints/{self.silver_table}"), every)
+
+    def catch_up(self, now: datetime | None = None, file_rejects: bool = True) -> LoadReport:
+        """Stream in the Bronze files that no earlier stream has loaded, as one commit, and stop."""
+        now, rejects_to = now or self.clock(), self.bronze if file_rejects else None
+
+        def run(silver: EventTable) -> LoadReport:
+            parts = []
+            self._follow(lambda lines: parts.append(merge_lines(lines, silver, now, rejects_to))).awaitTermination()
+            return LoadReport.total(parts)
+
+        return self._commit(now, run)
+
+    def stream(self, every: timedelta, file_rejects: bool = True) -> StreamingQuery:
+        """Like ``catch_up``, but keep running, with a commit ``every`` so often if there are new files."""
+
+        def commit(lines: DataFrame) -> None:
+            now = self.clock()
+            self._commit(now, lambda silver: merge_lines(lines, silver, now, self.bronze if file_rejects else None))
+
+        self.silver()
+        return self._follow(commit, every)
+
     def deploy(self) -> None:
         """Make Silver, its history and the Gold views available in the catalog. Deploying again is harmless."""
         self.views.publish(self.silver().name)
         self.audit.register(self.audit_table)
 
-    def export(self, sql: str, name: str, file_format: str = "parquet") -> DataFrame:
-        """Store the result of a query on the Gold views under ``results``, and read it back."""
-        return export_result(self.views, sql, self.path("results"), name, file_format)
+    def export(self, sql: str, name: str, file_format: str = "parquet", now: datetime | None = None) -> DataFrame:
+        """Store the result of a query on the Gold views in place of any earlier one of its name, and read it back."""
+        folder = self.results.folder(name)
+        self.results.save(name, self.views.query(sql), file_format, now or self.clock())
+        return self.results.read(folder)
 
     def tear_down(self) -> None:
         """Drop the views and then the tables from the catalog. The files stay, and ``deploy`` finds them again."""
         self.views.drop()
-        unregister_table(self.spark, self.address(self.silver_table)[0])
+        unregister(self.spark, self.address(self.silver_table)[0])
         unregister_table(self.spark, self.audit_table)
 
 

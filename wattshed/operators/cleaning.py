@@ -89,11 +89,14 @@ def collapse_copies(records: DataFrame, sequence: str | None = None) -> DataFram
     return first_per_key(timed, READING_KEY, sequence, copies=copies)
 
 
-def gate_counts(collapsed: DataFrame) -> DataFrame:
-    """From ``collapse_copies``, ``rows_read`` and ``rows_clean`` per ``measured_date``, which is null for rejects."""
+def gate_counts(collapsed: DataFrame, *more: Column) -> DataFrame:
+    """From ``collapse_copies``, ``rows_read`` and ``rows_clean`` per ``measured_date``, which is null for rejects.
+
+    ``more`` are further aggregates to take in the same pass.
+    """
     day = F.when(F.col("device_id").isNotNull(), utc_date("measured_at"))
     return collapsed.groupBy(day.alias("measured_date")).agg(
-        F.sum("copies").alias("rows_read"), F.count(day).alias("rows_clean")
+        F.sum("copies").alias("rows_read"), F.count(day).alias("rows_clean"), *more
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs import upkeep
 from wattshed.jobs.load import LOOKBACK_HOURS
+from wattshed.jobs.retention import Retentions, drop_expired
 from wattshed.lake import ScratchLake
 from wattshed.operators import cleaning, quality
 from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME
@@ -97,7 +98,7 @@ def retention_sweep(
     lake = ScratchLake(spark)
     report = materialize(upkeep.retention_report(restore_bronze(lake, data_dir), now, retention))
     if drop:
-        upkeep.drop_expired(lake.bronze, lake.workspace, now, retention)
+        drop_expired(lake, lake.workspace, now, Retentions(bronze=retention))
     left = upkeep.lines_per_hour(lake.bronze).withColumnRenamed("line_count", "lines_left")
     return report.join(left, "delivery_hour", "left").withColumn("lines_left", F.coalesce("lines_left", F.lit(0)))
 

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from wattshed.functions.time import HOUR, instant
-from wattshed.jobs import load, refresh, upkeep
+from wattshed.jobs import compaction, load, refresh, upkeep
 from wattshed.jobs.views import DAILY_VIEW
-from wattshed.lake import ScratchLake
+from wattshed.lake import Lake, ScratchLake
 from wattshed.operators import gold
-from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME
-from wattshed.plans.staging import restore_bronze, restore_silver, restored_lake
+from wattshed.plans.clock import END_OF_BRONZE, END_OF_FEED, LOAD_TIME, TODAY
+from wattshed.plans.staging import restore_bronze, restore_silver, restore_silver_by_load, restored_lake
 from wattshed.schemas import POWER, READING_KEY, SILVER_READING, retyped
 from wattshed.sources.bronze import HourRange
 from wattshed.sources.event_table import EventTable, Layout
 from wattshed.sources.tables import read_table
+from wattshed.workspace import materialize
 
 LOAD_INTERVAL = 3 * HOUR
 
@@ -32,6 +33,12 @@ def _inserted_by(loads: dict[datetime, load.LoadReport], silver: EventTable, dat
     return stamped.join(restored, list(READING_KEY), "left_anti")
 
 
+def _replay_schedule(lake: Lake, first: datetime, runs: int, interval: timedelta) -> dict[datetime, load.LoadReport]:
+    """Run the loads of past times one by one, each seeing only the hours that had begun by its time."""
+    times = [first + run * interval for run in range(runs)]
+    return {now: lake.load_hours(HourRange.up_to(now, load.LOOKBACK_HOURS), now, file_rejects=False) for now in times}
+
+
 def bronze_to_fleet_rollup(spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE) -> DataFrame:
     """From raw JSON lines through a new Silver to the fleet's daily energy. The first delivery of a reading wins."""
     lake = ScratchLake(spark)
@@ -55,7 +62,7 @@ def incremental_load(
 ) -> DataFrame:
     """Run the recurring load once, and return all of Silver."""
     lake, silver = restored_lake(spark, data_dir)
-    lake.load(now, lookback_hours)
+    load.run_load(spark, lake.landing, *lake.address(lake.silver_table), lookback_hours, now, lake.audit)
     return silver.read()
 
 
@@ -67,9 +74,8 @@ def scheduled_loads(
     interval: timedelta = LOAD_INTERVAL,
 ) -> DataFrame:
     """Run loads with overlapping look-backs, and read from the audit log what each one did."""
-    lake, silver = restored_lake(spark, data_dir)
-    run_times = [first_run + run * interval for run in range(runs)]
-    load.replay_schedule(lake.bronze, silver, run_times, audit=lake.audit)
+    lake, _ = restored_lake(spark, data_dir)
+    _replay_schedule(lake, first_run, runs, interval)
     return lake.audit.history("rows_read", "rows_clean", "added_records", "total_records").selectExpr(
         "committed_at AS run_at",
         "rows_read",
@@ -88,15 +94,36 @@ def late_arrival_load(
 ) -> DataFrame:
     """Run loads, and count the rows that each filed under each event date, however old."""
     lake, silver = restored_lake(spark, data_dir)
-    run_times = [first_run + run * interval for run in range(runs)]
-    reports = load.replay_schedule(lake.bronze, silver, run_times)
     return (
-        _inserted_by(dict(zip(run_times, reports)), silver, data_dir)
+        _inserted_by(_replay_schedule(lake, first_run, runs, interval), silver, data_dir)
         .groupBy(F.col("_ingested_at").alias("run_at"), "measured_date")
         .agg(F.count("*").alias("rows_inserted"), F.min("measured_at").alias("oldest_measured_at"))
     )
 
 
+def audited_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a scheduled load, a backfill and a stream twice, and show each commit with the error area's size."""
+    lake = ScratchLake(spark)
+    restore_silver(lake, data_dir)
+    waiting = read_table(spark, data_dir, "bronze_lines")
+    schedule = {
+        datetime(2024, 1, 30, 12): lambda now: lake.load_hours(HourRange.up_to(now, load.LOOKBACK_HOURS), now),
+        datetime(2024, 1, 30, 13): lake.backfill,
+        datetime(2024, 1, 30, 21): lake.catch_up,
+        END_OF_BRONZE: lake.catch_up,
+    }
+    error_lines = F.lit(None)
+    for now, run in schedule.items():
+        is_due = F.lit(now == max(schedule)) | (F.col("delivered_at") < instant(now))
+        lake.bronze.land_lines(waiting.where(is_due))
+        waiting = waiting.where(~is_due)
+        run(now)
+        filed = lake.bronze.quarantined().count()
+        error_lines = F.when(F.col("committed_at") == instant(now), filed).otherwise(error_lines)
+    history = lake.audit.history("added_records", "total_records", "changed_dates")
+    return history.withColumn("error_lines", error_lines.cast("bigint"))
+
+
 def bronze_backfill(
     spark: SparkSession, data_dir: str, now: datetime = END_OF_BRONZE, hours: HourRange | None = None
 ) -> DataFrame:
@@ -125,7 +152,7 @@ def first_deployment(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
         stages.append({"stage": stage, "silver_rows": rows, "gold_views": len(lake.views.published())})
 
     def deploy(stage: str) -> None:
-        lake.load(now)
+        lake.load(now, file_rejects=False)
         lake.views.publish(table)
         observe(stage)
 
@@ -195,3 +222,25 @@ def silver_repartition(spark: SparkSession, data_dir: str, layout: Layout = Layo
         F.max("measured_at").alias("last_at"),
         F.sum(POWER).alias("power_sum_w"),
     )
+
+
+def silver_compaction(
+    spark: SparkSession, data_dir: str, today: date = TODAY, target_rows: int = compaction.TARGET_ROWS
+) -> DataFrame:
+    """Merge the small files that the loads left in past dates, and count each date's rows and files."""
+    silver = restore_silver_by_load(ScratchLake(spark), data_dir)
+
+    def files(name: str) -> DataFrame:
+        return compaction.file_census(silver).groupBy("measured_date").agg(F.count("*").alias(name))
+
+    before = materialize(files("files_before"))
+    compaction.compact(silver, today, target_rows)
+    by_date = silver.read().groupBy("measured_date")
+    contents = by_date.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("device_id").alias("device_count"),
+        F.count_distinct("_ingested_at").alias("load_count"),
+        F.sum(POWER).alias("power_sum_w"),
+        (F.col("measured_date") < today).alias("is_past"),
+    )
+    return contents.join(before, "measured_date").join(files("files_after"), "measured_date")

@@ -110,3 +110,36 @@ SELECT CAST(date_trunc('month', measured_date) AS DATE) AS measured_month, devic
     min(measured_at) AS first_at, max(measured_at) AS last_at, sum(threephase_active_power) AS power_sum_w
 FROM silver_readings GROUP BY ALL
 """
+
+# Without the column snapshot_id, which may be any distinct numbers.
+AUDITED_LOADS_FIGURES = f"""
+WITH loads(committed_at, since, before) AS (VALUES
+    ({at("2024-01-30 12:00")}, {at("2024-01-30 06:00")}, {at("2024-01-30 12:00")}),
+    ({at("2024-01-30 13:00")}, NULL, {at("2024-01-30 13:00")}),
+    ({at("2024-01-30 21:00")}, NULL, {at("2024-01-30 21:00")}),
+    ({at("2024-01-31 21:00")}, NULL, NULL)
+), first_read AS (
+    SELECT line_id, device_id, measured_at, min(committed_at) AS read_at
+    FROM {parsed_lines()} JOIN loads ON coalesce(delivered_at >= since, true) AND coalesce(delivered_at < before, true)
+    GROUP BY ALL
+), added AS (
+    SELECT measured_at, min(read_at) AS added_at FROM {not_stored(usable("first_read"))} GROUP BY device_id, measured_at
+), refused AS (
+    SELECT read_at FROM first_read ANTI JOIN {usable("first_read")} AS accepted USING (line_id)
+)
+SELECT committed_at, 'append' AS operation,
+    (SELECT count(*) FROM added WHERE added_at = committed_at) AS added_records,
+    (SELECT count(*) FROM added WHERE added_at <= committed_at)
+        + (SELECT count(*) FROM silver_readings) AS total_records,
+    (SELECT count(DISTINCT {date_of("measured_at")}) FROM added WHERE added_at = committed_at) AS changed_dates,
+    (SELECT count(*) FROM refused WHERE read_at <= committed_at) AS error_lines
+FROM loads
+"""
+
+# Without the counts of files, which depend on the number of tasks.
+SILVER_COMPACTION_CONTENTS = """
+SELECT measured_date, count(*) AS row_count, count(DISTINCT device_id) AS device_count,
+    count(DISTINCT _ingested_at) AS load_count, sum(threephase_active_power) AS power_sum_w,
+    measured_date < '2024-01-30' AS is_past
+FROM silver_readings GROUP BY ALL
+"""

@@ -70,6 +70,30 @@ def result_export(
     return lake.export(sql, name, file_format)
 
 
+def device_drilldown_sql(spark: SparkSession, data_dir: str, day: date = TODAY - DAY) -> DataFrame:
+    """Find a day's top consumer, and look up its history in Silver and Gold by SQL that reads only its bucket."""
+    lake = ScratchLake(spark)
+    silver = restore_silver(lake, data_dir)
+    lake.views.publish(silver.name)
+    top = lake.views.query(
+        f"SELECT device_id FROM {HOURLY_VIEW} WHERE measured_date = DATE'{day}'"
+        " GROUP BY device_id ORDER BY sum(kwh) DESC, device_id"
+    ).first()
+    is_top = f"device_id = {top.device_id if top else 'NULL'}"
+    return lake.views.query(f"""
+        WITH readings AS (
+            SELECT device_id, measured_date, count(*) AS reading_count, max(measured_at) AS last_seen
+            FROM {silver.name} WHERE {is_top} GROUP BY ALL
+        ), hours AS (
+            SELECT measured_date, sum(kwh) AS hourly_kwh FROM {HOURLY_VIEW} WHERE {is_top} GROUP BY ALL
+        ), days AS (
+            SELECT measured_date, total_kwh, min_voltage, max_voltage FROM {DAILY_VIEW} WHERE {is_top}
+        )
+        SELECT device_id, measured_date, reading_count, last_seen, hourly_kwh, total_kwh, min_voltage, max_voltage
+        FROM readings LEFT JOIN hours USING (measured_date) LEFT JOIN days USING (measured_date)
+    """)
+
+
 def silver_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings Silver holds."""
     return reports.row_count(_silver(spark, data_dir))
@@ -160,3 +184,8 @@ def fleet_coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_local_day_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per company and local calendar day."""
     return energy.company_local_day_energy(_silver(spark, data_dir), read_table(spark, data_dir, "device_registry"))
+
+
+def monthly_demand_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's highest 15-minute demand, load factor and power factor per month."""
+    return energy.monthly_demand(_silver(spark, data_dir))

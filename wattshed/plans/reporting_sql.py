@@ -111,3 +111,38 @@ SELECT company_id, {date_of("measured_at + to_hours(if(d.timezone BETWEEN -12 AN
 FROM silver_readings LEFT JOIN device_registry d ON id = device_id
 WHERE voltage_a + threephase_active_power IS NOT NULL GROUP BY ALL
 """
+
+DEVICE_DRILLDOWN_SQL = f"""
+WITH hours AS (
+    SELECT device_id, measured_date, sum(kwh) AS hourly_kwh FROM {hourly()} GROUP BY ALL
+), top AS (
+    SELECT device_id FROM hours WHERE measured_date = '2024-01-29' ORDER BY hourly_kwh DESC, device_id LIMIT 1
+), readings AS (
+    SELECT device_id, measured_date, count(*) AS reading_count, max(measured_at) AS last_seen
+    FROM silver_readings SEMI JOIN top USING (device_id) GROUP BY ALL
+)
+SELECT readings.*, hourly_kwh, total_kwh, min_voltage, max_voltage
+FROM readings LEFT JOIN hours USING (device_id, measured_date) LEFT JOIN {daily()} USING (device_id, measured_date)
+"""
+
+MONTHLY_DEMAND_STATEMENT = """
+WITH readings AS (
+    SELECT device_id, CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS measured_month,
+        timezone('UTC', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', measured_at))) AS quarter,
+        threephase_active_power AS watts, threephase_apparent_power AS apparent
+    FROM silver_readings WHERE isfinite(threephase_active_power)
+), quarters AS (
+    SELECT device_id, measured_month, quarter, avg(watts) AS demand,
+        max(avg(watts)) OVER (PARTITION BY device_id, measured_month) AS peak
+    FROM readings GROUP BY 1, 2, 3
+), months AS (
+    SELECT device_id, measured_month, count(*) AS quarter_count, max(demand) AS max_demand_w,
+        min(quarter) FILTER (peak - demand <= 1e-6) AS max_demand_at, avg(demand) AS mean_demand_w,
+        CASE WHEN max_demand_w > 1e-6 THEN mean_demand_w / max_demand_w END AS load_factor
+    FROM quarters GROUP BY 1, 2
+), factors AS (
+    SELECT device_id, measured_month, sum(abs(watts)) / sum(apparent) AS power_factor
+    FROM readings WHERE isfinite(apparent) AND apparent > 0 GROUP BY ALL
+)
+SELECT * FROM months LEFT JOIN factors USING (device_id, measured_month)
+"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.lake import Lake, ScratchLake
+from wattshed.schemas import READING_KEY
+from wattshed.session import shuffle_partitions
 from wattshed.sources.bronze import Bronze
 from wattshed.sources.event_table import EventTable
 from wattshed.sources.tables import read_table
@@ -26,6 +30,18 @@ def restore_silver(lake: Lake, data_dir: str) -> EventTable:
     return silver
 
 
+def restore_silver_by_load(lake: Lake, data_dir: str) -> EventTable:
+    """Like ``restore_silver``, but as the loads left it: each has tasks, and so files, of its own."""
+    readings, clock = read_table(lake.spark, data_dir, "silver_readings"), F.unix_micros("_ingested_at")
+    loads = [moment for (moment,) in readings.select(clock).distinct().collect()] or [0]
+    tasks_each = math.ceil(shuffle_partitions(lake.spark) / len(loads))
+    number = F.array_position(F.expr(f"array({', '.join(f'{moment}L' for moment in loads)})"), clock) - 1
+    task = number * tasks_each + F.pmod(F.xxhash64(*READING_KEY), F.lit(tasks_each))
+    silver = lake.silver()
+    silver.append(readings.repartitionById(len(loads) * tasks_each, task.cast("int")), rebalance=False)
+    return silver
+
+
 def restored_lake(spark: SparkSession, data_dir: str, receipts: bool = False) -> tuple[ScratchLake, EventTable]:
     """A new lake with both layers restored, side by side, and its Silver table."""
     lake = ScratchLake(spark)

@@ -41,7 +41,7 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = restore_silver(lake, data_dir)
     for wave in delivery_waves(read_table(spark, data_dir, "bronze_lines"), WAVES):
         lake.bronze.land_lines(wave)
-        ingest.load_silver(lake.bronze, silver, lake.path("checkpoint")).awaitTermination()
+        lake.catch_up(file_rejects=False)
     restored = read_table(spark, data_dir, "silver_readings").select(*READING_KEY, F.lit(True).alias("was_stored"))
     return (
         silver.read()
@@ -74,7 +74,8 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each device reported without a break."""
-    monitor = monitors.ReportingSessions(spark, Workspace(spark).path("reporting-slots"))
+    lake = ScratchLake(spark)
+    monitor = monitors.ReportingSessions(spark, lake.path("gold/sessions"), lake.table("key_log", monitors.KEY_LOG))
     replay(_feed(spark, data_dir), monitor.start)
     return monitor.read()
 

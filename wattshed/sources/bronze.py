@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ from wattshed.files import StoragePath, existing
 from wattshed.functions import json_lines
 from wattshed.functions.time import DAY, HOUR, as_utc, instant, period_start, utc_date, utc_hour
 from wattshed.operators.cleaning import parse_lines, rejected_lines
+from wattshed.operators.dedupe import any_per_key
+from wattshed.operators.joins import fits_broadcast
 from wattshed.schemas import RAW_READING
+from wattshed.workspace import cached
 
 BRONZE_RETENTION = 7 * DAY
 
@@ -114,6 +117,19 @@ def _dated(folders: list[StoragePath], pattern: str) -> Iterator[tuple[datetime,
             yield as_utc(datetime.strptime("/".join(folder.uri.split("/")[-levels:]), pattern)), folder
 
 
+def _ended_by(folders: list[StoragePath], pattern: str, length: timedelta, moment: datetime) -> list[StoragePath]:
+    return [folder for start, folder in _dated(folders, pattern) if start <= as_utc(moment) - length]
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Add where each line is from. Files that don't lie directly in an hour's folder are not opened."""
+    file = F.substring_index("_metadata.file_path", "/", -5)
+    folder = F.substring_index(file, "/", 4)
+    hour = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit(_HOUR_FOLDER_PATTERN))
+    placed = text.select("payload", folder.alias("folder"), hour.alias("delivery_hour"), file.alias("file"))
+    return placed.where(F.col("delivery_hour").isNotNull())
+
+
 def _digest(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256)).substr(1, 16).alias("digest")
 
@@ -168,65 +184,88 @@ class Bronze:
         listed = [folder for day in days for folder in self.lines_path.glob(f"{day}/hour=*")]
         return {hour: folder for hour, folder in _dated(listed, _HOUR_FOLDER) if hours is None or hour in hours}
 
-    def folders_ended_by(self, moment: datetime) -> list[StoragePath]:
-        """The folders of lines, receipts and errors whose hour or day was over at ``moment``."""
-        areas = [
-            (self.folders().items(), HOUR),
-            (_dated(self.receipts_path.glob("delivered_date=*"), _RECEIPT_FOLDER), DAY),
-            (_dated(self.errors_path.glob("*/year=*/month=*/day=*"), _DAY_FOLDER), DAY),
-        ]
-        return [folder for folders, length in areas for start, folder in folders if start <= as_utc(moment) - length]
+    def line_folders_ended_by(self, moment: datetime) -> list[StoragePath]:
+        """The folders of lines whose hour was over at ``moment``."""
+        return _ended_by(list(self.folders().values()), _HOUR_FOLDER, HOUR, moment)
+
+    def receipt_folders_ended_by(self, moment: datetime) -> list[StoragePath]:
+        """The folders of receipts whose day was over at ``moment``."""
+        return _ended_by(self.receipts_path.glob("delivered_date=*"), _RECEIPT_FOLDER, DAY, moment)
+
+    def error_folders_ended_by(self, moment: datetime) -> list[StoragePath]:
+        """The folders of refused lines whose day was over at ``moment``."""
+        return _ended_by(self.errors_path.glob("*/year=*/month=*/day=*"), _DAY_FOLDER, DAY, moment)
 
     def lines(self, hours: HourRange | None = None) -> DataFrame:
-        """``payload``, ``folder`` and ``delivery_hour`` of every line. Unreadable files add no rows."""
-        reader = self.spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+        """``payload``, ``folder``, ``delivery_hour`` and ``file`` of every line. Unreadable files add no rows."""
         # Reading a stream's output from the top goes through its log, which omits the files of failed tasks.
-        from_top = self._is_stream_sink()
-        paths = [self.lines_path] if from_top else self.folders(hours).values()
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
-        delivery_hour = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit(_HOUR_FOLDER_PATTERN))
-        text = reader.text([str(path) for path in paths])
-        if from_top and hours is not None:
-            text = text.where(hours.covers(delivery_hour))
-        return text.select("payload", folder.alias("folder"), delivery_hour.alias("delivery_hour"))
-
-    def sequenced_lines(self, hours: HourRange | None = None) -> DataFrame:
-        """Each distinct ``payload`` with its ``copies`` and the ``sequence`` of its first delivery.
-
-        Lines that were landed without a receipt rank after all others.
+        if not self._is_stream_sink():
+            return self.lines_in(list(self.folders(hours).values()))
+        lines = self.lines_in([self.lines_path])
+        return lines if hours is None else lines.where(hours.covers(F.col("delivery_hour")))
+
+    def lines_in(self, folders: list[StoragePath]) -> DataFrame:
+        """``lines`` for the given folders."""
+        return _with_origin(self.spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text([*map(str, folders)]))
+
+    def sequenced_records(self, hours: HourRange | None = None, schema: StructType = RAW_READING) -> DataFrame:
+        """``records`` with the ``sequence`` of their line's first delivery, each standing for ``copies`` lines.
+
+        Lines are parsed where they are read, and only a digest of the text goes on. Those that were landed
+        without a receipt rank after all others.
         """
-        distinct = self.lines(hours).groupBy(_digest("payload"))
-        distinct = distinct.agg(F.first("payload").alias("payload"), F.count("*").alias("copies"))
         receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(*existing(self.receipts_path))
         if hours is not None:
             in_days = F.col("delivered_date").between(as_utc(hours.start).date(), as_utc(hours.end).date())
             receipts = receipts.where(in_days & hours.covers(F.col("delivery_hour")))
         first = receipts.groupBy("digest").agg(F.min("sequence").alias("sequence"))
-        sequence = F.coalesce("sequence", F.lit(_AFTER_ALL_RECEIPTS)).alias("sequence")
-        return distinct.join(first, "digest", "left").select("payload", "copies", sequence)
+        records = parse_lines(self.lines(hours).select("payload", _digest("payload")), schema).drop("payload")
+        if fits_broadcast(receipts.select("digest", "sequence")):
+            joined = records.withColumn("copies", F.lit(1)).join(F.broadcast(first), "digest", "left")
+        else:
+            joined = any_per_key(records, ["digest"], copies=F.count("*")).join(first.hint("merge"), "digest", "left")
+        return joined.withColumn("sequence", F.coalesce("sequence", F.lit(_AFTER_ALL_RECEIPTS))).drop("digest")
 
     def records(self, hours: HourRange | None = None, schema: StructType = RAW_READING) -> DataFrame:
         """One row of ``schema`` per line that is not blank. Nothing is inferred or checked."""
         return parse_lines(self.lines(hours).select("payload"), schema).drop("payload")
 
     def stream_lines(self, max_batch_bytes: int) -> DataFrame:
-        """The ``payload`` of every line as a stream, in batches of bounded compressed size."""
+        """``lines`` as a stream, in batches of bounded compressed size."""
         self.lines_path.make_folder()
         reader = self.spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).text(str(self.lines_path))
+        return _with_origin(reader.option("maxBytesPerTrigger", max_batch_bytes).text(str(self.lines_path)))
 
     def quarantine(self, lines: DataFrame) -> None:
         """File those of ``lines`` (``line_id``, ``delivered_at``, ``payload``) that the gate refuses."""
+        self._file(rejected_lines(lines))
+
+    def file_rejects(self, lines: DataFrame) -> None:
+        """File those of the landed ``lines``, whole files of them, that the gate refuses and no run has filed.
+
+        A line's id is a hash of its file, its text and which of that file's equal lines it is.
+        """
+        refused = rejected_lines(lines.select("file", "payload", F.col("delivery_hour").alias("delivered_at")))
+        with cached(refused.groupBy(*refused.columns).count()) as texts:
+            (days,) = texts.agg(F.collect_set(utc_date("delivered_at"))).first()
+            filed = self.quarantined([it for day in days for it in self.errors_path.glob(f"*/{day:{_DAY_FOLDER}}")])
+            each = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+            named = each.withColumn("line_id", F.xxhash64("file", "payload", "copy"))
+            self._file(named.join(filed, ["line_id", "payload"], "left_anti"))
+
+    def _file(self, rejects: DataFrame) -> None:
         (
-            with_folder_levels(rejected_lines(lines), DAY_LEVELS)
+            with_folder_levels(rejects, DAY_LEVELS)
             .select("line_id", "payload", "error_type", *DAY_LEVELS)
             .write.partitionBy("error_type", *DAY_LEVELS)
             .options(**file_options())
             .json(str(self.errors_path), mode="append")
         )
 
-    def quarantined(self) -> DataFrame:
-        """The filed lines, once each even if they were filed again by a repeated run."""
-        errors = self.spark.read.schema(_ERROR_SCHEMA).json(existing(self.errors_path))
+    def quarantined(self, folders: list[StoragePath] | None = None) -> DataFrame:
+        """The filed lines of these folders or of all, once each even if a repeated run filed them again."""
+        paths = existing(self.errors_path) if folders is None else [*map(str, folders)]
+        reader = self.spark.read.schema(_ERROR_SCHEMA)
+        errors = (reader.option("basePath", str(self.errors_path)) if paths else reader).json(paths)
         delivered_date = F.make_date(*DAY_LEVELS).alias("delivered_date")
         return errors.select("line_id", "error_type", delivered_date, "payload").distinct()

@@ -25,8 +25,9 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:
-    """Remove an external table from the catalog, if it is there. Its files stay."""
+    """Remove a view or an external table from the catalog, if it is there. Its files stay."""
     if spark.catalog.tableExists(identifier(name)):
-        if spark.catalog.getTable(identifier(name)).tableType != "EXTERNAL":
+        kind = spark.catalog.getTable(identifier(name)).tableType
+        if kind not in ("VIEW", "EXTERNAL"):
             raise ValueError(f"{name} is not an external table, so dropping it would delete its data")
-        spark.sql(f"DROP TABLE {identifier(name)}")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {identifier(name)}")

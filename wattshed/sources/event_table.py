@@ -4,7 +4,10 @@ Rows are filed by event date and by a hash bucket of the device. The bucket is a
 Spark ``CLUSTERED BY`` bucket, because Spark reads each of those in a single task: the whole table
 would be aggregated by eight tasks, one of them holding all of the busiest meter.
 
-Plain Parquet has no transactions, so a table takes one writer at a time. A write that dies leaves
+SQL users get a view with just the declared columns. It states how the bucket follows from the device,
+from which Spark works out that ``device_id = 7`` needs only one bucket.
+
+Plain Parquet has no transactions, so a lease admits one writer at a time. A write that dies leaves
 whole, valid rows behind, and repeating it adds exactly the rest.
 """
 
@@ -12,20 +15,26 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import batched
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructType, TimestampType
 
-from wattshed.files import StoragePath, existing
-from wattshed.functions.time import on_dates
-from wattshed.operators.joins import fits_broadcast, lookup, possible_matches, rows_per_date
+from wattshed.files import StoragePath
+from wattshed.functions.time import on_dates, utc_date, utc_now
+from wattshed.operators.joins import fits_broadcast, lookup, possible_matches
 from wattshed.schemas import READING_KEY, SILVER_READING, retyped
 from wattshed.sources.catalog import create_namespace, identifier, string_literal, unregister_table
+from wattshed.sources.file_swap import FileSwap
+from wattshed.sources.footprint import Footprint, footprint_measures
+from wattshed.sources.lease import WriterLease
 from wattshed.workspace import cached
 
 BUCKET = "device_bucket"
@@ -37,6 +46,15 @@ _STAGING_ID = "mapreduce.job.application.attempt.id"
 # Type changes that the Parquet reader applies to old files as it reads them.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
+_PARTITIONS_PER_STATEMENT = 500
+
+
+class Written(NamedTuple):
+    """How many rows a write added, and on which dates."""
+
+    rows: int
+    dates: tuple[date, ...]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,13 +74,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """What a table holds. ``date_column`` must follow from ``keys``, which include ``device_id``."""
+    """What a table holds. ``keys`` include ``device_id`` and one instant, whose UTC date is ``date_column``."""
 
     schema: StructType
     keys: tuple[str, ...]
     date_column: str
     layout: Layout = Layout()
 
+    @property
+    def time_column(self) -> str:
+        """The name of the instant among the keys."""
+        return next(key for key in self.keys if self.schema[key].dataType == TimestampType())
+
+    @property
+    def file_order(self) -> list[str]:
+        """Files are sorted by time first, so that a read of a few hours skips most of their pages."""
+        return sorted(self.keys, key=lambda key: key != self.time_column)
+
     @property
     def period_column(self) -> str:
         """The name of the top folder level, such as ``measured_date`` or ``measured_month``."""
@@ -98,25 +126,47 @@ class TableDefinition:
 SILVER = TableDefinition(SILVER_READING, READING_KEY, "measured_date")
 
 
+def files_table(name: str) -> str:
+    """The catalog name of the external table behind the view ``name``. It also shows the folder levels."""
+    return f"{name}_files"
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Remove a table from the catalog, if it is there. Its files stay."""
+    unregister_table(spark, name)
+    unregister_table(spark, files_table(name))
+
+
 class EventTable:
-    """The external table ``name`` at ``location``.
+    """The table ``name`` at ``location``.
 
     Constructing it creates the table from ``definition`` if the location holds none. Otherwise the
-    definition stored there applies, and the catalog is brought up to date with the files, so a new
-    application, or one restarted after a crash, finds everything that was written.
+    definition stored there applies, and a catalog that lacks the table is given all its folders.
+    Each instance is a writer of its own, whose lease goes by ``clock``.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, definition: TableDefinition = SILVER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        definition: TableDefinition = SILVER,
+        clock: Callable[[], datetime] = utc_now,
+    ):
         self.spark = spark
         self.name = name
         self.location = StoragePath(spark, location).qualified()
-        self._identifier = identifier(name)
-        self._check_registered_location()
+        self.lease = WriterLease(self.location / "_writers", clock)
+        self._identifier = identifier(files_table(name))
+        self._tally = self.location / "_row-count"
+        is_registered = self._is_registered()
         if stored := self._definition_files():
             self.definition = TableDefinition.from_json(stored[-1].read_text())
         else:
             self._store_definition(definition)
-        self._register(find_partitions=bool(stored))
+            self._note_row_count(0)
+        if not is_registered:
+            self._register(find_partitions=bool(stored))
 
     def _definition_files(self) -> list[StoragePath]:
         return self.location.glob("_definition-*.json")
@@ -126,12 +176,17 @@ class EventTable:
         (self.location / f"_definition-{version:06d}.json").write_text(definition.to_json())
         self.definition = definition
 
-    def _check_registered_location(self) -> None:
+    def _is_registered(self) -> bool:
+        """Whether the catalog has the view, which is made last. A name that is taken by something else is refused."""
+        has_view = self.spark.catalog.tableExists(identifier(self.name))
         if self.spark.catalog.tableExists(self._identifier):
             details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").first()[0])
             registered = details.get("location")
-            if not registered or StoragePath(self.spark, unquote(registered)).qualified() != self.location:
-                raise ValueError(f"{self.name} already exists and is not stored at {self.location}")
+            if registered and StoragePath(self.spark, unquote(registered)).qualified() == self.location:
+                return has_view
+        elif not has_view:
+            return False
+        raise ValueError(f"{self.name} already exists and is not stored at {self.location}")
 
     def _register(self, find_partitions: bool) -> None:
         if namespace := self.name.rpartition(".")[0]:
@@ -143,84 +198,152 @@ class EventTable:
         )
         if find_partitions:
             self.spark.catalog.recoverPartitions(self._identifier)
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {identifier(self.name)} AS"
+            f" SELECT {', '.join(map(identifier, self.definition.schema.names))} FROM {self._identifier}"
+            f" WHERE {BUCKET} = pmod(hash(bigint(device_id)), {self.definition.layout.buckets})"
+        )
+
+    def refresh(self) -> None:
+        """Make this session's SQL see the files as they are now."""
+        self.spark.catalog.refreshTable(self._identifier)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(identifier, self.definition.schema.names))
 
-    def _scan(self, dates: Collection[date] | None) -> DataFrame:
-        """Read the files themselves, so that nothing is missed however stale the catalog is."""
+    def scan(self, dates: Collection[date] | None = None) -> DataFrame:
+        """``read`` with the folder levels as columns. It goes by the files, however stale the catalog is."""
         definition = self.definition
         reader = self.spark.read.schema(definition.stored_schema).option("basePath", str(self.location))
         if dates is None:
             return reader.parquet(str(self.location))
-        folders = {self.location / f"{definition.period_column}={definition.layout.start_of(day)}" for day in dates}
-        rows = reader.parquet(*existing(*folders))
+        periods = ",".join({str(definition.layout.start_of(day)) for day in dates})
+        rows = reader.parquet(*map(str, self.location.glob(f"{definition.period_column}={{{periods}}}")))
         return rows if definition.layout.period == "day" else rows.where(on_dates(definition.date_column, dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows as of now: all, or those of ``dates``, in which case only their folders are listed and read."""
-        return self._declared_columns(self._scan(dates))
+        return self._declared_columns(self.scan(dates))
 
     def read_devices(self, devices: DataFrame | Collection[int], first: date, last: date) -> DataFrame:
-        """The rows of some devices from ``first`` to ``last``, inclusive.
+        """The rows of some devices from ``first`` to ``last``, inclusive. Only their buckets are read.
 
-        ``devices`` is a list of ids, which also narrows the read to their buckets, or a DataFrame of
-        any size with a ``device_id`` column.
+        ``devices`` is a list of ids, or a DataFrame of any size with a ``device_id`` column.
         """
-        rows = self._scan([first + timedelta(days) for days in range((last - first).days + 1)])
+        rows = self.scan([first + timedelta(days) for days in range((last - first).days + 1)])
         if isinstance(devices, DataFrame):
             wanted = devices.select("device_id")
+            (buckets,) = wanted.agg(F.collect_set(self.definition.bucket_of(F.col("device_id")))).first()
             rows = lookup(rows, wanted.distinct(), ["device_id"], fits=fits_broadcast(wanted))
         else:
             buckets = [self.definition.bucket_of(F.lit(device)) for device in devices]
-            rows = rows.where(F.col(BUCKET).isin(buckets) & F.col("device_id").isin(list(devices)))
+            rows = rows.where(F.col("device_id").isin(list(devices)))
+        return self._declared_columns(rows.where(F.col(BUCKET).isin(buckets)))
+
+    def footprint_measures(self) -> list[Column]:
+        """The aggregates per date that a ``Footprint`` in this table is made from."""
+        return footprint_measures(self.definition.time_column, self.definition.bucket_of(F.col("device_id")))
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Where in this table rows with its keys would go."""
+        by_date = rows.groupBy(utc_date(self.definition.time_column).alias("day"))
+        return Footprint(by_date.agg(F.count("*").alias("rows"), *self.footprint_measures()).collect())
+
+    def _folders(self, footprint: Footprint) -> set[tuple[str, str]]:
+        return {(str(self.definition.layout.start_of(day)), str(bucket)) for day, bucket in footprint.buckets}
+
+    def read_near(self, footprint: Footprint) -> DataFrame:
+        """Rows that include all with the device and the hour of a row of the batch. Other folders aren't opened."""
+        folders = ", ".join(f"'{start}/{bucket}'" for start, bucket in sorted(self._folders(footprint))) or "NULL"
+        in_folders = F.expr(f"concat({self.definition.period_column}, '/', {BUCKET}) IN ({folders})")
+        rows = self.scan(footprint.rows_per_date).where(in_folders & footprint.covers(self.definition.time_column))
         return self._declared_columns(rows)
 
-    def append(self, rows: DataFrame) -> int:
-        """Store rows whose keys are known to be new, and return how many there were.
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer for the length of a block, or raise ``TableBusyError`` at once."""
+        with self.lease:
+            if FileSwap.finish_interrupted(self.location):
+                self.refresh()
+            yield
+
+    def _noted_row_count(self) -> int | None:
+        noted = self._tally.read_text() if self._tally.exists() else ""
+        return int(noted) if noted.endswith("\n") else None
+
+    def _note_row_count(self, count: int | None) -> None:
+        self._tally.rewrite(b"" if count is None else f"{count}\n".encode())
+
+    def row_count(self) -> int:
+        """The table's size. Writes keep a tally of it, so the files are counted only after one has failed."""
+        if (count := self._noted_row_count()) is None:
+            with self.writing():
+                self._note_row_count(count := self.read().count())
+        return count
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> Written:
+        """Store rows whose keys are known to be new.
 
         Rebalancing gives each folder few, full-sized files, and splits a crowded folder across tasks.
-        The count is taken in the writing stage, where Spark counts a retried task only once.
+        Without it, each partition of ``rows`` gets files of its own.
         """
+        with self.writing():
+            written, folders = self._write(rows, rebalance)
+            self._add_partitions(folders)
+        return written
+
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> tuple[Written, set[tuple[str, str]]]:
+        """The rows are counted in the writing stage, where Spark counts a retried task only once."""
         definition = self.definition
         folders = {
             definition.period_column: definition.period_of(F.col(definition.date_column)),
             BUCKET: definition.bucket_of(F.col("device_id")),
         }
-        folder_names = F.array(*(F.col(level).cast("string") for level in folders))
-        written = Observation()
+        filed = self._declared_columns(rows).to(definition.schema).withColumns(folders)
+        place = F.array(*(F.col(name).cast("string") for name in [*folders, definition.date_column]))
+        seen = Observation()
+        self.lease.confirm()
+        size_before = self._noted_row_count()
+        self._note_row_count(None)
         (
-            self._declared_columns(rows)
-            .to(definition.schema)
-            .withColumns(folders)
-            .hint("rebalance", *folders)
-            .observe(written, F.count("*").alias("rows"), F.collect_set(folder_names).alias("folders"))
-            .sortWithinPartitions(*folders, *definition.keys)
+            (filed.hint("rebalance", *folders) if rebalance else filed)
+            .observe(seen, F.count("*").alias("rows"), F.collect_set(place).alias("places"))
+            .sortWithinPartitions(*folders, *definition.file_order)
             .write.option(_STAGING_ID, secrets.randbits(31))
             .parquet(str(self.location), mode="append", partitionBy=list(folders), compression="zstd")
         )
-        self._add_partitions(written.get["folders"])
-        return written.get["rows"]
+        count, places = seen.get["rows"], seen.get["places"]
+        if size_before is not None:
+            self._note_row_count(size_before + count)
+        dates = tuple(sorted({date.fromisoformat(day) for *_, day in places}))
+        return Written(count, dates), {(start, bucket) for start, bucket, _ in places}
 
-    def _add_partitions(self, folders: Collection[list[str]]) -> None:
+    def _add_partitions(self, folders: Collection[tuple[str, str]]) -> None:
         period = self.definition.period_column
-        if specs := " ".join(f"PARTITION ({period} = '{start}', {BUCKET} = {bucket})" for start, bucket in folders):
+        for some in batched(sorted(folders), _PARTITIONS_PER_STATEMENT):
+            specs = " ".join(f"PARTITION ({period} = '{start}', {BUCKET} = {bucket})" for start, bucket in some)
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {specs}")
 
-    def insert_new(self, rows: DataFrame, dates: Mapping[date, int] | None = None) -> int:
-        """Store those of ``rows``, which hold each key once, whose key is not stored yet, and count them.
+    def insert_new(self, rows: DataFrame, footprint: Footprint | None = None) -> Written:
+        """Store those of ``rows``, which hold each key once, whose key is not stored yet.
 
-        Stored rows never change, and only the key columns of the batch's event dates are read. Pass
-        ``dates``, at least the number of rows on each date, if that is already known.
+        Stored rows never change. Only their keys are read, and only in the batch's folders and hours.
+        Pass the ``footprint`` of these rows, or of more, if it is already known.
         """
         keys, date_column = list(self.definition.keys), self.definition.date_column
-        if dates is None:
+        if footprint is None:
             with cached(rows):
-                return self.insert_new(rows, rows_per_date(rows, date_column))
-        if not dates:
-            return 0
-        stored = possible_matches(self._scan(dates).select(*keys, date_column), rows, keys, date_column, dates)
-        return self.append(rows.join(stored.select(*keys), keys, "left_anti"))
+                return self.insert_new(rows, self.footprint(rows))
+        if not footprint.rows_per_date:
+            return Written(0, ())
+        with self.writing():
+            # The folders are registered first, so that a write that dies hides nothing from the catalog.
+            self._add_partitions(self._folders(footprint))
+            near = self.read_near(footprint).select(*keys, date_column)
+            stored = possible_matches(near, rows, keys, date_column, footprint.rows_per_date)
+            written, _ = self._write(rows.join(stored.select(*keys), keys, "left_anti"))
+            self.refresh()
+        return written
 
     def evolve(self, schema: StructType) -> None:
         """Add columns or widen types. No file is rewritten: old rows read as null or are widened on read."""
@@ -230,6 +353,6 @@ class EventTable:
             if new != old and (old, new) not in _WIDENINGS:
                 raise ValueError(f"can't change {field.name} from {old} to {new or 'absent'}")
         # Unregistering first means that a crash never leaves the catalog behind the stored definition.
-        unregister_table(self.spark, self.name)
+        unregister(self.spark, self.name)
         self._store_definition(replace(self.definition, schema=schema))
         self._register(find_partitions=True)

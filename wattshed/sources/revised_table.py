@@ -1,4 +1,4 @@
-"""Tables whose rows get replaced: stored summaries, the registry and exported results.
+"""Tables whose rows get replaced: stored summaries and the registry.
 
 Overwriting files in place would show readers half a table and lose the old rows in a crash. So every
 write goes to a new numbered folder, which counts only once its marker file exists. ``replace`` writes
@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from wattshed.files import StoragePath
 from wattshed.operators.dedupe import last_per_key
-from wattshed.sources.formats import LOSSLESS_OPTIONS
 
 # Reads merge the upserts since the last full write. More than this many are folded into a new one.
 MAX_PENDING_UPSERTS = 16
@@ -30,21 +29,11 @@ _FULL, _CHANGES = "full", "changes"
 class RevisedTable:
     """The table at ``path``, for one writer at a time. ``keys``, never null, are needed only for upserts."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        if file_format not in LOSSLESS_OPTIONS:
-            raise ValueError(f"file format must be one of {', '.join(LOSSLESS_OPTIONS)}, got {file_format!r}")
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self.file_format = file_format
 
     def _finished(self) -> list[StoragePath]:
         return [marker.parent for marker in self.path.glob(f"revision-*/{_MARKER}")]
@@ -60,15 +49,12 @@ class RevisedTable:
         folder = self.path / f"revision-{max(taken, default=0) + 1:09d}-{kind}"
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**LOSSLESS_OPTIONS[self.file_format])
-        writer.partitionBy(self.partition_by).save(str(folder))
-        (folder / _MARKER).write_text(json.dumps({"format": self.file_format, "schema": rows.schema.jsonValue()}))
+        rows.write.parquet(str(folder), partitionBy=self.partition_by, compression="zstd")
+        (folder / _MARKER).write_text(json.dumps({"schema": rows.schema.jsonValue()}))
 
     def _read_revision(self, folder: StoragePath) -> DataFrame:
-        marker = json.loads((folder / _MARKER).read_text())
-        schema = StructType.fromJson(marker["schema"])
-        reader = self.spark.read.format(marker["format"]).options(**LOSSLESS_OPTIONS[marker["format"]])
-        return reader.schema(schema).load(str(folder)).to(schema.toNullable())
+        schema = StructType.fromJson(json.loads((folder / _MARKER).read_text())["schema"])
+        return self.spark.read.schema(schema).parquet(str(folder)).to(schema.toNullable())
 
     def exists(self) -> bool:
         """Whether any write has finished."""

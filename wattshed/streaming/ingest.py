@@ -3,22 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.time import SECOND
-from wattshed.jobs.load import merge_lines
-from wattshed.sources.bronze import (
-    BRONZE_RETENTION,
-    HOUR_LEVELS,
-    Bronze,
-    file_options,
-    record_payload,
-    with_folder_levels,
-)
-from wattshed.sources.event_table import EventTable
+from wattshed.sources.bronze import HOUR_LEVELS, Bronze, file_options, record_payload, with_folder_levels
 from wattshed.streaming.runner import BATCH_MB_PER_CORE, batch_bytes, resumable
 
 FLUSH_INTERVAL = 300 * SECOND
@@ -31,34 +22,27 @@ def land_feed(
     checkpoint: str,
     flush_every: timedelta | None = FLUSH_INTERVAL,
     flush_mb: float = FLUSH_MB,
-    retention: timedelta = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Append the feed to Bronze, closing a file at each flush or when it holds about ``flush_mb`` of text.
 
-    The sink's commit log makes every row land exactly once across failures and restarts. It forgets files
-    after ``retention``, so that it doesn't grow for as long as the stream runs.
+    The sink's commit log makes every row land exactly once across failures and restarts. Readers go by
+    that log, so it forgets no file, however old: whatever is still stored can be read.
     """
     lines = with_folder_levels(feed).select(record_payload(), *HOUR_LEVELS)
     writer = resumable(lines, checkpoint, flush_every).format("text").partitionBy(*HOUR_LEVELS)
-    writer = writer.options(retention=f"{retention // SECOND}s", **file_options(flush_mb))
-    return writer.start(str(bronze.lines_path))
+    return writer.options(**file_options(flush_mb)).start(str(bronze.lines_path))
 
 
-def load_silver(
+def follow_bronze(
     bronze: Bronze,
-    silver: EventTable,
+    load: Callable[[DataFrame], object],
     checkpoint: str,
     every: timedelta | None = None,
     mb_per_core: float = BATCH_MB_PER_CORE,
-    clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
 ) -> StreamingQuery:
-    """Load each Bronze file once as it appears, so that no look-back window can be missed.
+    """Hand the lines of each Bronze file to ``load`` once as it appears, so that no look-back can miss any.
 
-    Silver itself says which keys are known. The stream keeps no state, and a replayed batch adds nothing.
+    The stream keeps no state. A batch is handed over again after a crash, so ``load`` must be repeatable.
     """
-
-    def load_batch(lines: DataFrame, _batch_id: int) -> None:
-        merge_lines(lines, silver, clock())
-
     lines = bronze.stream_lines(batch_bytes(bronze.spark, mb_per_core))
-    return resumable(lines, checkpoint, every).foreachBatch(load_batch).start()
+    return resumable(lines, checkpoint, every).foreachBatch(lambda batch, _batch_id: load(batch)).start()

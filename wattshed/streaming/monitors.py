@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from wattshed.functions.time import DAY, HOUR, MINUTE, period_start, utc_date
+from wattshed.functions.time import DAY, HOUR, MINUTE, micros, period_start, utc_date
 from wattshed.operators import gold, statistics
 from wattshed.operators.cleaning import usable_records
 from wattshed.operators.dedupe import first_per_key, last_per_key
-from wattshed.operators.joins import BROADCAST_KEYS, lookup, rows_per_date
-from wattshed.operators.timeline import as_spans, find_runs
+from wattshed.operators.joins import BROADCAST_KEYS, lookup
+from wattshed.operators.timeline import find_runs
 from wattshed.operators.voltage import classify_voltage
 from wattshed.schemas import POWER, READING_KEY, SILVER_READING, fields_of, retyped
 from wattshed.sources.event_table import EventTable, Layout, TableDefinition
+from wattshed.sources.footprint import Footprint
 from wattshed.sources.revised_table import RevisedTable
 from wattshed.streaming.runner import resumable
 from wattshed.workspace import cached
@@ -37,11 +39,19 @@ POWER_LOG = TableDefinition(
     "measured_date",
     Layout(buckets=1),
 )
+KEY_LOG = TableDefinition(_DATED_KEY, READING_KEY, "measured_date", Layout(buckets=1))
 
 
-def _dated(feed: DataFrame, measure: str) -> DataFrame:
+def _dated(feed: DataFrame, *columns: str) -> DataFrame:
     day = utc_date("measured_at").alias("measured_date")
-    return usable_records(feed).select(*READING_KEY, day, "record_id", measure)
+    return usable_records(feed).select(*READING_KEY, day, *columns)
+
+
+def _touched(log: EventTable, batch: DataFrame, footprint: Footprint, period: timedelta) -> DataFrame:
+    """The logged rows that share a device and a ``slot``, of a ``period`` that divides the hour, with the batch."""
+    slot = period_start("measured_at", period).alias("slot")
+    slots, fits = batch.select("device_id", slot).distinct(), sum(footprint.rows_per_date.values()) <= BROADCAST_KEYS
+    return lookup(log.read_near(footprint).select("*", slot), slots, ["device_id", "slot"], fits=fits)
 
 
 class MeanPower:
@@ -84,39 +94,38 @@ class ReportingSessions:
     """The spells in which a device's readings are at most ``max_gap`` apart, stored at ``path``.
 
     Spark's session windows would put a whole device in one task and, with no watermark, rewrite every
-    session in every batch. So each batch tallies its new readings in fixed slots of ``max_gap``, within
-    which there can be no break, and neighbouring slots are joined into sessions on read.
+    session in every batch. So readings are tallied in fixed slots no longer than ``max_gap``, within
+    which there can be no break, and neighbouring slots are joined into sessions on read. The keys go to
+    ``log``, a table defined by ``KEY_LOG``, and the stream itself keeps no state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 10 * MINUTE):
-        self._tallies = RevisedTable(spark, path, ["device_id", "slot", "batch_id"])
+    def __init__(self, spark: SparkSession, path: str, log: EventTable, max_gap: timedelta = 10 * MINUTE):
+        self._tallies = RevisedTable(spark, path, ["device_id", "slot"])
+        self._log = log
         self._max_gap = max_gap
+        self._slot = timedelta(microseconds=math.gcd(micros(max_gap), micros(HOUR)))
 
     def start(self, feed: DataFrame, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
-        """Follow ``feed``, counting each device and instant once.
-
-        A reading is new while only one batch has seen it. Unlike ``dropDuplicates`` on a stream, an
-        aggregate reduces the copies of a reading before they are shuffled.
-        """
-        stamped = usable_records(feed).withColumn("batch_time", F.current_timestamp())
-        seen = stamped.groupBy(*READING_KEY).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        return resumable(seen.where("is_new"), checkpoint, every).outputMode("update").foreachBatch(self._tally).start()
-
-    def _tally(self, new_readings: DataFrame, batch_id: int) -> None:
-        """A replayed batch replaces its own tallies."""
-        slots = self._by_slot(as_spans(new_readings, "measured_at", count="reading_count"))
-        self._tallies.upsert(slots.withColumn("batch_id", F.lit(batch_id)))
-
-    def _by_slot(self, spans: DataFrame) -> DataFrame:
-        return spans.groupBy("device_id", period_start("started_at", self._max_gap).alias("slot")).agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("reading_count").alias("reading_count"),
-        )
+        """Follow ``feed``, counting each device and instant once."""
+        return resumable(_dated(feed), checkpoint, every).foreachBatch(self._absorb).start()
+
+    def _absorb(self, keys: DataFrame, _batch_id: int) -> None:
+        """The touched slots are tallied afresh from the log, so a replayed batch changes nothing."""
+        with cached(keys.distinct()) as batch:
+            footprint = self._log.footprint(batch)
+            self._log.insert_new(batch, footprint)
+            slots = _touched(self._log, batch, footprint, self._slot).groupBy("device_id", "slot")
+            self._tallies.upsert(
+                slots.agg(
+                    F.min("measured_at").alias("started_at"),
+                    F.max("measured_at").alias("ended_at"),
+                    F.count("*").alias("reading_count"),
+                )
+            )
 
     def read(self) -> DataFrame:
         """One row per session, open ones included, as of the last batch."""
-        slots = self._by_slot(self._tallies.read())
+        slots = self._tallies.read()
         sessions = find_runs(slots, ["device_id"], self._max_gap, {"reading_count": F.sum}, slice_length=DAY)
         return sessions.withColumnsRenamed({"started_at": "session_start", "ended_at": "session_end"})
 
@@ -126,7 +135,7 @@ class HourlyEnergy:
 
     The first record of a reading can arrive after a resend of it and take its place, which a running
     sum can't undo. So the records go to ``log``, a table defined by ``POWER_LOG``, and each batch
-    recomputes just the device-hours that it touched.
+    reads back and recomputes just the hours that it touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, log: EventTable):
@@ -135,20 +144,13 @@ class HourlyEnergy:
 
     def start(self, feed: DataFrame, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
         """Follow ``feed``."""
-        return resumable(_dated(feed, POWER), checkpoint, every).foreachBatch(self._absorb).start()
+        return resumable(_dated(feed, "record_id", POWER), checkpoint, every).foreachBatch(self._absorb).start()
 
     def _absorb(self, records: DataFrame, _batch_id: int) -> None:
         """A replayed batch logs its records twice, which changes no first record."""
-        hour = period_start("measured_at", HOUR).alias("hour")
         with cached(first_per_key(records, READING_KEY, "record_id")) as batch:
             self._log.append(batch)
-            dates = rows_per_date(batch, "measured_date")
-            touched = lookup(
-                self._log.read(dates).select("*", hour),
-                batch.select("device_id", hour).distinct(),
-                ["device_id", "hour"],
-                fits=sum(dates.values()) <= BROADCAST_KEYS,
-            )
+            touched = _touched(self._log, batch, self._log.footprint(batch), HOUR)
             # A first record without power can empty an hour, so hours with no samples are written too.
             self._table.upsert(replace(gold.HOURLY, required=()).of(first_per_key(touched, READING_KEY, "record_id")))
 
@@ -169,4 +171,4 @@ def raise_voltage_alerts(
         found = classify_voltage(readings, configs).where(F.col("kind").isNotNull())
         alerts.insert_new(first_per_key(found, ALERTS.keys, "record_id"))
 
-    return resumable(_dated(feed, "voltage_a"), checkpoint, every).foreachBatch(raise_new).start()
+    return resumable(_dated(feed, "record_id", "voltage_a"), checkpoint, every).foreachBatch(raise_new).start()

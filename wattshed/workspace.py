@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 class Workspace:
     """A new folder that belongs to this application and is removed when the application ends.
 
-    This is the only place where the library deletes anything.
+    This is the only place where the library deletes data.
     """
 
     def __init__(self, spark: SparkSession):
@@ -46,8 +46,7 @@ class Workspace:
 
     def remove(self, folder: StoragePath) -> None:
         """Delete a folder of this workspace. Any path outside it is refused."""
-        folder = folder.qualified()
-        if not folder.uri.startswith(f"{self.root}/"):
+        if not folder.is_inside(self.root):
             raise ValueError(f"{folder} is outside the workspace {self.root}")
         folder.file_system.delete(folder.hadoop_path, True)
 
