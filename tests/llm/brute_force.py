@@ -100,35 +100,39 @@ def bpe_round_trip(docs: Texts, _data_dir: str = "") -> list[tuple]:
     return [(doc_id, len(ids), sha256(ids), sha256(text.encode())) for doc_id, text, ids in encoded]
 
 
-def entropies(docs: Texts, target: Texts, background: Texts, vocabulary_size: int = 2**16) -> list[tuple]:
+def entropies(docs: Texts, target: Texts, background: Texts, common_one_in: int = 2**18) -> list[tuple]:
     def words(text: str | None) -> list[str]:
         return [word for word in (raw.strip(".,;:?\"'()") for raw in _words((text or "").lower())) if word]
 
     counts = Counter(word for _, text in target for word in words(text))
-    ranked = sorted((-count, word.encode()) for word, count in counts.items() if count >= 2)
-    vocabulary = {word.decode() for _, word in ranked[:vocabulary_size]}
+    least = counts.total() / common_one_in
+    common = {word for word, count in counts.items() if count >= 2 and count > least}
+    n_rare = len({word for _, text in target + background for word in words(text)} - common)
 
-    def pairs(text: str | None) -> list[tuple]:
-        return list(pairwise([0, *(word if word in vocabulary else 1 for word in words(text)), 0]))
+    def events(text: str | None) -> list[tuple]:
+        tokens = ["(edge)", *(word if word in common else "(rare)" for word in words(text)), "(edge)"]
+        return [*pairwise(tokens), *(("(which)", word) for word in words(text) if word not in common)]
 
     def model(corpus: Texts):
-        seen = Counter(pair for _, text in corpus for pair in pairs(text))
-        before, after, claimed, total = Counter(), Counter(), Counter(), seen.total()
-        own = {pair: count - 0.7 for pair, count in seen.items() if count >= 2}
-        for (first, second), count in seen.items():
-            before[first] += count
-            after[second] += count
-            claimed[first] += own.get((first, second), 0)
-
-        def probability(first, second) -> float:
-            unigram, contexts = (after[second] + 1) / (total + len(vocabulary) + 2), before[first] or 1
-            return own.get((first, second), 0) / contexts + (1 - claimed[first] / contexts) * unigram
-
-        return lambda tokens: -sum(math.log(probability(*pair)) for pair in tokens) / len(tokens)
+        seen = Counter(event for _, text in corpus for event in events(text))
+        own = Counter({event: count - 0.7 for event, count in seen.items() if count >= 2})
+        contexts, outcomes, claimed = Counter(), Counter(), Counter()
+        for (context, outcome), count in seen.items():
+            contexts[context] += count
+            outcomes[outcome] += count
+            claimed[context] += own[context, outcome]
+        n_smoothed = seen.total() - contexts["(which)"] + len(common) + 2
+
+        def probability(context: str, outcome: str) -> float:
+            fallback = 1 / (n_rare + 1) if context == "(which)" else (outcomes[outcome] + 1) / n_smoothed
+            total = contexts[context] or 1
+            return own[context, outcome] / total + (1 - claimed[context] / total) * fallback
+
+        return lambda text: -sum(math.log(probability(*event)) for event in events(text)) / (len(words(text)) + 1)
 
     wanted, general = model(target), model(background)
-    tokenised = ((doc_id, pairs(text)) for doc_id, text in docs)
-    return [(doc_id, len(it), wanted(it), general(it), wanted(it) - general(it)) for doc_id, it in tokenised]
+    scored = ((doc_id, len(words(text)) + 1, wanted(text), general(text)) for doc_id, text in docs)
+    return [(*row, row[2] - row[3]) for row in scored]
 
 
 def cross_entropy_scores(docs: Texts, data_dir: str) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""The two language models, however their pairs are divided."""
+"""The two language models, however their events are divided."""
 
 from __future__ import annotations
 
@@ -17,21 +17,26 @@ UNSEEN = [(n, (corpus.prose, corpus.menu_junk)[n % 2](n)) for n in range(140, 16
 @pytest.fixture(scope="module")
 def models(spark) -> lm_scoring.ModelPair:
     target, background = (spark.createDataFrame(corpus.documents(texts)) for texts in (TARGET, BACKGROUND))
-    return lm_scoring.fit_model_pair(target, background, vocabulary_size=100)
+    return lm_scoring.fit_model_pair(target, background, common_one_in=500)
 
 
 @pytest.mark.parametrize("name", lm_scoring.MODELS)
-def test_probabilities_after_each_word_sum_to_one(models, name):
-    ids = np.arange(lm_scoring.FIRST_WORD + len(models.vocabulary))
+def test_the_probabilities_in_each_context_sum_to_one(models, name):
+    ids = np.arange(lm_scoring.FIRST_WORD + len(models.common_words))
     log_probabilities = models.terms[name].backed_off(ids[:, None] << 32 | ids)
-    for pair, bonus in models.pairs.select("pair", name).collect():
-        log_probabilities[divmod(pair, 2**32)] += bonus
+    for event, bonus in models.events.where("event >= 0").select("event", name).collect():
+        log_probabilities[divmod(event, 2**32)] += bonus
     assert np.allclose(np.exp(log_probabilities).sum(axis=1), 1)
 
+    words = {word.strip(".").lower() for _, text in TARGET + BACKGROUND for word in text.split()}
+    bonuses = [bonus for (bonus,) in models.events.where("event < 0").select(name).collect()]
+    all_choices = np.pad(bonuses, (0, len(words) - len(models.common_words) + 1 - len(bonuses)))
+    assert np.exp(models.terms[name].backed_off(np.array(-1)) + all_choices).sum() == pytest.approx(1)
+
 
 def test_joined_pairs_give_the_same_scores_and_unseen_prose_beats_unseen_junk(spark, models):
     docs = spark.createDataFrame(corpus.documents(UNSEEN))
-    scores = lm_scoring.cross_entropy_difference(docs, models, frequent_pairs=300).toArrow()
-    assert_rows(scores, brute_force.entropies(UNSEEN, TARGET, BACKGROUND, vocabulary_size=100))
+    scores = lm_scoring.cross_entropy_difference(docs, models, frequent_one_in=300).toArrow()
+    assert_rows(scores, brute_force.entropies(UNSEEN, TARGET, BACKGROUND, common_one_in=500))
     prose, junk = ([row[-1] for row in rows_of(scores) if row[0] % 2 == kind] for kind in range(2))
     assert max(prose) < min(junk)

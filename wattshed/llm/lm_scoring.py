@@ -4,10 +4,14 @@ One bigram model is counted on text of the wanted kind and one on the whole corp
 vocabulary, order and smoothing, so a token's two losses differ only because the corpora do. The lower a
 document's mean difference, the more it is like the target and unlike the rest.
 
-With absolute discounting, a token's log probability is a sum of three terms: one of the word, one of the
-word before it, and a *bonus* of the pair, which is zero for a pair that was not seen. The first two are
-arrays as long as the vocabulary. The pairs grow with the corpus and stay a table. Its frequent ones, whose
-number is bounded, travel with the tasks and the others are joined, so no key of that join can be hot.
+The vocabulary is every word of both corpora. A *common* word is predicted from the word before it. Any
+other is predicted in two steps: that a rare word comes next, and then which one, from its own counts.
+Each such step is an *event*, an outcome in a context, and is coded as one 64-bit number.
+
+With absolute discounting, an event's log probability is a term of its context, plus one of its outcome,
+plus a *bonus* for having been seen. The first two are arrays over the common words. The bonuses grow with
+the corpus and stay a table. Those of frequent events, whose number is bounded, travel with the tasks and
+the others are joined, so no key of that join can be hot.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,45 +32,51 @@ from wattshed.llm.ragged import Ragged, offsets_of
 
 MODELS = ("target", "background")
 
-# The ids before the vocabulary's: the start and end of a text, and any word that is not in the vocabulary.
-BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
+# The ids before those of the common words: the start or end of a text, and any rare word.
+BOUNDARY, RARE, FIRST_WORD = range(3)
+
+# The choice among the rare words has a negative code, made from a hash of the word, and the arrays' last place.
+_WHICH_RARE = -1
 
 DISCOUNT = 0.7
 
-# Rarer words and pairs count as unseen, so a document gains nothing from having been counted itself.
+# A rarer event counts as unseen, so a document gains nothing just from having been counted itself.
 MIN_COUNT = 2
 
-# A pair is frequent if it makes more than one in so many tokens, so there are fewer frequent pairs than this.
-FREQUENT_PAIRS = 2**21
+# A word is common, and an event frequent, if it makes more than one in so many. There are fewer than that of them.
+COMMON_ONE_IN = 2**18
+FREQUENT_ONE_IN = 2**21
 
 _SENTENCE_MARKS = ".,;:?\"'()"
 
 
 @dataclass(frozen=True)
 class WordTerms:
-    """One model's arrays by word id: its count, its log probability, and the log weight of backing off from it."""
+    """One model's arrays by id: its count, its log probability, and the log weight of backing off from it."""
 
     counts: np.ndarray
     log_unigram: np.ndarray
     log_backoff: np.ndarray
 
-    def backed_off(self, pairs: np.ndarray) -> np.ndarray:
-        """The log probability of each pair's second word, were the pair unseen."""
-        return self.log_backoff[pairs >> 32] + self.log_unigram[pairs & 0xFFFFFFFF]
+    def backed_off(self, events: np.ndarray) -> np.ndarray:
+        """The log probability of each event, were it unseen."""
+        outcomes = np.where(events < 0, _WHICH_RARE, events & 0xFFFFFFFF)
+        return self.log_backoff[np.maximum(events >> 32, _WHICH_RARE)] + self.log_unigram[outcomes]
 
-    def bonus(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def bonus(self, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What being seen so often adds to that."""
-        own = np.where(counts >= MIN_COUNT, counts - DISCOUNT, 0) / np.maximum(self.counts[pairs >> 32], 1)
-        return np.log1p(own / np.exp(self.backed_off(pairs)))
+        in_context = self.counts[np.maximum(events >> 32, _WHICH_RARE)]
+        own = np.where(counts >= MIN_COUNT, counts - DISCOUNT, 0) / np.maximum(in_context, 1)
+        return np.log1p(own / np.exp(self.backed_off(events)))
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Both models. ``pairs`` has a row for each ``pair`` of ids, with its ``count`` and a bonus for each model."""
+    """Both models. ``events`` has a row for each seen ``event``, with its ``count`` and a bonus for each model."""
 
-    vocabulary: pa.Array
+    common_words: pa.Array
     terms: dict[str, WordTerms]
-    pairs: DataFrame
+    events: DataFrame
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -76,105 +87,119 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), split.value_parent_indices().to_numpy()[is_word]
 
 
-def _pairs(texts: pa.Array, vocabulary: pa.Array) -> Ragged:
-    """For each word of each text and for its end, the id before it and its own, in one number."""
+def _events(texts: pa.Array, common_words: pa.Array) -> Ragged:
+    """For each text, the id before each token together with its own, and then a code for each rare word."""
     words, owners = _words(texts)
-    known = pc.index_in(words, vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy().astype(np.int64)
-    ids = Ragged.of_owned(known + FIRST_WORD, owners, len(texts))
-    before, after = (np.insert(ids.values, places, BOUNDARY) for places in (ids.offsets[:-1], ids.offsets[1:]))
-    return Ragged(before << 32 | after, offsets_of(ids.lengths + 1))
+    places = pc.index_in(words, common_words).fill_null(RARE - FIRST_WORD).to_numpy().astype(np.int64)
+    ids = Ragged.of_owned(places + FIRST_WORD, owners, len(texts))
+    before, after = (np.insert(ids.values, ends, BOUNDARY) for ends in (ids.offsets[:-1], ids.offsets[1:]))
+    pairs = Ragged(before << 32 | after, offsets_of(ids.lengths + 1))
+
+    is_rare = ids.values == RARE
+    spellings = words.filter(is_rare).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) | np.uint64(2**63)
+    choices = Ragged.of_owned(codes.view(np.int64), owners[is_rare], len(texts))
+    both = np.insert(pairs.values, pairs.offsets[1:][choices.owners], choices.values)
+    return Ragged(both, pairs.offsets + choices.offsets)
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
     return dict(zip(("word", "count"), _words(batch["text"])[0].value_counts().flatten()))
 
 
-def _count_pairs(batch: pa.RecordBatch, vocabulary: pa.Array) -> Columns:
-    return dict(zip(("pair", "count"), np.unique(_pairs(batch["text"], vocabulary).values, return_counts=True)))
+def _count_events(batch: pa.RecordBatch, common_words: pa.Array) -> Columns:
+    return dict(zip(("event", "count"), np.unique(_events(batch["text"], common_words).values, return_counts=True)))
 
 
-def _vocabulary(target: DataFrame, size: int) -> pa.Array:
+def _common_words(target: DataFrame, one_in: int) -> pa.Array:
     counted = map_batches(target, _count_words, "word string, count bigint")
-    words = counted.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_COUNT)
-    return words.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
+    words = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    is_common = (F.col("count") >= MIN_COUNT) & (F.col("count") > words.agg(F.sum("count")).scalar() / one_in)
+    return words.where(is_common).toArrow()["word"].combine_chunks().sort()
 
 
 def _word_terms(counts: DataFrame, n_ids: int) -> dict[str, WordTerms]:
-    """Every token is followed by one and follows one, so a word's count is that of the pairs it begins."""
+    """Every token is followed by one and follows one, so an id's count is that of the events it is the context of."""
     given_up = (F.when(F.col(model) >= MIN_COUNT, DISCOUNT).otherwise(F.col(model)) for model in MODELS)
-    by_word = counts.groupBy(F.shiftright("pair", 32).alias("word")).agg(
+    by_context = counts.groupBy(F.greatest(F.shiftright("event", 32), F.lit(_WHICH_RARE)).alias("context")).agg(
+        F.count("*").alias("outcomes"),
         *(F.sum(model).alias(model) for model in MODELS),
         *(F.sum(mass).alias(f"{model}_given_up") for model, mass in zip(MODELS, given_up)),
     )
-    table, terms = by_word.toArrow(), {}
+    table, terms = by_context.toArrow(), {}
     for model in MODELS:
-        totals, spare = np.zeros((2, n_ids))
-        totals[table["word"]], spare[table["word"]] = table[model], table[f"{model}_given_up"]
-        backoff = np.divide(spare, totals, out=np.ones(n_ids), where=totals > 0)
-        terms[model] = WordTerms(totals, np.log((totals + 1) / (totals.sum() + n_ids)), np.log(backoff))
+        outcomes, totals, spare = sums = np.zeros((3, n_ids + 1))
+        sums[:, table["context"]] = [table[name] for name in ("outcomes", model, f"{model}_given_up")]
+        unigram = (totals + 1) / (totals[:n_ids].sum() + n_ids)
+        # The choice backs off evenly to all rare words of both corpora, and to one that neither has.
+        unigram[_WHICH_RARE] = 1 / (outcomes[_WHICH_RARE] + 1)
+        backoff = np.divide(spare, totals, out=np.ones_like(spare), where=totals > 0)
+        terms[model] = WordTerms(totals, np.log(unigram), np.log(backoff))
     return terms
 
 
 def _bonuses(batch: pa.RecordBatch, terms: dict[str, WordTerms]) -> Columns:
-    return {model: terms[model].bonus(batch["pair"].to_numpy(), batch[model].to_numpy()) for model in MODELS}
+    return {model: terms[model].bonus(batch["event"].to_numpy(), batch[model].to_numpy()) for model in MODELS}
 
 
-def fit_model_pair(target: DataFrame, background: DataFrame, vocabulary_size: int = 2**16) -> ModelPair:
-    """Count both models over every row of their corpus, repeats included.
+def fit_model_pair(target: DataFrame, background: DataFrame, common_one_in: int = COMMON_ONE_IN) -> ModelPair:
+    """Count both models over every word of their corpus, repeated rows included.
 
-    The shared vocabulary is the target's ``vocabulary_size`` most frequent words, in alphabetical order
-    on a tie. All others are counted and scored as one unknown word. A model of no text is uniform.
+    A word is common if it makes more than one in ``common_one_in`` of the target's words. A model of an
+    empty corpus is uniform.
     """
     corpora = dict(zip(MODELS, (target.select(whole_text()), background.select(whole_text()))))
-    vocabulary = _vocabulary(corpora["target"], vocabulary_size)
-    count = partial(_count_pairs, vocabulary=vocabulary)
+    common_words = _common_words(corpora["target"], common_one_in)
+    count = partial(_count_events, common_words=common_words)
     of_target, of_background = (
-        map_batches(corpus, count, "pair bigint, count bigint").withColumnRenamed("count", model)
+        map_batches(corpus, count, "event bigint, count bigint").withColumnRenamed("count", model)
         for model, corpus in corpora.items()
     )
     both = of_target.unionByName(of_background, allowMissingColumns=True).fillna(0)
-    counts = stored(both.groupBy("pair").agg(*(F.sum(model).alias(model) for model in MODELS)))
-    terms = _word_terms(counts, FIRST_WORD + len(vocabulary))
+    counts = stored(both.groupBy("event").agg(*(F.sum(model).alias(model) for model in MODELS)))
+    terms = _word_terms(counts, FIRST_WORD + len(common_words))
     seen = counts.where(F.greatest(*MODELS) >= MIN_COUNT).withColumn("count", F.col("target") + F.col("background"))
     bonuses = partial(_bonuses, terms=terms)
-    pairs = derive(seen, bonuses, "target double, background double", keep=["pair", "count"], sized_by=None)
-    return ModelPair(vocabulary, terms, stored(pairs))
+    events = derive(seen, bonuses, "target double, background double", keep=["event", "count"], sized_by=None)
+    return ModelPair(common_words, terms, stored(events))
 
 
-def _losses_before_rare_pairs(
-    batch: pa.RecordBatch, vocabulary: pa.Array, terms: dict[str, WordTerms], frequent: pa.Table
+def _losses_before_join(
+    batch: pa.RecordBatch, common_words: pa.Array, terms: dict[str, WordTerms], frequent: pa.Table
 ) -> Columns:
-    pairs = _pairs(batch["text"], vocabulary)
-    found, owners = pc.index_in(pairs.values, frequent["pair"]), pairs.owners
-    is_rare = found.is_null().to_numpy(zero_copy_only=False)
-    rare = Ragged.of_owned(pairs.values[is_rare], owners[is_rare], len(pairs))
-    columns = {"n_tokens": pairs.lengths, "rare": rare.to_lists()}
+    events = _events(batch["text"], common_words)
+    found, owners = pc.index_in(events.values, frequent["event"]), events.owners
+    to_join = found.is_null().to_numpy(zero_copy_only=False)
+    columns = {
+        "n_tokens": np.bincount(owners[events.values >= 0]),
+        "infrequent": Ragged.of_owned(events.values[to_join], owners[to_join], len(events)).to_lists(),
+    }
     for model in MODELS:
-        log_probabilities = terms[model].backed_off(pairs.values) + frequent[model].take(found).fill_null(0).to_numpy()
-        columns[f"{model}_loss"] = -np.bincount(owners, log_probabilities)
+        bonuses = frequent[model].take(found).fill_null(0).to_numpy()
+        columns[f"{model}_loss"] = -np.bincount(owners, terms[model].backed_off(events.values) + bonuses)
     return columns
 
 
-def cross_entropy_difference(docs: DataFrame, models: ModelPair, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, models: ModelPair, frequent_one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference, ``score``.
 
     Entropies are in nats per token, and a lower score is more like the target. The end of a text is a
-    token, so a null or empty text has one. A repeated row is reported each time. ``frequent_pairs``
-    changes how the work is divided, never a score.
+    token, so a null or empty text has one, and a long one is scored whole. Every row is reported, repeated
+    or without an id, and other columns are ignored. ``frequent_one_in`` divides the work, and changes no score.
     """
     n_counted = sum(terms.counts.sum() for terms in models.terms.values())
-    is_frequent = F.col("count") > float(n_counted / frequent_pairs)
-    frequent = models.pairs.where(is_frequent).drop("count").toArrow().combine_chunks()
+    is_frequent = F.col("count") > float(n_counted / frequent_one_in)
+    frequent = models.events.where(is_frequent).drop("count").toArrow().combine_chunks()
     partly = derive(
         docs.select("doc_id", whole_text()),
-        partial(_losses_before_rare_pairs, vocabulary=models.vocabulary, terms=models.terms, frequent=frequent),
-        "n_tokens bigint, target_loss double, background_loss double, rare array<bigint>",
+        partial(_losses_before_join, common_words=models.common_words, terms=models.terms, frequent=frequent),
+        "n_tokens bigint, target_loss double, background_loss double, infrequent array<bigint>",
         keep=["doc_id"],
     )
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
     bonuses = (
-        partly.select("row", F.explode("rare").alias("pair"))
-        .join(models.pairs.where(~is_frequent).hint("merge"), "pair")
+        partly.select("row", F.explode("infrequent").alias("event"))
+        .join(models.events.where(~is_frequent).hint("merge"), "event")
         .groupBy("row")
         .agg(*(F.sum(model).alias(model) for model in MODELS))
     )
