@@ -5,9 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,13 @@ BATCH_BYTES = 4 * 2**20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
+_supplied_contexts = WeakSet()
+
 
-@lru_cache(maxsize=1)
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed. A zipped library was shipped already."""
     package = Path(wattshed.__file__).parent
-    if not package.is_dir():
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -40,6 +41,7 @@ def _ship_library(spark: SparkSession) -> None:
     shipped = workspace.root / f"wattshed-{workspace.token}.zip"
     shipped.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(shipped))
+    _supplied_contexts.add(spark.sparkContext)
 
 
 def _bounded(batch: pa.RecordBatch, sized_by: str | None) -> list[pa.RecordBatch]:

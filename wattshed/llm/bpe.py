@@ -166,6 +166,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its text, without a shuffle.
 
     A null or empty text has no ids. There are no special tokens: their names are ordinary text.
+    Of pairs of equal rank the leftmost merges first, in pieces of any length. Every row is reported,
+    repeated or without an id. Other columns are ignored, and no rows give none.
     """
     encoder = WordEncoder(vocabulary.encode_words)
     return derive(

@@ -93,7 +93,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies inside an occurrence of
     ``window_words`` consecutive words of an item, or of all the words of a shorter item. An item without
     words hits nothing, one without an id hits but is not listed, and rows that share an id are one item.
-    A repeated document is reported each time.
+    A null text has no words, and every window of a long one is probed. Every row is reported, repeated or
+    without an id. Other columns are ignored, no rows give none, and an empty benchmark hits nothing.
     """
     hits = _contamination(docs, benchmark, window_words)
     sized = docs.select(identity(), F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("n_words"))

@@ -151,6 +151,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and the ``line_scores`` of its lines that aren't blank.
 
-    A null or blank text scores the share of good documents among those learned from. Nothing is shuffled.
+    A null or blank text scores the share of good documents among those learned from, and every line of a
+    long one counts. Every row is reported, repeated or without an id. Other columns are ignored, and no
+    rows give none. Nothing is shuffled.
     """
     return derive(docs.select("doc_id", whole_text()), model, "score double, line_scores array<double>", ["doc_id"])

@@ -173,7 +173,8 @@ def judge_quality(
 
     ``base_failed`` marks a text that has fewer than ``min_words`` words, as a null or empty one does, or
     more than half of them in repeated phrases. Any other is ``kept`` if its ``probability`` of being good
-    is at least ``min_probability``. A repeated row is counted and reported each time.
+    is at least ``min_probability``, however long it is. Every row is counted and reported, repeated or
+    without an id. Other columns are ignored, and no rows give none.
     """
     return _verdicts(docs, rules, min_words, min_probability).select("doc.doc_id", "*").drop("doc")
 

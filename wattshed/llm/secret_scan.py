@@ -154,7 +154,9 @@ def find_secrets(docs: DataFrame, detector: Detector | None = None) -> DataFrame
     """Each row's ``doc_id``, its ``text`` and its ``secrets``: spans with a ``kind`` and a ``probability``.
 
     Spans count code points from 0 and exclude their end. Those of one kind never overlap, but those of
-    different kinds may. Without a ``detector`` only the patterns are used. A null text comes back empty.
+    different kinds may. Without a ``detector`` only the patterns are used. A null text comes back empty,
+    and long texts and tokens are read whole. Every row is reported, repeated or without an id. Other
+    columns are ignored, and no rows give none.
     """
     texts = docs.select("doc_id", whole_text())
     return derive(texts, lambda batch: {"secrets": scan(batch["text"], detector)}, SECRETS, ["doc_id", "text"])

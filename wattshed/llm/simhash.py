@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits, and a component is
     named by the smallest id that its links reach, or null if it has no id. Texts without words share the
-    fingerprint zero and so link like any copies. A repeated row is reported each time.
+    fingerprint zero and so link like any copies, and a tied vote leaves a bit clear. Every shingle of a long
+    text counts. A repeated row is reported each time, other columns are ignored, and no rows give none.
     """
     prints = stored(_prints(docs, shingle_words))
     labelled, firsts = _classes(prints, max_distance)
@@ -135,7 +136,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row of each component of ``near_duplicates``: one with its smallest id, if it has any id."""
+    """Keep one row of each component of ``near_duplicates``: one with its smallest id, if it has any id.
+
+    The row keeps all its columns. Of repeated rows any one stays, and so does one of the texts without words.
+    """
     _, firsts = _classes(_prints(docs, shingle_words), max_distance)
     keepers = firsts.select(F.col("first").alias("doc")).hint("merge")
     return wrapped(docs).dropDuplicates(["doc"]).join(keepers, "doc", "left_semi").select("row.*")

@@ -196,7 +196,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100, group_bytes:
     documents, so a text shorter than the window stays whole. A cut may split a character.
 
     Null ids come first, and texts that share an id are ordered by their hash. A repeated row is one
-    document, so it doesn't remove itself, and is reported each time.
+    document, so it doesn't remove itself, and is reported each time. A null text is empty, other columns
+    are ignored, and no rows give none. ``docs`` is read three times, so it should be a stored table.
     """
     if window < 1:
         raise ValueError(f"the window must have at least one byte, not {window}")

@@ -155,7 +155,8 @@ def _recount(batch: pa.RecordBatch, encoder: WordEncoder) -> Columns:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All rows and columns, with the text's ``n_tokens`` and its ``tree`` in place of any columns so named.
 
-    A null text becomes an empty one, which has no tokens. Nothing is shuffled.
+    A null text becomes an empty one, which has no tokens, and a long one is counted whole. Rows are
+    independent, so null ids and repeats don't matter, no rows give none, and nothing is shuffled.
     """
     rows = docs.drop("n_tokens", "tree").withColumn("text", whole_text())
     count = partial(_count, encoder=WordEncoder(vocabulary.encode_words))

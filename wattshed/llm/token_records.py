@@ -149,7 +149,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: ByteLevelTokenizer, end
     """Encode every row, append ``end_id``, and write a dataset into the new folder ``path``.
 
     Records are in ascending order of ``doc_id``, null first; rows that share an id are ordered by a hash
-    of their text, and a repeated row is written each time. A null or empty text gives just the end id.
+    of their text, and a repeated row is written each time. A null or empty text gives just the end id,
+    and a long one is still one record. Other columns are ignored, and no rows give a dataset without records.
     """
     root = StoragePath(docs.sparkSession, path).qualified()
     if root.exists():
