@@ -144,7 +144,7 @@ def test_upserts_are_merged_and_compacted(spark, lake, monkeypatch):
         table.upsert(frame(spark, "key int, value int", changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert [folder.rpartition("-")[2] for folder in table.superseded()] == ["full", "changes", "changes", "changes"]
+    assert [folder.name.rpartition("-")[2] for folder in table.superseded()] == ["full", *["changes"] * 3]
 
 
 def test_a_failed_write_leaves_the_previous_revision_in_force(spark, lake):

@@ -11,8 +11,10 @@ import pytest
 
 from tests.support import assert_rows, lines_frame, local_path, reading, rows_of, silver_frame, utc
 from wattshed.files import StoragePath
+from wattshed.functions.time import DAY, utc_now
 from wattshed.jobs import compaction, retention, upkeep
 from wattshed.lake import Lake
+from wattshed.sources.revised_table import RevisedTable
 
 TODAY = date(2024, 1, 30)
 
@@ -85,6 +87,15 @@ def test_each_area_expires_at_its_own_moment(spark, lake):
     assert lake.results.read(lake.results.folder("answer")).count() == 1
 
 
+def test_a_writer_frees_only_its_own_old_revisions_and_the_sweep_takes_the_rest(spark, lake):
+    earlier, table = (RevisedTable(spark, lake.path("gold/summary")) for _ in range(2))
+    for size, writer in enumerate([earlier, table, table, table], 1):
+        writer.replace(spark.range(size))
+    assert [int(folder.name.split("-")[1]) for folder in table.superseded()] == [1, 3]
+    assert [retention.drop_expired(lake, lake.workspace, utc_now() + days * DAY) for days in range(3)] == [0, 2, 0]
+    assert table.read().count() == 4
+
+
 def test_sweep_refuses_what_this_run_did_not_write_and_what_lies_outside_the_lake(spark, lake, tmp_path):
     foreign = Lake(spark, str(tmp_path))
     foreign.bronze.land_lines(lines_frame(spark, ("2020-01-01", "precious")))

@@ -9,29 +9,37 @@ from wattshed.files import StoragePath
 from wattshed.functions.time import as_utc
 from wattshed.jobs.upkeep import RETENTION
 from wattshed.lake import Lake
+from wattshed.sources.revised_table import RevisedTable
 from wattshed.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Retentions:
-    """How long each area is kept: from the end of a folder's hour or day, or from when a result or file was made."""
+    """How long each area is kept.
+
+    That counts from the end of a folder's hour or day, from when a result or a temporary file was made,
+    and from when a revision of a stored summary was superseded.
+    """
 
     bronze: timedelta = RETENTION["bronze"]
     errors: timedelta = RETENTION["errors"]
     results: timedelta = RETENTION["results"]
     tmp: timedelta = RETENTION["tmp"]
+    revisions: timedelta = RETENTION["tmp"]
 
 
 def find_expired(lake: Lake, now: datetime, keep: Retentions = Retentions()) -> dict[str, list[StoragePath]]:
     """The paths of each area that have expired at or before ``now``. Nothing is changed, and no data is read."""
     now = as_utc(now)
     scratch = (lake.root / "tmp").file_times() | (StoragePath(lake.spark, lake.landing) / "tmp").file_times()
+    summaries = [RevisedTable(lake.spark, str(folder)) for folder in lake.root.glob("gold/*")]
     return {
         "bronze": lake.bronze.line_folders_ended_by(now - keep.bronze),
         "receipts": lake.bronze.receipt_folders_ended_by(now - keep.bronze),
         "errors": lake.bronze.error_folders_ended_by(now - keep.errors),
         "results": [folder for folder, made in lake.results.export_times().items() if made <= now - keep.results],
         "tmp": [file for file, changed in scratch.items() if changed <= now - keep.tmp],
+        "revisions": [folder for table in summaries for folder in table.superseded(by=now - keep.revisions)],
     }
 
 

@@ -34,8 +34,8 @@ _ONE_PER_LOCAL_CORE = (
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether every task runs in the application's own process, and so sees its local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

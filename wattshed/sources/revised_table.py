@@ -2,14 +2,16 @@
 
 Overwriting files in place would show readers half a table and lose the old rows in a crash. So every
 write goes to a new numbered folder, which counts only once its marker file exists. ``replace`` writes
-all rows and ``upsert`` only the changed ones. Nothing is deleted: ``superseded`` lists the folders
-that storage lifecycle rules may take.
+all rows and ``upsert`` only the changed ones. A writer frees the revisions that it wrote itself, once two
+newer full ones exist, so a stream's storage doesn't grow with its batches. ``superseded`` lists the rest
+for the storage's lifecycle rules.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,7 @@ class RevisedTable:
         self.path = StoragePath(spark, path)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self._own_revisions: list[StoragePath] = []
 
     def _finished(self) -> list[StoragePath]:
         return [marker.parent for marker in self.path.glob(f"revision-*/{_MARKER}")]
@@ -51,6 +54,10 @@ class RevisedTable:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(str(folder), partitionBy=self.partition_by, compression="zstd")
         (folder / _MARKER).write_text(json.dumps({"schema": rows.schema.jsonValue()}))
+        self._own_revisions.append(folder)
+        while sum(newer.name.endswith(_FULL) for newer in self._own_revisions[1:]) >= 2:
+            oldest = self._own_revisions.pop(0)
+            oldest.file_system.delete(oldest.hadoop_path, True)
 
     def _read_revision(self, folder: StoragePath) -> DataFrame:
         schema = StructType.fromJson(json.loads((folder / _MARKER).read_text())["schema"])
@@ -61,7 +68,7 @@ class RevisedTable:
         return bool(self._current())
 
     def read(self) -> DataFrame:
-        """The rows as of now. The result doesn't change when the table is written again."""
+        """The rows as of now. They stay readable until the table has been written in full twice more."""
         revisions = [self._read_revision(folder) for folder in self._current()]
         if not revisions:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -87,7 +94,10 @@ class RevisedTable:
         if len(current) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
-    def superseded(self) -> list[str]:
-        """The folders that reads no longer use."""
-        current = self._current()
-        return [str(folder) for folder in self._finished() if folder not in current]
+    def superseded(self, by: datetime | None = None) -> list[StoragePath]:
+        """The folders that reads no longer use, or had stopped using ``by`` some time."""
+        finished = self._finished()
+        for index, folder in reversed(list(enumerate(finished))):
+            if folder.name.endswith(_FULL) and (by is None or max((folder / _MARKER).file_times().values()) <= by):
+                return finished[:index]
+        return []

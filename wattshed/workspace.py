@@ -29,10 +29,7 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 class Workspace:
-    """A new folder that belongs to this application and is removed when the application ends.
-
-    This is the only place where the library deletes data.
-    """
+    """A new folder that belongs to this application and is removed when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.token = uuid.uuid4().hex
