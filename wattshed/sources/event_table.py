@@ -261,13 +261,20 @@ class EventTable:
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        """Be the only writer for the length of a block, or raise ``TableBusyError`` at once."""
+        """Be the only writer for the length of a block, or raise ``TableBusyError`` at once.
+
+        Whatever the last writer left half done is first put right. Only then is the whole table listed.
+        """
         with self.lease:
             if FileSwap.finish_interrupted(self.location):
                 self.refresh()
+            if self._noted_row_count() is None:
+                self.spark.catalog.recoverPartitions(self._identifier)
+                self._note_row_count(self.read().count())
             yield
 
     def _noted_row_count(self) -> int | None:
+        """The tally that writes keep. It is blank during a write, and stays so if that fails."""
         noted = self._tally.read_text() if self._tally.exists() else ""
         return int(noted) if noted.endswith("\n") else None
 
@@ -275,25 +282,17 @@ class EventTable:
         self._tally.rewrite(b"" if count is None else f"{count}\n".encode())
 
     def row_count(self) -> int:
-        """The table's size. Writes keep a tally of it, so the files are counted only after one has failed."""
-        if (count := self._noted_row_count()) is None:
-            with self.writing():
-                self._note_row_count(count := self.read().count())
-        return count
+        """The table's size, without a look at its files unless a write is unfinished."""
+        noted = self._noted_row_count()
+        return self.read().count() if noted is None else noted
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> Written:
         """Store rows whose keys are known to be new.
 
         Rebalancing gives each folder few, full-sized files, and splits a crowded folder across tasks.
-        Without it, each partition of ``rows`` gets files of its own.
+        Without it, each partition of ``rows`` gets files of its own. The rows are counted in the writing
+        stage, where Spark counts a retried task only once.
         """
-        with self.writing():
-            written, folders = self._write(rows, rebalance)
-            self._add_partitions(folders)
-        return written
-
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> tuple[Written, set[tuple[str, str]]]:
-        """The rows are counted in the writing stage, where Spark counts a retried task only once."""
         definition = self.definition
         folders = {
             definition.period_column: definition.period_of(F.col(definition.date_column)),
@@ -302,21 +301,21 @@ class EventTable:
         filed = self._declared_columns(rows).to(definition.schema).withColumns(folders)
         place = F.array(*(F.col(name).cast("string") for name in [*folders, definition.date_column]))
         seen = Observation()
-        self.lease.confirm()
-        size_before = self._noted_row_count()
-        self._note_row_count(None)
-        (
-            (filed.hint("rebalance", *folders) if rebalance else filed)
-            .observe(seen, F.count("*").alias("rows"), F.collect_set(place).alias("places"))
-            .sortWithinPartitions(*folders, *definition.file_order)
-            .write.option(_STAGING_ID, secrets.randbits(31))
-            .parquet(str(self.location), mode="append", partitionBy=list(folders), compression="zstd")
-        )
-        count, places = seen.get["rows"], seen.get["places"]
-        if size_before is not None:
+        with self.writing():
+            self.lease.confirm()
+            size_before = self.row_count()
+            self._note_row_count(None)
+            (
+                (filed.hint("rebalance", *folders) if rebalance else filed)
+                .observe(seen, F.count("*").alias("rows"), F.collect_set(place).alias("places"))
+                .sortWithinPartitions(*folders, *definition.file_order)
+                .write.option(_STAGING_ID, secrets.randbits(31))
+                .parquet(str(self.location), mode="append", partitionBy=list(folders), compression="zstd")
+            )
+            count, places = seen.get["rows"], seen.get["places"]
+            self._add_partitions({(start, bucket) for start, bucket, _ in places})
             self._note_row_count(size_before + count)
-        dates = tuple(sorted({date.fromisoformat(day) for *_, day in places}))
-        return Written(count, dates), {(start, bucket) for start, bucket, _ in places}
+        return Written(count, tuple(sorted({date.fromisoformat(day) for *_, day in places})))
 
     def _add_partitions(self, folders: Collection[tuple[str, str]]) -> None:
         period = self.definition.period_column
@@ -337,12 +336,11 @@ class EventTable:
         if not footprint.rows_per_date:
             return Written(0, ())
         with self.writing():
-            # The folders are registered first, so that a write that dies hides nothing from the catalog.
-            self._add_partitions(self._folders(footprint))
             near = self.read_near(footprint).select(*keys, date_column)
             stored = possible_matches(near, rows, keys, date_column, footprint.rows_per_date)
-            written, _ = self._write(rows.join(stored.select(*keys), keys, "left_anti"))
-            self.refresh()
+            written = self.append(rows.join(stored.select(*keys), keys, "left_anti"))
+            # An application with another catalog may have stored part of the batch already.
+            self._add_partitions(self._folders(footprint))
         return written
 
     def evolve(self, schema: StructType) -> None:
