@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame of documents with a ``doc_id`` and a ``text``, and agree on these rules:
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and agree on these rules:
 
 - A null text is an empty one, and bytes that are not UTF-8 are read as U+FFFD. Texts are read whole.
 - A document is its id together with its text. Rows equal in both are the same document; rows that

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from itertools import chain
 from pathlib import Path
@@ -116,24 +117,23 @@ class Vocabulary:
 
     def _merge_in_heap(self, piece: bytes) -> Ragged:
         """Make the same merges in the same order, in n log n steps. ``ends`` is 0 where no token starts."""
-        ends, previous = list(range(1, len(piece) + 1)), list(range(-1, len(piece)))
-        heap: list[tuple[int, int, int]] = []
+        ends, previous = array("i", range(1, len(piece) + 1)), array("i", range(-1, len(piece)))
 
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < len(piece):
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, end))
+        def merge_at(start: int) -> int | None:
+            """The rank and the position of the pair that starts here, in one number."""
+            if start < 0 or not 0 < ends[start] < len(piece):
+                return None
+            rank = self._ranks.get(piece[start : ends[ends[start]]])
+            return None if rank is None else rank << 32 | start
 
-        for start in range(len(piece)):
-            offer(start)
+        heap = sorted(merge for merge in map(merge_at, range(len(piece))) if merge is not None)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if 0 < middle < end and ends[middle] == end:
+            merge = heapq.heappop(heap)
+            if merge == merge_at(start := merge & 0xFFFFFFFF):
+                middle, end = ends[start], ends[ends[start]]
                 ends[start], ends[middle], previous[end] = end, 0, start
-                offer(previous[start])
-                offer(start)
+                for beside in {merge_at(previous[start]), merge_at(start)} - {None}:
+                    heapq.heappush(heap, beside)
         ids = [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
         return Ragged(np.array(ids, np.int32), np.array([0, len(ids)]))
 
