@@ -40,10 +40,16 @@ def test_a_silent_writer_loses_the_lease_after_five_minutes_and_finds_out(lake):
 
 
 def test_a_living_writer_keeps_the_lease_beyond_its_term(lake):
-    with WriterLease(lake.root / "writers", term=timedelta(seconds=2)):
-        time.sleep(2.5)
-        with pytest.raises(TableBusyError), WriterLease(lake.root / "writers"):
+    folder, term, times = lake.root / "writers", timedelta(seconds=1), [utc("2024-01-30")]
+    with WriterLease(folder, lambda: times[-1], term) as lease:
+        for _ in range(3):
+            times.append(times[-1] + term / 2)
+            renewed, patience = f"[0-9a-f]*.{int((times[-1] + term).timestamp() * 1000)}.*", time.monotonic() + 30
+            while len(folder.glob(renewed)) < 2 and time.monotonic() < patience:
+                time.sleep(0.05)
+        with pytest.raises(TableBusyError), WriterLease(folder, lambda: times[-1]):
             pass
+        lease.confirm()
 
 
 def test_every_way_of_writing_silver_needs_the_lease(spark, lake):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import lookup
+from wattshed.sources.catalog import string_literal
 from wattshed.sources.event_table import BUCKET, EventTable
 from wattshed.sources.file_swap import FileSwap
 from wattshed.workspace import materialize
@@ -51,7 +52,7 @@ def compact(table: EventTable, today: date, target_rows: int = TARGET_ROWS) -> i
             return 0
 
         swap = FileSwap(table.location)
-        listed = F.expr(f"_file IN ({', '.join(map(repr, names))})")
+        listed = F.expr(f"_file IN ({', '.join(map(string_literal, names))})")
         rows = lookup(_with_file_names(table.scan()).where(listed), chosen.select("_file", "_rows_before"), ["_file"])
         (
             rows.repartition(*levels, F.expr(f"(_rows_before + _row_in_file) div {target_rows}"))

@@ -3,7 +3,8 @@
 A writer puts down a claim whose name says when it runs out, and then looks at the other claims. Of two
 writers, at least the later one sees the other and withdraws, so no atomic create is needed and this works
 on object stores too. A living writer keeps renewing its claim. That of a dead one runs out, and the next
-writer marks it revoked, so that a writer that was only stalled finds out before it writes.
+writer marks it revoked. A writer that was only stalled finds out before it writes, by its own clock or
+by that mark.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JError
+
 from wattshed.files import StoragePath
 from wattshed.functions.time import MINUTE, as_utc, utc_now
 
@@ -38,11 +41,12 @@ class WriterLease:
     def _now(self) -> int:
         return int(as_utc(self._clock()).timestamp() * 1000)
 
-    def _put_claim(self) -> StoragePath:
+    def _put_claim(self) -> None:
         until = self._now() + self._term // timedelta(milliseconds=1)
         claim = self._folder / f"{self._writer}.{until}.{uuid.uuid4().hex[:8]}"
         claim.write_bytes(b"")
-        return claim
+        self._claims.append(claim)
+        self._until = until
 
     def _withdraw(self, claim: StoragePath) -> None:
         claim.file_system.delete(claim.hadoop_path, False)
@@ -54,20 +58,22 @@ class WriterLease:
         return {writer: int(until) for writer, until in entries if writer not in settled}
 
     def _renew(self) -> None:
-        while not self._released.wait(self._term.total_seconds() / _RENEWALS_PER_TERM):
+        """The last two claims are kept, so that a rival's listing can't fall between one and the next."""
+        while not self._released.wait(self._term.total_seconds() / _RENEWALS_PER_TERM) and self._now() < self._until:
             try:
-                earlier, self._claim = self._claim, self._put_claim()
-                self._withdraw(earlier)
-            except Exception:
+                self._put_claim()
+                while len(self._claims) > 2:
+                    self._withdraw(self._claims.pop(0))
+            except Py4JError:
                 log.exception("could not renew the claim in %s, and will try again", self._folder)
 
     def __enter__(self) -> WriterLease:
         if not self._depth:
-            self._writer = uuid.uuid4().hex
-            self._claim = self._put_claim()
+            self._writer, self._claims = uuid.uuid4().hex, []
+            self._put_claim()
             rivals = self._rivals()
             if any(until > self._now() for until in rivals.values()):
-                self._withdraw(self._claim)
+                self._withdraw(self._claims.pop())
                 raise TableBusyError(f"{self._folder.parent} has a writer; a dead one lets go within {self._term}")
             for writer in rivals:
                 (self._folder / f"{writer}.revoked").write_bytes(b"")
@@ -82,9 +88,10 @@ class WriterLease:
         if not self._depth:
             self._released.set()
             self._renewer.join()
-            self._withdraw(self._claim)
+            for claim in self._claims:
+                self._withdraw(claim)
 
     def confirm(self) -> None:
-        """Raise if the lease ran out and went to another writer."""
-        if (self._folder / f"{self._writer}.revoked").exists():
-            raise TableBusyError(f"{self._folder.parent} went to another writer while this one was stalled")
+        """Raise if the lease has run out."""
+        if self._now() >= self._until or (self._folder / f"{self._writer}.revoked").exists():
+            raise TableBusyError(f"the lease on {self._folder.parent} ran out while this writer was stalled")
