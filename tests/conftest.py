@@ -22,6 +22,8 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # The tests' jobs are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

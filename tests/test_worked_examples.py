@@ -112,6 +112,12 @@ def test_a_correction_is_compared_with_the_stored_or_else_the_first_version(spar
     )
 
 
+def test_a_gap_is_more_than_three_usual_intervals(spark):
+    times = ["10:00", "10:01", "10:02", "10:03", "10:06", "10:09:00.000001"]
+    gaps = availability.reporting_gaps(silver_frame(spark, *(reading(1, at(time)) for time in times)))
+    assert_rows(gaps, [(1, at("10:06"), at("10:09:00.000001"), 180.000001, 60.0)])
+
+
 def test_a_device_is_silent_from_exactly_a_day_after_its_last_reading(spark):
     now, cutoff = at("09:00"), utc("2024-01-29 09:00")
     registry = frame(spark, REGISTRY, [{"id": n, "status": int(n < 5), "send_data": 1} for n in range(1, 6)])
