@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
@@ -75,6 +76,20 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def running_together(spark: SparkSession, jobs: Mapping[Hashable, tuple[Callable, str]]) -> Iterator[dict]:
+    """The future result of each plan on its folder of tables. Tiny jobs mostly wait, so several run at a time."""
+
+    def start(plan: Callable, data_dir: str) -> Future:
+        return pool.submit(lambda: plan(spark.newSession(), data_dir).toArrow())
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {key: start(*job) for key, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _as_table(result: Result) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

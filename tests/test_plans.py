@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import importlib
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import duckdb
-import pyarrow as pa
 import pytest
 
-from tests.support import assert_matches_sql, assert_one_choice_per_key
+from tests.support import assert_matches_sql, assert_one_choice_per_key, running_together
 from wattshed.plans.catalogue import all_plans
 
 PLANS = all_plans()
@@ -57,18 +56,11 @@ PARTLY_IN_SQL = {
 
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected plans' results by name and tables. Tiny jobs mostly wait, so several run at a time."""
-
-    def run(name: str, data_dir: str) -> pa.Table:
-        return PLANS[name](spark.newSession(), data_dir).toArrow()
-
+    """The selected plans' results by name and tables."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_plan_matches_sql"]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    jobs = {(it["name"], it["tables"]): (PLANS[it["name"]], request.getfixturevalue(it["tables"])) for it in cases}
+    with running_together(spark, jobs) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
