@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force, corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, running_together
 from wattshed.llm import plans
 
 # Each plan's columns, as far as brute force can state them and then the rest.
@@ -37,16 +36,11 @@ TABLES = ["odd_corpus", "empty_corpus", "small_dir"]
 
 @pytest.fixture(scope="module")
 def result(spark, request) -> Iterator[Callable[[str, str], pa.Table]]:
-    """A plan's result by its name and tables. Tiny jobs mostly wait, so several run at a time."""
-    jobs = {"pipeline": corpus_pipeline.run} | {name: getattr(plans, name) for name in COLUMNS}
-
-    def run(name: str, data_dir: str) -> pa.Table:
-        return jobs[name](spark.newSession(), data_dir).toArrow()
-
-    pool, folders = ThreadPoolExecutor(max_workers=4), {tables: request.getfixturevalue(tables) for tables in TABLES}
-    futures = {(name, tables): pool.submit(run, name, folders[tables]) for name in jobs for tables in TABLES}
-    yield lambda name, tables="odd_corpus": futures[name, tables].result()
-    pool.shutdown(cancel_futures=True)
+    """A plan's result by its name and tables."""
+    named = {"pipeline": corpus_pipeline.run} | {name: getattr(plans, name) for name in COLUMNS}
+    jobs = {(name, tables): (named[name], request.getfixturevalue(tables)) for name in named for tables in TABLES}
+    with running_together(spark, jobs) as futures:
+        yield lambda name, tables="odd_corpus": futures[name, tables].result()
 
 
 def by_id(table: pa.Table, column: str) -> dict:
