@@ -55,6 +55,17 @@ def test_recall_and_precision_hold_on_new_findings(detector):
     assert np.mean((probabilities - labels) ** 2) < 0.01
 
 
+def test_names_from_ordinary_technical_prose_are_left_alone(detector):
+    names = "getElementById XMLHttpRequest JavaScript PostgreSQL x86_64-linux-gnu COVID-19 sha256sum ISO8859-1 Win32Api"
+    texts = pa.array([f"Most of them now rely on {name} for this work." for name in names.split()])
+    assert secret_scan.scan(texts, detector) == [[]] * len(texts)
+
+
+def test_a_short_random_string_is_a_secret_only_in_a_telling_context(detector):
+    texts = pa.array(["To get in, the password is k3Xq9ZpL0w7 for now.", "The clip with the code k3Xq9ZpL0w7 is new."])
+    assert [len(secrets) for secrets in secret_scan.scan(texts, detector)] == [1, 0]
+
+
 def test_calibration_corrects_overconfidence():
     random = np.random.default_rng(0)
     true_odds = random.normal(0, 2, 20_000)

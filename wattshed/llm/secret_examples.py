@@ -8,6 +8,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from random import Random
 
 from wattshed.llm.char_cnn import CONTEXT, Candidate
@@ -38,6 +39,7 @@ HARMLESS_SETTINGS = (
     (" ", "@"),
 )
 
+_CONSONANTS = 3 * "tnsrl" + 2 * "cdghmp" + "bfjkqvwxz"
 _BASE62 = string.ascii_letters + string.digits
 _KEY_ALPHABETS = (_BASE62, _BASE62 + "+/", _BASE62 + "-_", string.ascii_uppercase + string.digits)
 
@@ -51,7 +53,7 @@ class _Inventor(Random):
 
     def words(self, fewest: int, most: int) -> list[str]:
         def syllable() -> str:
-            return self.letters("tnsrhldcmpbgfw", 0, 2) + self.choice("aeeiou") + self.letters("nrstld", 0, 1)
+            return self.letters(_CONSONANTS, 0, 2) + self.choice("aaeeeiioouy") + self.letters(_CONSONANTS, 0, 1)
 
         return ["".join(syllable() for _ in range(self.randint(1, 3))) for _ in range(self.randint(fewest, most))]
 
@@ -61,8 +63,22 @@ class _Inventor(Random):
     def password(self) -> str:
         return self.letters(_BASE62, 2, 3) + self.letters(_BASE62 + "!#$%*", 5, 14) + self.number(1, 2)
 
+    def name(self) -> str:
+        """Words in any case, acronyms and numbers run together, as in the names of products and functions."""
+        parts, joints = [], self.choice(("", "", "", "_", "-", "-_."))
+        while len("".join(parts)) < 8 or self.random() < 0.35:
+            word = self.words(1, 1)[0][: self.randint(2, 9)]
+            acronym = self.letters(string.ascii_uppercase, 1, 4)
+            part = self.choice((word, word, word.title(), word.title(), word.title(), acronym, self.number(1, 4)))
+            parts.append(self.choice(["", *joints * 2]) + part if parts else part)
+        return "".join(parts)
+
     def look_alike(self) -> str:
-        first, second, *others = words = self.words(2, 4)
+        """Without a telling context, a short random string is far more often a public id than a password."""
+        return self.choice((self.name, self.name, self.name, self.formatted, self.formatted, self.password))()
+
+    def formatted(self) -> str:
+        first, second, *_ = words = self.words(2, 4)
         return self.choice(
             (
                 str(uuid.UUID(int=self.getrandbits(128), version=4)),
@@ -73,18 +89,27 @@ class _Inventor(Random):
                 f"{first}{self.number(1, 2)}.{second}.{self.choice(('com', 'org', 'net'))}",
                 f"{first}{self.choice(('.', '_', '-', ''))}{second}{self.choice(('.', ''))}{self.number(1, 4)}",
                 f"{'/'.join(words)}_{self.number(1, 8)}.{self.choice(('html', 'png', 'txt'))}",
-                first + "".join(word.capitalize() for word in [second, *others]) + self.number(0, 2),
-                first + second[: self.randint(1, 4)].upper() + "".join(others),
                 f"{self.choice('._').join(words).upper()}{self.number(1, 3)}",
             )
         )
 
+    def prose_word(self) -> str:
+        """Prose has every kind of character, or the network would take any unusual one nearby for a clue."""
+        (word,) = self.words(1, 1)
+        unusual = self.choice((word.upper(), f"é{word}", self.name(), self.number(1, 6)))
+        ending = self.choice((*[" "] * 5, ", ", ". ", ".\n", f"{self.letters(string.punctuation, 1, 3)} "))
+        return self.choice((word, word, word, word[:2], word.title(), unusual)) + ending
+
+    @cached_property
+    def _lexicon(self) -> list[str]:
+        return [self.prose_word() for _ in range(3000)]
+
     def prose(self) -> str:
-        return " ".join(word + self.choice(("", "", "", ",", ".")) for word in self.words(0, 12))
+        return "".join(self.choices(self._lexicon, k=self.randint(0, 8)))
 
     def placed(self, value: str, settings: tuple[tuple[str, str], ...]) -> Candidate:
         opening, closing = self.choice(settings)
-        return Candidate(f"{self.prose()} {opening.lstrip()}"[-CONTEXT:], value, (closing + self.prose())[:CONTEXT])
+        return Candidate((self.prose() + opening.lstrip())[-CONTEXT:], value, (closing + self.prose())[:CONTEXT])
 
 
 def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[Candidate, bool]]:
