@@ -41,7 +41,7 @@ GROUP_BYTES = 256 * 2**10
 BLOCK_BYTES = 128 * 2**10
 
 _WINDOWS = f"{DOC}, start int, count int"
-_SEGMENTS = f"key bigint, {DOC}, start int, text binary"
+_PASSAGES = f"{DOC}, start int, text binary"
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -96,8 +96,15 @@ def _suspects(corpus: DataFrame, window: int, choices: int) -> DataFrame:
     return _by_document(spread.withColumn("shared", shared).where("sure OR shared"), "suspects")
 
 
-def _cut(passages: Columns, window: int, choices: int) -> Columns:
-    """Cut passages (``doc``, ``start``, ``text``) into segments, each holding one run of windows."""
+def _suspect_passages(batch: pa.RecordBatch, window: int) -> Columns:
+    data = Ragged.of_bytes(batch["text"])
+    rows, starts, counts = _stretches(_listed(batch["suspects"], data), data)
+    passages = data.slices(data.offsets[rows] + starts, counts + window - 1)
+    return {"doc": batch["doc"].take(rows), "start": starts, "text": passages.to_binary()}
+
+
+def _cut(passages: pa.RecordBatch, window: int, choices: int) -> Columns:
+    """Cut passages into segments, each holding one run of windows."""
     data = Ragged.of_bytes(passages["text"])
     runs = keyed_runs(data, window, choices)
     rows, content = data.row_at(runs.starts), data.values.tobytes()
@@ -105,21 +112,15 @@ def _cut(passages: Columns, window: int, choices: int) -> Columns:
     return {
         "key": runs.keys,
         "doc": passages["doc"].take(rows),
-        "start": np.asarray(passages["start"])[rows] + runs.starts - data.offsets[rows],
+        "start": passages["start"].to_numpy()[rows] + runs.starts - data.offsets[rows],
         "text": [content[start:end] for start, end in zip(runs.starts.tolist(), ends.tolist())],
     }
 
 
-def _cut_suspects(batch: pa.RecordBatch, window: int, choices: int) -> Columns:
-    data = Ragged.of_bytes(batch["text"])
-    rows, starts, counts = _stretches(_listed(batch["suspects"], data), data)
-    passages = data.slices(data.offsets[rows] + starts, counts + window - 1)
-    return _cut({"doc": batch["doc"].take(rows), "start": starts, "text": passages.to_binary()}, window, choices)
-
-
-def _small_groups(segments: DataFrame, window: int, choices: int, group_bytes: int) -> Iterator[DataFrame]:
-    """Distinct segments, under keys that have little text. Equal windows are never parted."""
+def _small_groups(passages: DataFrame, window: int, choices: int, group_bytes: int) -> Iterator[DataFrame]:
+    """The passages' distinct segments, under keys that have little text. Equal windows are never parted."""
     while True:
+        segments = map_batches(passages, partial(_cut, window=window, choices=choices), f"key bigint, {_PASSAGES}")
         earliest = segments.groupBy("key", "text").agg(F.min(F.struct("doc", "start")).alias("at"))
         distinct = stored(earliest.select("key", "at.*", "text", F.length("text").alias("size")))
         sizes = distinct.groupBy("key").agg(F.sum("size").alias("crowd"))
@@ -128,9 +129,7 @@ def _small_groups(segments: DataFrame, window: int, choices: int, group_bytes: i
             return
         marked = lookup(distinct, crowded, ["key"], how="left")
         yield marked.where("crowd IS NULL").drop("crowd")
-        choices = max(choices // 4, 1)
-        recut = partial(_cut, window=window, choices=choices)
-        segments = map_batches(marked.where("crowd IS NOT NULL"), recut, _SEGMENTS)
+        passages, choices = marked.where("crowd IS NOT NULL"), max(choices // 4, 1)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +203,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100, group_bytes:
     corpus = texts(docs)
     choices = max(window * 2 // 3, 1)
     suspects = _suspects(corpus, window, choices)
-    cut = partial(_cut_suspects, window=window, choices=choices)
-    segments = map_batches(corpus.join(suspects.hint("merge"), "doc"), cut, _SEGMENTS)
-    groups = reduce(DataFrame.unionByName, _small_groups(segments, window, choices, group_bytes))
+    with_suspects = corpus.join(suspects.hint("merge"), "doc")
+    # Storing the passages frees the shuffled texts before the segments, which overlap fourfold, are shuffled.
+    passages = stored(map_batches(with_suspects, partial(_suspect_passages, window=window), _PASSAGES))
+    groups = reduce(DataFrame.unionByName, _small_groups(passages, window, choices, group_bytes))
     together = groups.repartition(shuffle_partitions(docs.sparkSession), "key").sortWithinPartitions("key")
     firsts = _by_document(map_partitions(together, partial(_first_occurrences, window=window), _WINDOWS), "firsts")
     marked = corpus.join(suspects.join(firsts.hint("merge"), "doc", "left").hint("merge"), "doc", "left")
