@@ -71,6 +71,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in _bounded(batch.rename_columns(names), sized_by)):
             yield pa.record_batch([columns[name] for name in layout.names], schema=layout)
+        # Workers are reused, and each would otherwise keep the peak memory of the heaviest task it ever ran.
+        pa.default_memory_pool().release_unused()
 
     # Spark would read a dot in a column's name as a path, so the columns travel under numbers.
     return rows.toDF(*map(str, range(len(names)))).mapInArrow(run, schema)
