@@ -32,6 +32,9 @@ _ONE_PER_LOCAL_CORE = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# But a small write to many folders spends its time opening files, and should still get every core.
+_LOCAL_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in the application's own process, and so sees its local folders."""
@@ -47,7 +50,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults, leaving alone any setting that the session has chosen."""
     settings = dict(DEFAULTS)
     if is_local(spark):
-        settings |= dict.fromkeys(_ONE_PER_LOCAL_CORE, str(spark.sparkContext.defaultParallelism))
+        settings |= _LOCAL_DEFAULTS | dict.fromkeys(_ONE_PER_LOCAL_CORE, str(spark.sparkContext.defaultParallelism))
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
