@@ -10,8 +10,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of, utc
-from wattshed.operators import timeline
+from tests.support import assert_rows, frame, physical_plan, rows_of, utc
+from wattshed.operators import joins, timeline
 
 SCHEMA = "key int, at timestamp, value int"
 SLICES = pytest.mark.parametrize("slice_length", [timedelta(seconds=1), timedelta(minutes=15), timedelta(days=999)])
@@ -75,6 +75,7 @@ def test_asof_join(spark, slice_length, forward):
     assert_rows(result.select("key", "at", "value", "match.*"), expected)
 
 
+@pytest.mark.parametrize("tick_ms", [5000, 10], ids=["over days", "within one slice"])
 @pytest.mark.parametrize(
     "operation",
     [
@@ -86,15 +87,44 @@ def test_asof_join(spark, slice_length, forward):
     ],
     ids=["next", "previous", "asof", "runs", "running total"],
 )
-def test_a_single_key_is_spread_over_the_tasks(spark, set_conf, operation):
+def test_a_single_key_is_spread_over_the_tasks(spark, set_conf, operation, tick_ms):
     set_conf("spark.sql.shuffle.partitions", "16")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    flood = spark.range(40_000).selectExpr("int(id < 0) AS key", "timestamp_seconds(5 * id) AS at", "id AS value")
+    at = f"timestamp_millis({tick_ms} * id) AS at"
+    flood = spark.range(40_000).selectExpr("int(id < 0) AS key", at, "id AS value")
     per_task = Counter(row[-1] for row in rows_of(operation(flood).withColumn("task", F.spark_partition_id())))
     assert per_task.total() == 40_000
     assert max(per_task.values()) < 40_000 / 6
 
 
+def sparse(rows):
+    return rows.where("value = 0").selectExpr("key", "at AS other")
+
+
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: timeline.with_next(rows, ["key"], "at", ["value"]),
+        lambda rows: timeline.with_previous_value(rows, ["key"], "at", "value"),
+        lambda rows: timeline.asof_join(rows, sparse(rows), ["key"], "at", "other").select("at", "match.*"),
+        lambda rows: timeline.asof_join(rows, sparse(rows), ["key"], "at", "other", True).select("at", "match.*"),
+        lambda rows: timeline.find_runs(timeline.as_spans(rows, "at", "n"), ["key"], None, {"n": F.sum}, "value"),
+    ],
+    ids=["next", "previous", "asof", "asof forward", "runs"],
+)
+def test_cutting_up_a_burst_between_quiet_slices_changes_no_row(spark, monkeypatch, operation):
+    quiet = [timedelta(minutes=7 * step + 1) for step in range(-9, 9)]
+    burst = [timedelta(milliseconds=250 * step) for step in range(-100, 100)]
+    times = sorted(utc("1970-01-01") + offset for offset in quiet + burst)
+    events = [(at, [0, 1, None][place // 11 % 3]) for place, at in enumerate(times)]
+    rows = shuffled(spark, {0: events}).repartition(2)
+    whole = rows_of(operation(rows))
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    cut = operation(rows)
+    assert "xxhash64" in physical_plan(cut)
+    assert_rows(cut, whole)
+
+
 def test_asof_join_refuses_shared_columns(spark):
     rows = frame(spark, SCHEMA, [])
     with pytest.raises(ValueError, match="value"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
@@ -66,18 +67,30 @@ def lookup(
     return _salted_join(rows, table, list(keys), how)
 
 
+def key_bucket(*keys: Column | str) -> Column:
+    """Which of a fixed number of hash buckets a key falls in."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+
+
+def hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, float]:
+    """Each ``key_bucket`` with more than a task's even share of ``rows``, and how many such shares it has.
+
+    Fewer buckets than there are tasks can be hot, and counting them shuffles no rows, only counts.
+    """
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    shares = F.col("count") / F.greatest(total / shuffle_partitions(rows.sparkSession), F.lit(MIN_ROWS_PER_SALT))
+    return dict(counts.where(shares > 1).select("bucket", shares).collect())
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal a hot key's rows over as many tasks as it needs, and copy its table row to each of them.
 
-    Keys are counted in a fixed number of hash buckets, of which fewer than there are tasks can be hot.
     The salt comes from a row's input partition, so even identical copies are spread, and a retried task
     sends each row where it went before.
     """
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_BUCKETS))
-    counts = rows.groupBy(bucket.alias("bucket")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    shares = F.col("count") / F.greatest(total / shuffle_partitions(rows.sparkSession), F.lit(MIN_ROWS_PER_SALT))
-    hot = dict(counts.where(shares > 1).select("bucket", F.ceil(shares * _SALTS_PER_SHARE)).collect())
+    bucket = key_bucket(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    hot = {number: math.ceil(shares * _SALTS_PER_SHARE) for number, shares in hot_buckets(rows, bucket).items()}
     # The merge hint stops Spark from broadcasting, on its own estimate, what was just measured as too large.
     if not hot:
         return rows.join(table.hint("merge"), keys, how)

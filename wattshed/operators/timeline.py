@@ -4,6 +4,9 @@ A window partitioned by device alone would hand a flooding meter to a single cor
 timeline is cut into slices that are sorted independently. What a slice needs to know of the others
 comes from a pre-aggregated summary with a row or two per slice, whose size per key is set by the
 calendar and not by how much the key sends.
+
+A burst can crowd a single slice, so the operations on times first count the rows of each, and cut those
+with more than a task's share into seconds. That count reads the input's keys and times once more.
 """
 
 from __future__ import annotations
@@ -15,10 +18,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import floor_to
-from wattshed.functions.time import micros, micros_between
+from wattshed.functions.time import SECOND, micros, micros_between
+from wattshed.operators.joins import hot_buckets, key_bucket
 
 SLICE = timedelta(minutes=15)
 
+# The positions in each part of a crowded slice, and so the most distinct ones that a task has to sort together.
+_BURST_WIDTH = micros(SECOND)
+
+
+def _slice_start(rows: DataFrame, keys: Sequence[str], position: Column, width: int) -> Column:
+    """The position at which a row's slice begins. Slices have this ``width``, or less where a key crowds one."""
+    start = floor_to(position, width)
+    bucket = key_bucket(*keys, start)
+    if width <= _BURST_WIDTH or not (crowded := hot_buckets(rows, bucket)):
+        return start
+    return start + F.when(bucket.isin(list(crowded)), floor_to(position - start, _BURST_WIDTH)).otherwise(0)
+
 
 def _earlier_rows(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +54,8 @@ def _carry_forward(
     Each slice is seeded with one extra row, which sorts first and holds what the earlier slices ended
     on. Source rows must have distinct positions within their key.
     """
-    placed = rows.withColumns({"_position": position, "_slice": floor_to(position, slice_width)})
+    placed = rows.withColumn("_position", position)
+    placed = placed.withColumn("_slice", _slice_start(placed, keys, F.col("_position"), slice_width))
     source_position = F.when(is_source, F.col("_position"))
     slice_ends = placed.groupBy(*keys, "_slice").agg(
         F.max(source_position).alias("_last_source"),
@@ -63,7 +80,8 @@ def with_next(
     it meets the first row of the next slice.
     """
     names = [time, *values]
-    sliced = rows.select(*keys, *names, floor_to(F.unix_micros(time), micros(slice_length)).alias("_slice"))
+    slice_start = _slice_start(rows, keys, F.unix_micros(time), micros(slice_length))
+    sliced = rows.select(*keys, *names, slice_start.alias("_slice"))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     inner = sliced.select(*keys, *names, *(F.lead(name).over(in_slice).alias(f"next_{name}") for name in names))
 
@@ -159,7 +177,7 @@ def find_runs(
             )
         )
 
-    sliced = spans.withColumn("_slice", floor_to(F.unix_micros("started_at"), micros(slice_length)))
+    sliced = spans.withColumn("_slice", _slice_start(spans, keys, F.unix_micros("started_at"), micros(slice_length)))
     local = merge(sliced, "_slice", lambda in_order: F.lit(True)).where(F.col("_at_edge") | having)
     # Inner runs are finished and stay with their slice. The others meet in the key's null group.
     grouped = local.withColumn("_group", F.when(~F.col("_at_edge"), F.col("_slice")))
