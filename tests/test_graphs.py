@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_rows, frame
 from wattshed.operators import graphs
+from wattshed.workspace import discard, materialize
 
 
 def tangle() -> dict[int, int | None]:
@@ -88,3 +89,27 @@ def test_connected_components(spark):
         groups |= dict.fromkeys(merged, merged)
     links = frame(spark, "high bigint, low bigint", [(max(pair), min(pair)) for pair in pairs * 2])
     assert_rows(graphs.connected_components(links), [(node, min(group)) for node, group in groups.items()])
+
+
+@pytest.mark.parametrize(
+    ("walk", "columns", "n_nodes"),
+    [
+        (graphs.find_roots, ["id", "id - 1 AS parent"], 8),
+        (graphs.sum_below, ["id", "id - 1 AS parent", "1D AS amount"], 8),
+        (graphs.connected_components, ["id AS high", "id - 1 AS low"], 9),
+    ],
+    ids=["roots", "sums", "components"],
+)
+def test_a_walk_keeps_only_its_last_pass_and_never_frees_its_input(spark, set_conf, tmp_path, walk, columns, n_nodes):
+    set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    set_conf("spark.checkpoint.dir", str(tmp_path))
+    chain = materialize(spark.range(8).selectExpr(*columns))
+    assert (walk(chain).count(), chain.count()) == (n_nodes, 8)
+    assert len(list(tmp_path.glob("*/rows"))) == 2
+
+
+def test_only_materialized_rows_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "rows"))
+    given = spark.read.parquet(str(tmp_path / "rows"))
+    discard(given)
+    assert given.count() == 3

@@ -2,8 +2,8 @@
 
 No pass lists the pairs of a group or the ancestors of a node: the state is one row per node or link.
 It is written to shared storage after each pass, which keeps the plan short and lets the job outlive
-its executors. Whatever flows to a node with very many links is pre-aggregated, and what flows from it
-goes through a ``lookup``.
+its executors, and freed once the next pass is stored. Whatever flows to a node with very many links is
+pre-aggregated, and what flows from it goes through a ``lookup``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.operators.joins import fits_broadcast, lookup
-from wattshed.workspace import materialize, materialize_measuring
+from wattshed.workspace import discard, materialize, materialize_measuring
 
 
 def _with_known_parents(nodes: DataFrame) -> DataFrame:
@@ -30,6 +30,13 @@ def _with_above(nodes: DataFrame, state: DataFrame, fits: bool) -> DataFrame:
     return lookup(nodes, rows, ["up"], how="left", fits=fits)
 
 
+def _advance(state: DataFrame, following: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store and measure the ``following`` state, and only then free the one that it was made from."""
+    stored, seen = materialize_measuring(following, **measures)
+    discard(state)
+    return stored, seen
+
+
 def find_roots(nodes: DataFrame) -> DataFrame:
     """For nodes (``id``, ``parent``), the ``root`` each leads to and its ``depth``, both null if none.
 
@@ -46,7 +53,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         climbed = _with_above(state, state, fits).selectExpr(
             "id", "above.up", "depth + above.depth AS depth", "above.rooted"
         )
-        state, seen = materialize_measuring(climbed, unrooted=F.count_if(~F.col("rooted")))
+        state, seen = _advance(state, climbed, unrooted=F.count_if(~F.col("rooted")))
         if seen["unrooted"] in (0, unrooted_before):
             return state.selectExpr("id", "if(rooted, up, NULL) AS root", "if(rooted, depth, NULL) AS depth")
         unrooted_before = seen["unrooted"]
@@ -78,9 +85,8 @@ def sum_below(nodes: DataFrame) -> DataFrame:
             "more_total IS NOT NULL AS receives",
             "above.lowest < lowest AS relabelled",
         )
-        state, seen = materialize_measuring(
-            doubled, receivers=F.count_if("receives"), relabelled=F.count_if(F.col("receives") & F.col("relabelled"))
-        )
+        relabelled = F.count_if(F.col("receives") & F.col("relabelled"))
+        state, seen = _advance(state, doubled, receivers=F.count_if("receives"), relabelled=relabelled)
         if seen["receivers"] in (0, receivers_before) and not seen["relabelled"]:
             break
         receivers_before = seen["receivers"]
@@ -126,15 +132,19 @@ def connected_components(links: DataFrame, fits: bool | None = None) -> DataFram
     MapReduce and Beyond" (2014), until every component is a star around its lowest node. ``fits`` is as
     for ``lookup``: pass false to have nothing broadcast.
     """
+    last_pass = ()
     while True:
         links = materialize(links.distinct())
+        discard(*last_pass)
         ends = links.select(F.inline(F.array(_end("high", "low"), _end("low", "low"))))
         neighbourhoods = ends.groupBy("id").agg(F.min("lowest").alias("lowest"), F.count("*").alias("degree"))
         off_star = (F.col("lowest") < F.col("id")) & (F.col("degree") > 1)
         neighbourhoods, seen = materialize_measuring(neighbourhoods, off_star=F.count_if(off_star))
         if not seen["off_star"]:
+            discard(links)
             return neighbourhoods.drop("degree")
 
+        last_pass = links, neighbourhoods
         if fits is None:
             fits = fits_broadcast(neighbourhoods)
         # Large star: a node's higher neighbours move to its lowest one.

@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattshed.files import StoragePath
 from wattshed.session import is_local
 
+_materialized: WeakKeyDictionary[DataFrame, Workspace] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -54,9 +57,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the true
     size of the rows, so that it broadcasts them only if they are small.
     """
-    path = Workspace(rows.sparkSession).path("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    workspace = Workspace(rows.sparkSession)
+    rows.write.parquet(workspace.path("rows"))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(workspace.path("rows"))
+    _materialized[stored] = workspace
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -66,6 +71,13 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if workspace := _materialized.pop(table, None):
+            workspace.remove(workspace.root / "rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
