@@ -211,14 +211,17 @@ class EventTable:
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(identifier, self.definition.schema.names))
 
+    def _period_folders(self, dates: Collection[date]) -> list[StoragePath]:
+        periods = ",".join({str(self.definition.layout.start_of(day)) for day in dates})
+        return self.location.glob(f"{self.definition.period_column}={{{periods}}}")
+
     def scan(self, dates: Collection[date] | None = None) -> DataFrame:
         """``read`` with the folder levels as columns. It goes by the files, however stale the catalog is."""
         definition = self.definition
         reader = self.spark.read.schema(definition.stored_schema).option("basePath", str(self.location))
         if dates is None:
             return reader.parquet(str(self.location))
-        periods = ",".join({str(definition.layout.start_of(day)) for day in dates})
-        rows = reader.parquet(*map(str, self.location.glob(f"{definition.period_column}={{{periods}}}")))
+        rows = reader.parquet(*map(str, self._period_folders(dates)))
         return rows if definition.layout.period == "day" else rows.where(on_dates(definition.date_column, dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -336,6 +339,8 @@ class EventTable:
         if not footprint.rows_per_date:
             return Written(0, ())
         with self.writing():
+            if not self._period_folders(footprint.rows_per_date):
+                return self.append(rows)
             near = self.read_near(footprint).select(*keys, date_column)
             stored = possible_matches(near, rows, keys, date_column, footprint.rows_per_date)
             written = self.append(rows.join(stored.select(*keys), keys, "left_anti"))
