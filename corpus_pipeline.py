@@ -16,6 +16,7 @@ from wattshed.llm import bpe, decontamination, quality_rules, secret_scan, simha
 from wattshed.llm.documents import stored
 from wattshed.llm.plans import RANK_FILE, read_corpus_table
 from wattshed.llm.words import tokenizer_file
+from wattshed.workspace import discard
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, writing each result as Parquet to shared storage."""
+    """Apply all stages to the folder's ``documents``, writing each result as Parquet to shared storage.
+
+    A stage's result is freed once the next one is written, so at most two copies of the corpus exist at a time.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        before, docs = docs, stored(stage(spark, docs, sf_dir))
+        discard(before)
     return docs
