@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import assert_rows, frame, physical_plan, rows_of
@@ -30,6 +31,24 @@ def test_contaminated_documents_go_even_if_the_benchmark_is_too_large_for_one_br
     assert_rows(kept, rows_of(corpus.documents(CLEAN)))
 
 
+def test_a_few_contaminated_documents_go_without_a_shuffle_of_the_texts(inputs):
+    kept = decontamination.drop_contaminated(*inputs, window_words=3)
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_rows(kept, rows_of(corpus.documents(CLEAN)))
+
+
+def test_a_flood_of_one_row_is_spread_over_the_tasks(spark, inputs, monkeypatch, set_conf):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    set_conf("spark.sql.shuffle.partitions", "12")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000, numPartitions=16)
+    docs = rows.selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "if(id = 1, 'one two three', 'clean') AS text")
+    kept = decontamination.drop_contaminated(docs, inputs[1], window_words=3)
+    per_task = [count for _, count in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2999 and max(per_task) < 3000 / 5
+
+
 def test_only_the_hit_words_are_cut_out(inputs):
     cut = decontamination.remove_contaminated_spans(*inputs, window_words=3)
     assert cut.columns == corpus.DOCUMENTS.names

@@ -110,9 +110,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of the text. Clean rows stay as they are."""
-    hits = _contamination(docs, benchmark, window_words)
+    hits = stored(_contamination(docs, benchmark, window_words).select("doc", "hit_words"))
     text = F.when(F.col("hit_words").isNotNull(), F.make_valid_utf8("row.text"))
-    rows = wrapped(docs).join(hits.hint("merge"), "doc", "left")
+    rows = lookup(wrapped(docs), hits, ["doc"], how="left")
     rows = rows.withColumn("pieces", F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
     spared = F.array_except(F.sequence(F.lit(0), F.array_size("pieces") - 1), "hit_words")
     body = F.array_join(F.transform(spared, lambda word: F.get("pieces", word)), "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import lookup
 from wattshed.session import setting
 from wattshed.workspace import materialize
 
@@ -32,8 +33,12 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc`` is not in ``unwanted``."""
-    return wrapped(docs).join(unwanted.select("doc").hint("merge"), "doc", "left_anti").select("row.*")
+    """The rows of ``docs`` whose ``doc`` is not in ``unwanted``.
+
+    The texts are shuffled only if the unwanted keys are measured to be too many to broadcast.
+    """
+    marks = stored(unwanted.select("doc", F.lit(True).alias("unwanted")).distinct())
+    return lookup(wrapped(docs), marks, ["doc"], how="left").where("unwanted IS NULL").select("row.*")
 
 
 def rewritten(rows: DataFrame, new_text: Column) -> DataFrame:
