@@ -100,18 +100,14 @@ def bpe_round_trip(docs: Texts, _data_dir: str = "") -> list[tuple]:
     return [(doc_id, len(ids), sha256(ids), sha256(text.encode())) for doc_id, text, ids in encoded]
 
 
-def entropies(docs: Texts, target: Texts, background: Texts, common_one_in: int = 2**18) -> list[tuple]:
+def entropies(docs: Texts, target: Texts, background: Texts) -> list[tuple]:
     def words(text: str | None) -> list[str]:
         return [word for word in (raw.strip(".,;:?\"'()") for raw in _words((text or "").lower())) if word]
 
-    counts = Counter(word for _, text in target for word in words(text))
-    least = counts.total() / common_one_in
-    common = {word for word, count in counts.items() if count >= 2 and count > least}
-    n_rare = len({word for _, text in target + background for word in words(text)} - common)
+    vocabulary = {word for _, text in target + background for word in words(text)}
 
     def events(text: str | None) -> list[tuple]:
-        tokens = ["(edge)", *(word if word in common else "(rare)" for word in words(text)), "(edge)"]
-        return [*pairwise(tokens), *(("(which)", word) for word in words(text) if word not in common)]
+        return list(pairwise(["(edge)", *words(text), "(edge)"]))
 
     def model(corpus: Texts):
         seen = Counter(event for _, text in corpus for event in events(text))
@@ -121,10 +117,10 @@ def entropies(docs: Texts, target: Texts, background: Texts, common_one_in: int
             contexts[context] += count
             outcomes[outcome] += count
             claimed[context] += own[context, outcome]
-        n_smoothed = seen.total() - contexts["(which)"] + len(common) + 2
+        n_smoothed = seen.total() + len(vocabulary) + 2
 
         def probability(context: str, outcome: str) -> float:
-            fallback = 1 / (n_rare + 1) if context == "(which)" else (outcomes[outcome] + 1) / n_smoothed
+            fallback = (outcomes[outcome] + 1) / n_smoothed
             total = contexts[context] or 1
             return own[context, outcome] / total + (1 - claimed[context] / total) * fallback
 

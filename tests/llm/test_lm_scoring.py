@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force, corpus
@@ -22,21 +25,37 @@ def models(spark) -> lm_scoring.ModelPair:
 
 @pytest.mark.parametrize("name", lm_scoring.MODELS)
 def test_the_probabilities_in_each_context_sum_to_one(models, name):
-    ids = np.arange(lm_scoring.FIRST_WORD + len(models.common_words))
-    log_probabilities = models.terms[name].backed_off(ids[:, None] << 32 | ids)
-    for event, bonus in models.events.where("event >= 0").select("event", name).collect():
-        log_probabilities[divmod(event, 2**32)] += bonus
-    assert np.allclose(np.exp(log_probabilities).sum(axis=1), 1)
-
-    words = {word.strip(".").lower() for _, text in TARGET + BACKGROUND for word in text.split()}
-    bonuses = [bonus for (bonus,) in models.events.where("event < 0").select(name).collect()]
-    all_choices = np.pad(bonuses, (0, len(words) - len(models.common_words) + 1 - len(bonuses)))
-    assert np.exp(models.terms[name].backed_off(np.array(-1)) + all_choices).sum() == pytest.approx(1)
+    texts = {"target": [text for _, text in TARGET], "background": [text for _, text in BACKGROUND]}
+    own, everything = (
+        lm_scoring.token_events(pa.array(some), models.common_words)[0].tolist()
+        for some in (texts[name], [*texts["target"], *texts["background"], "unheard"])
+    )
+    counts, bonuses = Counter(word for word, _ in own), dict(models.events.select("event", name).collect())
+    unigram = {word: (counts[word] + 1) / models.totals[name] for word, _ in everything}
+    pairs = {pair: (everything[place - 1][0], word) for place, (word, pair) in enumerate(everything)}
+    assert sum(unigram.values()) == pytest.approx(1) and bonuses.keys() <= unigram.keys() | pairs.keys()
+
+    masses = dict.fromkeys(unigram, 1.0)
+    for pair, (context, outcome) in pairs.items():
+        masses[context] += unigram[outcome] * np.expm1(bonuses.get(pair, 0))
+    assert np.allclose([mass * np.exp(bonuses.get(word, 0)) / (counts[word] + 1) for word, mass in masses.items()], 1)
 
 
 def test_joined_pairs_give_the_same_scores_and_unseen_prose_beats_unseen_junk(spark, models):
     docs = spark.createDataFrame(corpus.documents(UNSEEN))
     scores = lm_scoring.cross_entropy_difference(docs, models, frequent_one_in=300).toArrow()
-    assert_rows(scores, brute_force.entropies(UNSEEN, TARGET, BACKGROUND, common_one_in=500))
+    assert_rows(scores, brute_force.entropies(UNSEEN, TARGET, BACKGROUND))
     prose, junk = ([row[-1] for row in rows_of(scores) if row[0] % 2 == kind] for kind in range(2))
     assert max(prose) < min(junk)
+
+
+@pytest.mark.parametrize("common_one_in", [1, 500, 2**40])
+def test_the_order_of_uncommon_words_counts_whichever_words_are_common(spark, common_one_in):
+    texts = [(1, "okapi quagga zebra"), (2, "zebra quagga okapi")]
+    wanted = TARGET + 3 * texts[:1]
+    target, background, docs = (spark.createDataFrame(corpus.documents(some)) for some in (wanted, BACKGROUND, texts))
+    scores = lm_scoring.cross_entropy_difference(docs, lm_scoring.fit_model_pair(target, background, common_one_in))
+    scores = scores.orderBy("doc_id").toArrow()
+    as_seen, backwards = scores["score"].to_pylist()
+    assert as_seen < backwards - 1
+    assert_rows(scores, brute_force.entropies(texts, wanted, BACKGROUND))

@@ -4,78 +4,72 @@ One bigram model is counted on text of the wanted kind and one on the whole corp
 vocabulary, order and smoothing, so a token's two losses differ only because the corpora do. The lower a
 document's mean difference, the more it is like the target and unlike the rest.
 
-The vocabulary is every word of both corpora. A *common* word is predicted from the word before it. Any
-other is predicted in two steps: that a rare word comes next, and then which one, from its own counts.
-Each such step is an *event*, an outcome in a context, and is coded as one 64-bit number.
+The vocabulary is every word of both corpora, and each word is predicted from the word before it. Pairs
+are discounted by a fixed amount, and back off to the words' counts plus one.
 
-With absolute discounting, an event's log probability is a term of its context, plus one of its outcome,
-plus a *bonus* for having been seen. The first two are arrays over the common words. The bonuses grow with
-the corpus and stay a table. Those of frequent events, whose number is bounded, travel with the tasks and
+A token's log probability is then a constant, plus a term of its context, plus one of its own, plus one for
+the pair having been seen. Every token is a context once, so a word's two terms are kept as their sum. Words
+and pairs are both *events*, coded as 64-bit numbers, and what an event adds is its *bonus*. The bonuses grow
+with the corpus and stay a table. Those of frequent events, whose number is bounded, travel with the tasks and
 the others are joined, so no key of that join can be hot.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.batches import Columns, derive, map_batches
 from wattshed.llm.documents import stored, whole_text
-from wattshed.llm.ragged import Ragged, offsets_of
+from wattshed.llm.ragged import Ragged, run_starts
+from wattshed.session import shuffle_partitions
+from wattshed.workspace import discard
 
 MODELS = ("target", "background")
 
-# The ids before those of the common words: the start or end of a text, and any rare word.
-BOUNDARY, RARE, FIRST_WORD = range(3)
-
-# The choice among the rare words has a negative code, made from a hash of the word, and the arrays' last place.
-_WHICH_RARE = -1
+# The id of the start or end of a text. Common words have the ids after it, and any other word a negative hash.
+BOUNDARY = 0
 
 DISCOUNT = 0.7
 
-# A rarer event counts as unseen, so a document gains nothing just from having been counted itself.
+# A rarer pair counts as unseen, so a document gains no bonus for a pair just from having been counted itself.
 MIN_COUNT = 2
 
 # A word is common, and an event frequent, if it makes more than one in so many. There are fewer than that of them.
+# Both only divide what is sent to every task from what is joined.
 COMMON_ONE_IN = 2**18
 FREQUENT_ONE_IN = 2**21
 
-_SENTENCE_MARKS = ".,;:?\"'()"
-
+# Pairs are added up in buckets of at most about this many, which bounds a task's memory.
+_PAIRS_PER_BUCKET = 2**20
 
-@dataclass(frozen=True)
-class WordTerms:
-    """One model's arrays by id: its count, its log probability, and the log weight of backing off from it."""
-
-    counts: np.ndarray
-    log_unigram: np.ndarray
-    log_backoff: np.ndarray
+# Buckets hash to tasks at random, so several small ones even out better than one per task.
+_BUCKETS_PER_TASK = 4
 
-    def backed_off(self, events: np.ndarray) -> np.ndarray:
-        """The log probability of each event, were it unseen."""
-        outcomes = np.where(events < 0, _WHICH_RARE, events & 0xFFFFFFFF)
-        return self.log_backoff[np.maximum(events >> 32, _WHICH_RARE)] + self.log_unigram[outcomes]
+# Infrequent events are joined a share at a time, so that only one share's shuffle files are on disk.
+_SHARES = tuple(f"infrequent_{share}" for share in range(4))
 
-    def bonus(self, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What being seen so often adds to that."""
-        in_context = self.counts[np.maximum(events >> 32, _WHICH_RARE)]
-        own = np.where(counts >= MIN_COUNT, counts - DISCOUNT, 0) / np.maximum(in_context, 1)
-        return np.log1p(own / np.exp(self.backed_off(events)))
+_SENTENCE_MARKS = ".,;:?\"'()"
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Both models. ``events`` has a row for each seen ``event``, with its ``count`` and a bonus for each model."""
+    """Both models. ``events`` has a row for each seen ``event``, with its ``count`` and a bonus for each model.
 
-    common_words: pa.Array
-    terms: dict[str, WordTerms]
+    ``common_words`` holds sorted hashes, and ``totals`` each model's sum of smoothed word counts.
+    """
+
+    common_words: np.ndarray
+    totals: dict[str, int]
+    n_events: int
     events: DataFrame
 
 
@@ -87,99 +81,186 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), split.value_parent_indices().to_numpy()[is_word]
 
 
-def _events(texts: pa.Array, common_words: pa.Array) -> Ragged:
-    """For each text, the id before each token together with its own, and then a code for each rare word."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The distinct tokens' hashes, the place among them of each token's context and of itself, and tokens per text."""
     words, owners = _words(texts)
-    places = pc.index_in(words, common_words).fill_null(RARE - FIRST_WORD).to_numpy().astype(np.int64)
-    ids = Ragged.of_owned(places + FIRST_WORD, owners, len(texts))
-    before, after = (np.insert(ids.values, ends, BOUNDARY) for ends in (ids.offsets[:-1], ids.offsets[1:]))
-    pairs = Ragged(before << 32 | after, offsets_of(ids.lengths + 1))
+    distinct = words.dictionary_encode()
+    spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) | np.uint64(2**63)
+    places = Ragged.of_owned(distinct.indices.to_numpy().astype(np.int64) + 1, owners, len(texts))
+    before, after = (np.insert(places.values, ends, 0) for ends in (places.offsets[:-1], places.offsets[1:]))
+    return np.insert(hashes.view(np.int64), 0, BOUNDARY), before, after, places.lengths + 1
 
-    is_rare = ids.values == RARE
-    spellings = words.filter(is_rare).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) | np.uint64(2**63)
-    choices = Ragged.of_owned(codes.view(np.int64), owners[is_rare], len(texts))
-    both = np.insert(pairs.values, pairs.offsets[1:][choices.owners], choices.values)
-    return Ragged(both, pairs.offsets + choices.offsets)
 
+def _ids(hashes: np.ndarray, common_words: np.ndarray) -> np.ndarray:
+    places = pc.index_in(hashes, pa.array(common_words)).fill_null(-1).to_numpy()
+    return np.where(places < 0, hashes, BOUNDARY + 1 + places)
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    return dict(zip(("word", "count"), _words(batch["text"])[0].value_counts().flatten()))
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """One step of SplitMix64, which maps different numbers to different ones."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values ^ values >> np.uint64(31)
 
-def _count_events(batch: pa.RecordBatch, common_words: pa.Array) -> Columns:
-    return dict(zip(("event", "count"), np.unique(_events(batch["text"], common_words).values, return_counts=True)))
 
+def _pair_codes(contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    return _scrambled(_scrambled(contexts.view(np.uint64)) ^ outcomes.view(np.uint64)).view(np.int64)
 
-def _common_words(target: DataFrame, one_in: int) -> pa.Array:
-    counted = map_batches(target, _count_words, "word string, count bigint")
-    words = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    is_common = (F.col("count") >= MIN_COUNT) & (F.col("count") > words.agg(F.sum("count")).scalar() / one_in)
-    return words.where(is_common).toArrow()["word"].combine_chunks().sort()
 
+def token_events(texts: pa.Array, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the codes of its word and of the pair that it ends; and each text's number of tokens."""
+    hashes, before, after, n_tokens = _tokens(texts)
+    ids = _ids(hashes, common_words)
+    return np.column_stack([ids[after], _pair_codes(ids[before], ids[after])]), n_tokens
 
-def _word_terms(counts: DataFrame, n_ids: int) -> dict[str, WordTerms]:
-    """Every token is followed by one and follows one, so an id's count is that of the events it is the context of."""
-    given_up = (F.when(F.col(model) >= MIN_COUNT, DISCOUNT).otherwise(F.col(model)) for model in MODELS)
-    by_context = counts.groupBy(F.greatest(F.shiftright("event", 32), F.lit(_WHICH_RARE)).alias("context")).agg(
-        F.count("*").alias("outcomes"),
-        *(F.sum(model).alias(model) for model in MODELS),
-        *(F.sum(mass).alias(f"{model}_given_up") for model, mass in zip(MODELS, given_up)),
-    )
-    table, terms = by_context.toArrow(), {}
+
+def _sums_by(key: str, *tables: DataFrame) -> DataFrame:
+    """The sum of every other column for each key. A column that a table lacks counts as zero."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables).fillna(0)
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+
+
+def _count_words(batch: pa.RecordBatch, model: str) -> Columns:
+    hashes, _, after, _ = _tokens(batch["text"])
+    return {"word": hashes, model: np.bincount(after)}
+
+
+def _count_pairs(batch: pa.RecordBatch, model: str, common_words: np.ndarray, n_buckets: int) -> Columns:
+    """A row for each bucket, with the compressed matrix of its pairs' contexts, outcomes and counts."""
+    hashes, before, after, _ = _tokens(batch["text"])
+    ids = _ids(hashes, common_words)
+    places, counts = np.unique(before << 32 | after, return_counts=True)
+    pairs = np.stack([ids[places >> 32], ids[places & 0xFFFFFFFF], counts])
+    buckets = (_pair_codes(*pairs[:2]) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts, codec = run_starts(buckets[order]), pa.Codec("zstd")
+    parts = np.split(pairs.take(order, axis=1), starts[1:], axis=1)
+    return {
+        "bucket": buckets[order[starts]].astype(np.int64),
+        "model": [model] * len(parts),
+        "n_bytes": [part.nbytes for part in parts],
+        "pairs": [codec.compress(part.tobytes(), asbytes=True) for part in parts],
+    }
+
+
+def _add_up_pairs(bucket: pa.Table) -> pa.Table:
+    unpacked = map(pa.Codec("zstd").decompress, bucket["pairs"].to_pylist(), bucket["n_bytes"].to_pylist())
+    parts = [np.frombuffer(part, np.int64).reshape(3, -1) for part in unpacked]
+    (contexts, outcomes, counts), lengths = np.hstack(parts), [part.shape[1] for part in parts]
+    order = np.argsort(_pair_codes(contexts, outcomes))
+    starts = run_starts(contexts[order], outcomes[order])
+    columns = {"context": contexts[order[starts]], "outcome": outcomes[order[starts]]}
     for model in MODELS:
-        outcomes, totals, spare = sums = np.zeros((3, n_ids + 1))
-        sums[:, table["context"]] = [table[name] for name in ("outcomes", model, f"{model}_given_up")]
-        unigram = (totals + 1) / (totals[:n_ids].sum() + n_ids)
-        # The choice backs off evenly to all rare words of both corpora, and to one that neither has.
-        unigram[_WHICH_RARE] = 1 / (outcomes[_WHICH_RARE] + 1)
-        backoff = np.divide(spare, totals, out=np.ones_like(spare), where=totals > 0)
-        terms[model] = WordTerms(totals, np.log(unigram), np.log(backoff))
-    return terms
+        own = counts * np.repeat(pc.equal(bucket["model"], model).to_numpy(), lengths)
+        columns[model] = np.add.reduceat(own[order], starts)
+    return pa.table(columns).filter(np.maximum(*(columns[model] for model in MODELS)) >= MIN_COUNT)
+
+
+def _seen_pairs(corpora: dict[str, DataFrame], common_words: np.ndarray, n_tokens: int) -> DataFrame:
+    """The ``context``, ``outcome`` and both counts of each pair that either model has seen."""
+    n_tasks = shuffle_partitions(corpora["target"].sparkSession)
+    n_buckets = max(math.ceil(n_tokens / _PAIRS_PER_BUCKET), n_tasks * _BUCKETS_PER_TASK)
+    count = partial(_count_pairs, common_words=common_words, n_buckets=n_buckets)
+    of_target, of_background = (
+        map_batches(corpus, partial(count, model=model), "bucket bigint, model string, n_bytes bigint, pairs binary")
+        for model, corpus in corpora.items()
+    )
+    buckets = of_target.union(of_background).groupBy("bucket")
+    return buckets.applyInArrow(_add_up_pairs, "context bigint, outcome bigint, target bigint, background bigint")
+
+
+def _discounted(model: str) -> Column:
+    return F.when(F.col(model) >= MIN_COUNT, F.col(model) - DISCOUNT).otherwise(0.0)
+
+
+def _word_terms(counts: DataFrame, pairs: DataFrame, common_words: np.ndarray) -> DataFrame:
+    """Each word's id and, for each model, its count and the part of it that no pair claims, which backs off."""
+
+    def identify(batch: pa.RecordBatch) -> Columns:
+        return {"word": _ids(batch["word"].to_numpy(), common_words)}
+
+    words = derive(counts, identify, "word bigint", keep=list(MODELS), sized_by=None)
+    claims = pairs.select(F.col("context").alias("word"), *((-_discounted(m)).alias(f"{m}_spare") for m in MODELS))
+    return _sums_by("word", words.withColumns({f"{m}_spare": F.col(m).cast("double") for m in MODELS}), claims)
+
+
+def _with_terms(pairs: DataFrame, words: DataFrame, key: str, *terms: Column | str) -> DataFrame:
+    """Add terms of the word in ``key``. Those of common words are broadcast, which leaves the join no hot key."""
+    table, is_common = words.select(F.col("word").alias(key), *terms), F.col(key) >= BOUNDARY
+    shipped = pairs.where(is_common).join(F.broadcast(table.where(is_common)), key)
+    return shipped.unionByName(pairs.where(~is_common).join(table.where(~is_common).hint("merge"), key))
+
+
+def _code_pairs(batch: pa.RecordBatch) -> Columns:
+    return {"event": _pair_codes(batch["context"].to_numpy(), batch["outcome"].to_numpy())}
 
 
-def _bonuses(batch: pa.RecordBatch, terms: dict[str, WordTerms]) -> Columns:
-    return {model: terms[model].bonus(batch["event"].to_numpy(), batch[model].to_numpy()) for model in MODELS}
+def _bonuses(words: DataFrame, pairs: DataFrame, totals: dict[str, int]) -> DataFrame:
+    def of_word(model: str) -> Column:
+        backoff = F.when(F.col(model) > 0, F.col(f"{model}_spare") / F.col(model)).otherwise(1.0)
+        return F.log((F.col(model) + 1) * backoff).alias(model)
+
+    def of_pair(model: str) -> Column:
+        return F.log1p(F.coalesce(F.try_divide(_discounted(model), backed_off[model]), F.lit(0.0))).alias(model)
+
+    backed_off = {model: F.col(f"{model}_spare") * F.col(f"{model}_unigram") for model in MODELS}
+    unigrams = (((F.col(model) + 1) / totals[model]).alias(f"{model}_unigram") for model in MODELS)
+    count = (F.col("target") + F.col("background")).alias("count")
+    pairs = _with_terms(pairs, words, "context", *(f"{model}_spare" for model in MODELS))
+    pairs = _with_terms(pairs, words, "outcome", *unigrams).select("context", "outcome", count, *map(of_pair, MODELS))
+    coded = derive(pairs, _code_pairs, "event bigint", keep=["count", *MODELS], sized_by=None)
+    return words.select(F.col("word").alias("event"), count, *map(of_word, MODELS)).unionByName(coded)
 
 
 def fit_model_pair(target: DataFrame, background: DataFrame, common_one_in: int = COMMON_ONE_IN) -> ModelPair:
-    """Count both models over every word of their corpus, repeated rows included.
+    """Count both models over every word and pair of their corpus, repeated rows included.
 
-    A word is common if it makes more than one in ``common_one_in`` of the target's words. A model of an
-    empty corpus is uniform.
+    A word is common if it makes more than one in ``common_one_in`` of both corpora's tokens. That divides
+    the work, and changes no score. A model of an empty corpus is uniform.
     """
     corpora = dict(zip(MODELS, (target.select(whole_text()), background.select(whole_text()))))
-    common_words = _common_words(corpora["target"], common_one_in)
-    count = partial(_count_events, common_words=common_words)
-    of_target, of_background = (
-        map_batches(corpus, count, "event bigint, count bigint").withColumnRenamed("count", model)
-        for model, corpus in corpora.items()
-    )
-    both = of_target.unionByName(of_background, allowMissingColumns=True).fillna(0)
-    counts = stored(both.groupBy("event").agg(*(F.sum(model).alias(model) for model in MODELS)))
-    terms = _word_terms(counts, FIRST_WORD + len(common_words))
-    seen = counts.where(F.greatest(*MODELS) >= MIN_COUNT).withColumn("count", F.col("target") + F.col("background"))
-    bonuses = partial(_bonuses, terms=terms)
-    events = derive(seen, bonuses, "target double, background double", keep=["event", "count"], sized_by=None)
-    return ModelPair(common_words, terms, stored(events))
+    counted = (map_batches(corpora[m], partial(_count_words, model=m), f"word bigint, {m} bigint") for m in MODELS)
+    counts, is_word = stored(_sums_by("word", *counted)), F.col("word") != BOUNDARY
+    n_words, *n_tokens = counts.agg(F.count_if(is_word), *map(F.sum, MODELS)).fillna(0).first()
+    # Beside the words, the outcomes are the boundary and a word that neither corpus has.
+    totals = {model: own + n_words + 2 for model, own in zip(MODELS, n_tokens)}
+    is_common = is_word & (F.col("target") + F.col("background") > sum(n_tokens) / common_one_in)
+    common_words = np.sort(counts.where(is_common).select("word").toArrow()["word"].to_numpy())
+
+    pairs = stored(_seen_pairs(corpora, common_words, sum(n_tokens)))
+    words = stored(_word_terms(counts, pairs, common_words))
+    events = stored(_bonuses(words, pairs, totals))
+    discard(counts, pairs, words)
+    return ModelPair(common_words, totals, 2 * sum(n_tokens), events)
 
 
 def _losses_before_join(
-    batch: pa.RecordBatch, common_words: pa.Array, terms: dict[str, WordTerms], frequent: pa.Table
+    batch: pa.RecordBatch, common_words: np.ndarray, totals: dict[str, int], frequent: pa.Table
 ) -> Columns:
-    events = _events(batch["text"], common_words)
-    found, owners = pc.index_in(events.values, frequent["event"]), events.owners
-    to_join = found.is_null().to_numpy(zero_copy_only=False)
-    columns = {
-        "n_tokens": np.bincount(owners[events.values >= 0]),
-        "infrequent": Ragged.of_owned(events.values[to_join], owners[to_join], len(events)).to_lists(),
-    }
+    codes, n_tokens = token_events(batch["text"], common_words)
+    events, owners = codes.ravel(), np.repeat(np.arange(len(batch)), 2 * n_tokens)
+    found = pc.index_in(events, frequent["event"])
+    columns = {"n_tokens": n_tokens}
     for model in MODELS:
         bonuses = frequent[model].take(found).fill_null(0).to_numpy()
-        columns[f"{model}_loss"] = -np.bincount(owners, terms[model].backed_off(events.values) + bonuses)
+        columns[f"{model}_loss"] = n_tokens * math.log(totals[model]) - np.bincount(owners, bonuses)
+    to_join = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    shares = events[to_join] % len(_SHARES)
+    for share, name in enumerate(_SHARES):
+        chosen = to_join[shares == share]
+        columns[name] = Ragged.of_owned(events[chosen], owners[chosen], len(batch)).to_lists()
     return columns
 
 
+def _joined_bonuses(partly: DataFrame, infrequent: DataFrame, share: int) -> DataFrame:
+    wanted = partly.select("row", F.explode(_SHARES[share]).alias("event"))
+    known = infrequent.where(F.pmod("event", F.lit(len(_SHARES))) == share)
+    return _sums_by("row", wanted.join(known.hint("merge"), "event").select("row", *MODELS))
+
+
 def cross_entropy_difference(docs: DataFrame, models: ModelPair, frequent_one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference, ``score``.
 
@@ -187,22 +268,18 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, frequent_one_in
     token, so a null or empty text has one, and a long one is scored whole. Every row is reported, repeated
     or without an id, and other columns are ignored. ``frequent_one_in`` divides the work, and changes no score.
     """
-    n_counted = sum(terms.counts.sum() for terms in models.terms.values())
-    is_frequent = F.col("count") > float(n_counted / frequent_one_in)
+    is_frequent = F.col("count") > models.n_events / frequent_one_in
     frequent = models.events.where(is_frequent).drop("count").toArrow().combine_chunks()
     partly = derive(
         docs.select("doc_id", whole_text()),
-        partial(_losses_before_join, common_words=models.common_words, terms=models.terms, frequent=frequent),
-        "n_tokens bigint, target_loss double, background_loss double, infrequent array<bigint>",
+        partial(_losses_before_join, common_words=models.common_words, totals=models.totals, frequent=frequent),
+        "n_tokens bigint, target_loss double, background_loss double"
+        + "".join(f", {name} array<bigint>" for name in _SHARES),
         keep=["doc_id"],
     )
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    bonuses = (
-        partly.select("row", F.explode("infrequent").alias("event"))
-        .join(models.events.where(~is_frequent).hint("merge"), "event")
-        .groupBy("row")
-        .agg(*(F.sum(model).alias(model) for model in MODELS))
-    )
+    infrequent = models.events.where(~is_frequent)
+    bonuses = _sums_by("row", *(stored(_joined_bonuses(partly, infrequent, share)) for share in range(len(_SHARES))))
     target, background = ((F.col(f"{name}_loss") - F.coalesce(name, F.lit(0))) / F.col("n_tokens") for name in MODELS)
     return partly.join(bonuses.hint("merge"), "row", "left").select(
         "doc_id",
