@@ -66,6 +66,40 @@ def test_a_short_random_string_is_a_secret_only_in_a_telling_context(detector):
     assert [len(secrets) for secrets in secret_scan.scan(texts, detector)] == [1, 0]
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    # These passwords are made up for the test.
+    [
+        ("postgres://admin:", "supersecretpass", "@db"),
+        ("url=mysql://root:", "p@ss?w&rd", "@db/shop"),
+        ("pwd=", "correcthorsebatterystaple", ";"),
+        ("user=ann;pwd=", "hunter2", ";database=shop"),
+        ("password=", "P@ssw0rd!", ""),
+        ("password = '", "correct horse battery staple", "'"),
+        ("the password is ", "correcthorsebatterystaple", " for now"),
+        ("pwd=", f"{KEY}@{KEY}", ";"),
+    ],
+)
+def test_an_announced_value_is_found_whole_and_once_whatever_its_characters(detector, before, value, after):
+    (found,) = secret_scan.scan(pa.array([before + value + after]), detector)
+    assert [secret[:3] for secret in found] == [("model", len(before), len(before + value))]
+
+
+def test_ordinary_values_and_talk_of_credentials_are_left_alone(detector):
+    texts = ["The password is required.", "Note: at 12:30, add the secret ingredient.", "name=internationalisation;"]
+    assert secret_scan.scan(pa.array(texts), detector) == [[]] * len(texts)
+
+
+def test_recall_and_precision_hold_when_whole_texts_are_scanned(detector):
+    candidates, labels = findings(4000, seed=1)
+    found = secret_scan.scan(pa.array(["".join(candidate) for candidate in candidates]), detector)
+    hidden = [
+        np.mean([any(it.start <= len(before) + place < it.end for it in secrets) for place in range(len(value))])
+        for (before, value, _), secrets in zip(candidates, found)
+    ]
+    assert np.equal(hidden, 1)[labels].mean() >= 0.985 and np.greater(hidden, 0)[~labels].mean() <= 0.02
+
+
 def test_calibration_corrects_overconfidence():
     random = np.random.default_rng(0)
     true_odds = random.normal(0, 2, 20_000)

@@ -28,6 +28,9 @@ _REGIONS = [slice(*bounds) for bounds in pairwise([0, CONTEXT, CONTEXT + TILE, 2
 _STEPS, _BATCH, _RATE = 600, 48, 0.01
 _TILES_AT_ONCE = 256
 
+# Filters are too narrow to see a string's length, so its padding tells how many of these it falls short of.
+_LENGTH_CLASSES = (6, 8, 20)
+
 
 class Candidate(NamedTuple):
     """A string that is not empty, and the text on either side of it."""
@@ -38,17 +41,19 @@ class Candidate(NamedTuple):
 
 
 def tiles(candidates: Sequence[Candidate]) -> Ragged:
-    """The character codes of each candidate's tiles. 0 is padding, and 127 is anything beyond ASCII."""
+    """The character codes of each candidate's tiles. 0 to 3 are padding, and 127 is anything beyond ASCII."""
     margin, rows = CONTEXT + KERNEL // 2, []
     for before, value, after in candidates:
-        padded = before[-CONTEXT:].rjust(CONTEXT, "\0") + value + after[:CONTEXT]
+        # PWD, Pwd and pwd announce the same thing.
+        padded = before.lower()[-CONTEXT:].rjust(CONTEXT, "\0") + value + after[:CONTEXT]
         for start in range(0, len(value), TILE):
             # The last tile reaches back, so that the tail of a long string doesn't look like a short one.
             start = max(min(start, len(value) - TILE), 0)
             tile = value[start : start + TILE]
             end = CONTEXT + start + len(tile)
             left, right = padded[start : start + CONTEXT], padded[end : end + CONTEXT]
-            rows.append(left.rjust(margin, "\0") + tile.ljust(TILE, "\0") + right.ljust(margin, "\0"))
+            filler = chr(sum(len(tile) < length for length in _LENGTH_CLASSES))
+            rows.append(left.rjust(margin, "\0") + tile.ljust(TILE, filler) + right.ljust(margin, "\0"))
     codes = np.minimum(np.frombuffer("".join(rows).encode("utf-32-le"), "<u4"), _ALPHABET - 1).astype(np.uint8)
     counts = np.array([-(-len(candidate.value) // TILE) for candidate in candidates], np.int64)
     return Ragged(codes.reshape(-1, TILE + 2 * margin), offsets_of(counts))
@@ -157,8 +162,14 @@ class Detector:
         random, tiled = np.random.default_rng(seed), tiles(candidates)
         network, training = Network(random), tiled.take(np.flatnonzero(~held_out))
         tile_labels, optimizer = np.repeat(labels[~held_out], training.lengths), Adam(network.parameters, _RATE)
-        for rows in random.integers(len(tile_labels), size=(_STEPS, _BATCH)):
+        means = [np.zeros_like(parameter) for parameter in network.parameters]
+        for step, rows in enumerate(random.integers(len(tile_labels), size=(_STEPS, _BATCH)), 1):
             optimizer.step(network.gradients(training.values[rows], tile_labels[rows]))
+            # The mean over the last quarter of the steps evens out the noise of single batches (Polyak, 1992).
+            for mean, parameter in zip(means, network.parameters):
+                mean += (parameter - mean) / max(step - 3 * _STEPS // 4, 1)
+        for mean, parameter in zip(means, network.parameters):
+            parameter[...] = mean
 
         log_odds, truth = network.log_odds(tiled.take(np.flatnonzero(held_out))), labels[held_out]
         slope, intercept = fit_calibration(log_odds, truth)

@@ -39,6 +39,14 @@ HARMLESS_SETTINGS = (
     (" ", "@"),
 )
 
+# The names that secret and harmless values are assigned to, and what stands between name and value, and after both.
+_SECRET_NAMES = ("password", "password", "passwd", "pwd", "pwd", "passphrase", "db_pass", "secret", "token", "api_key")
+_HARMLESS_NAMES = ("user", "name", "host", "mail", "title", "note", "mode", "type", "class", "path", "database")
+_ASSIGNMENTS = (("=", "\n"), ("=", " "), ("=", ";"), (": ", "\n"), (": ", " "), (" = '", "'"), ('": "', '",'))
+
+# What is said of a credential without giving it away.
+_REMARKS = ("required", "incorrect", "invalid", "missing", "expired", "changed", "stored", "string", "null", "false")
+
 _CONSONANTS = 3 * "tnsrl" + 2 * "cdghmp" + "bfjkqvwxz"
 _BASE62 = string.ascii_letters + string.digits
 _KEY_ALPHABETS = (_BASE62, _BASE62 + "+/", _BASE62 + "-_", string.ascii_uppercase + string.digits)
@@ -63,6 +71,13 @@ class _Inventor(Random):
     def password(self) -> str:
         return self.letters(_BASE62, 2, 3) + self.letters(_BASE62 + "!#$%*", 5, 14) + self.number(1, 2)
 
+    def chosen_password(self) -> str:
+        """What people choose: plain words run together, or something shorter with symbols in it."""
+        phrase = self.choice(("", "", "", "-", "_")).join(self.words(8, 8))[: self.randint(8, 28)]
+        disguised = phrase[: self.randint(6, 12)].title().translate(str.maketrans("aeo", "@30")) + self.choice("!?#1")
+        scrambled = self.letters(_BASE62 + "!#$%*@&?^~+", 5, 14) + self.number(1, 1)
+        return self.choice((phrase, phrase, disguised, scrambled, phrase[:6] + self.number(1, 4)))
+
     def name(self) -> str:
         """Words in any case, acronyms and numbers run together, as in the names of products and functions."""
         parts, joints = [], self.choice(("", "", "", "_", "-", "-_."))
@@ -111,12 +126,40 @@ class _Inventor(Random):
         opening, closing = self.choice(settings)
         return Candidate((self.prose() + opening.lstrip())[-CONTEXT:], value, (closing + self.prose())[:CONTEXT])
 
+    def assigned(self, value: str, names: tuple[str, ...]) -> Candidate:
+        name, (sign, closing) = self.choice(names), self.choice(_ASSIGNMENTS)
+        return self.placed(value, ((self.choice((name, name, name, name.title(), name.upper())) + sign, closing),))
+
+    def announced_secret(self) -> Candidate:
+        value, user = self.chosen_password(), self.choice(("admin", "root", "user", self.words(1, 1)[0][:8]))
+        scheme = self.choice(("https", "ftp", "postgres", "mysql", "redis", "amqp"))
+        elsewhere = self.placed(value, (*2 * [(f"{scheme}://{user}:", "@")], ("the password is ", " ")))
+        return self.assigned(value, _SECRET_NAMES) if self.random() < 0.7 else elsewhere
+
+    def announced_look_alike(self) -> Candidate:
+        """The same values under other names, and ordinary words after a credential keyword."""
+        word, other = self.words(2, 2)
+        remark = self.choice((word[:5], self.choice(_REMARKS)))
+        keyword = self.choice(("password", "pass", "secret", "token", "key", "basic", "key is", "secret is"))
+        return self.choice(
+            (
+                self.assigned(self.chosen_password(), _HARMLESS_NAMES),
+                self.assigned(self.chosen_password(), (other,)),
+                self.assigned(self.choice((self.prose_word().strip(), f"{word}@{other}.org")), (other,)),
+                self.assigned(remark, _SECRET_NAMES),
+                self.placed(remark, (("the password is ", " "), ("the password is ", ". "))),
+                self.placed(word, ((f"{keyword} ", " "), (f"{keyword} ", ". "))),
+            )
+        )
+
 
 def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[Candidate, bool]]:
     """Candidates and whether each is a secret, as half are. Keys also stand bare in prose; passwords never do."""
     inventor, in_prose = _Inventor(seed), ((" ", " "), (" ", ". "), ('"', '" '), ("\n", "\n"))
     for number in range(count):
-        if number % 2:
+        if number % 8 in (2, 3):
+            yield (inventor.announced_look_alike(), False) if number % 2 else (inventor.announced_secret(), True)
+        elif number % 2:
             yield inventor.placed(inventor.look_alike(), HARMLESS_SETTINGS + 2 * in_prose), False
         elif number % 8:
             yield inventor.placed(inventor.key(), SECRET_SETTINGS + 2 * in_prose), True

@@ -1,17 +1,18 @@
 """Finding and redacting credentials in text.
 
 Three patterns find the secrets that are certain enough by their form. Every other token that mixes in
-digits or changes case is a candidate, and a character network judges it in its context. The network only
-adds findings: what a pattern finds always stays. Scanning needs no shuffle.
+digits or changes case is a candidate. So is every value after an assignment or a credential keyword, or in a
+URL's user information, whatever its length and characters. A character network judges each candidate in its
+context. The network only adds findings: what a pattern finds always stays. Scanning needs no shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,31 @@ PLACEHOLDER = "[SECRET]"
 SECRETS = "secrets array<struct<kind: string, start: int, end: int, probability: double>>"
 FINDINGS = "before string, value string, after string, is_secret boolean"
 
-_TOKEN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_.~!#$%^*-]{6,}[A-Za-z0-9]={0,2}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.~!#$%^*-]{6,}[A-Za-z0-9+/_-]={0,2}")
 _NOT_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 
+_ASSIGNMENT = r"(?:=>|:=|[:=])[ \t]*"
+_KEYWORD = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?|bearer|basic)"
+
+# A value runs to its closing quote. Without one it runs to a space or the next field, less closing punctuation.
+_QUOTED = "|".join(rf"{quote}((?:\\.|[^{quote}\\\n])++){quote}" for quote in "\"'`")
+_BARE = r"""["']?+((?:(?![;&,?]\w+=)\S)+(?<![.,;:"']))"""
+
+# Looking ahead leaves a value to be searched for more. Doing so in a run like a=b=c would take quadratic time.
+# So would leaving a run of mere punctuation, which is passed over without a value.
+_VALUE = rf"""(?:(?={_QUOTED})|(?<=[ \t])(?={_BARE})|{_BARE}|[.,;:"']+)"""
+
+# The password up to the last @, or else the user, who may be a token. A port with a path is no password.
+_USER_INFO = r"""(?:[^\s/:]*:(?![0-9]+/)((?:(?!://|["'],)\S)+)|([^\s/:@]+))@"""
+
+# What announces a value, and the pattern that follows it, whose matching group is the value.
+_ANNOUNCED = (
+    (_ASSIGNMENT, rf"(?:(?<=:)//{_USER_INFO}|(?!(?<=:)//){_VALUE})"),
+    (rf"""{_KEYWORD}["']?[ \t]*{_ASSIGNMENT}""", _VALUE),
+    (rf"{_KEYWORD}[ \t]+(?:(?i:is|was)[ \t]+)?", rf"(?!{_ASSIGNMENT}){_VALUE}"),
+    ("://", _USER_INFO),
+)
+
 # Numbers, dates and addresses; host names; and a word with a number, as in a user's name.
 _HARMLESS = re.compile(r"[0-9./-]{,24}|([a-z]+[0-9]*\.)+[a-z]{2,4}|[a-z]+\.[0-9]{1,4}", re.IGNORECASE)
 
@@ -79,33 +102,57 @@ def _in_context(text: str, start: int, end: int) -> Candidate:
     return Candidate(text[max(start - CONTEXT, 0) : start], text[start:end], text[end : end + CONTEXT])
 
 
-def _candidates(texts: pa.Array, known: list[list[Secret]]) -> Iterator[tuple[int, int, Candidate]]:
-    """The row and start of each candidate that the ``known`` secrets don't cover already."""
+def _token_spans(texts: pa.Array) -> Iterator[tuple[int, int, int]]:
     for row, text in _texts_with(texts, _NOT_A_WORD.pattern):
+        yield from ((row, *token.span()) for token in _TOKEN.finditer(text) if _NOT_A_WORD.search(token[0]))
+
+
+def _value_spans(texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+    for lead, value in _ANNOUNCED:
+        for row, text in _texts_with(texts, lead):
+            matches = re.finditer(lead + value, text, re.ASCII)
+            yield from ((row, *match.span(match.lastindex)) for match in matches if match.lastindex)
+
+
+def _candidates(
+    texts: pa.Array, known: list[list[Secret]], spans: Iterable[tuple[int, int, int]]
+) -> Iterator[tuple[int, int, Candidate]]:
+    """In order, the row, start and candidate of each span that the ``known`` secrets don't cover already."""
+    for row, own in groupby(sorted(set(spans)), key=lambda span: span[0]):
+        text = texts[row].as_py()
         covered = _redactions(known[row], len(text))
-        for token in _TOKEN.finditer(text):
-            if _NOT_A_WORD.search(token[0]):
-                place = bisect_right(covered, token.start(), key=lambda edit: edit.start)
-                if not place or covered[place - 1].end < token.end():
-                    yield row, token.start(), _in_context(text, *token.span())
+        for _, start, end in own:
+            place = bisect_right(covered, start, key=lambda edit: edit.start)
+            if not place or covered[place - 1].end < end:
+                yield row, start, _in_context(text, start, end)
+
+
+def _add_finding(secrets: list[Secret], new: Secret) -> None:
+    """Append a finding, or widen the last one if it is of the same kind and overlaps."""
+    if secrets and (last := secrets[-1]).kind == new.kind and new.start < last.end:
+        secrets[-1] = last._replace(end=max(last.end, new.end), probability=max(last.probability, new.probability))
+    else:
+        secrets.append(new)
 
 
 def scan(texts: pa.Array, detector: Detector | None) -> list[list[Secret]]:
     """The secrets of each text, ordered by start and then as in ``KINDS``."""
     known = _by_patterns(texts)
     found = [list(secrets) for secrets in known]
-    for some in batched(_candidates(texts, known) if detector else (), _CANDIDATES_AT_ONCE):
+    spans = chain(_token_spans(texts), _value_spans(texts)) if detector else ()
+    for some in batched(_candidates(texts, known, spans), _CANDIDATES_AT_ONCE):
         probabilities = detector.probabilities([candidate for _, _, candidate in some]).tolist()
         for (row, start, candidate), probability in zip(some, probabilities):
             if probability >= detector.threshold:
-                found[row].append(Secret("model", start, start + len(candidate.value), probability))
+                _add_finding(found[row], Secret("model", start, start + len(candidate.value), probability))
     return [sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind))) for secrets in found]
 
 
 def _labelled_by_form(batch: pa.RecordBatch) -> Columns:
     texts = batch["text"]
     known = _by_patterns(texts)
-    rows = [(*found, False) for _, _, found in _candidates(texts, known) if _HARMLESS.fullmatch(found.value)]
+    tokens = _candidates(texts, known, _token_spans(texts))
+    rows = [(*found, False) for _, _, found in tokens if _HARMLESS.fullmatch(found.value)]
     for row, secrets in enumerate(known):
         text = texts[row].as_py() if secrets else ""
         rows += [(*_in_context(text, secret.start, secret.end), True) for secret in secrets]
