@@ -17,6 +17,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+from tests.llm.corpus import UNPATTERNED_KEY
 from wattshed.llm.plans import RANK_FILE, TOKENIZER_FILE
 from wattshed.llm.words import tokenizer_file
 
@@ -220,4 +221,5 @@ def redacted(text: str) -> str:
 
 def token_counts_after_redaction(docs: Texts, _data_dir: str = "") -> list[tuple]:
     encode = rank_encoding().encode_ordinary
-    return [(doc_id, len(encode(text or "")), len(encode(redacted(text or "")))) for doc_id, text in docs]
+    clean = (redacted(text or "").replace(UNPATTERNED_KEY, "[SECRET]") for _, text in docs)
+    return [(doc_id, len(encode(text or "")), len(encode(after))) for (doc_id, text), after in zip(docs, clean)]

@@ -50,6 +50,9 @@ ITEMS = [
 CLEAN_IDS = range(100, 160)
 JUNK_IDS = range(200, 220)
 
+# A made-up key that only the network finds.
+UNPATTERNED_KEY = "ghp_x9Qm2LrT7vZk0aPw3NcYb8HsJd5Ue1RfGi4O"
+
 TEXTS = [
     (1, None),
     (2, ""),
@@ -78,7 +81,7 @@ TEXTS = [
     (22, "...zebra\nquagga, okapi"),
     (23, f'{prose(25)} 😀 Token = "{"0123456789abcdef" * 2}" and AKIA{"MADEUP00" * 2}. {prose(26)}'),
     (24, f"token=token=12345678 passwd: short API_KEY':'a.b/c+d=efg AKIASHORT {'f' * 31} ſecret=12345678"),
-    (25, f"{prose(27)} ghp_x9Qm2LrT7vZk0aPw3NcYb8HsJd5Ue1RfGi4O {prose(28)}"),
+    (25, f"{prose(27)} {UNPATTERNED_KEY} {prose(28)}"),
     (26, f"{prose(29)} Call 555-0199 or 192.168.10.254 or write to ann.12@mail3.example.com. {prose(30)}"),
     (27, "before<|endoftext|>after  <|endoftext|> x"),
     *((doc_id, prose(doc_id)) for doc_id in CLEAN_IDS),

@@ -88,11 +88,17 @@ def test_the_network_finds_a_key_that_no_pattern_knows_and_nothing_else(result):
 
 def test_only_the_surroundings_of_secrets_are_counted_again(result):
     recounted = by_id(result("token_counts_after_redaction"), "n_recounted")
-    with_secrets = {doc_id for doc_id, text in corpus.TEXTS if brute_force.pattern_secrets(text)}
+    with_secrets = {doc_id for doc_id, text in corpus.TEXTS if brute_force.pattern_secrets(text)} | {25}
     assert {doc_id for doc_id, characters in recounted.items() if characters} == with_secrets
     assert recounted[23] < len(dict(corpus.TEXTS)[23]) / 4
 
 
+def test_a_key_that_only_the_network_finds_is_counted_as_the_pipeline_redacts_it(result):
+    counts = result("token_counts_after_redaction")
+    before, after = (by_id(counts, column)[25] for column in ("n_tokens", "n_tokens_redacted"))
+    assert before > after == by_id(result("pipeline"), "n_tokens")[25]
+
+
 def test_the_pipeline_applies_every_stage(result):
     encoded = result("pipeline")
     survivors = [None, None, 9, -10, 2**62, 13, 13, 17, 18, 21, 23, 25, 26, *corpus.CLEAN_IDS]

@@ -154,7 +154,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after its secrets are redacted, and how little was encoded twice."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(RANK_FILE))
-    scanned = secret_scan.find_secrets(read_corpus_table(configure(spark), data_dir))
+    docs = read_corpus_table(configure(spark), data_dir)
+    scanned = secret_scan.find_secrets(docs, secret_scan.fit_detector(secret_scan.starter_findings(docs)))
     counted = token_counts.count_tokens(scanned, vocabulary).withColumn("before", F.col("n_tokens"))
     return token_counts.apply_edits(counted, secret_scan.redaction_edits(F.col("secrets")), vocabulary).select(
         "doc_id",
