@@ -173,10 +173,10 @@ def token_record_round_trip(docs: Texts, _data_dir: str = "") -> list[tuple]:
     return [(*row, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *row, ids in token_records(docs)]
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, assign_group: int = 2) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *it.span(2)) for it in re.finditer(assignment, _lowered(text)) if len(it[2]) >= 8]
+    found = [("assign", *it.span(assign_group)) for it in re.finditer(assignment, _lowered(text)) if len(it[2]) >= 8]
     found += [("access", *it.span()) for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 16]
     found += [("hex", *it.span()) for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -185,7 +185,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def secret_findings(docs: Texts, _data_dir: str = "") -> list[tuple]:
     rows = []
     for doc_id, text in docs:
-        spans = pattern_secrets(text)
+        spans = pattern_secrets(text, assign_group=0)
         kinds = Counter(kind for kind, _, _ in spans)
         digest = sha256(":".join(map(str, span)) for span in spans)
         rows.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest))

@@ -6,11 +6,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm import corpus
+from tests.llm import brute_force, corpus
 from tests.support import assert_rows, rows_of
-from wattshed.llm import char_cnn, secret_scan
+from wattshed.llm import char_cnn, plans, secret_scan
 from wattshed.llm.char_cnn import Candidate, Detector
 from wattshed.llm.optimizer import sigmoid
 from wattshed.llm.secret_examples import made_up_findings
@@ -125,6 +126,30 @@ def test_a_key_at_the_end_of_a_very_long_token_is_seen(detector):
     assert found[:3] == ("model", 4, 4 + len(path) + 1 + 2 * len(KEY))
 
 
+def test_an_assignment_is_reported_from_its_keyword_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), ["assign:0:17"]),
+        (f"é😀 API_KEY' : '{'ab12' * 8}'", (1, 0, 1), ["assign:3:47", "hex:15:47"]),
+        (f"{'f' * 32} token=AKIA{'MADEUP' * 2}", (1, 1, 1), ["hex:0:32", "assign:33:55", "access:39:55"]),
+        ("password = 'abcdefg'", (0, 0, 0), []),
+        (None, (0, 0, 0), []),
+    ]
+    texts = [text for text, _, _ in cases]
+    pq.write_table(corpus.documents(list(enumerate(texts))), tmp_path / "documents.parquet")
+    rows = sorted(plans.secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, counts, spans) in zip(rows, cases, strict=True):
+        assert [span for span in row.spans.split(",") if span and not span.startswith("model")] == spans
+        assert row[1:5] == (*counts, brute_force.sha256(spans))
+
+
+def test_reported_spans_are_ordered_by_where_the_match_starts_and_then_by_kind(spark, tmp_path):
+    # This credential is made up for the test. The network's finding starts at the keyword too, and runs past the @.
+    text = f"key: token={KEY}@{KEY}"
+    pq.write_table(corpus.documents([(1, text)]), tmp_path / "documents.parquet")
+    assert plans.secret_findings(spark, str(tmp_path)).first().spans == "assign:5:47,model:5:84"
+
+
 def test_redaction_changes_only_secrets_and_keeps_every_row_and_column(spark, detector):
     same = [(1, None), (None, ""), *[(2, "Version 10.2.33-beta, 2024-01-30.")] * 2]
     before = [(None, f"é😀 token = '{'ab12' * 10}', then {KEY}."), (3, f"secret={'0' * 32}-{'1' * 32}-x")]

@@ -121,16 +121,25 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of what the patterns find, and all spans with the network's."""
+    """Each document's secrets: counts and a digest of what the patterns find, and all spans with the network's.
+
+    A span is the whole match, so that of an assignment includes its keyword. Spans go by start, then by kind.
+    """
     docs = read_corpus_table(configure(spark), data_dir)
     found = secret_scan.find_secrets(docs, secret_scan.fit_detector(secret_scan.starter_findings(docs)))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), secret["kind"])
+        return F.struct(
+            secret["match_start"].alias("start"), rank, secret["kind"].alias("kind"), secret["end"].alias("end")
+        )
+
     def spans(*kinds: str) -> Column:
-        chosen = F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
-        return F.transform(chosen, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        chosen = F.filter("matches", lambda match: match["kind"].isin(*kinds))
+        return F.transform(chosen, lambda match: F.concat_ws(":", match["kind"], match["start"], match["end"]))
 
     by_pattern = [kind for kind, _, _ in secret_scan.PATTERNS]
-    return found.select(
+    return found.withColumn("matches", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(spans(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_pattern),
         _digest(spans(*by_pattern)).alias("base_sha256"),
